@@ -29,6 +29,11 @@ def integer_array(numbers: Iterable[int]) -> Column:
     return F.expr(f"array({items})").cast("array<bigint>")
 
 
+def along(start: Column, end: Column, step: Column, steps: Column | int) -> Column:
+    """The point ``step`` of ``steps`` equal steps from ``start``; the last is exactly ``end``."""
+    return F.when(step == steps, end).otherwise(start + (end - start) * (step / steps))
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, which unlike ``/`` stays exact beyond 2**53."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -24,9 +24,15 @@ _PADDED_DIGITS = r"\A *+[+-]?[0-9]++ *+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def is_present(text: Column) -> Column:
+    """True for text that is no spelling of a missing value; null for null."""
+    # Much less generated code than ``isin``, which keeps wide tables within reach of the JIT.
+    return ~F.array_contains(F.expr(f"array{MISSING_TEXT}"), text)
+
+
 def null_if_missing(text: Column) -> Column:
     """Turn the spellings of a missing value into null."""
-    return F.when(~text.isin(*MISSING_TEXT), text)
+    return F.when(is_present(text), text)
 
 
 def to_number(text: Column) -> Column:
@@ -52,16 +58,11 @@ def to_time(text: Column) -> Column:
 
 def is_malformed_time(text: Column) -> Column:
     """True for text that is neither missing nor a valid time."""
-    return null_if_missing(text).isNotNull() & to_time(text).isNull()
+    return is_present(text) & to_time(text).isNull()
 
 
 def inferred_type(text: Column) -> Column:
     """Aggregate: the narrowest of ``INFERRED_TYPES`` that holds every value, null without any."""
     is_integer = text.rlike(_PADDED_DIGITS) & text.try_cast("bigint").isNotNull()
-    width = (
-        F.when(null_if_missing(text).isNull(), None)
-        .when(is_integer, 0)
-        .when(to_number(text).isNotNull(), 1)
-        .otherwise(2)
-    )
-    return F.get(F.lit(list(INFERRED_TYPES)), F.max(width))
+    width = F.when(is_integer, 0).when(to_number(text).isNotNull(), 1).otherwise(2)
+    return F.get(F.lit(list(INFERRED_TYPES)), F.max(F.when(is_present(text), width)))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from txnlens.functions.columns import as_feature, named
 from txnlens.functions.draws import DEFAULT_SEED
-from txnlens.operators.quantiles import column_values, quantiles
+from txnlens.operators.quantiles import COLUMN, column_values, quantiles
 from txnlens.schemas import require_columns
 from txnlens.sources import files
 from txnlens.sources.scratch import materialize
@@ -123,7 +123,7 @@ def _fit_binning(rows: DataFrame, inputs: list[str], bins: int, weight: str | No
     # greatest value is an edge too, or a rare flag would share its bin with all the zeros.
     fractions = [step / bins for step in range(1, bins + 1)]
     found = quantiles(column_values(rows, inputs, weight=weight), fractions, interpolate=False)
-    edges = {row["column_name"]: row["quantiles"] for row in found.collect()}
+    edges = {inputs[row[COLUMN]]: row["quantiles"] for row in found.collect()}
     return Bucketizer(
         inputCols=inputs,
         outputCols=[f"{name}_bin" for name in inputs],

@@ -2,8 +2,6 @@
 
 import logging
 from collections.abc import Collection, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +69,7 @@ def fill_missing_zero(df: DataFrame, unfilled: Collection[str] = TIME_COLUMNS) -
 
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     """Keep the rows in which no column is missing."""
-    return df.where(~reduce(or_, [present_value(field).isNull() for field in df.schema]))
+    return df.select([present_value(field).alias(field.name) for field in df.schema]).dropna()
 
 
 def _is_text(df: DataFrame, column: str) -> bool:

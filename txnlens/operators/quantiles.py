@@ -6,7 +6,7 @@ further pass cuts only those ranges into finer slots, until each rank lies in a
 value. A double has 52 fraction bits and a pass settles 16 of them, so about five passes suffice
 for any data, and two are usual. No task sees more than one row per band or slot.
 
-The operators take *values*: a long table ``(column_name, [group columns], value, n)`` in which
+The operators take *values*: a long table ``(column_index, [group columns], value, n)`` in which
 ``n`` says how often the value occurs.
 """
 
@@ -20,6 +20,7 @@ from txnlens.functions.columns import integer_array, named, quotient
 from txnlens.operators.joins import lookup
 from txnlens.sources.scratch import materialize, settle
 
+COLUMN = "column_index"
 SLOTS = 1 << 16
 
 _BANDS_PER_DOUBLING = 16
@@ -28,30 +29,26 @@ _LOG_SHIFT = 1100
 _LARGEST_DENOMINATOR = 10**9
 
 
-def _unpivot(df: DataFrame, columns: Sequence[str], *kept: Column | str) -> DataFrame:
-    numbers = F.array(*[named(name).cast("double") for name in columns]).cast("array<double>")
-    long = df.select(*kept, F.posexplode(numbers).alias("_column", "value"))
-    return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-
-
-def _name_columns(long: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    name = F.get(F.lit(list(columns)).cast("array<string>"), F.col("_column"))
-    return long.select(name.alias("column_name"), *by, "value", "n")
-
-
 def column_values(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """The non-null values of numeric columns, a row for each, with the ``by`` columns kept."""
-    occurrences = F.col(weight) if weight else F.lit(1)
-    long = _unpivot(df, columns, *by, occurrences.cast("bigint").alias("n"))
-    return _name_columns(long, columns, by)
+    numbers = F.array(*[named(name).cast("double") for name in columns]).cast("array<double>")
+    occurrences = (F.col(weight) if weight else F.lit(1)).cast("bigint")
+    long = df.select(*by, F.posexplode(numbers).alias(COLUMN, "value"), occurrences.alias("n"))
+    return long.dropna(subset="value")
 
 
 def count_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Like ``column_values`` with a row per distinct value, computed in one scan and written."""
-    counts = _unpivot(df, columns, *by).groupBy("_column", *by, "value").agg(F.count("*").alias("n"))
-    return materialize(_name_columns(counts, columns, by), "values")
+    distinct = column_values(df, columns, by).groupBy(COLUMN, *by, "value")
+    return materialize(distinct.agg(F.count("*").alias("n")), "values")
+
+
+def name_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the column index in a result by the ``column_name`` that it stands for."""
+    name = F.get(F.lit(list(columns)).cast("array<string>"), F.col(COLUMN))
+    return df.withColumn(COLUMN, name).withColumnRenamed(COLUMN, "column_name")
 
 
 def group_columns(values: DataFrame) -> list[str]:
@@ -75,7 +72,7 @@ def quantiles(values: DataFrame, fractions: Sequence[float], interpolate: bool =
         ranks = settle(_narrow(banded, ranks, groups), "ranks")
 
     below, above, weight = F.min("_lo"), F.max("_lo"), F.max("_weight")
-    found = ranks.groupBy(*groups, "n", "_fraction_no").agg(
+    found = _unshuffled(ranks).groupBy(*groups, "n", "_fraction_no").agg(
         F.when(below == above, below).otherwise(below + (above - below) * weight).alias("value")
     )
     in_order = F.sort_array(F.collect_list(F.struct("_fraction_no", "value")))
@@ -88,6 +85,11 @@ def quantile(values: DataFrame, fraction: float) -> float | None:
     return found["quantiles"][0] if found else None
 
 
+def _unshuffled(ranks: DataFrame) -> DataFrame:
+    """A constant table in one partition, where it can be grouped without an exchange."""
+    return ranks.coalesce(1) if ranks.isLocal() else ranks
+
+
 def _band(value: Column) -> Column:
     magnitude = F.floor((F.log2(F.abs(value)) + _LOG_SHIFT) * _BANDS_PER_DOUBLING)
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
@@ -135,7 +137,7 @@ def _ranks_in_bands(
 def _narrow(banded: DataFrame, ranks: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Move every rank whose range still holds several values into a slot of that range."""
     is_open = F.col("_lo") < F.col("_hi")
-    open_ranks = ranks.where(is_open).withColumnsRenamed(
+    open_ranks = _unshuffled(ranks).where(is_open).withColumnsRenamed(
         {"_lo": "_from", "_hi": "_to", "_size": "_inside"}
     )
     parents = open_ranks.select(*groups, "_band", "_from", "_to", "_inside").distinct()

@@ -15,6 +15,9 @@ from txnlens.session import shuffle_partitions
 RANK_ERROR = 0.001
 FREQUENT_SHARE = 0.002
 
+# A quantile sketch of size k has a standard error of about 1.2 / k in rank. This factor puts the
+# permitted error ten standard errors away.
+_SKETCH_FACTOR = 12
 # A frequent-items sketch that tracks k values miscounts by at most 3.5 / k of all values.
 _MISCOUNT_FACTOR = 3.5
 
@@ -25,7 +28,10 @@ def _few_partitions(df: DataFrame) -> DataFrame:
 
 
 def _approx_quantiles(value: Column, fractions: Sequence[float], rank_error: float) -> Column:
-    return F.percentile_approx(value, list(fractions), math.ceil(2 / rank_error))
+    """Aggregate: values of the column, from a KLL sketch (Karnin, Lang and Liberty, 2016)."""
+    sketch = F.kll_sketch_agg_double(value, math.ceil(_SKETCH_FACTOR / rank_error))
+    estimates = F.kll_sketch_get_quantile_double(sketch, F.lit(list(fractions)))
+    return F.when(F.count(value) > 0, estimates)
 
 
 def approx_anomaly_threshold(

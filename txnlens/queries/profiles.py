@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlens.operators import correlation, distributions, profiling, sketches
+from txnlens.operators import correlation, density, distributions, profiling, sketches
 from txnlens.operators.cleaning import select_by_type
 from txnlens.plans import profile_report
 from txnlens.queries import inputs
@@ -72,7 +72,7 @@ def approx_summary_statistics(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_densities(spark: SparkSession, tables: str) -> DataFrame:
     """The density curve of every numeric column, estimated from pooled values."""
-    return distributions.approx_densities(*_numbers(spark, tables))
+    return density.approx_densities(*_numbers(spark, tables))
 
 
 def approx_frequent_values(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 ColumnTypes = Mapping[str, str]
 
+INTEGER_TYPES = ("int", "bigint")
+
 # The merged export as it is delivered: money and times are still text.
 EXPORT: ColumnTypes = {
     "id_x": "bigint",

@@ -6,14 +6,20 @@ small. Every failure is raised. For files whose bad lines should be set aside in
 ``txnlens.sources.deliveries``.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.functions.columns import named
-from txnlens.functions.parsing import TIME_FORMAT, inferred_type, null_if_missing, to_integer
-from txnlens.schemas import ColumnTypes, ddl
+from txnlens.functions.parsing import (
+    TIME_FORMAT,
+    inferred_type,
+    is_present,
+    null_if_missing,
+    to_integer,
+)
+from txnlens.schemas import INTEGER_TYPES, ColumnTypes, ddl
 from txnlens.sources import files
 
 RECORDS_PER_FILE = 1_000_000
@@ -29,6 +35,8 @@ _DIALECT = {
 }
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 
+_PARSER_TYPES = (*INTEGER_TYPES, "double")
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite the CSV folder at ``path``, with a header in every file."""
@@ -40,8 +48,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def save_csv(df: DataFrame, path: str) -> DataFrame:
     """Overwrite the CSV folder at ``path`` and return what reading it back gives."""
     write_csv(df, path)
-    text = df.sparkSession.read.options(**READ_OPTIONS).csv(path, text_schema(df.columns))
-    return apply_types(text, dict(df.dtypes))
+    return _read_written(df.sparkSession, path, dict(df.dtypes))
 
 
 def read_csv(
@@ -52,7 +59,7 @@ def read_csv(
     infer: bool = False,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header.
+    """Read a CSV file from any source, or a folder of such files with the same header.
 
     The header decides which columns exist and in what order. Those named in ``types`` get that
     type; the others stay text or, with ``infer``, get the type that fits all their values. Pass
@@ -63,27 +70,17 @@ def read_csv(
     if text.columns and text.columns[-1].endswith("\r"):
         del options["lineSep"]
         text = spark.read.options(**options).csv(path)
-    chosen = dict(types or {})
-    if infer:
-        chosen |= infer_types(text, [name for name in text.columns if name not in chosen])
-    return apply_types(text, chosen)
+    return apply_types(text, _choose_types(text, types or {}, infer))
 
 
 def read_saved_csv(
     spark: SparkSession, path: str, types: ColumnTypes | None = None, *, infer: bool = False
 ) -> DataFrame:
-    """Read a dataset that another job saved, refusing one whose write never finished."""
+    """Like ``read_csv``, for a dataset that ``write_csv`` saved; refuses a half-written one."""
     if not files.is_complete(spark, path):
         raise FileNotFoundError(f"No completely written dataset at {path}")
-    return read_csv(spark, path, types, infer=infer)
-
-
-def infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """Choose each text column's type from all its values; one without values is ``double``."""
-    if not columns:
-        return {}
-    found = text.agg(*[inferred_type(named(name)) for name in columns]).first()
-    return {name: kind or "double" for name, kind in zip(columns, found, strict=True)}
+    text = spark.read.options(**READ_OPTIONS).csv(path)
+    return _read_written(spark, path, _choose_types(text, types or {}, infer))
 
 
 def text_schema(columns: Iterable[str]) -> str:
@@ -91,15 +88,33 @@ def text_schema(columns: Iterable[str]) -> str:
     return ddl(dict.fromkeys(columns, "string"))
 
 
-def apply_types(text: DataFrame, types: ColumnTypes) -> DataFrame:
-    """Type the columns of an all-text table; a value that does not fit fails the job."""
-    return text.select([_typed(name, types.get(name, "string")) for name in text.columns])
+def apply_types(df: DataFrame, types: ColumnTypes) -> DataFrame:
+    """Give each text column its type, with missing values as null; a misfit fails the job."""
+    return df.select(
+        [_typed(name, types[name]) if kind == "string" else named(name) for name, kind in df.dtypes]
+    )
+
+
+def _choose_types(text: DataFrame, declared: ColumnTypes, infer: bool) -> ColumnTypes:
+    """The type of each column, in order. Inference makes a column without values a double."""
+    chosen = {name: declared.get(name, "string") for name in text.columns}
+    undeclared = [name for name in text.columns if name not in declared]
+    if infer and undeclared:
+        found = text.agg(*[inferred_type(named(name)) for name in undeclared]).first()
+        chosen |= {name: kind or "double" for name, kind in zip(undeclared, found, strict=True)}
+    return chosen
+
+
+def _read_written(spark: SparkSession, path: str, types: ColumnTypes) -> DataFrame:
+    # The writer spells numbers in one way only, so the parser itself can type them.
+    parsed = {name: kind if kind in _PARSER_TYPES else "string" for name, kind in types.items()}
+    return apply_types(spark.read.options(**READ_OPTIONS).csv(path, ddl(parsed)), types)
 
 
 def _typed(name: str, kind: str) -> Column:
-    text = null_if_missing(named(name))
+    text = named(name)
     if kind == "string":
-        return text.alias(name)
-    readable = to_integer(F.trim(named(name))) if kind in ("int", "bigint") else named(name)
+        return null_if_missing(text).alias(name)
+    value = to_integer(F.trim(text)) if kind in INTEGER_TYPES else text
     misfit = F.raise_error(F.concat(F.lit(f"Column {name} must be {kind} but holds: "), text))
-    return F.when(text.isNotNull(), F.coalesce(readable.try_cast(kind), misfit)).alias(name)
+    return F.when(is_present(text), F.coalesce(value.try_cast(kind), misfit)).alias(name)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txnlens.functions.parsing import inferred_type, null_if_missing, to_integer
 from txnlens.operators.joins import lookup
-from txnlens.schemas import EXPORT, MANDATORY_TASKS, TASK_NEEDS, ColumnTypes
+from txnlens.schemas import EXPORT, INTEGER_TYPES, MANDATORY_TASKS, TASK_NEEDS, ColumnTypes
 from txnlens.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -92,9 +92,7 @@ def check_lines(lines: DataFrame, types: ColumnTypes = EXPORT) -> DataFrame:
         name: null_if_missing(F.get("fields", F.col("places")[index]))
         for index, name in enumerate(types)
     }
-    integers = {
-        name: to_integer(F.col(name)) for name, kind in types.items() if kind in ("int", "bigint")
-    }
+    integers = {name: to_integer(F.col(name)) for name in types if types[name] in INTEGER_TYPES}
     misfits = [F.col(name).isNotNull() & number.isNull() for name, number in integers.items()]
     status = (
         F.when(F.col("line_text") == "", EMPTY)
