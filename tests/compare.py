@@ -17,7 +17,7 @@ def run_sql(sql: str, tables: str) -> pa.Table:
             path = Path(tables, f"{name}.parquet")
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
