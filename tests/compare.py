@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -56,3 +57,10 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, tables: str) -> N
     assert found.schema.names == wanted.schema.names, (found.schema.names, wanted.schema.names)
     assert found.schema.types == wanted.schema.types, (found.schema.types, wanted.schema.types)
     assert_same_rows(rows_of(found), rows_of(wanted))
+
+
+def rank_auc(labels: pd.Series, scores: pd.Series) -> float:
+    """The area under the ROC curve, from the rank sum of the positive rows."""
+    positives, negatives = (labels == 1).sum(), (labels == 0).sum()
+    wins = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)

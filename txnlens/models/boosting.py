@@ -10,11 +10,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,38 +130,55 @@ def _fit_binning(rows: DataFrame, inputs: list[str], bins: int, weight: str | No
     )
 
 
+def _with_bin_vector(rows: DataFrame, features: Sequence[str], binning: Bucketizer) -> DataFrame:
+    # ``VectorAssembler`` would mark the bins as categories, and the trees would ignore their order.
+    binned = binning.transform(rows.withColumns(_inputs(features)))
+    return binned.withColumn("_vector", array_to_vector(F.array(*binning.getOutputCols())))
+
+
 @dataclass(frozen=True)
 class BoostedModel:
-    """Fitted trees, with the features that they read and the settings that grew them."""
+    """Fitted trees, with the features and bins that they read and the settings that grew them."""
 
     features: Sequence[str]
     settings: TreeSettings
-    stages: PipelineModel
+    binning: Bucketizer
+    trees: GBTClassificationModel | GBTRegressionModel
+
+    @property
+    def is_classifier(self) -> bool:
+        """Whether the score is a probability."""
+        return isinstance(self.trees, GBTClassificationModel)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a classifier's probability of class 1, or a regressor's output, as ``name``."""
         require_columns(rows, self.features, "Scoring")
-        is_classifier = isinstance(self.stages.stages[-1], GBTClassificationModel)
-        output = vector_to_array(F.col("_probability"))[1] if is_classifier else F.col("_output")
-        scored = self.stages.transform(rows.withColumns(_inputs(self.features)))
+        output = vector_to_array(F.col("_probability"))[1] if self.is_classifier else F.col("_output")
+        scored = self.trees.transform(_with_bin_vector(rows, self.features, self.binning))
         return scored.select(*map(named, rows.columns), output.alias(name))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Overwrite the model saved in the folder ``path``."""
         # The description is blanked first and written last, so an interrupted save is not loaded.
         files.write_json(spark, f"{path}/model.json", None)
-        self.stages.write().overwrite().save(f"{path}/stages")
-        description = {"features": list(self.features), "settings": asdict(self.settings)}
+        self.binning.write().overwrite().save(f"{path}/binning")
+        self.trees.write().overwrite().save(f"{path}/trees")
+        description = {
+            "features": list(self.features),
+            "settings": asdict(self.settings),
+            "is_classifier": self.is_classifier,
+        }
         files.write_json(spark, f"{path}/model.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedModel":
         """Read a model that ``save`` wrote."""
-        description = files.read_json(spark, f"{path}/model.json")
-        if description is None:
+        saved = files.read_json(spark, f"{path}/model.json")
+        if saved is None:
             raise FileNotFoundError(f"No completely saved model at {path}")
-        settings = TreeSettings(**description["settings"])
-        return cls(description["features"], settings, PipelineModel.load(f"{path}/stages"))
+        kind = GBTClassificationModel if saved["is_classifier"] else GBTRegressionModel
+        binning, trees = Bucketizer.load(f"{path}/binning"), kind.load(f"{path}/trees")
+        return cls(saved["features"], TreeSettings(**saved["settings"]), binning, trees)
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:
@@ -199,15 +215,15 @@ def _fit(
     if not cells:
         raise ValueError("There are no labelled rows to train on")
     bins = training.binning.getOutputCols()
-    assembler = VectorAssembler(inputCols=bins, outputCol="_vector")
     # A fixed layout makes sums, and so the trees, repeatable. The checkpoint keeps the query plan
     # out of the thousands of tasks that follow.
-    laid_out = (
-        training.binning.transform(training.cells.withColumns(_inputs(training.features)))
+    examples = (
+        _with_bin_vector(training.cells, training.features, training.binning)
         .repartition(math.ceil(cells / _CELLS_PER_TASK), *bins)
         .sortWithinPartitions(*bins, "label", "weight")
+        .select("_vector", "label", "weight")
+        .checkpoint()
     )
-    examples = assembler.transform(laid_out).select("_vector", "label", "weight").checkpoint()
     can_split = rows >= 2 * settings.min_leaf_rows
     learner.setParams(
         featuresCol="_vector",
@@ -221,5 +237,4 @@ def _fit(
         checkpointInterval=_TREES_PER_CHECKPOINT,
         seed=settings.seed,
     )
-    stages = PipelineModel([training.binning, assembler, learner.fit(examples)])
-    return BoostedModel(training.features, settings, stages)
+    return BoostedModel(training.features, settings, training.binning, learner.fit(examples))

@@ -6,7 +6,7 @@ small. Every failure is raised. For files whose bad lines should be set aside in
 ``txnlens.sources.deliveries``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +35,12 @@ _DIALECT = {
 }
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 
-_PARSER_TYPES = (*INTEGER_TYPES, "double")
-
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite the CSV folder at ``path``, with a header in every file."""
+    if len(df.columns) == 1:
+        # A null would make a blank line, which readers skip; empty text is written in quotes.
+        df = df.select(F.coalesce(df[0].cast("string"), F.lit("")).alias(df.columns[0]))
     df.write.mode("overwrite").options(
         **_DIALECT, timestampNTZFormat=TIME_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE
     ).csv(path)
@@ -48,7 +49,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 def save_csv(df: DataFrame, path: str) -> DataFrame:
     """Overwrite the CSV folder at ``path`` and return what reading it back gives."""
     write_csv(df, path)
-    return _read_written(df.sparkSession, path, dict(df.dtypes))
+    numbers = [name for name, kind in df.dtypes if kind in (*INTEGER_TYPES, "double")]
+    return _read_written(df.sparkSession, path, dict(df.dtypes), numbers)
 
 
 def read_csv(
@@ -66,10 +68,10 @@ def read_csv(
     ``multiline=False`` for large files without line breaks in values, so that they can be split.
     """
     options = {**READ_OPTIONS, "multiLine": multiline}
-    text = spark.read.options(**options).csv(path)
-    if text.columns and text.columns[-1].endswith("\r"):
+    header = spark.read.text(path, lineSep="\n").first()
+    if header and header["value"].endswith("\r"):
         del options["lineSep"]
-        text = spark.read.options(**options).csv(path)
+    text = spark.read.options(**options).csv(path)
     return apply_types(text, _choose_types(text, types or {}, infer))
 
 
@@ -80,7 +82,8 @@ def read_saved_csv(
     if not files.is_complete(spark, path):
         raise FileNotFoundError(f"No completely written dataset at {path}")
     text = spark.read.options(**READ_OPTIONS).csv(path)
-    return _read_written(spark, path, _choose_types(text, types or {}, infer))
+    doubles = [name for name, kind in (types or {}).items() if kind == "double"]
+    return _read_written(spark, path, _choose_types(text, types or {}, infer), doubles)
 
 
 def text_schema(columns: Iterable[str]) -> str:
@@ -100,14 +103,18 @@ def _choose_types(text: DataFrame, declared: ColumnTypes, infer: bool) -> Column
     chosen = {name: declared.get(name, "string") for name in text.columns}
     undeclared = [name for name in text.columns if name not in declared]
     if infer and undeclared:
-        found = text.agg(*[inferred_type(named(name)) for name in undeclared]).first()
+        # Ids written as ``12.0`` stay integers: a double would lose the digits of large ones.
+        values = [F.coalesce(to_integer(v).cast("string"), v) for v in map(named, undeclared)]
+        found = text.agg(*map(inferred_type, values)).first()
         chosen |= {name: kind or "double" for name, kind in zip(undeclared, found, strict=True)}
     return chosen
 
 
-def _read_written(spark: SparkSession, path: str, types: ColumnTypes) -> DataFrame:
-    # The writer spells numbers in one way only, so the parser itself can type them.
-    parsed = {name: kind if kind in _PARSER_TYPES else "string" for name, kind in types.items()}
+def _read_written(
+    spark: SparkSession, path: str, types: ColumnTypes, plain_numbers: Collection[str]
+) -> DataFrame:
+    """Read with known types, leaving ``plain_numbers`` to the parser, which is faster."""
+    parsed = {name: kind if name in plain_numbers else "string" for name, kind in types.items()}
     return apply_types(spark.read.options(**READ_OPTIONS).csv(path, ddl(parsed)), types)
 
 
