@@ -14,6 +14,7 @@ from tests import awkward
 from tests.compare import assert_same_rows, rows_of
 from txnlens.plans import ingest
 from txnlens.queries.spending import category_spending
+from txnlens.session import concurrently
 from txnlens.sources import deliveries, files, scratch
 from txnlens.sources.csv import read_csv, read_saved_csv, save_csv, write_csv
 from txnlens.sources.scratch import constant_table
@@ -153,6 +154,18 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get(scratch.CHECKPOINT_SETTING) in written
 
 
+def test_a_scope_frees_its_own_tables_and_no_others(spark):
+    def written() -> str:
+        return scratch.materialize(spark.range(3), "numbers").inputFiles()[0]
+
+    outside = written()
+    with scratch.scratch_scope(spark):
+        inside = [written(), *concurrently(spark, [written])]
+        assert all(files.exists(spark, path) for path in inside)
+    assert not any(files.exists(spark, path) for path in inside)
+    assert files.exists(spark, outside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="other", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

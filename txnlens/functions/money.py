@@ -3,7 +3,7 @@
 Adding doubles in another order gives other last digits, which would break ties between equal
 totals and make reruns differ. Whole cents add exactly in a double (up to 2**53 of them), so
 amounts are added as cents, plus whatever finer remainder they have. Unlike a decimal type this
-neither rounds nor overflows unusual amounts, and it keeps Spark's fast hash aggregation.
+neither truncates nor overflows unusual amounts, and it keeps Spark's fast hash aggregation.
 """
 
 from pyspark.sql import Column, WindowSpec

@@ -99,11 +99,12 @@ def _length(differences: Sequence[Column]) -> Column:
 
 
 def _describe_cells(core: DataFrame, dimensions: int, radius: float) -> DataFrame:
-    """Each cell's lowest ``id_x``, its most central point, its points' bounds and a number."""
+    """Each cell's size, lowest ``id_x``, most central point, bounds and number."""
     side, axes = radius / math.sqrt(dimensions), range(dimensions)
     point, cell = F.col("point"), F.col("cell")
     off_centre = _length([point[axis] - (cell[axis] + 0.5) * side for axis in axes])
     cells = core.groupBy("cell").agg(
+        F.count("*").alias("size"),
         F.min("id_x").alias("id_x"),
         F.min_by(point, off_centre).alias("central"),
         F.array(*[F.min(point[axis]) for axis in axes]).alias("lows"),
@@ -130,9 +131,11 @@ def _nearby_cells(cells: DataFrame, dimensions: int, radius: float) -> DataFrame
         for axis in axes
     ]
     apart = _length([a["central"][axis] - b["central"][axis] for axis in axes])
+    # Each pair is listed once, with the smaller cell first: that one may have to ask about the other.
+    is_smaller = F.array(a["size"], a[POSITION]) < F.array(b["size"], b[POSITION])
     return (
         asking.join(located, [f"at_{axis}" for axis in axes])
-        .where((a[POSITION] < b[POSITION]) & (_length(gaps) <= radius))
+        .where(is_smaller & (_length(gaps) <= radius))
         .select(
             a[POSITION].alias("a"),
             b[POSITION].alias("b"),
@@ -161,6 +164,6 @@ def _links_between_groups(
         ),
         "link-queries",
     )
-    targets = lookup(core, asked, ["cell"], "inner").select("id", in_group)
+    targets = materialize(lookup(core, asked, ["cell"], "inner").select("id", in_group), "targets")
     answered = nearest_points(queries, targets, 1, max_distance=radius)
     return queries.join(answered, "id", "left_semi").select("a", "b")

@@ -1,7 +1,7 @@
 """Missing values, and turning money and time text into typed columns."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

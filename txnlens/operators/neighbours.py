@@ -2,7 +2,7 @@
 
 1. A bounded sample cuts space into boxes that hold about equally many points.
 2. Every query searches its own box. The distance of its k-th find bounds where better ones lie.
-3. Only queries whose ball of that radius crosses a wall visit the boxes behind it.
+3. A query then visits only those other boxes whose points reach into that ball.
 
 Crowds cannot overload a task: of the points at one location only the k lowest ids can ever be
 returned, so only those are kept, and a box with many queries is searched by several tasks.
@@ -17,20 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.functions.draws import random_fraction
-from txnlens.operators import space
 from txnlens.operators.ordering import top_rows_per_key
+from txnlens.operators.space import Boxes, PointIndex, as_matrix
 from txnlens.session import shuffle_partitions
-from txnlens.sources.scratch import materialize
+from txnlens.sources.scratch import constant_table, materialize
 
 # Session setting: the fewest points that are worth a box, and so a task, of their own.
 BOX_SETTING = "spark.txnlens.leastBoxPoints"
-DEFAULT_LEAST_BOX_POINTS = 2_000
+DEFAULT_LEAST_BOX_POINTS = 500
 
 _USUAL_BOX_POINTS = 100_000
 _MAX_BOXES = 1 << 16
 _SAMPLED_PER_BOX = 32
 _QUERIES_PER_TASK = 200_000
 
+_NEIGHBOURS = "id bigint, place int, neighbour_id bigint, distance double"
+_FINDS = (
+    "id bigint, point array<double>, box int, neighbour_ids array<bigint>, distances array<double>"
+)
+
 
 def nearest_points(
     queries: DataFrame,
@@ -40,23 +45,27 @@ def nearest_points(
     max_distance: float = math.inf,
     reach: float = 1.0,
 ) -> DataFrame:
-    """Each query's ``k`` nearest points within ``max_distance``; ties go to the lower id.
+    """Each query's ``k`` nearest stored ``points`` within ``max_distance``; ties go to lower ids.
 
     Both inputs have a bigint ``id``, unique among the queries, and a ``point`` array of doubles.
     Returns ``(id, place, neighbour_id, distance)``. A ``reach`` below 1 trades exactness for
     fewer visits: other boxes are visited only within that share of the radius, so no returned
     distance exceeds the true one by more than a factor of ``1 / reach``.
     """
+    size, dimensions = points.agg(F.count("*"), F.max(F.size("point"))).first()
+    if not size:
+        return constant_table(points.sparkSession, [], _NEIGHBOURS)
+    boxes = _cut_space(points, size)
     candidates = top_rows_per_key(points.select("id", "point"), ["point"], ["id"], k)
-    candidates = materialize(candidates.drop("place"), "candidates")
-    boxes = _cut_space(candidates)
-    residents = _with_home(candidates, boxes)
-
-    at_home = _with_home(queries, boxes).withColumn("radius", F.lit(float(max_distance)))
-    found = materialize(_search(at_home, residents, k), "home-finds")
-    if boxes.count > 1:
-        radius = F.coalesce(F.get("distances", k - 1), F.lit(float(max_distance)))
-        visits = _visits(found.select("id", "point", "box", radius.alias("radius")), boxes, reach)
+    residents = materialize(_with_home(candidates, boxes), "residents")
+
+    limit = F.lit(float(max_distance))
+    found = _search(_with_home(queries, boxes).withColumn("radius", limit), residents, k)
+    if not boxes.is_undivided:
+        found = materialize(found, "home-finds")
+        radius = F.coalesce(F.get("distances", k - 1), limit).alias("radius")
+        bounded = _around_residents(boxes, residents, dimensions)
+        visits = _visits(found.select("id", "point", "box", radius), bounded, reach)
         found = found.unionByName(_search(visits, residents, k))
 
     pairs = F.inline(F.arrays_zip("neighbour_ids", "distances")).alias("neighbour_id", "distance")
@@ -65,44 +74,52 @@ def nearest_points(
 
 
 def nearest_others(points: DataFrame, k: int, *, reach: float = 1.0) -> DataFrame:
-    """Each point's ``k`` nearest other points of the same stored table, as in ``nearest_points``."""
+    """Each stored point's ``k`` nearest other points, as in ``nearest_points``."""
     with_self = nearest_points(points, points, k + 1, reach=reach)
     others = with_self.where(F.col("id") != F.col("neighbour_id"))
     return top_rows_per_key(others, ["id"], ["distance", "neighbour_id"], k)
 
 
-def _cut_space(points: DataFrame) -> space.Boxes:
-    spark, size = points.sparkSession, points.count()
+def _cut_space(points: DataFrame, size: int) -> Boxes:
+    spark = points.sparkSession
     least = int(spark.conf.get(BOX_SETTING, str(DEFAULT_LEAST_BOX_POINTS)))
-    per_box = max(least, min(size / shuffle_partitions(spark), _USUAL_BOX_POINTS), size / _MAX_BOXES)
+    usual = min(size // shuffle_partitions(spark), _USUAL_BOX_POINTS)
+    per_box = max(least, usual, size // _MAX_BOXES)
     if size <= per_box:
-        return space.Boxes(np.empty((0, 0)), 0)
-    sampled_per_box = min(_SAMPLED_PER_BOX, math.floor(per_box))
+        return Boxes.cut(np.empty((0, 0)), 0)
+    sampled_per_box = min(_SAMPLED_PER_BOX, per_box)
     is_sampled = random_fraction(F.struct("id", "point"), "boxes") < sampled_per_box / per_box
-    sample = points.where(is_sampled).select("point").toArrow()["point"]
-    return space.Boxes(space.as_matrix(sample), sampled_per_box)
+    sample = points.where(is_sampled).select("point").toArrow()
+    return Boxes.cut(as_matrix(sample["point"]), sampled_per_box)
 
 
-def _with_home(points: DataFrame, boxes: space.Boxes) -> DataFrame:
+def _with_home(points: DataFrame, boxes: Boxes) -> DataFrame:
     @F.arrow_udf("int")
     def home(point: pa.Array) -> pa.Array:
-        return pa.array(boxes.home(space.as_matrix(point)))
+        return pa.array(boxes.home(as_matrix(point)))
+
+    box = F.lit(0) if boxes.is_undivided else home("point")
+    return points.select("id", "point", box.alias("box"))
 
-    return points.select("id", "point", (home("point") if boxes.count > 1 else F.lit(0)).alias("box"))
 
+def _around_residents(boxes: Boxes, residents: DataFrame, dimensions: int) -> Boxes:
+    coordinates = [F.col("point")[axis] for axis in range(dimensions)]
+    extents = residents.groupBy("box").agg(
+        F.array(*map(F.min, coordinates)), F.array(*map(F.max, coordinates))
+    )
+    box, lows, highs = extents.toArrow().columns
+    return boxes.around(box.to_numpy(), as_matrix(lows), as_matrix(highs))
 
-def _visits(queries: DataFrame, boxes: space.Boxes, reach: float) -> DataFrame:
+
+def _visits(queries: DataFrame, boxes: Boxes, reach: float) -> DataFrame:
     """A copy of each query for every other box that its ball enters."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            radii = batch["radius"].to_numpy() * reach
-            entered, rows = zip(*boxes.within(space.as_matrix(batch["point"]), radii), strict=True)
-            box = np.repeat(np.array(entered, dtype=np.int32), list(map(len, rows)))
-            row = np.concatenate(rows)
-            away = box != batch["box"].to_numpy()[row]
+            rows, entered = boxes.within(as_matrix(batch["point"]), batch["radius"].to_numpy() * reach)
+            away = entered != batch["box"].to_numpy()[rows]
             place = batch.schema.get_field_index("box")
-            yield batch.take(row[away]).set_column(place, "box", pa.array(box[away]))
+            yield batch.take(rows[away]).set_column(place, "box", pa.array(entered[away]))
 
     return queries.mapInArrow(send, queries.schema)
 
@@ -114,13 +131,8 @@ def _search(queries: DataFrame, residents: DataFrame, k: int) -> DataFrame:
         distances = np.full((len(asking), k), np.inf)
         ids = np.zeros((len(asking), k), dtype=np.int64)
         if len(asking) and len(living):
-            distances, ids = space.nearest(
-                space.as_matrix(asking["point"]),
-                asking["radius"].to_numpy(),
-                space.as_matrix(living["point"]),
-                living["id"].to_numpy(),
-                k,
-            )
+            index = PointIndex(as_matrix(living["location"]), living["resident"].to_numpy())
+            distances, ids = index.nearest(as_matrix(asking["point"]), asking["radius"].to_numpy(), k)
         found = np.isfinite(distances)
         offsets = np.append(0, found.sum(axis=1).cumsum()).astype(np.int32)
         return (
@@ -138,8 +150,8 @@ def _search(queries: DataFrame, residents: DataFrame, k: int) -> DataFrame:
     living = residents.join(shares, "box").select(
         F.col("box").alias("home"),
         F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("copy"),
-        F.col("id").alias("id"),
-        F.col("point").alias("point"),
+        F.col("id").alias("resident"),
+        F.col("point").alias("location"),
     )
     # A fixed number of tasks, because by bytes alone Spark would merge these costly groups.
     tasks = shuffle_partitions(queries.sparkSession)
@@ -147,9 +159,5 @@ def _search(queries: DataFrame, residents: DataFrame, k: int) -> DataFrame:
         asking.repartition(tasks, "box", "share")
         .groupBy("box", "share")
         .cogroup(living.repartition(tasks, "home", "copy").groupBy("home", "copy"))
-        .applyInArrow(
-            search_box,
-            "id bigint, point array<double>, box int,"
-            " neighbour_ids array<bigint>, distances array<double>",
-        )
+        .applyInArrow(search_box, _FINDS)
     )

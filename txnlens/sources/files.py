@@ -1,6 +1,7 @@
 """Small file operations on any location that Spark can reach (HDFS, object stores, local)."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -70,10 +71,16 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
         return None
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(f"{path} already exists and cannot serve as a temporary folder")
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new, uniquely named folder inside ``parent``, removed at the latest when Spark ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/txnlens-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -8,7 +8,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import pyarrow as pa
@@ -26,6 +28,7 @@ LOCAL_ROWS = 10_000
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -38,22 +41,37 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-def run_folder(spark: SparkSession) -> str:
+def _run_folder(spark: SparkSession) -> str:
     """This application's scratch folder; also makes ``checkpoint()`` usable on the session."""
     context = spark.sparkContext
     with _run_folders_lock:
         if context.applicationId not in _run_folders:
-            folder = f"{_shared_folder(spark)}/txnlens-{uuid.uuid4().hex}"
-            files.make_temporary_folder(spark, folder)
+            folder = files.TemporaryFolder(spark, _shared_folder(spark)).path
             if context.getCheckpointDir() is None:
                 context.setCheckpointDir(f"{folder}/checkpoints")
             _run_folders[context.applicationId] = folder
         return _run_folders[context.applicationId]
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, on leaving the block, the scratch tables made in it; nothing may read them later.
+
+    A stream wraps each batch in one, and a chain of jobs each job, so that scratch space does
+    not pile up in a long-running application.
+    """
+    folder = files.TemporaryFolder(spark, _run_folder(spark))
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in the scratch folder that nothing has used yet."""
-    return f"{run_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope_folder.get() or _run_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

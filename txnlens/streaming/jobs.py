@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnlens.schemas import EXPORT, ColumnTypes, ddl
 from txnlens.sources import csv
+from txnlens.sources.scratch import scratch_scope
 from txnlens.sources.stored import AppendTable, KeyedTable
 
 
@@ -69,5 +70,6 @@ class StreamJob:
         if self.table.has(number):
             # Spark saves a stream's own state only when the batch has been read to its end.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope(batch.sparkSession):
             self.commit(batch, number)
