@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests import awkward
 from txnlens.operators import joins, neighbours, ordering
 from txnlens.queries import inputs
-from txnlens.session import build_session
+from txnlens.session import TASK_ROWS_SETTING, build_session
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +51,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 def as_if_huge(configure: Callable[[str, object], None]) -> None:
     """Send small tables down the paths meant for huge ones: no broadcast, many slices, hot keys."""
     configure(joins.BROADCAST_SETTING, 0)
-    configure(joins.HOT_KEY_SETTING, 20)
+    configure(TASK_ROWS_SETTING, 20)
     configure(ordering.BLOCK_SETTING, 4)
     configure(neighbours.BOX_SETTING, 8)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

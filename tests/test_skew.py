@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows, rows_of
 from txnlens.operators import joins, ordering, quantiles
 from txnlens.operators.rolling import add_client_activity
 from txnlens.queries import inputs
+from txnlens.session import TASK_ROWS_SETTING
 from txnlens.sources.scratch import constant_table
 
 
@@ -71,7 +72,7 @@ def test_running_totals_carry_across_slices(spark):
 def test_a_hot_client_gets_the_same_rolling_mean_in_blocks(spark, configure, awkward_tables, rows):
     payments = inputs.payments(spark, awkward_tables)
     in_one_window = rows_of(add_client_activity(payments, rows=rows))
-    configure(joins.HOT_KEY_SETTING, 12)
+    configure(TASK_ROWS_SETTING, 12)
     configure(ordering.BLOCK_SETTING, 5)
     assert_same_rows(add_client_activity(payments.repartition(6), rows=rows), in_one_window)
 

@@ -35,10 +35,16 @@ def null_if_missing(text: Column) -> Column:
     return F.when(is_present(text), text)
 
 
+def _if_matching(text: Column, pattern: str) -> Column:
+    """The text if it matches, else null. Unlike ``when``, this computes ``text`` only once."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
+
+
 def to_number(text: Column) -> Column:
     """Parse a finite decimal number, which may have an exponent and surrounding spaces."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
+    number = _if_matching(text, _NUMBER).try_cast("double")
+    # Modulo infinity, a finite number stays itself and one that overflowed becomes NaN.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def to_amount(text: Column) -> Column:
@@ -48,12 +54,12 @@ def to_amount(text: Column) -> Column:
 
 def to_integer(text: Column) -> Column:
     """Parse a 64-bit integer. ``12.0`` counts, as exports write ids so when a column has gaps."""
-    return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast("bigint"))
+    return F.substring_index(_if_matching(text, _INTEGER), ".", 1).try_cast("bigint")
 
 
 def to_time(text: Column) -> Column:
     """Parse a real calendar time written exactly as ``TIME_FORMAT``; no zone is applied."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+    return _if_matching(text, _TIME).try_cast("timestamp_ntz")
 
 
 def is_malformed_time(text: Column) -> Column:

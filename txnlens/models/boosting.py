@@ -21,14 +21,13 @@ from txnlens.functions.columns import as_feature, named
 from txnlens.functions.draws import DEFAULT_SEED
 from txnlens.operators.quantiles import COLUMN, column_values, quantiles
 from txnlens.schemas import require_columns
-from txnlens.session import shuffle_partitions
+from txnlens.session import tasks_for
 from txnlens.sources import files
 from txnlens.sources.scratch import materialize
 
 BINS = 64
 DECISION_THRESHOLD = 0.5
 
-_CELLS_PER_TASK = 25_000
 _TREES_PER_CHECKPOINT = 5
 
 
@@ -216,12 +215,11 @@ def _fit(
     if not cells:
         raise ValueError("There are no labelled rows to train on")
     bins = training.binning.getOutputCols()
-    tasks = min(math.ceil(cells / _CELLS_PER_TASK), shuffle_partitions(training.cells.sparkSession))
     # A fixed layout makes sums, and so the trees, repeatable. The checkpoint keeps the query plan
     # out of the thousands of tasks that follow.
     examples = (
         _with_bin_vector(training.cells, training.features, training.binning)
-        .repartition(tasks, *bins)
+        .repartition(tasks_for(training.cells.sparkSession, cells), *bins)
         .sortWithinPartitions(*bins, "label", "weight")
         .select("_vector", "label", "weight")
         .checkpoint()

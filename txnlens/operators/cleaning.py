@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Collection
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from txnlens.functions.parsing import (
     to_number,
     to_time,
 )
-from txnlens.operators.ordering import top_rows
+from txnlens.operators.ordering import sort_evenly, top_rows
 from txnlens.schemas import TIME_COLUMNS, require_columns
+from txnlens.session import tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -67,9 +70,14 @@ def fill_missing_zero(df: DataFrame, unfilled: Collection[str] = TIME_COLUMNS) -
     return df.select([filled(field).alias(field.name) for field in df.schema])
 
 
+def is_complete(df: DataFrame) -> Column:
+    """True for the rows of ``df`` in which no column is missing."""
+    return reduce(and_, [present_value(field).isNotNull() for field in df.schema])
+
+
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     """Keep the rows in which no column is missing."""
-    return df.select([present_value(field).alias(field.name) for field in df.schema]).dropna()
+    return df.where(is_complete(df))
 
 
 def _is_text(df: DataFrame, column: str) -> bool:
@@ -112,7 +120,8 @@ def sort_by_timestamp(df: DataFrame, column: str = "timestamp", tie: str = "id_x
     if column not in df.columns:
         log.warning("There is no %s column, so the rows are not put in time order", column)
         return df
-    return df.orderBy([named(name).asc_nulls_last() for name in (column, tie) if name in df.columns])
+    order = [named(name).asc_nulls_last() for name in (column, tie) if name in df.columns]
+    return sort_evenly(df, order, tasks_for(df.sparkSession, df.count()))
 
 
 def check_times(df: DataFrame, column: str, strict: bool = False) -> int:

@@ -98,6 +98,7 @@ def attach_figures(
     payments: DataFrame, table: DataFrame, figures: Sequence[str], entities: Sequence[str] = ENTITIES
 ) -> DataFrame:
     """Attach ``figures`` from a stored entity table. An unknown id has count 0 and code -1."""
+    enriched = payments
     for entity in entities:
         names = FEATURE_NAMES[entity]
         defaults = {
@@ -106,8 +107,9 @@ def attach_figures(
             if figure in figures
         }
         features = entity_features(table, entity, figures)
-        payments = lookup(payments, features, [ENTITY_COLUMNS[entity]]).withColumns(defaults)
-    return payments
+        enriched = lookup(enriched, features, [ENTITY_COLUMNS[entity]], keys_from=payments)
+        enriched = enriched.withColumns(defaults)
+    return enriched
 
 
 def add_own_figures(payments: DataFrame, entity: str, figures: Sequence[str]) -> DataFrame:

@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from txnlens.functions.columns import named
-from txnlens.session import shuffle_partitions
+from txnlens.session import least_task_rows, shuffle_partitions
 from txnlens.sources.scratch import constant_table
 
 # Session setting: the largest measured size, in bytes, at which ``lookup`` broadcasts a table.
 BROADCAST_SETTING = "spark.txnlens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# Session setting: a key with at most this many rows is never worth splitting between tasks.
-HOT_KEY_SETTING = "spark.txnlens.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 25_000
-
 SHARES = "_shares"
 
 _HOT_KEYS_PER_PARTITION = 4
@@ -34,7 +30,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     that did not need it. Returns None if no key is hot.
     """
     spark = df.sparkSession
-    least = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    least = least_task_rows(spark)
     most_keys = _HOT_KEYS_PER_PARTITION * shuffle_partitions(spark)
     heaviest = (
         df.groupBy(_key_hash(keys).alias("key_hash"))
@@ -66,20 +62,25 @@ def lookup(
     how: str = "left",
     *,
     part_of: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a table that has one row, or a few, per key.
 
     The table is measured first. If it is small it is broadcast and the facts stay where they
     are. Otherwise both sides are shuffled, with each hot key's facts salted over several tasks
     and only those keys' table rows copied. ``how`` is ``left``, ``inner``, ``left_semi`` or
-    ``left_anti``. ``table`` is read more than once, so pass a stored one. If it is ``part_of``
-    a table that is cheaper to measure, that one is measured instead.
+    ``left_anti``. ``table`` is read more than once, so pass a stored one.
+
+    Two hints make the measuring cheaper: a table that ``table`` is ``part_of``, and one that the
+    facts have their ``keys_from``, such as the facts before an earlier join.
     """
     keys = list(keys)
     if fits_broadcast(table if part_of is None else part_of):
         joined = facts.join(F.broadcast(table), keys, how)
+    elif (hot_keys := find_hot_keys(facts if keys_from is None else keys_from, keys)) is None:
+        joined = facts.join(table, keys, how)
     else:
-        joined = _salted_join(facts, table, keys, how)
+        joined = _salted_join(facts, table, keys, how, hot_keys)
     added = [name for name in joined.columns if name not in facts.columns]
     return joined.select([named(name) for name in facts.columns + added])
 
@@ -106,18 +107,17 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(named, keys))
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot_keys = find_hot_keys(facts, keys)
-    if hot_keys is None:
-        return facts.join(table, keys, how)
+def _salted_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame
+) -> DataFrame:
     # Equal keys hash alike only if their types are the same.
-    table = table.withColumns({key: named(key).try_cast(facts.schema[key].dataType) for key in keys})
+    as_in_facts = {key: named(key).try_cast(facts.schema[key].dataType) for key in keys}
     # The salt comes from the input partition: it separates even exact copies of a row, and a
     # retried task gives every row the same salt again.
     salted = with_shares(facts, keys, hot_keys).withColumn(
         "_salt", F.pmod(F.hash(F.spark_partition_id()), F.col(SHARES))
     )
-    copied = with_shares(table, keys, hot_keys).withColumn(
+    copied = with_shares(table.withColumns(as_in_facts), keys, hot_keys).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col(SHARES) - 1))
     )
     return salted.drop(SHARES).join(copied.drop(SHARES), [*keys, "_salt"], how).drop("_salt")

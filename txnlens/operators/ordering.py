@@ -27,11 +27,21 @@ _ROW = "_sorted_row"
 _ROW_BITS = 33
 
 
-def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
-    # Breaking ties by input partition lets a long run of equal rows span several slices.
-    ordered = df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-    numbered = ordered.withColumn(_ROW, F.monotonically_increasing_id())
-    return materialize(numbered.drop("_origin"), "sorted")
+def sort_evenly(df: DataFrame, order: Order, tasks: int | None = None) -> DataFrame:
+    """Like ``orderBy``, but a long run of equal rows is spread over tasks instead of filling one.
+
+    Spark sizes tasks by compressed bytes, of which exact copies have almost none. Where the rows
+    may hold many copies, fix the number of ``tasks``.
+    """
+    # Ties are broken by input partition, which stays the same when a task is retried.
+    keys, marked = [*order, "_origin"], df.withColumn("_origin", F.spark_partition_id())
+    ranged = marked.repartitionByRange(tasks, *keys) if tasks else marked.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*order).drop("_origin")
+
+
+def _sorted_slices(df: DataFrame, order: Order, tasks: int | None = None) -> DataFrame:
+    numbered = sort_evenly(df, order, tasks).withColumn(_ROW, F.monotonically_increasing_id())
+    return materialize(numbered, "sorted")
 
 
 def _slice_no() -> Column:
@@ -46,14 +56,17 @@ def _total_before_slice(totals: Sequence[tuple[int, int]]) -> Column:
     return F.get(integer_array(accumulate(per_slice, initial=0)), _slice_no())
 
 
-def with_position(df: DataFrame, order: Order, within: str | None = None) -> DataFrame:
+def with_position(
+    df: DataFrame, order: Order, within: str | None = None, tasks: int | None = None
+) -> DataFrame:
     """Add ``position``: each row's place in ``order``, from 0 and without gaps.
 
     With ``within``, the numbering restarts for every value of that column, which must come from
-    a short fixed list such as column names. The result is backed by a written table.
+    a short fixed list such as column names. ``tasks`` is as in ``sort_evenly``. The result is
+    backed by a written table.
     """
     groups = [within] if within else []
-    rows = _sorted_slices(df, [*groups, *order])
+    rows = _sorted_slices(df, [*groups, *order], tasks)
     runs = sorted(
         rows.groupBy(_slice_no().alias("_slice"), *groups)
         .agg(F.count("*").alias("_size"), F.min(_ROW).alias("_first"))

@@ -43,7 +43,8 @@ def add_client_activity(
         return _in_one_window(known, ordering, rows)
     marked = with_shares(known, [CLIENT], hot_clients)
     ordinary = _in_one_window(marked.where(F.col(SHARES) == 1).drop(SHARES), ordering, rows)
-    hot = _in_blocks(marked.where(F.col(SHARES) > 1).drop(SHARES), ordering, rows)
+    tasks = sum(client[SHARES] for client in hot_clients.collect())
+    hot = _in_blocks(marked.where(F.col(SHARES) > 1).drop(SHARES), ordering, rows, tasks)
     return ordinary.unionByName(hot)
 
 
@@ -77,8 +78,8 @@ def _in_one_window(payments: DataFrame, ordering: Sequence[Column], rows: int) -
     )
 
 
-def _in_blocks(payments: DataFrame, ordering: Sequence[Column], rows: int) -> DataFrame:
-    positioned = with_position(payments, [CLIENT, *ordering])
+def _in_blocks(payments: DataFrame, ordering: Sequence[Column], rows: int, tasks: int) -> DataFrame:
+    positioned = with_position(payments, [CLIENT, *ordering], tasks=tasks)
     clients = positioned.groupBy(CLIENT).agg(
         F.count("transaction_date").alias("transaction_frequency"), F.min(POSITION).alias("_start")
     )

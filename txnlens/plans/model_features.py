@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.functions.calendar import day_flags, elapsed_days, time_literal
-from txnlens.operators.cleaning import drop_incomplete_rows
+from txnlens.operators.cleaning import is_complete
 from txnlens.operators.rolling import add_client_activity
 from txnlens.operators.sampling import ROW_KEY
 from txnlens.operators.scaling import Scale
@@ -48,7 +48,9 @@ def build_model_features(featured: DataFrame) -> DataFrame:
     """
     require_columns(featured, NEEDED_COLUMNS, "Preparing the model features")
     carried = [name for name in CARRIED_COLUMNS if name in featured.columns]
-    complete = materialize(drop_incomplete_rows(featured).select(carried), "complete")
+    # Filtering after the write keeps Spark from parsing every value twice, to test and to keep it.
+    narrow = materialize(featured.select(*carried, is_complete(featured).alias("kept")), "narrow")
+    complete = narrow.where("kept").drop("kept")
     active, scale, start = concurrently(
         complete.sparkSession,
         [
@@ -67,4 +69,4 @@ def build_model_features(featured: DataFrame) -> DataFrame:
 
 def read_model_features(spark: SparkSession, source: str) -> DataFrame:
     """Read the featured CSV folder, with its times typed again, and build the model features."""
-    return build_model_features(materialize(read_saved_csv(spark, source, FEATURED), "featured"))
+    return build_model_features(read_saved_csv(spark, source, FEATURED))

@@ -11,6 +11,7 @@ from txnlens.operators.cleaning import (
 from txnlens.schemas import EXPORT, PROCESSED
 from txnlens.sources.csv import read_csv, read_saved_csv, save_csv
 from txnlens.sources.scratch import materialize
+from txnlens.sources.tables import is_table_path
 
 
 def preprocess(export: DataFrame) -> DataFrame:
@@ -24,13 +25,11 @@ def read_export(
 ) -> DataFrame:
     """Read the merged export: Parquet if the path ends in ``.parquet``, else headered CSV.
 
-    CSV columns get their declared types or, with ``infer``, those that fit their values. The text
-    is parsed once, into a scratch table, because every job makes more than one pass.
+    CSV columns get their declared types or, with ``infer``, those that fit their values.
     """
-    if source.rstrip("/").endswith(".parquet"):
+    if is_table_path(source):
         return spark.read.parquet(source)
-    export = read_csv(spark, source, None if infer else EXPORT, infer=infer, multiline=multiline)
-    return materialize(export, "export")
+    return read_csv(spark, source, None if infer else EXPORT, infer=infer, multiline=multiline)
 
 
 def read_processed(spark: SparkSession, source: str) -> DataFrame:
@@ -53,6 +52,9 @@ def run(
     ``strict``, fail the job before anything is written.
     """
     export = read_export(spark, source, infer=infer, multiline=multiline)
+    if not is_table_path(source):
+        # The text is parsed once for all passes, which also lets the output replace the input.
+        export = materialize(export, "export")
     if "timestamp" in export.columns:
         check_times(export, "timestamp", strict)
     return save_csv(sort_by_timestamp(preprocess(export)), output)

@@ -1,5 +1,6 @@
 """Building a Spark session, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -12,12 +13,18 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 16
 
+# Session setting: the fewest rows that are worth a task of their own. A key with no more rows than
+# this is never split between tasks.
+TASK_ROWS_SETTING = "spark.txnlens.leastTaskRows"
+DEFAULT_LEAST_TASK_ROWS = 25_000
+
 # Results never depend on these settings; the library also runs on a session built elsewhere.
 DEFAULT_SETTINGS: Mapping[str, str] = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -35,6 +42,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def least_task_rows(spark: SparkSession) -> int:
+    """The session's ``TASK_ROWS_SETTING``."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_LEAST_TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks so many rows are worth: at least one, and at most a shuffle's partitions."""
+    return max(1, min(math.ceil(rows / least_task_rows(spark)), shuffle_partitions(spark)))
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -49,8 +49,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def save_csv(df: DataFrame, path: str) -> DataFrame:
     """Overwrite the CSV folder at ``path`` and return what reading it back gives."""
     write_csv(df, path)
-    numbers = [name for name, kind in df.dtypes if kind in (*INTEGER_TYPES, "double")]
-    return _read_written(df.sparkSession, path, dict(df.dtypes), numbers)
+    return _read_written(df.sparkSession, path, dict(df.dtypes), df.columns)
 
 
 def read_csv(
@@ -78,12 +77,13 @@ def read_csv(
 def read_saved_csv(
     spark: SparkSession, path: str, types: ColumnTypes | None = None, *, infer: bool = False
 ) -> DataFrame:
-    """Like ``read_csv``, for a dataset that ``write_csv`` saved; refuses a half-written one."""
+    """Like ``read_csv``, but a folder must be one that ``write_csv`` has finished writing."""
+    if files.is_file(spark, path):
+        return read_csv(spark, path, types, infer=infer)
     if not files.is_complete(spark, path):
         raise FileNotFoundError(f"No completely written dataset at {path}")
     text = spark.read.options(**READ_OPTIONS).csv(path)
-    doubles = [name for name, kind in (types or {}).items() if kind == "double"]
-    return _read_written(spark, path, _choose_types(text, types or {}, infer), doubles)
+    return _read_written(spark, path, _choose_types(text, types or {}, infer), types or ())
 
 
 def text_schema(columns: Iterable[str]) -> str:
@@ -111,10 +111,13 @@ def _choose_types(text: DataFrame, declared: ColumnTypes, infer: bool) -> Column
 
 
 def _read_written(
-    spark: SparkSession, path: str, types: ColumnTypes, plain_numbers: Collection[str]
+    spark: SparkSession, path: str, types: ColumnTypes, declared: Collection[str]
 ) -> DataFrame:
-    """Read with known types, leaving ``plain_numbers`` to the parser, which is faster."""
-    parsed = {name: kind if name in plain_numbers else "string" for name, kind in types.items()}
+    """Read with known types. Declared numbers were written plainly, so the parser types them."""
+    parsed = {
+        name: kind if name in declared and kind in (*INTEGER_TYPES, "double") else "string"
+        for name, kind in types.items()
+    }
     return apply_types(spark.read.options(**READ_OPTIONS).csv(path, ddl(parsed)), types)
 
 

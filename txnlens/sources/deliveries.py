@@ -88,10 +88,8 @@ def check_lines(lines: DataFrame, types: ColumnTypes = EXPORT) -> DataFrame:
     layouts = file_headers(lines).select(
         "file_name", "header_no", F.size("names").alias("width"), places.alias("places")
     )
-    texts = {
-        name: null_if_missing(F.get("fields", F.col("places")[index]))
-        for index, name in enumerate(types)
-    }
+    wanted = F.transform("places", lambda place: null_if_missing(F.get("fields", place)))
+    texts = {name: F.get("texts", index) for index, name in enumerate(types)}
     integers = {name: to_integer(F.col(name)) for name in types if types[name] in INTEGER_TYPES}
     misfits = [F.col(name).isNotNull() & number.isNull() for name, number in integers.items()]
     status = (
@@ -103,6 +101,7 @@ def check_lines(lines: DataFrame, types: ColumnTypes = EXPORT) -> DataFrame:
     )
     return (
         _data_lines(lines, materialize(layouts, "layouts"))
+        .withColumn("texts", wanted)
         .withColumns(texts)
         .withColumn("status", status)
         .withColumns(integers)

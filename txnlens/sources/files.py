@@ -21,10 +21,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file, or a folder whose write was committed."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
     system, location = _locate(spark, path)
-    return system.isFile(location) or exists(spark, f"{path}/{SUCCESS_MARKER}")
+    return system.isFile(location)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder whose write was committed."""
+    return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:

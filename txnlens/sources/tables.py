@@ -11,6 +11,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def is_table_path(path: str) -> bool:
+    """Whether a path names a Parquet table, going by its suffix."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the table ``name`` from a folder of Parquet tables."""
     return spark.read.parquet(table_path(folder, name))
