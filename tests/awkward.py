@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All content, the corrupted text too, is made up for the tests."""
+"""Small tables full of edge cases. All of it, the corrupted text too, is made up for tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -19,6 +19,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+_LINES = {"line_id": "bigint", "file_name": "string", "line_no": "bigint", "line_text": "string"}
 _MISSING = [None, *MISSING_TEXT]
 
 ODD_AMOUNTS = [
@@ -32,9 +33,10 @@ ODD_TIMES = [
     *["2024-01-01T10:00:00", "2024-1-1 10:00:00", "2024-01-01 10:00:00\n", "2024-01-01", "soon"],
 ]
 ODD_TEXTS = [
-    *[" ", " padded ", "na", "NULL", "a,b", '"', '""', 'say "hi"', '"quoted"', "back\\", '\\"', "#1"],
+    *[" ", " padded ", "na", "NULL", "#1"],
+    *["a,b", '"', '""', 'say "hi"', '"quoted"', "back\\", '\\"'],
     *["two\nlines", "dos\r\nlines", "bare\rreturn", "\n", "end\r", "\ttab", "nul\0byte", "\\N"],
-    *["Zürich", "Zürich", "東京", "\U0001f600", "～", "﻿mark", "line break"],
+    *["Z\u00fcrich", "Zu\u0308rich", "東京", "\U0001f600", "\uff5e", "\ufeffmark", "line\u2028break"],
     "long, " * 4000,
 ]
 
@@ -47,7 +49,10 @@ CSV_FILES = {
         *["9223372036854775807", "9223372036854775808", "-9223372036854775808.0", "007", "1e3"],
         '2,"' + 'long "" , ' * 5000 + '"',
     ],
-    "shuffled.csv": ['memo,"id_x",id_x,till, amount', "a,1,junk,2,3.5", "b, 2 ,3,1e3,", "c,3,4, 5 ,NaN"],
+    "shuffled.csv": [
+        'memo,"id_x",id_x,till, amount',
+        *["a,1,junk,2,3.5", "b, 2 ,3,1e3,", "c,3,4, 5 ,NaN"],
+    ],
     "broken_header.csv": ['id_x,"date', "1", '"', ""],
     "empty_header.csv": ["", "1", "1,2"],
     "only_header.csv": ["amount,date"],
@@ -117,7 +122,9 @@ def verdicts() -> list[dict]:
     texts = ["Yes", "No", " yes ", "NO", "yes\n", "yeſ", "maybe", "", None]
     rows = [
         {
-            "transaction_id": rng.choice([COPIED_ID, rng.randrange(300, 450), rng.randrange(300, 450)]),
+            "transaction_id": rng.choice(
+                [COPIED_ID, rng.randrange(300, 450), rng.randrange(300, 450)]
+            ),
             "verdict": rng.choice(texts),
             "reported_at": rng.choice([None, datetime(2024, 9, 1), _moment(rng)]),
         }
@@ -144,8 +151,7 @@ def tables() -> dict[str, pa.Table]:
         ),
         "fraud_verdicts": as_table(verdicts(), VERDICTS),
         "csv_lines": as_table(
-            [line | {"line_id": number} for number, line in enumerate(lines)],
-            {"line_id": "bigint", "file_name": "string", "line_no": "bigint", "line_text": "string"},
+            [line | {"line_id": number} for number, line in enumerate(lines)], _LINES
         ),
         "merchant_categories": as_table(
             [{"mcc": mcc, "description": name} for mcc, name in names.items()],
@@ -157,8 +163,9 @@ def tables() -> dict[str, pa.Table]:
 def write_tables(folder: Path, contents: dict[str, pa.Table], files: int = 3) -> str:
     """Save each table as a folder of several Parquet files."""
     for name, table in contents.items():
-        (folder / f"{name}.parquet").mkdir(parents=True)
+        parts = folder / f"{name}.parquet"
+        parts.mkdir(parents=True)
         size = max(-(-len(table) // files), 1)
         for start in range(0, max(len(table), 1), size):
-            pq.write_table(table.slice(start, size), folder / f"{name}.parquet" / f"{start}.parquet")
+            pq.write_table(table.slice(start, size), parts / f"{start}.parquet")
     return str(folder)

@@ -17,7 +17,8 @@ def run_sql(sql: str, tables: str) -> pa.Table:
         for name in TABLES:
             path = Path(tables, f"{name}.parquet")
             if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                pattern = path / "*.parquet" if path.is_dir() else path
+                database.read_parquet(str(pattern)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 

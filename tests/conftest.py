@@ -1,14 +1,15 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import awkward
-from txnlens.operators import joins, neighbours, ordering
+from tests.settings import AS_IF_HUGE, session_settings
 from txnlens.queries import inputs
-from txnlens.session import TASK_ROWS_SETTING, build_session
+from txnlens.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             # A zone with daylight saving exposes any time that is not treated as zoneless.
@@ -33,30 +35,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    before: dict[str, str | None] = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_settings(spark, {name: value}))
 
 
 @pytest.fixture
-def as_if_huge(configure: Callable[[str, object], None]) -> None:
-    """Send small tables down the paths meant for huge ones: no broadcast, many slices, hot keys."""
-    configure(joins.BROADCAST_SETTING, 0)
-    configure(TASK_ROWS_SETTING, 20)
-    configure(ordering.BLOCK_SETTING, 4)
-    configure(neighbours.BOX_SETTING, 8)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.shuffle.partitions", 5)
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    with session_settings(spark, AS_IF_HUGE):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -25,13 +25,15 @@ def test_batches_may_come_in_any_order_twice_or_interrupted(spark, awkward_table
     assert table.read().where("change_kind != 'kept'").isEmpty()
     for batch in (middle, newest, oldest, middle):
         amendments.run(inputs.export(spark, awkward_tables), batch, str(tmp_path))
-    assert_matches_sql(table.read().drop("amended_at"), upkeep_sql.UPSERT_AMENDMENTS, awkward_tables)
+    stored = table.read().drop("amended_at")
+    assert_matches_sql(stored, upkeep_sql.UPSERT_AMENDMENTS, awkward_tables)
     recomputed = f"SELECT * EXCLUDE (touched) FROM ({upkeep_sql.REFRESH_SPENDING_STATS})"
     assert_matches_sql(statistics.read().drop("touched"), recomputed, awkward_tables)
 
 
 def test_repeating_a_refresh_changes_nothing(spark, sample_tables, tmp_path):
-    export, batch = (table_path(sample_tables, name) for name in ("merged_transactions", "amendments"))
+    export = table_path(sample_tables, "merged_transactions")
+    batch = table_path(sample_tables, "amendments")
     for _ in range(2):
         cli.main(["amend", batch, str(tmp_path), "--export", export])
         stored = amendments.statistics_table(spark, str(tmp_path)).read()
@@ -45,10 +47,10 @@ def test_a_moved_transaction_leaves_no_trace_and_other_keys_are_not_rewritten(sp
         "*", "1L AS amendment_id", "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS amended_at"
     )
     figures = amendments.run(export, moved, str(tmp_path))
-    assert_same_rows(
-        figures.select("entity_id", "transaction_count", "max_spending", "touched"),
-        [(7, 1, 5.0, True), (8, 1, 6.0, False), (11, 1, 5.0, False), (12, 1, 6.0, False), (13, 1, 1.0, True)],
-    )
+    shown = ("entity_id", "transaction_count", "max_spending")
+    assert_same_rows(figures.where("touched").select(*shown), [(7, 1, 5.0), (13, 1, 1.0)])
+    untouched = figures.where("NOT touched").select(*shown)
+    assert_same_rows(untouched, [(8, 1, 6.0), (11, 1, 5.0), (12, 1, 6.0)])
     written = amendments.statistics_table(spark, str(tmp_path)).changed_keys(0, 1)
     assert set(rows_of(written)) == {("client", 10), ("client", 13), ("merchant", 7)}
 

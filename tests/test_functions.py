@@ -21,9 +21,9 @@ def evaluate(spark, function, texts):
 @pytest.mark.parametrize("ansi", [True, False])
 def test_amounts(spark, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
-    valid = {"$1,130.00": 1130, "$-5.00": -5, "-$5.00": -5, "$ 7": 7, "5.": 5, ".5": 0.5, "4E+2$": 400}
-    invalid = ["(3.00)", "9.10D", "12 USD", "$", ".", "NaN", "Infinity", "1e999", "5\n", "1 2", None]
-    expected = valid | dict.fromkeys(invalid)
+    money = {"$1,130.00": 1130, "$-5.00": -5, "-$5.00": -5, "$ 7": 7, "4E+2$": 400}
+    junk = ["(3.00)", "9.10D", "12 USD", "$", ".", "NaN", "Infinity", "1e999", "5\n", "1 2", None]
+    expected = money | {"5.": 5, ".5": 0.5} | dict.fromkeys(junk)
     assert evaluate(spark, parsing.to_amount, expected) == expected
 
 
@@ -41,7 +41,8 @@ def test_times_must_be_real_and_exactly_formatted(spark):
 
 
 def test_missing_text_is_matched_exactly(spark):
-    expected = dict.fromkeys(parsing.MISSING_TEXT) | {text: text for text in (" ", "na", "NULL", "NA ")}
+    lookalikes = {text: text for text in (" ", "na", "NULL", "NA ")}
+    expected = dict.fromkeys(parsing.MISSING_TEXT) | lookalikes
     assert evaluate(spark, parsing.null_if_missing, expected) == expected
 
 
@@ -62,7 +63,8 @@ def test_calendar_features(spark):
 
 def test_elapsed_days_count_whole_periods_without_daylight_saving(spark):
     def days(text):
-        return calendar.elapsed_days(calendar.time_literal("2024-03-09 23:00:00"), parsing.to_time(text))
+        start = calendar.time_literal("2024-03-09 23:00:00")
+        return calendar.elapsed_days(start, parsing.to_time(text))
 
     expected = {"2024-03-10 01:00:00": 0, "2024-03-10 22:59:59": 0, "2024-03-10 23:00:00": 1}
     assert evaluate(spark, days, expected) == expected
@@ -83,7 +85,7 @@ def test_amounts_beyond_cents_are_neither_rounded_nor_lost(spark, values):
 
 def test_draws_are_uniform_and_independent_between_purposes(spark):
     draws = spark.range(50_000).select(*[random_fraction("id", name).alias(name) for name in "ab"])
-    least, greatest, mean, link = draws.agg(F.min("a"), F.max("a"), F.avg("a"), F.corr("a", "b")).first()
+    least, greatest, mean = draws.agg(F.min("a"), F.max("a"), F.avg("a")).first()
     assert 0 <= least < greatest < 1
     assert mean == pytest.approx(0.5, abs=0.01)
-    assert abs(link) < 0.02
+    assert abs(draws.corr("a", "b")) < 0.02

@@ -40,10 +40,11 @@ def test_expected_path_lengths():
 def test_planted_outliers_score_highest(spark):
     rng = np.random.default_rng(0)
     far = rng.choice([-1, 1], (20, 2)) * rng.uniform(10, 30, (20, 2))
-    cloud = np.vstack([far, rng.normal(size=(980, 2))])
-    rows = spark.createDataFrame(pa.table({"row_key": range(1000), "x": cloud[:, 0], "y": cloud[:, 1]}))
+    x, y = np.vstack([far, rng.normal(size=(980, 2))]).T
+    rows = spark.createDataFrame(pa.table({"row_key": range(1000), "x": x, "y": y}))
     scored = fit_isolation_forest(rows, ["x", "y"]).score(rows)
-    assert {row["row_key"] for row in scored.orderBy(F.desc("anomaly_score")).take(20)} == set(range(20))
+    highest = scored.orderBy(F.desc("anomaly_score")).take(20)
+    assert {row["row_key"] for row in highest} == set(range(20))
 
 
 def test_scores_agree_with_an_independent_forest(model_rows):

@@ -143,7 +143,8 @@ def test_the_profile_goes_by_type_and_needs_no_target(spark, tmp_path, caplog):
 
 @pytest.mark.parametrize("text", ["a,b\nx,y\n", "a,b\n1,2\n"])
 def test_the_profile_copes_with_only_text_or_only_numbers(spark, tmp_path, text):
-    assert profile_report.run(spark, processed(spark, tmp_path, text), str(tmp_path / "out")).count() == 2
+    source = processed(spark, tmp_path, text)
+    assert profile_report.run(spark, source, str(tmp_path / "out")).count() == 2
 
 
 def test_the_dictionaries_are_saved_in_numeric_order(spark, tmp_path):

@@ -62,11 +62,10 @@ def test_the_trend_beats_decile_means_and_reports_its_own_fit(spark, larger_mode
     actual = rows["amount_normalized"]
     errors = actual - rows["predicted_amount"]
     by_decile = actual.groupby(pd.qcut(rows["weekly_avg"], 10), observed=True).transform("mean")
-    assert (errors**2).mean() < ((actual - by_decile) ** 2).mean()
-    mse = (errors**2).mean()
-    assert trend.metrics == pytest.approx(
-        {"rows": len(rows), "mse": mse, "mae": errors.abs().mean(), "r2": 1 - mse / actual.var(ddof=0)}
-    )
+    mse, mae = (errors**2).mean(), errors.abs().mean()
+    assert mse < ((actual - by_decile) ** 2).mean()
+    r2 = 1 - mse / actual.var(ddof=0)
+    assert trend.metrics == pytest.approx({"rows": len(rows), "mse": mse, "mae": mae, "r2": r2})
     exported = read_saved_csv(spark, str(tmp_path / "spending_trends"), infer=True)
     assert_same_rows(exported, trend.rows.select(*modelling.EXPORTS["spending_trends"]))
 
@@ -83,7 +82,8 @@ def test_the_classifier_finds_real_fraud_but_no_signal_in_random_labels(larger_m
     assert len(test) == judged.metrics["test_rows"] == math.ceil(len(rows) / 5)
     assert rows.loc[~rows["is_test"], ["probability", "prediction"]].isna().all(axis=None)
     assert (test["prediction"] == (test["probability"] > 0.5)).all()
-    assert judged.metrics["roc_auc"] == pytest.approx(rank_auc(test["is_fraud"], test["probability"]))
+    recomputed = rank_auc(test["is_fraud"], test["probability"])
+    assert judged.metrics["roc_auc"] == pytest.approx(recomputed)
     assert judged.metrics["roc_auc"] >= 0.8
     control = fraud.baseline_classifier(add_placeholder_label(larger_model_rows), light.TREES)
     assert control.metrics["roc_auc"] == pytest.approx(0.5, abs=0.08)
@@ -97,14 +97,16 @@ def test_the_stack_finds_fraud_and_never_sees_test_labels(spark, larger_model_ro
 
     flipped = flip_labels(mark_test_rows(larger_model_rows), F.col("is_test")).drop("is_test")
     again = modelling.stacked_fraud(flipped, str(tmp_path / "flipped"), light.STACK)
-    assert_same_rows(*(outcome.rows.select("row_key", "probability") for outcome in (again, judged)))
+    scores = ("row_key", "probability")
+    assert_same_rows(again.rows.select(*scores), judged.rows.select(*scores))
 
 
 def test_no_base_model_learns_from_the_fold_that_it_scores(model_rows):
     def scores(folded):
         training = stacking.folded_training_set(folded, FRAUD_FEATURES, "is_fraud")
         scored = stacking.score_out_of_fold(folded, stacking.fit_fold_models(training, light.STACK))
-        return scored.toPandas().set_index(["fold", "row_key"]).sort_index()[[*stacking.BASE_SCORES]]
+        by_row = scored.toPandas().set_index(["fold", "row_key"]).sort_index()
+        return by_row[list(stacking.BASE_SCORES)]
 
     folded = add_stratified_fold(model_rows, "is_fraud", light.STACK.folds)
     before, after = scores(folded), scores(flip_labels(folded, F.col("fold") == 0))
@@ -119,8 +121,9 @@ def test_a_missing_class_is_named(model_rows, tmp_path):
         fraud.baseline_classifier(honest, light.TREES)
     with pytest.raises(ValueError, match="lack a class"):
         tuning.tune_classifier(honest, str(tmp_path))
+    five_frauds = honest.union(model_rows.where("is_fraud = 1").limit(5))
     with pytest.raises(ValueError, match="more than 5 training transactions"):
-        modelling.stacked_fraud(honest.union(model_rows.where("is_fraud = 1").limit(5)), str(tmp_path))
+        modelling.stacked_fraud(five_frauds, str(tmp_path))
 
 
 def test_a_saved_model_scores_later_rows_like_the_fitted_one(spark, larger_model_rows, tmp_path):
@@ -138,8 +141,10 @@ def test_a_saved_model_scores_later_rows_like_the_fitted_one(spark, larger_model
 
 
 def test_the_grid_search_saves_its_best_candidate(spark, model_rows, tmp_path):
-    trials = tuning.tune_classifier(model_rows, str(tmp_path), (3, 1), settings=light.TREES).toPandas()
-    assert sorted(zip(trials["max_depth"], trials["rate_percent"])) == [(1, 10), (1, 30), (3, 10), (3, 30)]
+    tuned = tuning.tune_classifier(model_rows, str(tmp_path), (3, 1), settings=light.TREES)
+    trials = tuned.toPandas()
+    grid = sorted(zip(trials["max_depth"], trials["rate_percent"]))
+    assert grid == [(1, 10), (1, 30), (3, 10), (3, 30)]
     assert (trials["train_rows"] + trials["test_rows"] == model_rows.count()).all()
     (best,) = trials[trials["is_best"]].itertuples()
     assert best.roc_auc == trials["roc_auc"].max()
@@ -150,7 +155,8 @@ def test_the_grid_search_saves_its_best_candidate(spark, model_rows, tmp_path):
 
 
 def test_grid_ties_go_to_the_lowest_settings(spark):
-    trials = search.grid_search(spark, {"a": (2, 1), "b": (4, 3)}, lambda c: search.Trial(c, None, 0.5))
+    grid = {"a": (2, 1), "b": (4, 3)}
+    trials = search.grid_search(spark, grid, lambda choice: search.Trial(choice, None, 0.5))
     assert search.best_trial(trials).choice == {"a": 1, "b": 3}
 
 
@@ -166,8 +172,7 @@ def test_bayesian_search_closes_in_on_a_peak(spark):
 
 
 def test_the_tuned_stack_is_judged_once_on_unseen_rows_and_saved(spark, model_rows, tmp_path):
-    ranges = {**tuning.STACK_RANGES, "trees": search.Range(2, 4)}
-    trials = tuning.tune_stack(model_rows, str(tmp_path), ranges, 3, 2, folds=2).toPandas()
+    trials = tuning.tune_stack(model_rows, str(tmp_path), light.SEARCH).toPandas()
     assert trials["phase"].tolist() == ["opening", "opening", "guided"]
     assert trials["test_auc"].notna().equals(trials["is_best"])
     (best,) = trials[trials["is_best"]].itertuples()

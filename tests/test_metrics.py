@@ -42,7 +42,8 @@ def test_roc_counts_ties_half_and_keeps_only_corners(scored):
     roc = metrics.Roc(scored, "label", "score")
     assert_same_rows(roc.area(), [(3, 5, 5 / 6)])
     corners = rows_of(roc.curve().select("threshold", "fp", "tp").orderBy("fp", "tp"))
-    assert corners == [(math.inf, 0, 0), (0.9, 0, 1), (0.8, 1, 2), (0.6, 2, 2), (0.4, 2, 3), (0.1, 5, 3)]
+    assert corners[0] == (math.inf, 0, 0)
+    assert corners[1:] == [(0.9, 0, 1), (0.8, 1, 2), (0.6, 2, 2), (0.4, 2, 3), (0.1, 5, 3)]
 
 
 def test_roc_of_a_single_class_is_undefined(scored):

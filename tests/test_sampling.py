@@ -30,7 +30,7 @@ def on_a_line(spark, majority: int, minority: int, rare_label: int = 1):
 
 def test_model_rows_equal_those_built_from_the_featured_table(spark, awkward_tables):
     sql = f"SELECT * EXCLUDE (transaction_count) FROM ({jobs_sql.BUILD_MODEL_FEATURES})"
-    rows = inputs.model_features(spark, awkward_tables)
+    rows = inputs.model_features(inputs.export(spark, awkward_tables))
     assert_matches_sql(rows.drop("row_key"), sql, awkward_tables)
     assert rows.select("row_key").distinct().count() == rows.count()
 

@@ -33,7 +33,7 @@ def skewed(spark):
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, skewed, how):
-    table = spark.range(0, 6000, 3).select(F.col("id").cast("int").alias("key"), F.lit(1).alias("hit"))
+    table = spark.range(0, 6000, 3).selectExpr("int(id) AS key", "1 AS hit")
     assert_same_rows(joins.lookup(skewed, table, ["key"], how), skewed.join(table, "key", how))
 
 
@@ -54,7 +54,8 @@ def test_text_counts_towards_the_broadcast_limit(spark, configure):
 def test_positions_are_dense_and_a_run_of_copies_spans_slices(skewed):
     positioned = ordering.with_position(skewed, [F.asc_nulls_last("key")])
     keys = sorted((key for key, in rows_of(skewed)), key=lambda key: (key is None, key))
-    assert rows_of(positioned.orderBy("position").select("position", "key")) == list(enumerate(keys))
+    in_order = positioned.orderBy("position").select("position", "key")
+    assert rows_of(in_order) == list(enumerate(keys))
     slices = positioned.groupBy(F.input_file_name()).count()
     assert slices.agg(F.max("count")).first()[0] < 0.35 * len(keys)
 
@@ -94,10 +95,11 @@ def assert_exact_quantiles(spark, values):
     found = quantiles.quantiles(quantiles.column_values(table, ["x"]), fractions).first()
     assert found["n"] == len(values)
     expected = [exact_quantile(values, fraction) for fraction in fractions]
-    assert found["quantiles"] == pytest.approx(expected, rel=1e-12, abs=1e-15 * max(map(abs, values)))
+    cancellation = 1e-15 * max(map(abs, values))
+    assert found["quantiles"] == pytest.approx(expected, rel=1e-12, abs=cancellation)
 
 
-@settings(max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.floats(min_value=-1e300, max_value=1e300, allow_subnormal=False), min_size=1))
 def test_quantiles_of_any_doubles(spark, values):
     assert_exact_quantiles(spark, values)
@@ -119,6 +121,5 @@ def test_a_quantile_that_falls_on_a_value_is_exactly_that_value(spark):
 def test_quantiles_of_more_groups_than_a_constant_table_holds(spark):
     rows = spark.range(24_000).select((F.col("id") % 6000).alias("group"), "id")
     found = quantiles.quantiles(quantiles.column_values(rows, ["id"], by=["group"]), [0.5])
-    assert_same_rows(
-        found.select("group", F.col("quantiles")[0]), [(group, group + 9000.0) for group in range(6000)]
-    )
+    medians = [(group, group + 9000.0) for group in range(6000)]
+    assert_same_rows(found.select("group", F.col("quantiles")[0]), medians)

@@ -38,11 +38,12 @@ def test_saved_csv_is_standard_and_has_a_header_in_every_file(spark, tmp_path):
     assert sorted(records) == rows
 
 
-def test_a_lone_column_keeps_its_missing_and_blank_values(spark, tmp_path):
-    rows = [("a",), (None,), (" ",), ("#b",)]
-    assert_same_rows(save_csv(constant_table(spark, rows, "memo string"), str(tmp_path / "t")), rows)
-    numbers = [(1,), (None,)]
-    assert_same_rows(save_csv(constant_table(spark, numbers, "n int"), str(tmp_path / "n")), numbers)
+@pytest.mark.parametrize(
+    ("rows", "schema"),
+    [([("a",), (None,), (" ",), ("#b",)], "memo string"), ([(1,), (None,)], "n int")],
+)
+def test_a_lone_column_keeps_its_missing_and_blank_values(spark, tmp_path, rows, schema):
+    assert_same_rows(save_csv(constant_table(spark, rows, schema), str(tmp_path / "out")), rows)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -88,8 +89,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
     configure("spark.sql.files.maxPartitionBytes", 500)
     texts = [f"line {number}" if number % 9 else "" for number in range(1, 400)]
     (tmp_path / "big.csv").write_text("\n".join(texts))
-    lines = deliveries.read_lines(spark, str(tmp_path))
-    assert rows_of(lines.select("line_no", "line_text").orderBy("line_no")) == list(enumerate(texts, 1))
+    lines = deliveries.read_lines(spark, str(tmp_path)).orderBy("line_no")
+    assert rows_of(lines.select("line_no", "line_text")) == list(enumerate(texts, 1))
 
 
 def test_a_delivered_folder_is_loaded_with_every_line_accounted_for(spark, tmp_path):

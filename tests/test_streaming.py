@@ -27,7 +27,7 @@ def deliver(folder: Path, rows: list[dict], types=EXPORT) -> None:
 
 
 def crash_after_commit(job: StreamJob, unfinished: str | None = None) -> None:
-    """Die after a batch is stored but before Spark notes it, optionally undoing one table's part."""
+    """Die after a batch is stored but before Spark notes it, perhaps with one table unfinished."""
 
     def commit(batch, number):
         job.commit(batch, number)
@@ -49,7 +49,7 @@ def crash_after_commit(job: StreamJob, unfinished: str | None = None) -> None:
     ],
     ids=["preprocess", "daily_volume", "spending_stats", "rolling_average"],
 )
-def test_batches_and_restarts_do_not_change_the_result(spark, awkward_tables, tmp_path, make_job, sql):
+def test_batches_and_restarts_change_nothing(spark, awkward_tables, tmp_path, make_job, sql):
     def job():
         arrivals = read_arrivals(spark, str(tmp_path / "in"), files_per_batch=1)
         return make_job(arrivals, str(tmp_path / "out"))
@@ -108,7 +108,7 @@ def test_live_scores_equal_batch_scores_and_find_fraud(spark, larger_tables, tmp
     export, model = inputs.export(spark, larger_tables), str(tmp_path / "model")
     recent.train_live_model(export, inputs.LIVE_FROM, model, light.TREES)
     rows = export.orderBy("date", "id_x").toArrow().to_pylist()
-    between_copies = max(index for index in range(len(rows) - 1000) if rows[index] == rows[index - 1])
+    between_copies = max(cut for cut in range(len(rows) - 1000) if rows[cut] == rows[cut - 1])
     deliver(tmp_path / "in", rows[: len(rows) // 2])
     job().catch_up()
     deliver(tmp_path / "in", rows[len(rows) // 2 : between_copies][::-1])
@@ -129,7 +129,7 @@ def test_the_live_model_needs_both_classes(spark, sample_tables, tmp_path):
         recent.train_live_model(honest, inputs.LIVE_FROM, str(tmp_path), light.TREES)
 
 
-def test_csv_files_can_be_streamed_and_bad_times_are_reported(spark, awkward_tables, tmp_path, caplog):
+def test_streamed_csv_is_cleaned_and_reported_on(spark, awkward_tables, tmp_path, caplog):
     write_csv(inputs.export(spark, awkward_tables), str(tmp_path / "in"))
     cli.main(["stream-preprocess", str(tmp_path / "in"), str(tmp_path / "out"), "--format", "csv"])
     stored = AppendTable(spark, str(tmp_path / "out" / "processed")).read()

@@ -30,7 +30,7 @@ from txnlens.streaming.jobs import StreamJob, read_arrivals
 Arguments = argparse.Namespace
 
 _OPTIONS = {
-    "--strict": {"action": "store_true", "help": "fail on malformed times instead of reporting them"},
+    "--strict": {"action": "store_true", "help": "fail on malformed times"},
     "--infer": {"action": "store_true", "help": "infer the CSV column types from the values"},
     "--single-line": {
         "action": "store_true",
@@ -47,7 +47,7 @@ _OPTIONS = {
     "--model": {"required": True, "help": "folder of a saved model"},
     "--method": {"choices": ["grid", "bayesian"], "default": "grid", "help": "how to search"},
     "--history": {"required": True, "help": "the merged export of past payments"},
-    "--live-from": {"required": True, "help": "the time, yyyy-MM-dd HH:mm:ss, at which the past ends"},
+    "--live-from": {"required": True, "help": "when the past ends, as yyyy-MM-dd HH:mm:ss"},
     "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "of arriving files"},
     "--files-per-batch": {"type": int, "help": "take at most this many files per batch"},
     "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
@@ -81,7 +81,8 @@ def run_features(spark: SparkSession, args: Arguments) -> None:
 
 def run_profile(spark: SparkSession, args: Arguments) -> None:
     """Profile every column of the featured folder."""
-    _show(profile_report.run(spark, args.input, args.output, target=args.target).orderBy("column_no"))
+    columns = profile_report.run(spark, args.input, args.output, target=args.target)
+    _show(columns.orderBy("column_no"))
 
 
 def run_modelling(spark: SparkSession, args: Arguments) -> None:
@@ -157,7 +158,9 @@ def stream_alerts(spark: SparkSession, args: Arguments) -> None:
 
 def stream_verdicts(spark: SparkSession, args: Arguments) -> None:
     """Match arriving payments with arriving fraud verdicts."""
-    given = read_arrivals(spark, args.verdicts, schemas.VERDICTS, files_per_batch=args.files_per_batch)
+    given = read_arrivals(
+        spark, args.verdicts, schemas.VERDICTS, files_per_batch=args.files_per_batch
+    )
     _follow(verdicts.verdict_join_job(_arrivals(spark, args), given, args.output), args)
 
 

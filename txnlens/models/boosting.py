@@ -153,7 +153,8 @@ class BoostedModel:
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a classifier's probability of class 1, or a regressor's output, as ``name``."""
         require_columns(rows, self.features, "Scoring")
-        output = vector_to_array(F.col("_probability"))[1] if self.is_classifier else F.col("_output")
+        probability = vector_to_array(F.col("_probability"))[1]
+        output = probability if self.is_classifier else F.col("_output")
         scored = self.trees.transform(_with_bin_vector(rows, self.features, self.binning))
         return scored.select(*map(named, rows.columns), output.alias(name))
 

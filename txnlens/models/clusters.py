@@ -131,7 +131,7 @@ def _nearby_cells(cells: DataFrame, dimensions: int, radius: float) -> DataFrame
         for axis in axes
     ]
     apart = _length([a["central"][axis] - b["central"][axis] for axis in axes])
-    # Each pair is listed once, with the smaller cell first: that one may have to ask about the other.
+    # Each pair is listed once, with the smaller cell first, whose points may have to search.
     is_smaller = F.array(a["size"], a[POSITION]) < F.array(b["size"], b[POSITION])
     return (
         asking.join(located, [f"at_{axis}" for axis in axes])

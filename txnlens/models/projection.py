@@ -55,5 +55,5 @@ class PrincipalComponents:
         """A row's coordinate on a component, numbered from 1; 0 if there is no such component."""
         if component > len(self.loadings):
             return F.lit(0.0)
-        weights = self.loadings[component - 1].tolist()
-        return sum((z * weight for z, weight in zip(self.zscores, weights, strict=True)), F.lit(0.0))
+        terms = zip(self.zscores, self.loadings[component - 1].tolist(), strict=True)
+        return sum((zscore * loading for zscore, loading in terms), F.lit(0.0))

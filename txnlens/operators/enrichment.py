@@ -95,7 +95,10 @@ def entity_features(table: DataFrame, entity: str, figures: Sequence[str]) -> Da
 
 
 def attach_figures(
-    payments: DataFrame, table: DataFrame, figures: Sequence[str], entities: Sequence[str] = ENTITIES
+    payments: DataFrame,
+    table: DataFrame,
+    figures: Sequence[str],
+    entities: Sequence[str] = ENTITIES,
 ) -> DataFrame:
     """Attach ``figures`` from a stored entity table. An unknown id has count 0 and code -1."""
     enriched = payments

@@ -18,6 +18,7 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 SHARES = "_shares"
 
 _HOT_KEYS_PER_PARTITION = 4
+_ROWS_TO_RECOGNISE_A_KEY = 100
 _WORD_BYTES = 8
 
 
@@ -25,18 +26,21 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Find the keys that would overload a task, and into how many shares to split each.
 
     At most four keys per shuffle partition are returned, the heaviest ones, so the result has a
-    fixed bound and any other key holds less than a quarter of an average task's rows. Keys are
-    identified by a hash, which covers nulls and compound keys; a collision merely splits a key
-    that did not need it. Returns None if no key is hot.
+    fixed bound and any other key holds at most about a quarter of an average task's rows. Keys
+    are identified by a hash, which covers nulls and compound keys, and their sizes are estimated.
+    Both affect only how work is spread, never a result. Returns None if no key is hot.
     """
     spark = df.sparkSession
     least = least_task_rows(spark)
     most_keys = _HOT_KEYS_PER_PARTITION * shuffle_partitions(spark)
+    fraction = min(1.0, _ROWS_TO_RECOGNISE_A_KEY / least)
     heaviest = (
-        df.groupBy(_key_hash(keys).alias("key_hash"))
-        .count()
-        .where(F.col("count") > least)
-        .orderBy(F.desc("count"), "key_hash")
+        df.select(_key_hash(keys).alias("key_hash"))
+        .sample(fraction, seed=0)
+        .groupBy("key_hash")
+        .agg((F.count("*") / fraction).alias("rows"))
+        .where(F.col("rows") > least)
+        .orderBy(F.desc("rows"), "key_hash")
         .take(most_keys)
     )
     if not heaviest:

@@ -59,14 +59,16 @@ def summarize_verdicts(verdicts: DataFrame) -> DataFrame:
 
 
 def merge_verdicts(transactions: DataFrame, summary: DataFrame) -> DataFrame:
-    """Add ``is_fraud`` and its ``label_source``: a ``verdict``, else the ``export``, or ``none``."""
+    """Add ``is_fraud`` and its ``label_source``: ``verdict``, else ``export``, or ``none``."""
     verdict = F.col("_verdict")
     standing = summary.where(F.col("verdict").isNotNull()).select(
         "id_x", F.col("verdict").alias("_verdict")
     )
     exported = export_label() if "target" in transactions.columns else F.lit(None).cast("int")
     source = (
-        F.when(verdict.isNotNull(), "verdict").when(exported.isNotNull(), "export").otherwise("none")
+        F.when(verdict.isNotNull(), "verdict")
+        .when(exported.isNotNull(), "export")
+        .otherwise("none")
     )
     return (
         lookup(transactions, standing, ["id_x"])

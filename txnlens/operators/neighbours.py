@@ -116,7 +116,8 @@ def _visits(queries: DataFrame, boxes: Boxes, reach: float) -> DataFrame:
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, entered = boxes.within(as_matrix(batch["point"]), batch["radius"].to_numpy() * reach)
+            radii = batch["radius"].to_numpy() * reach
+            rows, entered = boxes.within(as_matrix(batch["point"]), radii)
             away = entered != batch["box"].to_numpy()[rows]
             place = batch.schema.get_field_index("box")
             yield batch.take(rows[away]).set_column(place, "box", pa.array(entered[away]))
@@ -132,7 +133,8 @@ def _search(queries: DataFrame, residents: DataFrame, k: int) -> DataFrame:
         ids = np.zeros((len(asking), k), dtype=np.int64)
         if len(asking) and len(living):
             index = PointIndex(as_matrix(living["location"]), living["resident"].to_numpy())
-            distances, ids = index.nearest(as_matrix(asking["point"]), asking["radius"].to_numpy(), k)
+            radii = asking["radius"].to_numpy()
+            distances, ids = index.nearest(as_matrix(asking["point"]), radii, k)
         found = np.isfinite(distances)
         offsets = np.append(0, found.sum(axis=1).cumsum()).astype(np.int32)
         return (

@@ -130,8 +130,8 @@ def over_neighbouring_rows(
 
 def top_rows(df: DataFrame, order: Order, limit: int, place: str = "place") -> DataFrame:
     """The first ``limit`` rows in ``order``, numbered from 1. Each task passes on only its best."""
-    best = df.orderBy(*order).limit(limit)
-    return best.withColumn(place, F.row_number().over(Window.orderBy(*order)))
+    best = df.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn(place, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def top_rows_per_key(

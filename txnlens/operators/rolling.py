@@ -58,8 +58,9 @@ def add_rolling_average(
 def add_transaction_frequency(payments: DataFrame) -> DataFrame:
     """Add only the ``transaction_frequency`` of ``add_client_activity``, which needs no sort."""
     require_columns(payments, [CLIENT, "transaction_date"], "The transaction frequency")
-    counts = payments.groupBy(CLIENT).agg(F.count("transaction_date").alias("transaction_frequency"))
-    return lookup(payments, materialize(counts, "frequencies"), [CLIENT], "inner")
+    dated = F.count("transaction_date").alias("transaction_frequency")
+    counts = materialize(payments.groupBy(CLIENT).agg(dated), "frequencies")
+    return lookup(payments, counts, [CLIENT], "inner")
 
 
 def _recent_mean(in_order: WindowSpec, rows: int) -> dict[str, Column]:

@@ -39,7 +39,7 @@ def transaction_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def statistics_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The spending figures of every client and merchant, and whether amendments ``touched`` them."""
+    """Each client's and merchant's figures, and whether amendments ``touched`` them."""
     return KeyedTable(spark, f"{folder}/statistics", ENTITY_KEY)
 
 
@@ -111,5 +111,5 @@ def refresh_statistics(statistics: KeyedTable, transactions: KeyedTable) -> None
 
 
 def _change_kind(held_kind: Column) -> Column:
-    """``updated`` for a transaction of the export, ``inserted`` for one that only amendments have."""
+    """``updated`` for a transaction of the export, ``inserted`` for any other."""
     return F.when(held_kind.isin("kept", "updated"), "updated").otherwise("inserted")

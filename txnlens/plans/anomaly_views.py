@@ -24,7 +24,7 @@ def project_to_plane(rows: DataFrame, output: str) -> DataFrame:
 
 
 def compare_detectors(labelled: DataFrame) -> DataFrame:
-    """Count the rows under every combination of the amount rule, the forest's flag and the label."""
+    """Count the rows per combination of the amount rule, the forest's flag and the label."""
     spark = labelled.sparkSession
     flagged, threshold = concurrently(
         spark, [lambda: flag_anomalies(labelled), lambda: anomaly_threshold(labelled)]

@@ -1,6 +1,7 @@
 """Giving transactions their best known fraud label, and reporting on the verdicts behind it."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,18 +13,15 @@ log = logging.getLogger(__name__)
 
 
 def label_transactions(transactions: DataFrame, verdicts: DataFrame, output: str) -> DataFrame:
-    """Save ``labelled`` transactions and the ``verdict_quality`` under ``output``; return the first."""
+    """Save the ``labelled`` rows and the ``verdict_quality`` under ``output``; return the rows."""
     summary = summarize_verdicts(verdicts)
-    labelled, quality = concurrently(
-        transactions.sparkSession,
-        [
-            lambda: write_table(merge_verdicts(transactions, summary), f"{output}/labelled"),
-            lambda: write_table(verdict_quality(transactions, summary), f"{output}/verdict_quality"),
-        ],
-    )
-    given, unusable, unmatched = quality.first()
-    if unusable or unmatched:
-        log.warning(
-            "Of %d verdicts, %d are unusable and %d match no transaction", given, unusable, unmatched
-        )
+    tables = {
+        "labelled": merge_verdicts(transactions, summary),
+        "verdict_quality": verdict_quality(transactions, summary),
+    }
+    writes = [partial(write_table, table, f"{output}/{name}") for name, table in tables.items()]
+    labelled, quality = concurrently(transactions.sparkSession, writes)
+    counts = quality.first()
+    if counts["unusable"] or counts["unmatched"]:
+        log.warning("Of %d verdicts, %d are unusable and %d match no transaction", *counts)
     return labelled

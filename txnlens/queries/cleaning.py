@@ -24,8 +24,8 @@ def drop_incomplete_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_currency(spark: SparkSession, tables: str) -> DataFrame:
     """Each row's money text next to the amount that it stands for."""
-    texts = inputs.export(spark, tables).select("id_x", F.col("amount").alias("amount_text"), "amount")
-    return cleaning.parse_currency(texts)
+    texts = inputs.export(spark, tables).withColumn("amount_text", F.col("amount"))
+    return cleaning.parse_currency(texts).select("id_x", "amount_text", "amount")
 
 
 def invalid_amounts(spark: SparkSession, tables: str) -> DataFrame:

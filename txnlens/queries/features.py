@@ -63,7 +63,8 @@ def client_merchant_enrichment(spark: SparkSession, tables: str) -> DataFrame:
 
 def rolling_average(spark: SparkSession, tables: str) -> DataFrame:
     """Each payment with its client's mean over the last seven payments, and frequency."""
-    narrow = inputs.payments(spark, tables).select("id_x", "client_id_x", "transaction_date", "amount")
+    payments = inputs.payments(spark, tables)
+    narrow = payments.select("id_x", "client_id_x", "transaction_date", "amount")
     return rolling.add_client_activity(narrow).drop("payment_no")
 
 

@@ -40,19 +40,19 @@ def featured(spark: SparkSession, tables: str) -> DataFrame:
     return features.build_features(preprocess.preprocess(export(spark, tables)))
 
 
-def model_features(spark: SparkSession, tables: str) -> DataFrame:
-    """The model-ready rows, without reading the text columns or joining the entity figures.
+def model_features(transactions: DataFrame) -> DataFrame:
+    """An export's model-ready rows, without reading text columns or joining entity figures.
 
     No model reads either, and in the featured table neither is ever null where the amount is not,
     so leaving them out changes neither the features nor which rows are complete.
     """
-    processed = preprocess.preprocess(export(spark, tables))
+    processed = preprocess.preprocess(transactions)
     return build_model_features(add_zscore(parse_payments(processed.drop(*CATEGORICAL_COLUMNS))))
 
 
 def model_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The stored ``model_features``, labelled ``is_fraud`` from the export's target."""
-    return add_target_label(materialize(model_features(spark, tables), "model-rows"))
+    return add_target_label(materialize(model_features(export(spark, tables)), "model-rows"))
 
 
 def saved_processed(spark: SparkSession, tables: str) -> str:

@@ -12,7 +12,8 @@ def number(text: str) -> str:
     """SQL for the finite decimal number in a text, else null."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    valid = f"regexp_full_match({text}, '{pattern}') AND isfinite({value})"
+    return f"CASE WHEN {valid} THEN {value} END"
 
 
 def time(text: str) -> str:

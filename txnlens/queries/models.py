@@ -3,25 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.models import clusters, oversampling, stacking
+from txnlens.models.boosting import CLASSIFIER, REGRESSOR, TreeSettings
+from txnlens.models.stacking import STACK, StackSettings
 from txnlens.operators.labels import LABEL, merge_verdicts, summarize_verdicts
 from txnlens.operators.sampling import ROW_KEY, add_stratified_fold
 from txnlens.plans import anomaly_views, fraud, modelling, tuning
 from txnlens.plans.model_features import ANOMALY_FEATURES, FRAUD_FEATURES
 from txnlens.queries import inputs
 from txnlens.sources.csv import read_saved_csv
-from txnlens.sources.scratch import scratch_path
+from txnlens.sources.scratch import materialize, scratch_path
 from txnlens.sources.tables import read_table
 
 # The approximate search looks into other boxes only within this share of the exact radius.
 APPROXIMATE_REACH = 0.5
 
+_NO_TARGET = -1
 _PAYMENT = ("id_x", "transaction_date", "client_id_x", "amount_normalized")
 _JUDGEMENT = (LABEL, "is_test", "probability", "prediction")
 
 
-def spending_trend_model(spark: SparkSession, tables: str) -> DataFrame:
+def spending_trend_model(
+    spark: SparkSession, tables: str, settings: TreeSettings = REGRESSOR
+) -> DataFrame:
     """Each payment's normalized amount next to what the boosted trend predicts for it."""
-    trend = modelling.spending_trend(inputs.model_rows(spark, tables), scratch_path(spark, "trend"))
+    output = scratch_path(spark, "trend")
+    trend = modelling.spending_trend(inputs.model_rows(spark, tables), output, settings)
     return trend.rows.select("id_x", *modelling.EXPORTS["spending_trends"])
 
 
@@ -31,16 +37,21 @@ def isolation_forest_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     return found.rows.select(*_PAYMENT, "anomaly_score", "is_anomaly")
 
 
-def stacked_fraud_model(spark: SparkSession, tables: str) -> DataFrame:
+def stacked_fraud_model(
+    spark: SparkSession, tables: str, settings: StackSettings = STACK
+) -> DataFrame:
     """The stacked model's fraud probability for each held-out payment."""
-    judged = modelling.stacked_fraud(inputs.model_rows(spark, tables), scratch_path(spark, "fraud"))
+    output = scratch_path(spark, "fraud")
+    judged = modelling.stacked_fraud(inputs.model_rows(spark, tables), output, settings)
     return judged.rows.select(*_PAYMENT, *_JUDGEMENT)
 
 
-def export_spending_trends(spark: SparkSession, tables: str) -> DataFrame:
+def export_spending_trends(
+    spark: SparkSession, tables: str, settings: TreeSettings = REGRESSOR
+) -> DataFrame:
     """The exported CSV of actual and predicted spending, as its recipient would read it."""
     output = scratch_path(spark, "trend")
-    trend = modelling.spending_trend(inputs.model_rows(spark, tables), output)
+    trend = modelling.spending_trend(inputs.model_rows(spark, tables), output, settings)
     return read_saved_csv(spark, f"{output}/spending_trends", dict(trend.rows.dtypes))
 
 
@@ -80,40 +91,55 @@ def smote_oversample(spark: SparkSession, tables: str) -> DataFrame:
     return oversampling.smote(inputs.model_rows(spark, tables), FRAUD_FEATURES, LABEL).drop(ROW_KEY)
 
 
-def boosted_fraud_classifier(spark: SparkSession, tables: str) -> DataFrame:
+def boosted_fraud_classifier(
+    spark: SparkSession, tables: str, settings: TreeSettings = CLASSIFIER
+) -> DataFrame:
     """A single classifier's fraud probability for each held-out payment."""
-    judged = fraud.baseline_classifier(inputs.model_rows(spark, tables))
+    judged = fraud.baseline_classifier(inputs.model_rows(spark, tables), settings)
     return judged.rows.select("id_x", *_JUDGEMENT)
 
 
-def out_of_fold_scores(spark: SparkSession, tables: str) -> DataFrame:
+def out_of_fold_scores(
+    spark: SparkSession, tables: str, settings: StackSettings = STACK
+) -> DataFrame:
     """Each payment's scores from the two base models that never saw it."""
-    folded = add_stratified_fold(inputs.model_rows(spark, tables), LABEL)
-    models = stacking.fit_fold_models(stacking.folded_training_set(folded, FRAUD_FEATURES, LABEL))
-    scored = stacking.score_out_of_fold(folded, models)
+    folded = add_stratified_fold(inputs.model_rows(spark, tables), LABEL, settings.folds)
+    training = stacking.folded_training_set(folded, FRAUD_FEATURES, LABEL)
+    scored = stacking.score_out_of_fold(folded, stacking.fit_fold_models(training, settings))
     return scored.select("id_x", LABEL, "fold", *stacking.BASE_SCORES)
 
 
 def score_later_transactions(
-    spark: SparkSession, tables: str, live_from: str = inputs.LIVE_FROM
+    spark: SparkSession,
+    tables: str,
+    settings: TreeSettings = CLASSIFIER,
+    live_from: str = inputs.LIVE_FROM,
 ) -> DataFrame:
     """Later payments, scored by a saved model that learned from the verdicts on earlier ones."""
     verdicts = summarize_verdicts(read_table(spark, tables, inputs.VERDICTS))
-    labelled = merge_verdicts(inputs.model_rows(spark, tables), verdicts)
+    # Preprocessing would turn a missing target into 0, which reads as "not fraud".
+    export = inputs.export(spark, tables).fillna({"target": _NO_TARGET})
+    labelled = materialize(merge_verdicts(inputs.model_features(export), verdicts), "labelled")
     is_later, output = inputs.is_live(live_from), scratch_path(spark, "later")
-    fraud.train_and_save(labelled.where(~is_later), f"{output}/model")
+    fraud.train_and_save(labelled.where(~is_later), f"{output}/model", settings)
     scored = fraud.score_with_saved(labelled.where(is_later), f"{output}/model", f"{output}/scores")
     return scored.select("id_x", "transaction_date", LABEL, "probability", "prediction")
 
 
-def fraud_grid_search(spark: SparkSession, tables: str) -> DataFrame:
+def fraud_grid_search(
+    spark: SparkSession, tables: str, settings: TreeSettings = CLASSIFIER
+) -> DataFrame:
     """The classifier's held-out ROC AUC for each depth and learning rate of a grid."""
-    return tuning.tune_classifier(inputs.model_rows(spark, tables), scratch_path(spark, "grid"))
+    rows = inputs.model_rows(spark, tables)
+    return tuning.tune_classifier(rows, scratch_path(spark, "grid"), settings=settings)
 
 
-def fraud_bayesian_search(spark: SparkSession, tables: str) -> DataFrame:
+def fraud_bayesian_search(
+    spark: SparkSession, tables: str, search: tuning.StackSearch = tuning.STACK_SEARCH
+) -> DataFrame:
     """The trials of a Bayesian search over the stacked model's settings."""
-    return tuning.tune_stack(inputs.model_rows(spark, tables), scratch_path(spark, "search"))
+    rows = inputs.model_rows(spark, tables)
+    return tuning.tune_stack(rows, scratch_path(spark, "search"), search)
 
 
 def principal_components(spark: SparkSession, tables: str) -> DataFrame:

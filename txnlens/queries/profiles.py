@@ -1,4 +1,4 @@
-"""Each part of the profile on its own: numeric columns of the featured table, and raw categories."""
+"""Each part of the profile on its own: the featured table's numbers, the export's categories."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,7 +57,8 @@ def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 def target_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """The size of each class in the export; no rows without a target column."""
-    return profiling.target_distribution(profile_report.classified_rows(inputs.export(spark, tables)))
+    export = profile_report.classified_rows(inputs.export(spark, tables))
+    return profiling.target_distribution(export)
 
 
 def categorical_value_counts(spark: SparkSession, tables: str) -> DataFrame:

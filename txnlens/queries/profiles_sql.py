@@ -115,12 +115,14 @@ overview AS (
     FROM ({_COLUMNS})
 )"""
 
+# The values are centred first, because ``corr`` loses digits on ids in the billions.
 CORRELATIONS = f"""
+centred AS MATERIALIZED (SELECT *, v - avg(v) OVER (PARTITION BY column_name) AS c FROM cells),
 shared AS (
     SELECT a.column_name AS col_a, b.column_name AS col_b, count(*) AS n,
-           CASE WHEN min(a.v) < max(a.v) AND min(b.v) < max(b.v) THEN corr(a.v, b.v) END
+           CASE WHEN min(a.v) < max(a.v) AND min(b.v) < max(b.v) THEN corr(a.c, b.c) END
                AS correlation
-    FROM cells a JOIN cells b USING (row_no) GROUP BY ALL
+    FROM centred a JOIN centred b USING (row_no) GROUP BY ALL
 ),
 correlations AS (
     SELECT col_a, col_b, coalesce(n, 0) AS n, correlation

@@ -1,10 +1,9 @@
 """Each streaming job, run over the files of the tables until it has caught up with them."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens import schemas
+from txnlens.models.boosting import CLASSIFIER, TreeSettings
 from txnlens.queries import inputs
 from txnlens.sources.scratch import scratch_path
 from txnlens.sources.tables import table_path
@@ -19,8 +18,7 @@ def _arrivals(
     types: schemas.ColumnTypes = schemas.EXPORT,
 ) -> DataFrame:
     # A stream takes a folder or a pattern. As a pattern, the name also matches a one-file table.
-    pattern = re.sub(r"[^/]+$", r"{\g<0>}", table_path(tables, name))
-    return read_arrivals(spark, pattern, types)
+    return read_arrivals(spark, table_path(tables, "{" + name + "}"), types)
 
 
 def stream_preprocess(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,9 +61,12 @@ def stream_verdict_join(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_fraud_scoring(
-    spark: SparkSession, tables: str, live_from: str = inputs.LIVE_FROM
+    spark: SparkSession,
+    tables: str,
+    settings: TreeSettings = CLASSIFIER,
+    live_from: str = inputs.LIVE_FROM,
 ) -> DataFrame:
     """Later payments, scored on arrival by a saved model that learned from the earlier ones."""
     model, output = scratch_path(spark, "live-model"), scratch_path(spark, "stream")
-    recent.train_live_model(inputs.export(spark, tables), live_from, model)
+    recent.train_live_model(inputs.export(spark, tables), live_from, model, settings)
     return recent.fraud_scoring_job(_arrivals(spark, tables), output, model, live_from).catch_up()

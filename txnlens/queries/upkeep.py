@@ -12,7 +12,9 @@ from txnlens.sources.tables import read_table
 AMENDMENT_BATCHES = 2
 
 
-def upsert_amendments(spark: SparkSession, tables: str, batches: int = AMENDMENT_BATCHES) -> DataFrame:
+def upsert_amendments(
+    spark: SparkSession, tables: str, batches: int = AMENDMENT_BATCHES
+) -> DataFrame:
     """The stored transactions after all amendments have been merged in, batch by batch."""
     table = amendments.transaction_table(spark, scratch_path(spark, "ledger"))
     amendments.store_transactions(table, inputs.export(spark, tables))
@@ -22,21 +24,22 @@ def upsert_amendments(spark: SparkSession, tables: str, batches: int = AMENDMENT
 
 def refresh_spending_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Stored client and merchant figures, refreshed for the keys that amendments touched."""
-    folder = scratch_path(spark, "ledger")
-    return amendments.run(inputs.export(spark, tables), read_table(spark, tables, "amendments"), folder)
+    batch = read_table(spark, tables, "amendments")
+    return amendments.run(inputs.export(spark, tables), batch, scratch_path(spark, "ledger"))
 
 
 def merge_fraud_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Each transaction's fraud label: the latest verdict, or else the export's own label."""
-    verdicts = read_table(spark, tables, inputs.VERDICTS)
-    labelled = label_transactions(inputs.export(spark, tables), verdicts, scratch_path(spark, "labels"))
+    export, verdicts = inputs.export(spark, tables), read_table(spark, tables, inputs.VERDICTS)
+    labelled = label_transactions(export, verdicts, scratch_path(spark, "labels"))
     return labelled.select("id_x", labels.LABEL, "label_source")
 
 
 def merchant_fraud_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Each merchant's fraud rate and fraudulent amount under the merged labels."""
     summary = labels.summarize_verdicts(read_table(spark, tables, inputs.VERDICTS))
-    return labels.merchant_fraud_rates(labels.merge_verdicts(inputs.payments(spark, tables), summary))
+    labelled = labels.merge_verdicts(inputs.payments(spark, tables), summary)
+    return labels.merchant_fraud_rates(labelled)
 
 
 def placeholder_labels(spark: SparkSession, tables: str) -> DataFrame:

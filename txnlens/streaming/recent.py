@@ -62,14 +62,16 @@ def rolling_average_job(arrivals: DataFrame, output: str) -> StreamJob:
 def train_live_model(
     history: DataFrame, live_from: str, model_path: str, settings: TreeSettings = CLASSIFIER
 ) -> None:
-    """Learn ``target`` from the ``LIVE_FEATURES`` of the payments before ``live_from``, and save it."""
+    """Learn ``target`` from the ``LIVE_FEATURES`` before ``live_from``, and save the model."""
     features = live_features(history.select("id_x", "date", CLIENT, "amount", "target"))
     past = features.where(F.col("transaction_date") < time_literal(live_from))
     labelled = materialize(past.select(*LIVE_FEATURES, export_label().alias(LABEL)), "history")
     train_classifier(labelled, LIVE_FEATURES, settings).save(history.sparkSession, model_path)
 
 
-def fraud_scoring_job(arrivals: DataFrame, output: str, model_path: str, live_from: str) -> StreamJob:
+def fraud_scoring_job(
+    arrivals: DataFrame, output: str, model_path: str, live_from: str
+) -> StreamJob:
     """Append to ``scores`` the saved model's verdict on each payment dated from ``live_from``.
 
     Earlier payments only fill the clients' memory. If the files arrive in date order, the scores

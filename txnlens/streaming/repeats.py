@@ -23,7 +23,7 @@ def time_span(rows: DataFrame, time: Column | str) -> tuple[Column, Column]:
 def drop_stored(
     rows: DataFrame, table: AppendTable, commit: int, keys: Sequence[str], time: str
 ) -> DataFrame:
-    """Drop the distinct ``rows`` whose keys were stored before ``commit``; copies share a ``time``."""
+    """Drop the distinct ``rows`` whose keys were stored earlier. Copies must share a ``time``."""
     if not table.commits(through=commit - 1):
         return rows
     stored = table.read(commit - 1).where(F.col(time).between(*time_span(rows, time)))

@@ -61,7 +61,11 @@ def verdict_join_job(
 
 
 def _new_matches(
-    payments: AppendTable, verdicts: AppendTable, commit: int, span: tuple[Column, Column], days: int
+    payments: AppendTable,
+    verdicts: AppendTable,
+    commit: int,
+    span: tuple[Column, Column],
+    days: int,
 ) -> DataFrame:
     """The matches in which the payment, the verdict or both were stored by this commit."""
     first, last = span
