@@ -30,7 +30,7 @@ def flip_labels(rows, condition):
 def test_training_on_cells_equals_training_on_all_rows(spark):
     rows = spark.range(6000).selectExpr("double(id % 9) AS a", "double(id % 7) AS b", "id")
     rows = rows.withColumn("y", F.expr("sin(a) * b + a * a / 9 + pmod(hash(id), 100) / 50"))
-    training = TrainingSet.for_regression(rows, ["a", "b"], "y")
+    training = TrainingSet.for_regression(rows, {"a": 64, "b": 64}, "y")
     assert tuple(training.cells.agg(F.count("*"), F.sum("weight")).first()) == (63, 6000)
     on_cells = fit_regressor(training, light.TREES).score(rows, "prediction")
 
@@ -42,7 +42,7 @@ def test_training_on_cells_equals_training_on_all_rows(spark):
 
 def test_a_rare_flag_keeps_a_bin_of_its_own(spark):
     rows = spark.range(10_000).selectExpr("id % 400 = 0 AS flag", "int(id % 400 = 0) AS y")
-    model = fit_classifier(TrainingSet.for_classes(rows, ["flag"], "y"), light.TREES)
+    model = fit_classifier(TrainingSet.for_classes(rows, {"flag": 2}, "y"), light.TREES)
     scores = dict(rows_of(model.score(rows, "p").select("flag", "p").distinct()))
     assert scores[False] < 0.1 < 0.9 < scores[True]
 
@@ -50,7 +50,8 @@ def test_a_rare_flag_keeps_a_bin_of_its_own(spark):
 def test_no_leaf_has_fewer_rows_than_allowed(spark):
     rows = spark.range(200).selectExpr("id AS x", "double(id * id) AS y")
     one_tree = replace(light.TREES, trees=1, max_depth=8)
-    scored = fit_regressor(TrainingSet.for_regression(rows, ["x"], "y"), one_tree).score(rows, "p")
+    training = TrainingSet.for_regression(rows, {"x": 64}, "y")
+    scored = fit_regressor(training, one_tree).score(rows, "p")
     leaves = [size for _, size in scored.groupBy("p").count().collect()]
     assert len(leaves) > 4
     assert min(leaves) >= one_tree.min_leaf_rows
@@ -132,7 +133,7 @@ def test_a_saved_model_scores_later_rows_like_the_fitted_one(spark, larger_model
     with pytest.raises(FileNotFoundError):
         BoostedModel.load(spark, path)
     fraud.train_and_save(earlier, path, light.TREES)
-    assert tuple(BoostedModel.load(spark, path).features) == fraud.LASTING_FEATURES
+    assert BoostedModel.load(spark, path).features == list(fraud.LASTING_FEATURES)
     scored = fraud.score_with_saved(later, path, str(tmp_path / "scores"))
     fitted = fraud.train_classifier(earlier, fraud.LASTING_FEATURES, light.TREES)
     assert_same_rows(scored.drop("prediction"), fitted.score(later, "probability"))

@@ -7,8 +7,9 @@ number of bins instead of growing with the table.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import chain
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer
@@ -25,10 +26,10 @@ from txnlens.session import tasks_for
 from txnlens.sources import files
 from txnlens.sources.scratch import materialize
 
-BINS = 64
-DECISION_THRESHOLD = 0.5
+# The features of a model, each with the number of quantile bins in which its trees see it.
+FeatureBins = Mapping[str, int]
 
-_TREES_PER_CHECKPOINT = 5
+DECISION_THRESHOLD = 0.5
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ CLASSIFIER = TreeSettings(trees=100, max_depth=6, learning_rate=0.3)
 REGRESSOR = TreeSettings(trees=100, max_depth=5, learning_rate=0.1)
 
 
-def _inputs(features: Sequence[str]) -> dict[str, Column]:
+def _inputs(features: Iterable[str]) -> dict[str, Column]:
     return {f"_input_{index}": as_feature(name) for index, name in enumerate(features)}
 
 
@@ -64,41 +65,37 @@ class TrainingSet:
     binning: Bucketizer
 
     @classmethod
-    def for_regression(
-        cls, rows: DataFrame, features: Sequence[str], label: str, bins: int = BINS
-    ) -> "TrainingSet":
+    def for_regression(cls, rows: DataFrame, features: FeatureBins, label: str) -> "TrainingSet":
         """Cells labelled with their rows' mean, which is all that squared error depends on."""
-        return cls._collapse(rows, features, label, bins, [], None)
+        return cls._collapse(rows, features, label, [], None)
 
     @classmethod
     def for_classes(
         cls,
         rows: DataFrame,
-        features: Sequence[str],
+        features: FeatureBins,
         label: str,
-        bins: int = BINS,
         *,
         kept: Sequence[str] = (),
         weight: str | None = None,
     ) -> "TrainingSet":
         """Cells of one 0/1 class each, which also keep the values of the ``kept`` columns apart."""
         apart = [*map(F.col, kept), F.col(label).alias("_class")]
-        return cls._collapse(rows, features, label, bins, apart, weight)
+        return cls._collapse(rows, features, label, apart, weight)
 
     @classmethod
     def _collapse(
         cls,
         rows: DataFrame,
-        features: Sequence[str],
+        features: FeatureBins,
         label: str,
-        bins: int,
         apart: Sequence[Column],
         weight: str | None,
     ) -> "TrainingSet":
         require_columns(rows, [*features, label], "Training")
         inputs = _inputs(features)
         rows = rows.where(F.col(label).isNotNull()).withColumns(inputs)
-        binning = _fit_binning(rows, list(inputs), bins, weight)
+        binning = _fit_binning(rows, dict(zip(inputs, features.values(), strict=True)), weight)
         count = F.col(weight) if weight else F.lit(1)
         cells = (
             binning.transform(rows)
@@ -117,23 +114,26 @@ class TrainingSet:
         return replace(self, cells=self.cells.where(condition))
 
 
-def _fit_binning(rows: DataFrame, inputs: list[str], bins: int, weight: str | None) -> Bucketizer:
+def _fit_binning(rows: DataFrame, bins: Mapping[str, int], weight: str | None) -> Bucketizer:
     # Exact quantiles make the bins, and so the model, independent of the layout of the rows. The
     # greatest value is an edge too, or a rare flag would share its bin with all the zeros.
-    fractions = [step / bins for step in range(1, bins + 1)]
-    found = quantiles(column_values(rows, inputs, weight=weight), fractions, interpolate=False)
-    edges = {inputs[row[COLUMN]]: row["quantiles"] for row in found.collect()}
+    wanted = [[step / count for step in range(1, count + 1)] for count in bins.values()]
+    fractions = sorted(set(chain(*wanted)))
+    found = quantiles(column_values(rows, list(bins), weight=weight), fractions, interpolate=False)
+    edges = [[0.0] for _ in bins]
+    for row in found.collect():
+        value_at = dict(zip(fractions, row["quantiles"], strict=True))
+        edges[row[COLUMN]] = [value_at[fraction] for fraction in wanted[row[COLUMN]]]
     return Bucketizer(
-        inputCols=inputs,
-        outputCols=[f"{name}_bin" for name in inputs],
-        splitsArray=[sorted({-math.inf, *edges.get(name, [0.0]), math.inf}) for name in inputs],
+        inputCols=list(bins),
+        outputCols=[f"{name}_bin" for name in bins],
+        splitsArray=[sorted({-math.inf, *inner, math.inf}) for inner in edges],
     )
 
 
-def _with_bin_vector(rows: DataFrame, features: Sequence[str], binning: Bucketizer) -> DataFrame:
+def _bin_vector(binning: Bucketizer) -> Column:
     # ``VectorAssembler`` would mark the bins as categories, and the trees would ignore their order.
-    binned = binning.transform(rows.withColumns(_inputs(features)))
-    return binned.withColumn("_vector", array_to_vector(F.array(*binning.getOutputCols())))
+    return array_to_vector(F.array(*binning.getOutputCols()))
 
 
 @dataclass(frozen=True)
@@ -155,7 +155,8 @@ class BoostedModel:
         require_columns(rows, self.features, "Scoring")
         probability = vector_to_array(F.col("_probability"))[1]
         output = probability if self.is_classifier else F.col("_output")
-        scored = self.trees.transform(_with_bin_vector(rows, self.features, self.binning))
+        binned = self.binning.transform(rows.withColumns(_inputs(self.features)))
+        scored = self.trees.transform(binned.withColumn("_vector", _bin_vector(self.binning)))
         return scored.select(*map(named, rows.columns), output.alias(name))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -219,10 +220,12 @@ def _fit(
     # A fixed layout makes sums, and so the trees, repeatable. The checkpoint keeps the query plan
     # out of the thousands of tasks that follow.
     examples = (
-        _with_bin_vector(training.cells, training.features, training.binning)
+        training.binning.transform(training.cells.withColumns(_inputs(training.features)))
         .repartition(tasks_for(training.cells.sparkSession, cells), *bins)
-        .sortWithinPartitions(*bins, "label", "weight")
-        .select("_vector", "label", "weight")
+        .groupBy(*bins, "label")
+        .agg(F.sum("weight").alias("weight"))
+        .sortWithinPartitions(*bins, "label")
+        .select(_bin_vector(training.binning).alias("_vector"), "label", "weight")
         .checkpoint()
     )
     can_split = rows >= 2 * settings.min_leaf_rows
@@ -235,7 +238,6 @@ def _fit(
         stepSize=settings.learning_rate,
         minWeightFractionPerNode=(settings.min_leaf_rows - 0.5) / rows if can_split else 0.0,
         maxBins=max(map(len, training.binning.getSplitsArray())),
-        checkpointInterval=_TREES_PER_CHECKPOINT,
         seed=settings.seed,
     )
     return BoostedModel(training.features, settings, training.binning, learner.fit(examples))

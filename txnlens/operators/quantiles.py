@@ -7,7 +7,8 @@ value. A double has 52 fraction bits and a pass settles 16 of them, so about fiv
 for any data, and two are usual. No task sees more than one row per band or slot.
 
 The operators take *values*: a long table ``(column_index, [group columns], value, n)`` in which
-``n`` says how often the value occurs.
+``n`` says how often the value occurs. Every pass must see the same values, so derive them from a
+stored table.
 """
 
 from collections.abc import Sequence
@@ -72,9 +73,8 @@ def quantiles(values: DataFrame, fractions: Sequence[float], interpolate: bool =
         ranks = settle(_narrow(banded, ranks, groups), "ranks")
 
     below, above, weight = F.min("_lo"), F.max("_lo"), F.max("_weight")
-    found = _unshuffled(ranks).groupBy(*groups, "n", "_fraction_no").agg(
-        F.when(below == above, below).otherwise(below + (above - below) * weight).alias("value")
-    )
+    between = F.when(below == above, below).otherwise(below + (above - below) * weight)
+    found = _unshuffled(ranks).groupBy(*groups, "n", "_fraction_no").agg(between.alias("value"))
     in_order = F.sort_array(F.collect_list(F.struct("_fraction_no", "value")))
     return found.groupBy(*groups, "n").agg(in_order["value"].alias("quantiles"))
 
@@ -137,9 +137,8 @@ def _ranks_in_bands(
 def _narrow(banded: DataFrame, ranks: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Move every rank whose range still holds several values into a slot of that range."""
     is_open = F.col("_lo") < F.col("_hi")
-    open_ranks = _unshuffled(ranks).where(is_open).withColumnsRenamed(
-        {"_lo": "_from", "_hi": "_to", "_size": "_inside"}
-    )
+    as_parent = {"_lo": "_from", "_hi": "_to", "_size": "_inside"}
+    open_ranks = _unshuffled(ranks).where(is_open).withColumnsRenamed(as_parent)
     parents = open_ranks.select(*groups, "_band", "_from", "_to", "_inside").distinct()
     inside = lookup(banded, parents, [*groups, "_band"], "inner", part_of=ranks)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.functions.calendar import day_flags, elapsed_days, time_literal
+from txnlens.models.boosting import FeatureBins
 from txnlens.operators.cleaning import is_complete
 from txnlens.operators.rolling import add_client_activity
 from txnlens.operators.sampling import ROW_KEY
@@ -24,9 +25,24 @@ CARRIED_COLUMNS = (
     "transaction_count",
 )
 
-TREND_FEATURES = ("days_since_start", "is_weekend", "weekly_avg", "holiday_indicator")
 ANOMALY_FEATURES = ("amount_normalized", "days_since_start", "weekly_avg", "transaction_frequency")
-FRAUD_FEATURES = (*ANOMALY_FEATURES, "is_weekend", "holiday_indicator")
+
+# The product of a model's bins bounds its training set, however many rows there are. The trend has
+# only two continuous features and affords fine bins; the fraud models spend theirs on the amounts.
+TREND_FEATURES: FeatureBins = {
+    "days_since_start": 255,
+    "is_weekend": 2,
+    "weekly_avg": 255,
+    "holiday_indicator": 2,
+}
+FRAUD_FEATURES: FeatureBins = {
+    "amount_normalized": 64,
+    "days_since_start": 16,
+    "weekly_avg": 32,
+    "transaction_frequency": 16,
+    "is_weekend": 2,
+    "holiday_indicator": 2,
+}
 
 
 def earliest_time(payments: DataFrame) -> str | None:

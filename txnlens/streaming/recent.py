@@ -20,8 +20,8 @@ from txnlens.sources.scratch import materialize
 from txnlens.sources.stored import AppendTable, KeyedTable
 from txnlens.streaming.jobs import StreamJob
 
-# What is known about a payment at the moment it arrives.
-LIVE_FEATURES = ("amount", "weekly_avg", "is_weekend", "holiday_indicator")
+# What is known about a payment at the moment it arrives, with the number of bins for each.
+LIVE_FEATURES = {"amount": 64, "weekly_avg": 64, "is_weekend": 2, "holiday_indicator": 2}
 
 _PAYMENT = (*TIME_ORDER, "amount")
 _CLIENTS = (
