@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 from txnlens.operators import sketches
 from txnlens.operators.correlation import correlation_matrix
 from txnlens.operators.density import approx_densities
@@ -102,6 +102,14 @@ def test_densities_when_the_bulk_lies_far_from_every_curve_point(spark):
         assert np.abs(found - expected).max() <= tolerance * expected.max()
 
 
+def test_pooling_groups_brings_back_the_rows_without_a_group(spark, awkward_tables):
+    payments = inputs.payments(spark, awkward_tables)
+    by_target = Distributions(payments, ["amount", "mcc"], by=["target"])
+    assert by_target.box_stats().where("target IS NULL").isEmpty()
+    overall = Distributions(payments, ["amount", "mcc"])
+    assert_same_rows(by_target.pooled().summary(), overall.summary())
+
+
 def test_estimates_of_nothing(spark, empty_tables):
     assert rows_of(spending.approx_anomaly_threshold(spark, empty_tables)) == [(0, None, 0)]
     summary = rows_of(profiles.approx_summary_statistics(spark, empty_tables))

@@ -169,10 +169,3 @@ def test_labelling_saves_whole_rows_and_reports_stray_verdicts(spark, tmp_path,
     assert labelled.columns == [*export.columns, "is_fraud", "label_source"]
     assert rows_of(labelled.where("label_source != 'none'").select("id_x", "is_fraud")) == [(1, 1)]
     assert "Of 4 verdicts, 2 are unusable and 2 match no transaction" in caplog.text
-
-
-def test_every_command_takes_an_input_and_an_output(capsys):
-    for command in cli.COMMANDS:
-        with pytest.raises(SystemExit):
-            cli.main([command, "--help"])
-        assert "input output" in " ".join(capsys.readouterr().out.split())

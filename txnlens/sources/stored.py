@@ -109,16 +109,18 @@ class KeyedTable:
     def read(self, through: float = math.inf) -> DataFrame:
         """The table as it was after commit ``through``."""
         snapshot = self._snapshots.commits(through=through)[-1:]
-        base = self._snapshots.read_commits(snapshot).drop(_COMMIT)
         later = self._changes.commits(max(snapshot, default=-1), through)
         if not later:
-            return base
-        changes = self._changes.read_commits(later)
-        unchanged = base.join(changes, self.keys, "left_anti").select(base.columns)
+            return self._snapshots.read_commits(snapshot).drop(_COMMIT)
+        newest = changes = self._changes.read_commits(later)
         if len(later) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return unchanged.unionByName(changes.where(~F.col(_DELETED)).select(base.columns))
+            newest = changes.withColumn("_age", age).where(F.col("_age") == 1)
+        changed = newest.where(~F.col(_DELETED)).drop(_COMMIT, _DELETED, "_age")
+        if not snapshot:
+            return changed
+        unchanged = self._snapshots.read_commits(snapshot).join(changes, self.keys, "left_anti")
+        return changed.unionByName(unchanged.drop(_COMMIT))
 
     def changed_keys(self, after: int, through: int) -> DataFrame:
         """The distinct keys that were upserted or deleted by a range of commits."""
