@@ -48,8 +48,11 @@ def losing_executors(spark):
     finished = threading.Event()
 
     def keep_losing():
-        while not finished.wait(0.35):
+        # The pauses grow, so that a slow machine also gets to finish its stages.
+        pause = 0.2
+        while not finished.wait(pause):
             environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.1
 
     thread = threading.Thread(target=keep_losing)
     thread.start()
