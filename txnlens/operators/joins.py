@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from txnlens.functions.columns import named
 from txnlens.session import least_task_rows, shuffle_partitions
@@ -90,21 +90,27 @@ def lookup(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of numbers, text and numeric arrays is small enough for every executor."""
+    """Whether a table, arrays and structs included, is small enough for every executor."""
     if table.isLocal():
         return True
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    fixed = F.lit(_WORD_BYTES * (len(table.columns) + 1)).cast("bigint")
-    varying = [size for size in map(_varying_bytes, table.schema) if size is not None]
-    return (table.agg(F.sum(sum(varying, fixed))).first()[0] or 0) <= limit
-
-
-def _varying_bytes(field: StructField) -> Column | None:
-    if isinstance(field.dataType, StringType):
-        return F.coalesce(F.octet_length(named(field.name)), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        return F.coalesce((F.array_size(named(field.name)) + 2) * _WORD_BYTES, F.lit(0))
-    return None
+    sizes = [_bytes_of(named(field.name), field.dataType) for field in table.schema]
+    return (table.agg(F.sum(sum(sizes, _WORD_BYTES))).first()[0] or 0) <= limit
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    word = F.lit(_WORD_BYTES).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        contents = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        contents = F.aggregate(
+            value, 2 * word, lambda total, item: total + _bytes_of(item, kind.elementType)
+        )
+    elif isinstance(kind, StructType):
+        contents = sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+    else:
+        return word
+    return word + F.coalesce(contents, F.lit(0))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
