@@ -14,23 +14,50 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlens.llm.batches import lists_of, over_texts, slices
 from txnlens.llm.crf import word_features
+from txnlens.llm.parity_sketches import Similarity, as_lists
 from txnlens.llm.toxic_tokens import SPANS_TYPE, Tokens
+from txnlens.sources.scratch import materialize
 
 # The most cues that take part in the competition, those with the strongest evidence first.
 MAX_CUES = 20_000
 
+_LEAST_HASHES = 2
 _LEAST_TOXIC_TEXTS = 2
 # Every cue starts with this many imaginary documents in which it did no harm.
 _DOUBT = 1.5
 _LEAST_POTENCY = 0.3
+# A log-likelihood ratio that hardly one of a million harmless cues reaches. A cue with that much
+# evidence survives even if it never occurs alone.
+_BEYOND_CHANCE = 14
 _ITERATIONS = 15
 
 
+def without_near_copies(sample: DataFrame) -> DataFrame:
+    """A ``labelled_sample`` with about one text left of every group of near copies.
+
+    Every rare word of a much-copied toxic text would otherwise pass for a cue. A text goes if an
+    earlier one of its label shares one of its few least shingle hashes.
+    """
+
+    def least_hashes(texts: pa.Array) -> pa.Array:
+        return as_lists([one[:_LEAST_HASHES] for one in Similarity().shingle_sets(texts)])
+
+    hashes = over_texts(least_hashes, "array<bigint>", F.col("text"))
+    earliest = F.min("text_id").over(Window.partitionBy("label", "hash"))
+    copies = (
+        sample.withColumn("hashes", hashes)
+        .select("text_id", "label", F.explode("hashes").alias("hash"))
+        .withColumn("earliest", earliest)
+        .where(F.col("text_id") > F.col("earliest"))
+    )
+    return materialize(sample.join(F.broadcast(copies), "text_id", "left_anti"), "thinned")
+
+
 def mark_cue_spans(sample: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
     """Add ``spans`` to a ``labelled_sample``: where its texts of label 1 seem to be toxic."""
     candidates = _leaning_toxic(sample, max_cues)
@@ -39,13 +66,14 @@ def mark_cue_spans(sample: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
     of_toxic = sample.where("label = 1").select("text_id", present.alias("cues")).toArrow()
     cue_lists = of_toxic.sort_by("text_id")["cues"].combine_chunks()
     potency = _potencies(cue_lists, candidates["texts"].to_numpy())
-    marked = partial(_spans_of, names.filter(pa.array(potency >= _LEAST_POTENCY, pa.bool_())))
+    survives = (potency >= _LEAST_POTENCY) | (candidates["evidence"].to_numpy() >= _BEYOND_CHANCE)
+    marked = partial(_spans_of, names.filter(pa.array(survives & (potency > 0), pa.bool_())))
     toxic_text = F.when(F.col("label") == 1, F.col("text")).otherwise("")
     return sample.withColumn("spans", over_texts(marked, SPANS_TYPE, toxic_text))
 
 
 def _leaning_toxic(sample: DataFrame, max_cues: int) -> pa.Table:
-    """The ``cue`` and number of ``texts`` of cues that are in toxic texts more often than chance."""
+    """Each ``cue`` that is mostly in toxic texts, with its ``texts``, by falling ``evidence``."""
     base_rate = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
     toxic, texts = F.col("toxic"), F.col("texts")
     rate = (toxic + base_rate) / (texts + 1)
@@ -56,7 +84,8 @@ def _leaning_toxic(sample: DataFrame, max_cues: int) -> pa.Table:
         .groupBy("cue")
         .agg(F.sum(toxic).alias("toxic"), F.sum(texts).alias("texts"))
         .where((toxic >= _LEAST_TOXIC_TEXTS) & (toxic > texts * max(0.6, math.sqrt(base_rate))))
-        .orderBy(evidence.desc(), "cue")
+        .withColumn("evidence", evidence)
+        .orderBy(F.desc("evidence"), "cue")
         .limit(max_cues)
         .toArrow()
     )
@@ -85,10 +114,13 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cues_in(names: pa.Array, texts: pa.Array) -> pa.Array:
-    found = _occurrences(texts)
-    known = pa.table({"owner": found["owner"], "cue": pc.index_in(found["cue"], names)}).drop_null()
-    owners, cues = known.sort_by([("owner", "ascending"), ("cue", "ascending")]).columns
-    return lists_of(cues.combine_chunks(), owners.to_numpy(), len(texts))
+    """The numbers of each text's cues. A word stands only for the first of its cues in ``names``."""
+    tokens, unknown = Tokens.of(texts), len(names)
+    kinds = word_features(tokens.chains.vocabulary)
+    best = np.min([pc.index_in(kind, names).fill_null(unknown) for kind in kinds], axis=0)
+    pairs = np.column_stack([tokens.owners, best[tokens.chains.codes]])
+    owners, cues = np.unique(pairs[pairs[:, 1] < unknown], axis=0).T
+    return lists_of(cues.astype(np.int32), owners, len(texts))
 
 
 def _potencies(cue_lists: pa.Array, texts: np.ndarray) -> np.ndarray:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from txnlens.llm.batches import lists_of, over_texts, slices
 from txnlens.llm.crf import Chains, Crf
-from txnlens.llm.learning import labelled_sample
+from txnlens.llm.learning import labelled_sample, minimize, sigmoid
 from txnlens.llm.rows import whole_text
-from txnlens.llm.toxic_cues import mark_cue_spans
+from txnlens.llm.toxic_cues import mark_cue_spans, without_near_copies
 from txnlens.llm.toxic_tokens import SPANS_TYPE, Tokens
 from txnlens.schemas import require_columns
 from txnlens.sources import files
@@ -29,26 +29,57 @@ SNIPPETS_PER_KIND = 8000
 SNIPPET_TOKENS = 16
 
 _SNIPPETS = "words array<string>, tags array<boolean>"
+_PEAKS = 3
+# The pooling from which the labels must argue away: weights of the peaks, and a bias.
+_ONE_WORD_SUFFICES = (10.0, 0.0, 0.0, -5.0)
+_PENALTY = 0.1
+_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted CRF whose tag 1 means toxic."""
+    """A fitted CRF whose tag 1 means toxic, and how its marginals add up to a text's score.
+
+    Without ``pooling`` the score is the highest marginal. With it, the score is the logistic
+    function of the few highest, under weights learned from document labels; these know whether
+    one stray word makes a document toxic. Either way a text is not punished for its length.
+    """
 
     crf: Crf
+    pooling: list[float] | None = None
 
     def judge(self, text: Column) -> Column:
         """A struct of the ``score`` and ``spans`` of a text that is not null.
 
         A span is a run of tokens that are more likely toxic than not, from the code point ``start``
-        up to ``end``. The score is the highest marginal of any token, so a long text is not
-        punished for its length, and it reaches 0.5 just if there is a span. No tokens score 0.
+        up to ``end``. A text without tokens scores 0.
         """
         return over_texts(self._judge, f"struct<score: double, spans: {SPANS_TYPE}>", text)
 
+    def pooled_for(self, sample: DataFrame) -> "Tagger":
+        """This tagger with the ``pooling`` that best predicts the labels of a bounded sample."""
+
+        def evidence(texts: pa.Array) -> pa.Array:
+            tokens = Tokens.of(texts)
+            return pa.array(_peaks(tokens, self.crf.marginals(tokens.chains)).tolist())
+
+        peaks = over_texts(evidence, "array<double>", F.col("text")).alias("peaks")
+        known = sample.select("text_id", "label", peaks).toArrow().sort_by("text_id")
+        inputs, labels = np.array(known["peaks"].to_pylist()), known["label"].to_numpy()
+
+        def objective(shift: np.ndarray) -> tuple[float, np.ndarray]:
+            margins = inputs @ (shift + _ONE_WORD_SUFFICES)
+            loss = np.logaddexp(0, margins).sum() - labels @ margins
+            gradient = (sigmoid(margins) - labels) @ inputs
+            return loss + _PENALTY / 2 * (shift @ shift), gradient + _PENALTY * shift
+
+        shift = minimize(objective, np.zeros(inputs.shape[1]), _ITERATIONS)
+        return Tagger(self.crf, (shift + _ONE_WORD_SUFFICES).tolist())
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Overwrite the JSON file ``path`` with this tagger."""
-        saved = {"features": self.crf.features.to_pylist(), "weights": self.crf.weights.tolist()}
+        features, weights = self.crf.features.to_pylist(), self.crf.weights.tolist()
+        saved = {"features": features, "weights": weights, "pooling": self.pooling}
         files.write_json(spark, path, saved)
 
     @classmethod
@@ -56,12 +87,14 @@ class Tagger:
         """Read a tagger that ``save`` wrote."""
         if (saved := files.read_json(spark, path)) is None:
             raise FileNotFoundError(f"No completely saved tagger at {path}")
-        return cls(Crf(pa.array(saved["features"], pa.string()), np.array(saved["weights"])))
+        crf = Crf(pa.array(saved["features"], pa.string()), np.array(saved["weights"]))
+        return cls(crf, saved["pooling"])
 
     def _judge(self, texts: pa.Array) -> pa.Array:
         tokens = Tokens.of(texts)
-        marginals, scores = self.crf.marginals(tokens.chains), np.zeros(len(texts))
-        np.maximum.at(scores, tokens.owners, marginals)
+        marginals = self.crf.marginals(tokens.chains)
+        peaks = _peaks(tokens, marginals)
+        scores = sigmoid(peaks @ self.pooling) * (peaks[:, 0] > 0) if self.pooling else peaks[:, 0]
         return pa.StructArray.from_arrays([scores, tokens.spans(marginals)], ["score", "spans"])
 
 
@@ -105,8 +138,9 @@ def fit_tagger_on_labels(
     At most ``texts_per_class`` of each label take part, chosen as in ``labelled_sample``. Their
     tokens are labelled as described in ``toxic_cues``.
     """
-    sample = labelled_sample(documents, labels, texts_per_class)
-    return fit_tagger(materialize(mark_cue_spans(sample), "annotated"))
+    sample = without_near_copies(labelled_sample(documents, labels, texts_per_class))
+    tagger = fit_tagger(materialize(mark_cue_spans(sample), "annotated"))
+    return tagger.pooled_for(sample) if len(tagger.crf.features) else tagger
 
 
 def tag_toxicity(documents: DataFrame, tagger: Tagger) -> DataFrame:
@@ -116,11 +150,21 @@ def tag_toxicity(documents: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def drop_toxic_documents(documents: DataFrame, tagger: Tagger) -> DataFrame:
-    """The rows, unchanged, that have no toxic span."""
+    """The rows, unchanged, that score below 0.5."""
     require_columns(documents, ["text"], "Tagging")
     return documents.where(tagger.judge(whole_text())["score"] < 0.5)
 
 
+def _peaks(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
+    """A row per text: its highest marginals in falling order, padded with zeros, and then a 1."""
+    peaks = np.zeros((tokens.texts, _PEAKS + 1))
+    bounds = np.searchsorted(tokens.owners, np.arange(1, tokens.texts))
+    for row, own in zip(peaks, np.split(marginals, bounds)):
+        highest = np.sort(own)[: -_PEAKS - 1 : -1]
+        row[: len(highest)], row[-1] = highest, 1
+    return peaks
+
+
 def _snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
