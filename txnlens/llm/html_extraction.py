@@ -118,11 +118,13 @@ def _fit_to_elements(
     for at in np.flatnonzero(is_content):
         element = lines[at].element
         held[article[element] or container[element]] += text[at]
-    ((home, _),) = held.most_common(1)
-    # An article may continue in siblings of its kind: any if they are named, else dense ones.
+    ((home, most),) = held.most_common(1)
+    # An article may continue in siblings of its kind: any if they are named, else weighty ones.
+    weighty = [element for element, amount in held.items() if 2 * amount > most]
     is_named = home.tag == "section" or (home.tag == "div" and home.classes)
     kind = (home.parent, home.tag, home.classes)
-    parts = [e for e in (elements if is_named else held) if (e.parent, e.tag, e.classes) == kind]
+    candidates = elements if is_named else weighty
+    parts = [part for part in candidates if (part.parent, part.tag, part.classes) == kind]
 
     inside = _within(parts, len(lines))
     is_own = np.array([line.element is home for line in lines]) | (home.tag in ("article", "main"))

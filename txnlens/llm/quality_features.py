@@ -8,9 +8,9 @@ import pyarrow as pa
 from txnlens.llm.batches import Words, bytes_of, lists_of, mix
 
 STYLE = (
-    "log_words",
-    "log_word_length",
-    "log_line_length",
+    "shortness",
+    "words_per_byte",
+    "lines_per_word",
     "stuttered_words",
     "repeated_words",
     "repeated_pairs",
@@ -21,6 +21,8 @@ DENSE_FEATURES = len(STYLE) + 256
 WORD_BUCKETS = 1 << 16
 FEATURES_TYPE = "struct<dense: array<float>, buckets: array<int>, shares: array<float>>"
 
+# Repetition is measured within passages, because any text repeats itself if it is long enough.
+_PASSAGE_WORDS = 200
 _HASH_BITS = np.uint64(40)
 
 
@@ -49,6 +51,8 @@ class Features:
         pairs = mix(hashes[:-1]) + hashes[1:]
         triples = mix(pairs[:-1]) + hashes[2:]
         is_pair, is_triple = owners[1:] == owners[:-1], owners[2:] == owners[:-2]
+        begins = (np.arange(len(owners)) - words.bounds[owners]) % _PASSAGE_WORDS == 0
+        passages, text_of = np.cumsum(begins) - 1, owners[begins]
 
         def share(of_texts: np.ndarray, totals: np.ndarray) -> np.ndarray:
             return np.sqrt(np.bincount(of_texts, minlength=len(texts)) / totals)
@@ -56,13 +60,13 @@ class Features:
         byte_counts = [np.bincount(text, minlength=256) for text in np.split(data, bounds[1:-1])]
         dense = np.column_stack(
             [
-                np.log(n_words),
-                np.log(n_bytes / n_words),
-                np.log(n_bytes / n_lines),
+                np.sqrt((words.counts > 0) / n_words),
+                share(owners, n_bytes),
+                share(lines.owners, n_words).clip(max=1),
                 share(owners[1:][is_pair & (hashes[1:] == hashes[:-1])], n_words),
-                share(_repeats(owners, hashes), n_words),
-                share(_repeats(owners[1:][is_pair], pairs[is_pair]), n_words),
-                share(_repeats(owners[2:][is_triple], triples[is_triple]), n_words),
+                share(text_of[_repeats(passages, hashes)], n_words),
+                share(text_of[_repeats(passages[1:][is_pair], pairs[is_pair])], n_words),
+                share(text_of[_repeats(passages[2:][is_triple], triples[is_triple])], n_words),
                 share(_repeats(lines.owners, lines.hashes()), n_lines),
                 np.sqrt(np.array(byte_counts) / n_bytes[:, None]),
             ]
