@@ -78,16 +78,37 @@ def merge_verdicts(transactions: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def verdict_quality(transactions: DataFrame, summary: DataFrame) -> DataFrame:
-    """One row: how many verdicts there are, how many are unusable, and how many match nothing."""
-    known = transactions.select("id_x").distinct().withColumn("known", F.lit(True))
+    """One row: all ``verdicts``, the ``unusable``, the ``unmatched``, and those with neither fault.
+
+    Only the ids of judged transactions are shuffled.
+    """
+    judged = lookup(transactions.select("id_x"), summary.select("id_x"), ["id_x"], "left_semi")
+    known = judged.distinct().withColumn("known", F.lit(True))
     counted = summary.join(known, "id_x", "left").agg(
         F.sum("given").alias("verdicts"),
         F.sum(F.col("given") - F.col("usable")).alias("unusable"),
         F.sum(F.when(F.col("known").isNull(), F.col("given"))).alias("unmatched"),
+        F.sum(F.when(F.col("known"), F.col("usable"))).alias("usable_matched"),
     )
     return counted.fillna(0)
 
 
+def agreed_labels(entries: DataFrame) -> DataFrame:
+    """One row per ``id_x`` of undated verdicts: its ``is_fraud``, ``status`` and ``entries``.
+
+    The status is ``labelled`` if the usable verdicts agree, ``conflict`` if they do not, and
+    ``unusable`` if there are none. Only a labelled id has an ``is_fraud``.
+    """
+    low, high = F.min(LABEL), F.max(LABEL)
+    status = F.when(low == high, "labelled").when(low < high, "conflict").otherwise("unusable")
+    return (
+        entries.withColumn(LABEL, verdict_label(F.col("verdict")))
+        .groupBy("id_x")
+        .agg(F.when(low == high, low), status, F.count("*"))
+        .toDF("id_x", LABEL, "status", "entries")
+    )
+
+
 def merchant_fraud_rates(labelled: DataFrame) -> DataFrame:
     """Each merchant's share of fraud among its labelled payments, and the amount lost."""
     is_fraud = F.col(LABEL) == 1

@@ -3,10 +3,16 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from txnlens.operators.labels import merge_verdicts, summarize_verdicts, verdict_quality
+from txnlens.operators.labels import (
+    agreed_labels,
+    merge_verdicts,
+    summarize_verdicts,
+    verdict_quality,
+)
 from txnlens.session import concurrently
+from txnlens.sources.label_file import read_label_object
 from txnlens.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -23,5 +29,13 @@ def label_transactions(transactions: DataFrame, verdicts: DataFrame, output: str
     labelled, quality = concurrently(transactions.sparkSession, writes)
     counts = quality.first()
     if counts["unusable"] or counts["unmatched"]:
-        log.warning("Of %d verdicts, %d are unusable and %d match no transaction", *counts)
+        log.warning("Of %d verdicts, %d are unusable and %d match no transaction", *counts[:3])
     return labelled
+
+
+def import_label_file(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Overwrite the table ``output`` with the ``agreed_labels`` of a JSON label file; return it.
+
+    Nothing is written unless the file is one complete object.
+    """
+    return write_table(agreed_labels(read_label_object(spark, source)), output)

@@ -1,9 +1,9 @@
 """Headered CSV datasets, the form in which one job hands a table to the next.
 
 Values survive a round trip unchanged, whatever commas, quotes, spaces or line breaks they hold.
-A file with line breaks inside values cannot be split between tasks, so the writer keeps files
-small. Every failure is raised. For files whose bad lines should be set aside instead, see
-``txnlens.sources.deliveries``.
+Splitting a file with line breaks inside values between tasks costs an extra pass, so the writer
+keeps files small. Every failure is raised. For files whose bad lines should be set aside instead,
+see ``txnlens.sources.deliveries``.
 """
 
 from collections.abc import Collection, Iterable
@@ -21,20 +21,26 @@ from txnlens.functions.parsing import (
 )
 from txnlens.schemas import INTEGER_TYPES, ColumnTypes, ddl
 from txnlens.sources import files
+from txnlens.sources.records import read_records
 
 RECORDS_PER_FILE = 1_000_000
 
-# Inner quotes are doubled. A fixed line end stops the parser from rewriting line breaks in values.
+# Session setting: the largest CSV file, in bytes, that one task reads whole.
+WHOLE_FILE_SETTING = "spark.txnlens.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 128 << 20
+
+# Inner quotes are doubled. Files are written with LF, and read with the line end that each has.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite the CSV folder at ``path``, with a header in every file."""
@@ -42,7 +48,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         # A null would make a blank line, which readers skip; empty text is written in quotes.
         df = df.select(F.coalesce(df[0].cast("string"), F.lit("")).alias(df.columns[0]))
     df.write.mode("overwrite").options(
-        **_DIALECT, timestampNTZFormat=TIME_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE
+        **_DIALECT, lineSep="\n", timestampNTZFormat=TIME_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE
     ).csv(path)
 
 
@@ -63,14 +69,15 @@ def read_csv(
     """Read a CSV file from any source, or a folder of such files with the same header.
 
     The header decides which columns exist and in what order. Those named in ``types`` get that
-    type; the others stay text or, with ``infer``, get the type that fits all their values. Pass
-    ``multiline=False`` for large files without line breaks in values, so that they can be split.
+    type; the others stay text or, with ``infer``, get the type that fits all their values.
+
+    A file too large for one task is split at the line ends outside quotes, which takes an extra
+    pass, needs every value with a quote to be quoted, and does not keep the order of the rows. If
+    no value holds a line break, ``multiline=False`` spares that.
     """
-    options = {**READ_OPTIONS, "multiLine": multiline}
-    header = spark.read.text(path, lineSep="\n").first()
-    if header and header["value"].endswith("\r"):
-        del options["lineSep"]
-    text = spark.read.options(**options).csv(path)
+    text = spark.read.options(**{**READ_OPTIONS, "multiLine": multiline}).csv(path)
+    if multiline and _has_large_file(spark, path):
+        text = _read_in_ranges(spark, path, text.columns)
     return apply_types(text, _choose_types(text, types or {}, infer))
 
 
@@ -98,6 +105,36 @@ def apply_types(df: DataFrame, types: ColumnTypes) -> DataFrame:
     )
 
 
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
+
+
+def _read_in_ranges(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The text columns of files whose records are found by ``read_records``."""
+    record, fields = F.col("record"), F.col("fields")
+    records = (
+        read_records(spark, path, "\n")
+        .withColumn("record", F.regexp_replace(record, r"\r\z", ""))
+        .where(F.col("is_first") | (F.trim(record) != ""))
+    )
+    is_sound = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}+\z")
+    fault = F.lit(f"A record does not have {len(columns)} properly quoted values: ")
+    checked = F.when(is_sound, record).otherwise(F.raise_error(F.concat(fault, record.substr(1, 200))))
+    written = F.regexp_extract_all(F.concat(checked, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    parsed = records.withColumn("fields", F.transform(written, _unquoted))
+    headers = parsed.where("is_first").select(fields).distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"The files in {path} must begin with the same header, not {headers}")
+    values = [fields[place].alias(name) for place, name in enumerate(columns)]
+    return parsed.where(~F.col("is_first")).select(values)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def _choose_types(text: DataFrame, declared: ColumnTypes, infer: bool) -> ColumnTypes:
     """The type of each column, in order. Inference makes a column without values a double."""
     chosen = {name: declared.get(name, "string") for name in text.columns}

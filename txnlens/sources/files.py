@@ -5,6 +5,7 @@ import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Spark writes this file into a folder after all of the folder's data has been committed.
 SUCCESS_MARKER = "_SUCCESS"
@@ -39,15 +40,32 @@ def complete_folders(spark: SparkSession, parent: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str | None:
-    """Text that changes when a dataset is rewritten, grows or loses files; None if it is absent."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
+    """Text that changes when any file of a dataset does, or comes or goes; None if it is absent."""
+    if not exists(spark, path):
         return None
-    content = system.getContentSummary(location)
-    # Object stores keep no modification time for a folder, so its marker stands in for it.
-    dated = location if system.isFile(location) else _locate(spark, f"{path}/{SUCCESS_MARKER}")[1]
-    written = system.getFileStatus(dated).getModificationTime() if system.exists(dated) else None
-    return f"{content.getFileCount()} files, {content.getLength()} bytes, written {written}"
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    each = F.xxhash64("path", "length", "modificationTime")
+    count, digest = listing.agg(F.count("*"), F.bit_xor(each)).first()
+    return f"{count} files, digest {digest}, committed {is_complete(spark, path)}"
+
+
+def last_byte(spark: SparkSession, path: str) -> bytes:
+    """The last byte of a file that is not empty."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        stream.seek(system.getFileStatus(location).getLen() - 1)
+        return bytes([stream.read()])
+    finally:
+        stream.close()
+
+
+def publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Make a staged folder appear at ``path``, which must not exist yet."""
+    (system, source), (_, target) = _locate(spark, staged), _locate(spark, path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"Cannot publish {staged} as {path}")
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
