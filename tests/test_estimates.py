@@ -8,12 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests import awkward
 from tests.compare import assert_same_rows, rows_of, run_sql
 from txnlens.operators import sketches
 from txnlens.operators.correlation import correlation_matrix
 from txnlens.operators.density import approx_densities
 from txnlens.operators.distributions import QUARTILES, Distributions
-from txnlens.queries import inputs, profiles, profiles_sql, spending
+from txnlens.queries import features, inputs, profiles, profiles_sql, spending
+from txnlens.schemas import EXPORT
 
 
 @pytest.fixture(params=["larger_tables", "awkward_tables"])
@@ -135,3 +137,13 @@ def test_correlations_skip_nulls_pair_by_pair_and_keep_precision(spark):
             assert correlation == pytest.approx(np.corrcoef(shared.T)[0, 1], abs=1e-6)
         else:
             assert correlation is None
+
+
+def test_one_huge_amount_overflows_neither_z_scores_nor_densities(spark, tmp_path):
+    amounts = ["1e200", "$1.00", "$2.00", "$3.00"]
+    rows = [{"id_x": at, "amount": amount} for at, amount in enumerate(amounts)]
+    tables = awkward.write_tables(tmp_path, {"merged_transactions": awkward.as_table(rows, EXPORT)})
+    scores = features.amount_zscore(spark, tables).orderBy("id_x").toPandas()["amount_normalized"]
+    assert scores.tolist() == pytest.approx([1.5, -0.5, -0.5, -0.5])
+    curve = spending.amount_density(spark, tables).toPandas()
+    assert len(curve) == 200 and np.isfinite(curve).all(axis=None)

@@ -1,5 +1,6 @@
 """Small building blocks for column expressions."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from txnlens.schemas import quoted
 
+_HUGE = 2.0**600
+
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
@@ -23,6 +26,12 @@ def as_point(features: Iterable[str]) -> Column:
     return F.array(*map(as_feature, features))
 
 
+def sample_deviation(value: Column) -> Column:
+    """Aggregate: the sample standard deviation, also of values whose squares overflow."""
+    plain, shrunk = F.stddev_samp(value), F.stddev_samp(value / _HUGE)
+    return F.when(plain < math.inf, plain).otherwise(shrunk * _HUGE)
+
+
 def integer_array(numbers: Iterable[int]) -> Column:
     """A constant ``array<bigint>``, built in one call however long it is."""
     items = ", ".join(f"{int(number)}L" for number in numbers)

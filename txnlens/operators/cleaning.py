@@ -23,6 +23,8 @@ from txnlens.session import tasks_for
 
 log = logging.getLogger(__name__)
 
+EXAMPLES = 5
+
 _KINDS = (
     ("number", (T.NumericType,)),
     ("text", (T.StringType,)),
@@ -115,31 +117,44 @@ def parse_payments(df: DataFrame) -> DataFrame:
     return parse_timestamp(require_transaction_date(parse_currency(df)), "transaction_date")
 
 
-def sort_by_timestamp(df: DataFrame, column: str = "timestamp", tie: str = "id_x") -> DataFrame:
-    """Order by a typed time, nulls last; without that column, warn and leave the order alone."""
+def sort_by_timestamp(
+    df: DataFrame, column: str = "timestamp", tie: str = "id_x", rows: int | None = None
+) -> DataFrame:
+    """Order by a typed time, nulls last; without that column, warn and leave the order alone.
+
+    The rows are counted first, unless their number is given.
+    """
     if column not in df.columns:
         log.warning("There is no %s column, so the rows are not put in time order", column)
         return df
     order = [named(name).asc_nulls_last() for name in (column, tie) if name in df.columns]
-    return sort_evenly(df, order, tasks_for(df.sparkSession, df.count()))
+    return sort_evenly(df, order, tasks_for(df.sparkSession, df.count() if rows is None else rows))
 
 
-def check_times(df: DataFrame, column: str, strict: bool = False) -> int:
-    """Count and report the malformed times in a text column; raise ``ValueError`` if ``strict``."""
-    if not _is_text(df, column):
-        return 0
-    malformed, example = (
-        df.where(is_malformed_time(named(column))).agg(F.count("*"), F.min(named(column))).first()
-    )
+def check_values(df: DataFrame, time: str, amount: str | None = None, strict: bool = False) -> int:
+    """Report malformed times and invalid amounts, counted in one scan; return the number of rows.
+
+    If ``strict``, malformed times raise ``ValueError``.
+    """
+    is_malformed = is_malformed_time(named(time)) if _is_text(df, time) else F.lit(False)
+    is_invalid = to_amount(named(amount).cast("string")).isNull() if amount else F.lit(False)
+    faults = df.select(F.when(is_malformed, named(time)).alias("time"), is_invalid.alias("amount"))
+    rows, malformed, example, invalid = faults.agg(
+        F.count("*"), F.count("time"), F.min("time"), F.count_if("amount")
+    ).first()
     if malformed:
-        finding = f"{malformed} rows have a malformed {column}, such as {example!r}"
+        finding = f"{malformed} rows have a malformed {time}, such as {example!r}"
         if strict:
             raise ValueError(finding)
         log.warning("%s; it is read as null", finding)
-    return malformed
+    if invalid:
+        examples = df.where(is_invalid).select(named(amount), "id_x").take(EXAMPLES)
+        listed = ", ".join(f"{text!r} (id {id_x})" for text, id_x in examples)
+        log.warning("%d amounts do not parse and are read as null, such as %s", invalid, listed)
+    return rows
 
 
-def invalid_amounts(df: DataFrame, column: str = "amount", examples: int = 5) -> DataFrame:
+def invalid_amounts(df: DataFrame, column: str = "amount", examples: int = EXAMPLES) -> DataFrame:
     """The first rows, by ``id_x``, whose money text is no amount, and how many there are in all."""
     require_columns(df, ["id_x", column], "Listing invalid amounts")
     text = named(column).cast("string")

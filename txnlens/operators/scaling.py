@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnlens.functions.columns import sample_deviation
 from txnlens.functions.money import money_mean
 
 
@@ -20,7 +21,7 @@ class Scale:
         """Aggregate whose collected value gives the arguments of a ``Scale``."""
         value = F.col(column).cast("double")
         # Rounding can leave a constant column a tiny deviation, so its extremes decide.
-        deviation = F.when(F.min(value) < F.max(value), F.stddev_samp(value))
+        deviation = F.when(F.min(value) < F.max(value), sample_deviation(value))
         return F.struct(money_mean(value).alias("mean"), deviation.alias("deviation"))
 
     @classmethod

@@ -1,13 +1,13 @@
 """The feature job: client, merchant and calendar features, a z-score and dense id codes."""
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.functions.calendar import calendar_parts
 from txnlens.functions.columns import named
-from txnlens.operators.cleaning import check_times, invalid_amounts, parse_payments
+from txnlens.operators.cleaning import check_values, parse_payments
 from txnlens.operators.enrichment import (
     CODE,
     ENTITIES,
@@ -22,8 +22,6 @@ from txnlens.session import concurrently
 from txnlens.sources.csv import save_csv
 from txnlens.sources.tables import write_table
 
-log = logging.getLogger(__name__)
-
 
 def build_features(processed: DataFrame) -> DataFrame:
     """Type ``amount`` and ``date`` (as ``transaction_date``) and append the ``FEATURES``."""
@@ -42,14 +40,8 @@ def run(spark: SparkSession, source: str, output: str, *, strict: bool = False)
     """
     processed = read_processed(spark, source)
     require_columns(processed, TASK_NEEDS["features"], "Building features")
-    featured, *_ = concurrently(
-        spark,
-        [
-            lambda: build_features(processed),
-            lambda: check_times(processed, "date", strict),
-            lambda: _warn_about_amounts(processed),
-        ],
-    )
+    check = partial(check_values, processed, "date", "amount", strict)
+    featured, _ = concurrently(spark, [partial(build_features, processed), check])
     return save_csv(featured, output)
 
 
@@ -59,13 +51,3 @@ def encode_ids(transactions: DataFrame, output: str) -> DataFrame:
     for entity in ENTITIES:
         write_table(entity_features(codes, entity, CODE), f"{output}/{entity}_codes")
     return attach_figures(transactions, codes, CODE)
-
-
-def _warn_about_amounts(processed: DataFrame) -> None:
-    examples = invalid_amounts(processed).collect()
-    if examples:
-        log.warning(
-            "%d amounts do not parse and are read as null, such as %s",
-            examples[0]["invalid_rows"],
-            ", ".join(f"{row['amount_text']!r} (id {row['id_x']})" for row in examples),
-        )

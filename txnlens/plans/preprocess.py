@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.operators.cleaning import (
-    check_times,
+    check_values,
     fill_missing_zero,
     parse_timestamp,
     sort_by_timestamp,
@@ -55,6 +55,6 @@ def run(
     if not is_table_path(source):
         # The text is parsed once for all passes, which also lets the output replace the input.
         export = materialize(export, "export")
-    if "timestamp" in export.columns:
-        check_times(export, "timestamp", strict)
-    return save_csv(sort_by_timestamp(preprocess(export)), output)
+    is_timed = "timestamp" in export.columns
+    rows = check_values(export, "timestamp", strict=strict) if is_timed else None
+    return save_csv(sort_by_timestamp(preprocess(export), rows=rows), output)

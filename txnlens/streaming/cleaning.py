@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from txnlens.operators.cleaning import check_times
+from txnlens.operators.cleaning import check_values
 from txnlens.plans.preprocess import preprocess
 from txnlens.sources.stored import AppendTable
 from txnlens.streaming.jobs import StreamJob
@@ -17,7 +17,7 @@ def preprocess_job(arrivals: DataFrame, output: str, strict: bool = False) -> St
 
     def commit(batch: DataFrame, number: int) -> None:
         if "timestamp" in batch.columns:
-            check_times(batch, "timestamp", strict)
+            check_values(batch, "timestamp", strict=strict)
         table.append(preprocess(batch), number)
 
     return StreamJob(arrivals, output, table, commit)
