@@ -7,13 +7,18 @@ from pyspark.sql import SparkSession
 
 from txnlens.operators import joins, neighbours, ordering
 from txnlens.session import TASK_ROWS_SETTING
+from txnlens.sources.stored import PART_ROWS_SETTING
+from txnlens.streaming.jobs import BATCH_BYTES_SETTING
 
-# Sends small tables down the paths meant for huge ones: no broadcast, many slices, hot keys.
+# Sends small tables down the paths meant for huge ones: no broadcast, hot keys, and many slices,
+# parts and batches.
 AS_IF_HUGE = {
     joins.BROADCAST_SETTING: 0,
     TASK_ROWS_SETTING: 20,
     ordering.BLOCK_SETTING: 4,
     neighbours.BOX_SETTING: 8,
+    PART_ROWS_SETTING: 100,
+    BATCH_BYTES_SETTING: 1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.shuffle.partitions": 5,

@@ -7,8 +7,8 @@ from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from txnlens import cli
 from txnlens.plans import amendments
 from txnlens.queries import inputs, upkeep_sql
-from txnlens.sources import files
 from txnlens.sources.scratch import constant_table
+from txnlens.sources.stored import MANIFEST
 from txnlens.sources.tables import read_table, table_path
 
 
@@ -21,7 +21,7 @@ def test_batches_may_come_in_any_order_twice_or_interrupted(spark, awkward_table
     )
     amendments.store_transactions(table, inputs.export(spark, awkward_tables))
     amendments.merge_amendments(table, middle)
-    (tmp_path / "transactions" / "changes" / "commit=1" / files.SUCCESS_MARKER).unlink()
+    (tmp_path / "transactions" / "commit=1" / MANIFEST).unlink()
     assert table.read().where("change_kind != 'kept'").isEmpty()
     for batch in (middle, newest, oldest, middle):
         amendments.run(inputs.export(spark, awkward_tables), batch, str(tmp_path))

@@ -1,14 +1,15 @@
 """Keeping stored transactions, and the statistics drawn from them, current under amendments.
 
 An amendment is a whole new version of a transaction. Each merge and each refresh is one commit of
-a ``KeyedTable`` and writes only the rows that change, so either can be stopped and rerun.
+a ``KeyedTable``, so either can be stopped and rerun. Both read only the parts of their tables that
+the batch concerns, and write only the rows that change.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.operators.cleaning import parse_currency
-from txnlens.operators.enrichment import ENTITY_KEY, by_entity, spending_stats, summarize_entities
+from txnlens.operators.enrichment import ENTITY_KEY, by_entity, summarize_entities
 from txnlens.operators.joins import lookup
 from txnlens.operators.ordering import top_rows_per_key
 from txnlens.schemas import require_columns
@@ -18,6 +19,8 @@ from txnlens.sources.stored import KeyedTable
 # A version is newer than another if it is greater in these columns, compared in this order.
 VERSION = ("amended_at", "amendment_id")
 
+_AMOUNT_KEY = [*ENTITY_KEY, "id_x"]
+
 
 def run(export: DataFrame, amendments: DataFrame, folder: str) -> DataFrame:
     """Merge a batch of amendments into the tables in ``folder``, and return the statistics.
@@ -50,25 +53,25 @@ def store_transactions(table: KeyedTable, export: DataFrame) -> None:
         "amendment_id": F.lit(None).cast("bigint"),
         "change_kind": F.lit("kept"),
     }
-    table.replace(export.dropDuplicates(["id_x"]).withColumns(unamended), commit=0)
+    table.upsert(export.dropDuplicates(["id_x"]).withColumns(unamended), commit=0)
 
 
 def merge_amendments(table: KeyedTable, amendments: DataFrame) -> None:
     """Merge one batch. Only a newer version replaces a stored one, so batch order is irrelevant."""
-    stored = table.read()
-    supplied = [name for name in stored.columns if name != "change_kind"]
+    columns = table.read(parts=[]).columns
+    supplied = [name for name in columns if name != "change_kind"]
     require_columns(amendments, supplied, "Merging amendments")
     newest_first = [F.desc(name) for name in VERSION]
     newest = top_rows_per_key(amendments.select(supplied), ["id_x"], newest_first, 1, "_place")
     newest = materialize(newest, "amendments")
     # The stored table is only filtered by the batch's ids, which spares it a shuffle.
-    held = lookup(stored, newest.select("id_x"), ["id_x"], "left_semi").select(
+    held = lookup(table.read_near(newest), newest.select("id_x"), ["id_x"], "left_semi").select(
         "id_x", F.struct(*VERSION).alias("held_version"), F.col("change_kind").alias("held_kind")
     )
     is_newer = F.col("held_kind").isNull() | (F.struct(*VERSION) > F.col("held_version"))
     changes = newest.join(held, "id_x", "left").where(is_newer)
     changes = changes.withColumn("change_kind", _change_kind(F.col("held_kind")))
-    table.upsert(changes.select(stored.columns), commit=table.latest() + 1)
+    table.upsert(changes.select(columns), commit=table.latest() + 1)
 
 
 def merge_backlog(table: KeyedTable, amendments: DataFrame, batches: int) -> None:
@@ -87,29 +90,46 @@ def refresh_statistics(statistics: KeyedTable, transactions: KeyedTable) -> None
 
     The first call computes everything. Later calls recompute only the clients and merchants that
     a changed transaction had or now has. Extremes cannot be adjusted by subtraction, so those keys
-    are recomputed from their current rows, and one left without rows is deleted.
+    are recomputed from their current amounts, and one left without any is deleted. To find those
+    without reading every transaction, the amounts are also stored by client and merchant.
     """
     then, now = statistics.latest(), transactions.latest()
-    current = parse_currency(transactions.read() if now is None else transactions.read(now))
+    amounts = KeyedTable(
+        statistics.spark, f"{statistics.path}_amounts", _AMOUNT_KEY, part_keys=ENTITY_KEY
+    )
+    _refresh_amounts(amounts, transactions)
     if then is None:
-        statistics.replace(spending_stats(current).withColumn("touched", F.lit(False)), now)
+        statistics.upsert(summarize_entities(amounts.read()).withColumn("touched", F.lit(False)), now)
+    if then in (None, now):
         return
-    if then == now:
-        return
-    changed = materialize(transactions.changed_keys(then, now), "changed-ids")
-    parties = ("id_x", "client_id_x", "merchant_id")
-    versions = transactions.read(then).select(*parties).unionByName(current.select(*parties))
-    touched = by_entity(lookup(versions, changed, ["id_x"], "left_semi")).distinct()
-    touched = materialize(touched, "touched")
-    figures = summarize_entities(
-        lookup(by_entity(current, "amount"), touched, ENTITY_KEY, "left_semi")
-    )
+    touched = materialize(amounts.changed_keys(then, now).select(ENTITY_KEY).distinct(), "touched")
+    figures = summarize_entities(lookup(amounts.read_near(touched), touched, ENTITY_KEY, "left_semi"))
     rows = touched.join(figures, ENTITY_KEY, "left").withColumns(
         {"touched": F.lit(True), "is_gone": F.col("transaction_count").isNull()}
     )
     statistics.upsert(rows, now, deleted_when="is_gone")
 
 
+def _refresh_amounts(amounts: KeyedTable, transactions: KeyedTable) -> None:
+    then, now = amounts.latest(), transactions.latest()
+    if then is None:
+        amounts.upsert(_amounts_of(transactions.read()), now)
+    if then in (None, now):
+        return
+    changed = materialize(transactions.changed_keys(then, now), "changed-ids")
+    old, new = (
+        _amounts_of(lookup(transactions.read_near(changed, at), changed, ["id_x"], "left_semi"))
+        for at in (then, now)
+    )
+    present = new.withColumn("is_gone", F.lit(False))
+    moved = old.select(_AMOUNT_KEY).join(present, _AMOUNT_KEY, "full").fillna({"is_gone": True})
+    amounts.upsert(moved, now, deleted_when="is_gone")
+
+
+def _amounts_of(transactions: DataFrame) -> DataFrame:
+    return by_entity(parse_currency(transactions), "id_x", "amount").select(*_AMOUNT_KEY, "amount")
+
+
 def _change_kind(held_kind: Column) -> Column:
     """``updated`` for a transaction of the export, ``inserted`` for any other."""
     return F.when(held_kind.isin("kept", "updated"), "updated").otherwise("inserted")

@@ -1,70 +1,61 @@
 """Parquet tables that grow by numbered commits, for jobs that must survive being run twice.
 
-A commit is one folder, ``commit=<number>``, and counts only once Spark has marked it complete.
-Writing a number that is already complete does nothing, and a half-written one is replaced, so a
-job that was stopped can simply be repeated. Nothing is ever deleted. Each table takes one writer
-at a time.
+A commit is one folder, ``commit=<number>``, and counts only once it is marked complete. Writing a
+number that is already complete does nothing, and a half-written one is replaced, so a job that was
+stopped can simply be repeated. Nothing is ever deleted. Each table takes one writer at a time.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnlens.sources import files
-from txnlens.sources.scratch import constant_table
+from txnlens.sources.scratch import constant_table, materialize
 
-_COMMIT = "commit"
-_DELETED = "_deleted"
+# Session setting: how many rows a part of a ``KeyedTable`` should hold.
+PART_ROWS_SETTING = "spark.txnlens.partRows"
+DEFAULT_PART_ROWS = 4_000_000
+MANIFEST = "_manifest.json"
+
+_COMMIT, _DELETED, _PART = "_commit", "_deleted", "_part"
+
+Manifest = dict[str, Any]
 
 
 class AppendTable:
     """A table to which each commit adds rows. ``schema`` describes it while it is still empty."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-
-    def commits(self, after: float = -1, through: float = math.inf) -> list[int]:
-        """The numbers of the complete commits in a range, in ascending order."""
-        folders = files.complete_folders(self.spark, self.path)
-        numbers = (int(folder.removeprefix(f"{_COMMIT}=")) for folder in folders)
-        return sorted(number for number in numbers if after < number <= through)
+        self.spark, self.path, self.schema = spark, path, schema
 
     def has(self, commit: int) -> bool:
         """Whether a commit is complete."""
-        return files.is_complete(self.spark, self._folder(commit))
+        return files.is_complete(self.spark, f"{self.path}/commit={commit}")
 
     def append(self, rows: DataFrame, commit: int) -> None:
         """Add ``rows`` as this commit, unless it is already complete."""
         if not self.has(commit):
-            rows.write.mode("overwrite").parquet(self._folder(commit))
-
-    def read(self, through: float = math.inf) -> DataFrame:
-        """The rows of all commits up to and including ``through``."""
-        return self.read_commits(self.commits(through=through)).drop(_COMMIT)
+            rows.write.mode("overwrite").parquet(f"{self.path}/commit={commit}")
 
-    def read_commits(self, commits: Sequence[int]) -> DataFrame:
-        """The rows of the given commits, with the number in a ``commit`` column."""
-        if commits:
-            reader = self.spark.read.option("basePath", self.path)
-            return reader.parquet(*map(self._folder, commits))
-        if self.schema is None:
-            raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        return constant_table(self.spark, [], self.schema).withColumn(_COMMIT, F.lit(-1))
-
-    def _folder(self, commit: int) -> str:
-        return f"{self.path}/{_COMMIT}={commit}"
+    def read(self) -> DataFrame:
+        """The rows of all complete commits."""
+        if folders := files.complete_folders(self.spark, self.path):
+            return self.spark.read.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        return _nothing(self.spark, self.path, self.schema)
 
 
 class KeyedTable:
     """A table with one row per key, in which each commit inserts, replaces or deletes rows.
 
-    A commit writes only the rows that changed, and reading lays them over the latest snapshot.
-    After ``snapshot_every`` commits a new snapshot is written, which keeps reading cheap.
+    Rows lie in *parts*, by the integer expression ``part`` or else by a hash of the ``part_keys``
+    (by default all keys); hashed parts are doubled as the table outgrows them. A commit adds a
+    *layer* to just the parts that it touches, and merges a part's newest layers when it has
+    ``max_layers``. Its manifest lists the live layers. So a batch opens a bounded number of folders
+    for each part that it concerns, however long the table's history is.
     """
 
     def __init__(
@@ -73,56 +64,136 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         schema: StructType | str | None = None,
-        snapshot_every: int = 16,
+        *,
+        part: Column | None = None,
+        part_keys: Sequence[str] | None = None,
+        max_layers: int = 8,
     ):
-        self.keys = list(keys)
-        self._snapshot_every = snapshot_every
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{path}/changes")
-
-    def latest(self) -> int | None:
-        """The number of the last complete commit, None if there is none."""
-        return max(self._snapshots.commits() + self._changes.commits(), default=None)
+        self.spark, self.path, self.keys, self.schema = spark, path, list(keys), schema
+        self._part, self._part_keys, self._max_layers = part, part_keys or keys, max_layers
 
     def has(self, commit: int) -> bool:
         """Whether a commit is complete."""
-        return self._changes.has(commit) or self._snapshots.has(commit)
+        return self._manifest(commit) is not None
 
-    def replace(self, rows: DataFrame, commit: int) -> None:
-        """Make ``rows``, one per key, the whole content of the table as of this commit."""
-        self._snapshots.append(rows, commit)
+    def latest(self) -> int | None:
+        """The number of the last complete commit, None if there is none."""
+        recent = files.read_json(self.spark, f"{self.path}/latest.json")
+        if recent is None:
+            folders = files.complete_folders(self.spark, self.path)
+            recent = sorted(int(folder.removeprefix("commit=")) for folder in folders)
+        return next((commit for commit in reversed(recent) if self.has(commit)), None)
+
+    def read(self, through: float = math.inf, parts: Iterable[int] | None = None) -> DataFrame:
+        """The table, or some of its parts, as it was after commit ``through``."""
+        if (manifest := self._as_of(through)) is None:
+            return _nothing(self.spark, self.path, self.schema)
+        layers = manifest["layers"]
+        wanted = layers if parts is None else layers.keys() & set(map(str, parts))
+        versions = self._newest(manifest, {part: layers[part] for part in wanted})
+        return versions.where(~F.col(_DELETED)).drop(_COMMIT, _DELETED)
+
+    def read_near(self, rows: DataFrame, through: float = math.inf) -> DataFrame:
+        """The parts that hold the part keys of the stored ``rows``, if the table has them."""
+        manifest = self._as_of(through)
+        if manifest is None or len(manifest["layers"]) <= 1:
+            return self.read(through)
+        parts = rows.select(self._part_of(manifest["buckets"])).distinct().collect()
+        return self.read(through, [part for (part,) in parts])
+
+    def changed_keys(self, after: int, through: int) -> DataFrame:
+        """The distinct keys that were upserted or deleted by a range of commits."""
+        folders, newest = [], self._as_of(through)
+        manifest = newest
+        while manifest and (commit := manifest["commit"]) > after:
+            written = [part for part, layers in manifest["layers"].items() if layers[-1][0] == commit]
+            folders += [(part, commit) for part in written]
+            manifest = self._manifest(manifest["previous"])
+        return self._load(newest, folders).where(F.col(_COMMIT) > after).select(self.keys).distinct()
 
     def upsert(self, rows: DataFrame, commit: int, deleted_when: str | None = None) -> None:
-        """Insert or replace ``rows``, one per key.
+        """Insert or replace ``rows``, one per key, as a commit numbered above all earlier ones.
 
         ``deleted_when`` names a boolean column, which is not stored: where it is true, the key is
         deleted instead.
         """
-        if deleted_when is None:
-            self._changes.append(rows.withColumn(_DELETED, F.lit(False)), commit)
-        else:
-            self._changes.append(rows.withColumnRenamed(deleted_when, _DELETED), commit)
-        snapshot = max(self._snapshots.commits(), default=-1)
-        if len(self._changes.commits(snapshot, commit)) >= self._snapshot_every:
-            self.replace(self.read(commit), commit)
-
-    def read(self, through: float = math.inf) -> DataFrame:
-        """The table as it was after commit ``through``."""
-        snapshot = self._snapshots.commits(through=through)[-1:]
-        later = self._changes.commits(max(snapshot, default=-1), through)
-        if not later:
-            return self._snapshots.read_commits(snapshot).drop(_COMMIT)
-        newest = changes = self._changes.read_commits(later)
-        if len(later) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
-            newest = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        changed = newest.where(~F.col(_DELETED)).drop(_COMMIT, _DELETED, "_age")
-        if not snapshot:
-            return changed
-        unchanged = self._snapshots.read_commits(snapshot).join(changes, self.keys, "left_anti")
-        return changed.unionByName(unchanged.drop(_COMMIT))
-
-    def changed_keys(self, after: int, through: int) -> DataFrame:
-        """The distinct keys that were upserted or deleted by a range of commits."""
-        changes = self._changes.read_commits(self._changes.commits(after, through))
-        return changes.select(self.keys).distinct()
+        if self.has(commit):
+            return
+        previous = self.latest()
+        manifest = self._manifest(previous) or {"buckets": 1, "layers": {}}
+        is_deleted = F.col(deleted_when) if deleted_when else F.lit(False)
+        changes = rows.withColumns({_COMMIT: F.lit(commit).cast("bigint"), _DELETED: is_deleted})
+        changes = materialize(changes.drop(deleted_when or ""), "changes")
+        manifest |= {"commit": commit, "previous": previous, "schema": changes.schema.jsonValue()}
+        merged = self._take_layers_to_merge(manifest, changes)
+
+        placed = self._newest(manifest, merged, changes) if merged else changes
+        placed = placed.withColumn(_PART, self._part_of(manifest["buckets"]))
+        if self._part is not None or manifest["buckets"] > 1:
+            placed = placed.hint("rebalance", _PART)
+        folder = f"{self.path}/commit={commit}"
+        recent = [commit] if previous is None else [previous, commit]
+        files.write_json(self.spark, f"{self.path}/latest.json", recent)
+        placed.write.mode("overwrite").partitionBy(_PART).parquet(folder)
+        written = self.spark.read.schema(placed.schema).parquet(folder)
+        for part, size in written.groupBy(_PART).count().collect():
+            manifest["layers"].setdefault(str(part), []).append([commit, size])
+        files.write_json(self.spark, f"{folder}/{MANIFEST}", manifest)
+
+    def _take_layers_to_merge(self, manifest: Manifest, changes: DataFrame) -> dict[str, list]:
+        """Remove from the manifest, and return, the layers to be rewritten with the changes."""
+        layers = manifest["layers"]
+        added = dict(changes.groupBy(self._part_of(manifest["buckets"])).count().collect())
+        part_rows = int(self.spark.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
+        rows = sum(added.values()) + sum(size for own in layers.values() for _, size in own)
+        if self._part is None and rows > 2 * part_rows * manifest["buckets"]:
+            manifest |= {"buckets": math.ceil(rows / part_rows), "layers": {}}
+            return layers
+        merged = {}
+        for part, size in ((str(part), size) for part, size in added.items()):
+            if len(own := layers.get(part, [])) >= self._max_layers:
+                # A large old layer is rewritten only once the newer ones have caught up with it.
+                while own and (part not in merged or own[-1][1] <= 2 * size):
+                    size += own[-1][1]
+                    merged.setdefault(part, []).insert(0, own.pop())
+        return merged
+
+    def _part_of(self, buckets: int) -> Column:
+        # Hashed as text, so that a key finds its part whichever integer type it comes in.
+        hashed = F.xxhash64(*[F.col(key).cast("string") for key in self._part_keys])
+        return F.pmod(hashed, F.lit(buckets)) if self._part is None else self._part
+
+    def _manifest(self, commit: int | None) -> Manifest | None:
+        return files.read_json(self.spark, f"{self.path}/commit={commit}/{MANIFEST}")
+
+    def _as_of(self, through: float) -> Manifest | None:
+        manifest = self._manifest(self.latest())
+        while manifest and manifest["commit"] > through:
+            manifest = self._manifest(manifest["previous"])
+        return manifest
+
+    def _load(self, manifest: Manifest, folders: Sequence[tuple[str, int]]) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        paths = [f"{self.path}/commit={commit}/{_PART}={part}" for part, commit in folders]
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*paths) if paths else constant_table(self.spark, [], schema)
+
+    def _newest(
+        self, manifest: Manifest, layers: dict[str, list], changes: DataFrame | None = None
+    ) -> DataFrame:
+        """The last version of each key in some layers, deletions included."""
+        oldest = self._load(manifest, [(part, own[0][0]) for part, own in layers.items()])
+        upper = [(part, commit) for part, own in layers.items() for commit, _ in own[1:]]
+        if not upper and changes is None:
+            return oldest
+        newer = self._load(manifest, upper)
+        newer = newer if changes is None else newer.unionByName(changes)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
+        newest = newer.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return newest.unionByName(oldest.join(newer, self.keys, "left_anti"))
+
+
+def _nothing(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
+    if schema is None:
+        raise FileNotFoundError(f"Nothing has been committed to {path}")
+    return constant_table(spark, [], schema)

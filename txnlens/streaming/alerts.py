@@ -10,7 +10,7 @@ from txnlens.sources import files
 from txnlens.sources.scratch import materialize
 from txnlens.sources.stored import AppendTable
 from txnlens.streaming.jobs import StreamJob
-from txnlens.streaming.repeats import drop_stored
+from txnlens.streaming.repeats import SeenRows
 
 
 def saved_threshold(history: DataFrame, live_from: str, output: str) -> float | None:
@@ -37,9 +37,10 @@ def alert_job(arrivals: DataFrame, output: str, history: DataFrame, live_from: s
         "id_x", "transaction_date", "client_id_x", "amount", "threshold"
     )
     table = AppendTable(arrivals.sparkSession, f"{output}/alerts", large.schema)
+    raised = SeenRows(large, f"{output}/raised", ["id_x"], "transaction_date")
 
     def commit(batch: DataFrame, number: int) -> None:
-        alerts = materialize(batch.dropDuplicates(["id_x"]), "alerts")
-        table.append(drop_stored(alerts, table, number, ["id_x"], "transaction_date"), number)
+        alerts, _ = raised.add(materialize(batch.dropDuplicates(["id_x"]), "alerts"), number)
+        table.append(alerts, number)
 
     return StreamJob(large, output, table, commit)

@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlens.schemas import EXPORT, ColumnTypes, ddl
+from txnlens.session import shuffle_partitions
 from txnlens.sources import csv
 from txnlens.sources.scratch import scratch_scope
 from txnlens.sources.stored import AppendTable, KeyedTable
 
+# Session setting: the most bytes of arriving files in one batch, unless a single file has more.
+BATCH_BYTES_SETTING = "spark.txnlens.batchBytes"
+
+_TASK_BYTES = 128 << 20
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -26,10 +32,17 @@ def read_arrivals(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet or headered CSV files that appear in a folder, with declared types."""
+    """Stream the Parquet or headered CSV files that appear in a folder, with declared types.
+
+    A batch takes ``files_per_batch`` files, or else about one task's worth of bytes for every
+    shuffle partition. The rest waits for the next batch; nothing is dropped.
+    """
     reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        usual = _TASK_BYTES * shuffle_partitions(spark)
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
     if file_format == "csv":
         text = reader.options(**csv.READ_OPTIONS).csv(path, csv.text_schema(types))
         return csv.apply_types(text, types)

@@ -1,8 +1,8 @@
 """Recognising rows that an earlier batch already stored.
 
 Spark's streaming deduplication would send all copies of a row to one task and, without a
-watermark, keep every key in executor state for ever. Checking against the stored table instead
-needs no state, and reads only the span of time that the batch covers.
+watermark, keep every key in executor state for ever. Checking against a table stored by month
+needs no state, and reads only the months that occur in the batch.
 """
 
 from collections.abc import Sequence
@@ -10,21 +10,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlens.functions.calendar import time_literal
-from txnlens.sources.stored import AppendTable
+from txnlens.sources.scratch import materialize
+from txnlens.sources.stored import KeyedTable
 
 
-def time_span(rows: DataFrame, time: Column | str) -> tuple[Column, Column]:
-    """The earliest and the latest time in ``rows``, as constants that a scan can filter by."""
-    span = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    return time_literal(span[0]), time_literal(span[1])
+class SeenRows:
+    """The distinct rows of a stream so far. Rows with the same ``keys`` must share their ``time``."""
 
+    def __init__(self, like: DataFrame, path: str, keys: Sequence[str], time: str):
+        self._month = _month_number(time)
+        self._table = KeyedTable(like.sparkSession, path, keys, like.schema, part=self._month)
 
-def drop_stored(
-    rows: DataFrame, table: AppendTable, commit: int, keys: Sequence[str], time: str
-) -> DataFrame:
-    """Drop the distinct ``rows`` whose keys were stored earlier. Copies must share a ``time``."""
-    if not table.commits(through=commit - 1):
-        return rows
-    stored = table.read(commit - 1).where(F.col(time).between(*time_span(rows, time)))
-    return rows.join(stored, list(keys), "left_anti").select(rows.columns)
+    def add(self, rows: DataFrame, commit: int) -> tuple[DataFrame, set[int]]:
+        """Note a batch's distinct, stored rows; return the new ones, and the batch's months."""
+        months = set(rows.agg(F.collect_set(self._month)).first()[0])
+        new = rows.join(self.read(commit - 1, months), self._table.keys, "left_anti")
+        new = materialize(new.select(rows.columns), "unseen")
+        self._table.upsert(new, commit)
+        return new, months
+
+    def read(self, through: int, months: set[int]) -> DataFrame:
+        """The rows of some months that had been seen after commit ``through``."""
+        return self._table.read(through, months)
+
+
+def _month_number(time: str) -> Column:
+    return F.year(time) * 12 + F.month(time) - 1

@@ -8,6 +8,15 @@ from txnlens.operators.spending import daily_volume
 from txnlens.sources.stored import KeyedTable
 from txnlens.streaming.jobs import StreamJob
 
+# Spark's default store keeps all state on the executors' heaps. These apply unless the session
+# has chosen otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def daily_volume_job(arrivals: DataFrame, output: str) -> StreamJob:
     """Keep each day's count and total current. The state is one row per day."""
@@ -15,7 +24,13 @@ def daily_volume_job(arrivals: DataFrame, output: str) -> StreamJob:
 
 
 def spending_stats_job(arrivals: DataFrame, output: str) -> StreamJob:
-    """Keep every client's and merchant's count, total, mean and extremes current."""
+    """Keep every client's and merchant's count, total, mean and extremes current.
+
+    The state grows with the clients, so this makes RocksDB the session's state store.
+    """
+    settings = arrivals.sparkSession.conf
+    for name, value in _STATE_ON_DISK.items():
+        settings.set(name, settings.get(name, None) or value)
     return _upserting(spending_stats(parse_currency(arrivals)), ENTITY_KEY, output)
 
 

@@ -5,7 +5,9 @@ the state of a stream-stream join. Both sides wait in stored tables instead, and
 only what is new against the stored rows of the relevant months.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.operators.cleaning import parse_payments
@@ -15,10 +17,11 @@ from txnlens.session import concurrently
 from txnlens.sources.scratch import materialize
 from txnlens.sources.stored import AppendTable
 from txnlens.streaming.jobs import StreamJob
-from txnlens.streaming.repeats import drop_stored, time_span
+from txnlens.streaming.repeats import SeenRows
 
 VERDICT_DAYS = 90
 
+_SHORTEST_MONTH_DAYS = 28
 _PAYMENT = ["id_x", "transaction_date", "client_id_x", "amount"]
 _VERDICT = ["id_x", "reported_at", LABEL]
 
@@ -35,51 +38,28 @@ def verdict_join_job(
         verdict_label(F.col("verdict")).alias(LABEL),
     ).dropna()
     both = usable.unionByName(dated, allowMissingColumns=True)
-    waiting_payments = AppendTable(spark, f"{output}/payments", dated.schema)
-    waiting_verdicts = AppendTable(spark, f"{output}/verdicts", usable.schema)
+    payments = SeenRows(dated, f"{output}/payments", ["id_x"], "transaction_date")
+    given = SeenRows(usable, f"{output}/verdicts", _VERDICT, "reported_at")
     matches = AppendTable(spark, f"{output}/matches", both.schema)
+    paid, reported = F.col("transaction_date"), F.col("reported_at")
+    delays = range(math.ceil(days / _SHORTEST_MONTH_DAYS) + 1)
 
     def commit(batch: DataFrame, number: int) -> None:
         arrived = materialize(batch.distinct(), "arrived")
-
-        def store(table: AppendTable, columns: list[str], keys: list[str], time: str) -> None:
-            side = arrived.where(F.col(time).isNotNull()).select(columns)
-            table.append(drop_stored(side, table, number, keys, time), number)
-
-        *_, span = concurrently(
+        (new_payments, paid_in), (new_verdicts, reported_in) = concurrently(
             spark,
             [
-                lambda: store(waiting_payments, _PAYMENT, ["id_x"], "transaction_date"),
-                lambda: store(waiting_verdicts, _VERDICT, _VERDICT, "reported_at"),
-                lambda: time_span(arrived, F.coalesce("transaction_date", "reported_at")),
+                lambda: payments.add(arrived.where(paid.isNotNull()).select(_PAYMENT), number),
+                lambda: given.add(arrived.where(reported.isNotNull()).select(_VERDICT), number),
             ],
         )
-        found = _new_matches(waiting_payments, waiting_verdicts, number, span, days)
-        matches.append(found.select(both.columns), number)
-
-    return StreamJob(both, output, matches, commit)
-
-
-def _new_matches(
-    payments: AppendTable,
-    verdicts: AppendTable,
-    commit: int,
-    span: tuple[Column, Column],
-    days: int,
-) -> DataFrame:
-    """The matches in which the payment, the verdict or both were stored by this commit."""
-    first, last = span
-    delay = F.make_dt_interval(F.lit(days))
-    paid, reported = F.col("transaction_date"), F.col("reported_at")
-    new_payments = payments.read_commits([commit]).select(_PAYMENT)
-    new_verdicts = verdicts.read_commits([commit]).select(_VERDICT)
-
-    any_verdicts = verdicts.read(commit).where(reported.between(first, last + delay))
-    pairs = lookup(any_verdicts, new_payments, ["id_x"], "inner")
-    if payments.commits(through=commit - 1):
-        earlier = payments.read(commit - 1).where(paid.between(first - delay, last))
+        any_verdicts = given.read(number, {month + by for month in paid_in for by in delays})
+        earlier = payments.read(number - 1, {month - by for month in reported_in for by in delays})
         judged = lookup(earlier, new_verdicts.select("id_x").distinct(), ["id_x"], "left_semi")
-        pairs = pairs.unionByName(
+        pairs = lookup(any_verdicts, new_payments, ["id_x"], "inner").unionByName(
             lookup(new_verdicts, materialize(judged, "judged"), ["id_x"], "inner")
         )
-    return pairs.where(reported.between(paid, paid + delay))
+        in_time = reported.between(paid, paid + F.make_dt_interval(F.lit(days)))
+        matches.append(pairs.where(in_time).select(both.columns), number)
+
+    return StreamJob(both, output, matches, commit)
