@@ -37,6 +37,7 @@ SQL_OF = {
     jobs.build_model_features: jobs_sql.BUILD_MODEL_FEATURES,
     deliveries.csv_scan: deliveries_sql.CSV_SCAN,
     deliveries.csv_rejected_lines: deliveries_sql.CSV_REJECTED_LINES,
+    deliveries.csv_line_counts: deliveries_sql.CSV_LINE_COUNTS,
     deliveries.csv_infer_schema: deliveries_sql.CSV_INFER_SCHEMA,
     deliveries.csv_required_columns: deliveries_sql.CSV_REQUIRED_COLUMNS,
     deliveries.csv_round_trip: deliveries_sql.CSV_ROUND_TRIP,
@@ -89,6 +90,7 @@ SQL_OF = {
     upkeep.upsert_amendments: upkeep_sql.UPSERT_AMENDMENTS,
     upkeep.refresh_spending_stats: upkeep_sql.REFRESH_SPENDING_STATS,
     upkeep.merge_fraud_verdicts: upkeep_sql.MERGE_FRAUD_VERDICTS,
+    upkeep.verdict_quality: upkeep_sql.VERDICT_QUALITY,
     upkeep.merchant_fraud_rates: upkeep_sql.MERCHANT_FRAUD_RATES,
     evaluation.regression_metrics: evaluation_sql.REGRESSION_METRICS,
     evaluation.contamination_flag: evaluation_sql.CONTAMINATION_FLAG,

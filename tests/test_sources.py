@@ -12,18 +12,26 @@ from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.compare import assert_same_rows, rows_of
-from txnlens.plans import ingest
+from txnlens.plans import ingest, labelling
 from txnlens.queries.spending import category_spending
 from txnlens.session import concurrently
 from txnlens.sources import deliveries, files, scratch
-from txnlens.sources.csv import read_csv, read_saved_csv, save_csv, write_csv
+from txnlens.sources.csv import WHOLE_FILE_SETTING, read_csv, read_saved_csv, save_csv, write_csv
+from txnlens.sources.records import read_records
 from txnlens.sources.scratch import constant_table
-from txnlens.sources.stored import AppendTable, KeyedTable
+from txnlens.sources.stored import PART_ROWS_SETTING, AppendTable, KeyedTable
 from txnlens.sources.tables import read_table
 
 JOB_FAILURES = (PySparkException, Py4JJavaError)
 
 
+@pytest.fixture(params=["whole", "split"])
+def whole_or_split(request, configure):
+    if request.param == "split":
+        configure(WHOLE_FILE_SETTING, 0)
+        configure("spark.sql.files.maxPartitionBytes", 16)
+
+
 def test_saved_csv_is_standard_and_has_a_header_in_every_file(spark, tmp_path):
     rows = list(enumerate(awkward.ODD_TEXTS))
     table = constant_table(spark, rows, "id bigint, memo string").repartition(3)
@@ -48,6 +56,7 @@ def test_a_lone_column_keeps_its_missing_and_blank_values(spark, tmp_path, rows,
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("quote", ["", '"'])
+@pytest.mark.usefixtures("whole_or_split")
 def test_foreign_csv_gets_declared_and_inferred_types(spark, tmp_path, line_end, quote):
     lines = [f"id,a.b,rate,none,{quote}note{quote}", "12.0, 3,1.5,,x", 'NA,4,2,N/A,"y,z"', ""]
     (tmp_path / "in.csv").write_bytes(line_end.join(lines).encode())
@@ -59,10 +68,11 @@ def test_foreign_csv_gets_declared_and_inferred_types(spark, tmp_path, line_end,
         "none": "double",
         "note": "string",
     }
-    assert rows_of(table) == [(12, 3, 1.5, None, "x"), (None, 4, 2.0, None, "y,z")]
+    assert rows_of(table.orderBy("rate")) == [(12, 3, 1.5, None, "x"), (None, 4, 2.0, None, "y,z")]
 
 
 @pytest.mark.parametrize("content", ["id,note\nabc,x\n", "id,note\n1,x,surplus\n"])
+@pytest.mark.usefixtures("whole_or_split")
 def test_a_bad_record_fails_the_read(spark, tmp_path, content):
     (tmp_path / "in.csv").write_text(content)
     with pytest.raises(JOB_FAILURES):
@@ -76,6 +86,54 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, configure, tmp_path, line_end):
+    configure(WHOLE_FILE_SETTING, 0)
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = list(enumerate([*awkward.ODD_TEXTS, '1,"looks like\n2,a record"\n\n' * 90] * 3))
+    with (tmp_path / "in.csv").open("w", newline="", encoding="utf-8") as text:
+        writer = csv.writer(text, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC)
+        writer.writerows([("id", "memo"), *rows])
+    assert len(read_records(spark, str(tmp_path), "\n").inputFiles()) > 5
+    assert_same_rows(read_csv(spark, str(tmp_path), {"id": "bigint"}), rows)
+
+
+@pytest.mark.parametrize(
+    ("second", "message"),
+    [("b,a\n2,1\n", "same header"), ('a,b\n1,5" disk\n', "never closed"), ('a,b\n1,5"\n2,3"\n', "properly quoted")],
+)
+def test_a_split_read_refuses_what_it_cannot_split_safely(spark, configure, tmp_path, second, message):
+    configure(WHOLE_FILE_SETTING, 0)
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv").write_text(second)
+    with pytest.raises((ValueError, *JOB_FAILURES), match=message):
+        read_csv(spark, str(tmp_path)).collect()
+
+
+def test_a_one_line_label_file_is_read_by_many_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 64)
+    tricky = json.dumps('"7":"yes",}{\\' * 40 + "\\")
+    members = f'"1":"Yes" ,\n"1" : " YES ","2":"no","2":"\\u0079es","3":{tricky},"3":null,"-4":"No"'
+    (tmp_path / "labels.json").write_text(f" {{{members}}}\n")
+    (tmp_path / "empty.json").write_text("{ }")
+    assert_same_rows(
+        labelling.import_label_file(spark, f"{tmp_path}/labels.json", f"{tmp_path}/out"),
+        [(1, 1, "labelled", 2), (2, None, "conflict", 2), (3, None, "unusable", 2), (-4, 0, "labelled", 1)],
+    )
+    assert labelling.import_label_file(spark, f"{tmp_path}/empty.json", f"{tmp_path}/out").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "content", ["", '{"1":"no"', '{"1":"n', '{"1":"no",}', '{"1":"no"},', '{},{"1":"no"}', '{"a":"no"}']
+)
+def test_an_incomplete_label_file_writes_nothing(spark, tmp_path, content):
+    (tmp_path / "labels.json").write_text(content)
+    with pytest.raises(ValueError, match="not one complete JSON object|never closed"):
+        labelling.import_label_file(spark, f"{tmp_path}/labels.json", f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_absent_and_half_written_datasets_are_refused(spark, tmp_path):
     with pytest.raises(AnalysisException):
         read_csv(spark, str(tmp_path / "out"))
@@ -98,7 +156,7 @@ def test_a_delivered_folder_is_loaded_with_every_line_accounted_for(spark, tmp_p
     for name, lines in awkward.CSV_FILES.items():
         (tmp_path / "in" / name).write_text("".join(f"{line}\r\n" for line in lines))
     report = ingest.run(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    counts = {Path(name).name: tuple(rest) for name, *rest in rows_of(report)}
+    counts = {Path(name).name: tuple(rest) for name, _, *rest in rows_of(report)}
     assert {name: sum(found) for name, found in counts.items()} == {
         name: len(lines) - 1 for name, lines in awkward.CSV_FILES.items()
     }
@@ -132,8 +190,8 @@ def test_appends_are_idempotent_and_half_written_ones_are_invisible(spark, tmp_p
     assert_same_rows(table.read(), [(0,), (1,), (2,)])
 
 
-def test_a_keyed_table_gives_every_version_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], "key int, value int", snapshot_every=3)
+def test_a_keyed_table_gives_every_version_across_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], "key int, value int", max_layers=3)
     content, versions = {}, []
     for commit in range(8):
         changes = [(commit % 4, commit, False), ((commit + 2) % 4, -1, commit % 3 == 0)]
@@ -145,11 +203,25 @@ def test_a_keyed_table_gives_every_version_across_snapshots(spark, tmp_path):
                 del content[key]
         versions.append(list(content.items()))
     assert table.latest() == 7
-    assert {path.name for path in (tmp_path / "snapshots").iterdir()} == {"commit=2", "commit=5"}
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
     for commit, expected in enumerate(versions):
         assert_same_rows(table.read(commit), expected)
 
 
+def test_what_a_small_batch_reads_does_not_grow_with_the_history(spark, configure, tmp_path):
+    configure(PART_ROWS_SETTING, 50)
+    table, opened = KeyedTable(spark, str(tmp_path), ["id"], max_layers=4), []
+    batch = constant_table(spark, [(7,)], "id int")
+    for commit in range(50):
+        table.upsert(spark.range(10 * commit, 10 * commit + 12, numPartitions=1), commit)
+        opened.append(table.read_near(batch).inputFiles())
+    assert max(len({Path(file).parent for file in some}) for some in opened) == 4
+    assert max(map(len, opened[25:])) <= max(map(len, opened[:10]))
+    assert (7,) in rows_of(table.read_near(batch))
+    assert table.read_near(batch).count() < 150
+    assert_same_rows(table.read(), spark.range(502))
+
+
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     (written, *_) = scratch.materialize(spark.range(3), "numbers").inputFiles()
     assert spark.conf.get(scratch.CHECKPOINT_SETTING) in written

@@ -34,7 +34,7 @@ def load_lines(lines: DataFrame, output: str, types: ColumnTypes = EXPORT) -> Lo
     }
     writes = [partial(write_table, table, f"{output}/{name}") for name, table in tables.items()]
     load = Load(*concurrently(lines.sparkSession, writes))
-    totals = load.line_counts.groupBy().sum("accepted", "rejected", "empty").fillna(0).first()
+    totals = load.line_counts.drop("data_lines").groupBy().sum().fillna(0).first()
     log.info("Loaded %d lines, quarantined %d and skipped %d empty ones", *totals)
     return load
 

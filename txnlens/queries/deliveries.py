@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.plans.ingest import load_lines
 from txnlens.queries import inputs
+from txnlens.schemas import EXPORT
 from txnlens.sources import deliveries
 from txnlens.sources.csv import save_csv
 from txnlens.sources.scratch import scratch_path
@@ -22,6 +23,12 @@ def csv_rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
     return load_lines(read_table(spark, tables, LINES), scratch_path(spark, "load")).quarantine
 
 
+def csv_line_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every line of each delivered file, accounted for as accepted, rejected or empty."""
+    lines = read_table(spark, tables, LINES)
+    return deliveries.line_counts(lines, deliveries.check_lines(lines, EXPORT))
+
+
 def csv_infer_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Each delivered file's columns, with the type that fits all their values."""
     return deliveries.infer_file_schemas(read_table(spark, tables, LINES))

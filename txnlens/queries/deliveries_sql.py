@@ -45,6 +45,14 @@ CSV_SCAN = f"""
 WITH {_JUDGED} SELECT line_id, file_name, {", ".join(EXPORT)} FROM judged WHERE reason IS NULL
 """
 
+CSV_LINE_COUNTS = f"""
+WITH {_JUDGED}
+SELECT l.file_name, count(*) - 1 AS data_lines,
+       count(j.line_id) - count(reason) AS accepted_lines, count(reason) AS rejected_lines,
+       count(*) FILTER (NOT l.is_header AND l.line_text = '') AS empty_lines
+FROM lines l LEFT JOIN judged j ON l.line_id = j.line_id GROUP BY l.file_name
+"""
+
 CSV_REJECTED_LINES = f"""
 WITH {_JUDGED}
 SELECT line_id, file_name, line_no, line_text, reason FROM judged WHERE reason IS NOT NULL

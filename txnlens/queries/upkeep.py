@@ -35,6 +35,12 @@ def merge_fraud_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return labelled.select("id_x", labels.LABEL, "label_source")
 
 
+def verdict_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """How many verdicts cannot become labels, because they are unusable or match no transaction."""
+    summary = labels.summarize_verdicts(read_table(spark, tables, inputs.VERDICTS))
+    return labels.verdict_quality(inputs.export(spark, tables), summary)
+
+
 def merchant_fraud_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Each merchant's fraud rate and fraudulent amount under the merged labels."""
     summary = labels.summarize_verdicts(read_table(spark, tables, inputs.VERDICTS))

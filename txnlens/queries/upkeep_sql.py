@@ -76,3 +76,14 @@ SELECT merchant_id, count(*) AS transactions, count(is_fraud) AS labelled,
        coalesce(sum(amount) FILTER (is_fraud = 1), 0) AS fraud_amount
 FROM labelled WHERE merchant_id IS NOT NULL GROUP BY merchant_id
 """
+
+VERDICT_QUALITY = """
+SELECT count(*) AS verdicts, count(*) FILTER (NOT usable) AS unusable,
+       count(*) FILTER (NOT matched) AS unmatched,
+       count(*) FILTER (usable AND matched) AS usable_matched
+FROM (
+    SELECT coalesce(regexp_full_match(verdict, ' *([yY][eE][sS]|[nN][oO]) *'), false) AS usable,
+           transaction_id IN (SELECT id_x FROM merged_transactions) AS matched
+    FROM fraud_verdicts
+)
+"""

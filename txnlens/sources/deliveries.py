@@ -123,12 +123,13 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 
 def line_counts(lines: DataFrame, checked: DataFrame) -> DataFrame:
-    """Accepted, rejected and empty lines per file, also for files that hold only a header."""
+    """Each file's lines after its header: all, and the accepted, rejected and empty ones."""
     status = F.col("status")
     counts = checked.groupBy("file_name").agg(
-        F.count_if(status == ACCEPTED).alias("accepted"),
-        F.count_if(~status.isin(ACCEPTED, EMPTY)).alias("rejected"),
-        F.count_if(status == EMPTY).alias("empty"),
+        F.count("*").alias("data_lines"),
+        F.count_if(status == ACCEPTED).alias("accepted_lines"),
+        F.count_if(~status.isin(ACCEPTED, EMPTY)).alias("rejected_lines"),
+        F.count_if(status == EMPTY).alias("empty_lines"),
     )
     return lines.select("file_name").distinct().join(counts, "file_name", "left").fillna(0)
 
