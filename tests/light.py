@@ -1,12 +1,14 @@
 """Model settings with few trees, for tests of behaviour that does not depend on their number."""
 
+from dataclasses import replace
+
 from txnlens.models.boosting import TreeSettings
 from txnlens.models.search import Range
 from txnlens.models.stacking import StackSettings
 from txnlens.plans.modelling import ModelSettings
 from txnlens.plans.tuning import StackSearch
 
-TREES = TreeSettings(trees=6, max_depth=4, learning_rate=0.3)
+TREES = TreeSettings(trees=6, max_depth=4, learning_rate=0.3, min_leaf_rows=20)
 STACK = StackSettings(TREES, TREES, TREES, folds=3)
 MODELS = ModelSettings(trend=TREES, forest_trees=20, fraud=STACK)
-SEARCH = StackSearch(trees=Range(2, 4), folds=2, trials=3, opening_trials=2)
+SEARCH = StackSearch(replace(STACK, folds=2), trees=Range(2, 6), trials=3, opening_trials=2)

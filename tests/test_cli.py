@@ -3,7 +3,7 @@
 import pytest
 
 from tests import awkward, light
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from txnlens import cli
 from txnlens.queries import inputs, streams_sql, upkeep_sql
 from txnlens.sources.stored import AppendTable, KeyedTable
@@ -38,6 +38,32 @@ def test_label(spark, run, awkward_tables, tmp_path):
     assert_matches_sql(saved, upkeep_sql.MERGE_FRAUD_VERDICTS, awkward_tables)
 
 
+def test_a_row_scores_the_same_alone_as_in_the_whole_export(spark, run, awkward_tables, tmp_path):
+    def scores(export, name):
+        export.write.parquet(f"{tmp_path}/{name}.parquet")
+        cli.main(["score", f"{tmp_path}/{name}.parquet", f"{tmp_path}/{name}", "--model", str(tmp_path)])
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    run("train", "--verdicts", table_path(awkward_tables, inputs.VERDICTS), "--trees", "3")
+    export = inputs.export(spark, awkward_tables)
+    alone = scores(export.where("id_x % 7 = 0"), "some")
+    assert not alone.isEmpty()
+    assert_same_rows(alone, scores(export, "all").where("id_x % 7 = 0"))
+
+
+def test_unlabelled_rows_never_train(spark, sample_tables, tmp_path):
+    export, verdicts = f"{tmp_path}/export.parquet", f"{tmp_path}/verdicts.parquet"
+    inputs.export(spark, sample_tables).where("target = 1 OR target IS NULL").write.parquet(export)
+    spark.read.parquet(table_path(sample_tables, inputs.VERDICTS)).limit(0).write.parquet(verdicts)
+    with pytest.raises(ValueError, match="none has label 0"):
+        cli.main(["train", export, f"{tmp_path}/model", "--verdicts", verdicts])
+
+
+def test_tune_prints_its_trials(spark, sample_tables, tmp_path, capsys):
+    cli.main(["tune", inputs.saved_featured(spark, sample_tables), str(tmp_path), "--trees", "2"])
+    assert capsys.readouterr().out.count("|true") == 1
+
+
 @pytest.mark.parametrize(
     ("command", "folder", "keys", "sql"),
     [

@@ -1,7 +1,7 @@
 """Boosting, stacking and tuning: held-out quality, no leaks, and repeatable saved models."""
 
 import math
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pandas as pd
@@ -14,12 +14,14 @@ from tests import light
 from tests.compare import assert_same_rows, rank_auc, rows_of
 from txnlens.models import search, stacking
 from txnlens.models.boosting import BoostedModel, TrainingSet, fit_classifier, fit_regressor
-from txnlens.operators.labels import add_placeholder_label
+from txnlens.operators.labels import add_placeholder_label, summarize_verdicts
 from txnlens.operators.sampling import add_stratified_fold, mark_test_rows
-from txnlens.plans import fraud, modelling, tuning
-from txnlens.plans.model_features import FRAUD_FEATURES
+from txnlens.plans import fraud, importance, later, modelling, tuning
+from txnlens.plans.model_features import FRAUD_FEATURES, TREND_FEATURES
 from txnlens.queries import inputs, models
 from txnlens.sources.csv import read_saved_csv
+from txnlens.sources.tables import read_table
+from txnlens.streaming.recent import LIVE_FEATURES
 
 
 def flip_labels(rows, condition):
@@ -67,6 +69,7 @@ def test_the_trend_beats_decile_means_and_reports_its_own_fit(spark, larger_mode
     assert mse < ((actual - by_decile) ** 2).mean()
     r2 = 1 - mse / actual.var(ddof=0)
     assert trend.metrics == pytest.approx({"rows": len(rows), "mse": mse, "mae": mae, "r2": r2})
+    assert dict(rows_of(spark.read.parquet(f"{tmp_path}/trend_metrics"))) == trend.metrics
     exported = read_saved_csv(spark, str(tmp_path / "spending_trends"), infer=True)
     assert_same_rows(exported, trend.rows.select(*modelling.EXPORTS["spending_trends"]))
 
@@ -76,8 +79,11 @@ def test_nothing_has_no_trend(spark, empty_tables):
     assert models.export_spending_trends(spark, empty_tables).isEmpty()
 
 
-def test_the_classifier_finds_real_fraud_but_no_signal_in_random_labels(larger_model_rows):
-    judged = fraud.baseline_classifier(larger_model_rows, light.TREES)
+def test_the_classifier_finds_real_fraud_but_no_signal_in_random_labels(
+    spark, larger_model_rows, tmp_path
+):
+    judged = fraud.baseline_classifier(larger_model_rows, str(tmp_path), light.TREES)
+    assert dict(rows_of(spark.read.parquet(f"{tmp_path}/classifier_metrics"))) == judged.metrics
     rows = judged.rows.toPandas()
     test = rows[rows["is_test"]]
     assert len(test) == judged.metrics["test_rows"] == math.ceil(len(rows) / 5)
@@ -86,7 +92,8 @@ def test_the_classifier_finds_real_fraud_but_no_signal_in_random_labels(larger_m
     recomputed = rank_auc(test["is_fraud"], test["probability"])
     assert judged.metrics["roc_auc"] == pytest.approx(recomputed)
     assert judged.metrics["roc_auc"] >= 0.8
-    control = fraud.baseline_classifier(add_placeholder_label(larger_model_rows), light.TREES)
+    random = add_placeholder_label(larger_model_rows)
+    control = fraud.baseline_classifier(random, str(tmp_path), light.TREES)
     assert control.metrics["roc_auc"] == pytest.approx(0.5, abs=0.08)
 
 
@@ -119,7 +126,7 @@ def test_no_base_model_learns_from_the_fold_that_it_scores(model_rows):
 def test_a_missing_class_is_named(model_rows, tmp_path):
     honest = model_rows.where("is_fraud = 0")
     with pytest.raises(ValueError, match="training rows lack a class.*label 1"):
-        fraud.baseline_classifier(honest, light.TREES)
+        fraud.baseline_classifier(honest, str(tmp_path), light.TREES)
     with pytest.raises(ValueError, match="lack a class"):
         tuning.tune_classifier(honest, str(tmp_path))
     five_frauds = honest.union(model_rows.where("is_fraud = 1").limit(5))
@@ -127,18 +134,49 @@ def test_a_missing_class_is_named(model_rows, tmp_path):
         modelling.stacked_fraud(five_frauds, str(tmp_path))
 
 
-def test_a_saved_model_scores_later_rows_like_the_fitted_one(spark, larger_model_rows, tmp_path):
-    is_later, path = inputs.is_live(inputs.LIVE_FROM), str(tmp_path / "model")
-    earlier, later = larger_model_rows.where(~is_later), larger_model_rows.where(is_later)
+def test_a_saved_model_scores_later_rows_like_the_fitted_one(
+    spark, larger_tables, larger_model_rows, tmp_path
+):
+    export, path = inputs.export(spark, larger_tables), str(tmp_path / "model")
     with pytest.raises(FileNotFoundError):
-        BoostedModel.load(spark, path)
-    fraud.train_and_save(earlier, path, light.TREES)
-    assert BoostedModel.load(spark, path).features == list(fraud.LASTING_FEATURES)
-    scored = fraud.score_with_saved(later, path, str(tmp_path / "scores"))
-    fitted = fraud.train_classifier(earlier, fraud.LASTING_FEATURES, light.TREES)
-    assert_same_rows(scored.drop("prediction"), fitted.score(later, "probability"))
-    rows = scored.toPandas()
-    assert rank_auc(rows["is_fraud"], rows["probability"]) >= 0.75
+        later.score(export, path, str(tmp_path / "scores"))
+    no_verdicts = summarize_verdicts(read_table(spark, larger_tables, inputs.VERDICTS).limit(0))
+    later.train(export, no_verdicts, path, inputs.LIVE_FROM, light.TREES)
+    assert BoostedModel.load(spark, path).features == list(later.LASTING_FEATURES)
+    is_later = inputs.is_live(inputs.LIVE_FROM)
+    scored = later.score(export.where("date >= '2024-07'"), path, f"{tmp_path}/scores").where(is_later)
+
+    labelled = larger_model_rows.join(export.where("target IN (0, 1)"), "id_x", "left_semi")
+    fitted = fraud.train_classifier(labelled.where(~is_later), later.LASTING_FEATURES, light.TREES)
+    expected = fitted.score(larger_model_rows.where(is_later), "probability")
+    shown = ["id_x", *later.LASTING_FEATURES, "probability"]
+    assert_same_rows(scored.select(shown), expected.select(shown))
+    rows = scored.dropna(subset="target").toPandas()
+    assert rank_auc(rows["target"], rows["probability"]) >= 0.75
+
+
+def test_the_default_models_have_their_full_size():
+    assert astuple(stacking.STACK) == ((100, 6, 0.3, 1, 42), (100, 10, 0.1, 20, 42), (100, 6, 0.3, 1, 42), 5)
+    assert modelling.DEFAULT_SETTINGS.trend == stacking.STACK.regressor
+    assert tuning.STACK_SEARCH.settings(tuning.STACK_SEARCH.first_choice) == stacking.STACK
+    for features in (FRAUD_FEATURES, TREND_FEATURES, LIVE_FEATURES, stacking.BASE_SCORES):
+        numbers = features.keys() - {"is_weekend", "holiday_indicator"}
+        assert min(features[name] for name in numbers) >= 255
+
+
+def test_shuffling_a_feature_costs_what_the_model_knew_from_it(spark):
+    rows = spark.range(2000).selectExpr(
+        "id AS row_key", "id % 100 AS telling", "pmod(hash(id), 50) AS noise", "1 AS constant"
+    )
+    rows = rows.withColumn("is_fraud", F.expr("int(telling + pmod(hash(row_key, 1), 40) > 95)"))
+    features = {"constant": 2, "noise": 64, "telling": 64}
+    model = fraud.train_classifier(rows, features, light.TREES)
+    found = importance.permutation_importance(model, rows, list(features)).toPandas()
+    by_name = found.set_index("feature")
+    assert found["baseline_auc"].tolist() == pytest.approx([tuning.held_out_auc(model, rows)] * 3)
+    assert by_name.loc["telling", "shuffled_auc"] == pytest.approx(0.5, abs=0.04)
+    assert (by_name.loc["telling", "place"], by_name.loc["constant", "importance"]) == (1, 0)
+    assert set(found["test_rows"]) == {2000}
 
 
 def test_the_grid_search_saves_its_best_candidate(spark, model_rows, tmp_path):
@@ -178,6 +216,7 @@ def test_the_tuned_stack_is_judged_once_on_unseen_rows_and_saved(spark, model_ro
     assert trials["test_auc"].notna().equals(trials["is_best"])
     (best,) = trials[trials["is_best"]].itertuples()
     assert best.validation_auc == trials["validation_auc"].max()
+    assert light.SEARCH.settings(trials.iloc[0]) == light.SEARCH.start
     saved = stacking.StackedModel.load(spark, str(tmp_path / "best_model"))
     held_out = mark_test_rows(model_rows).where("is_test")
     assert tuning.held_out_auc(saved, held_out) == pytest.approx(best.test_auc)

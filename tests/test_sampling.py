@@ -11,7 +11,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from txnlens.models.oversampling import Minority, smote
 from txnlens.operators.sampling import add_stratified_fold, mark_test_rows
 from txnlens.plans import fraud
-from txnlens.plans.model_features import FRAUD_FEATURES
+from txnlens.plans.model_features import FRAUD_FEATURES, model_features_of_export
 from txnlens.queries import inputs, jobs_sql, models, upkeep
 
 FEATURES = list(FRAUD_FEATURES)
@@ -30,7 +30,7 @@ def on_a_line(spark, majority: int, minority: int, rare_label: int = 1):
 
 def test_model_rows_equal_those_built_from_the_featured_table(spark, awkward_tables):
     sql = f"SELECT * EXCLUDE (transaction_count) FROM ({jobs_sql.BUILD_MODEL_FEATURES})"
-    rows = inputs.model_features(inputs.export(spark, awkward_tables))
+    rows = model_features_of_export(inputs.export(spark, awkward_tables))
     assert_matches_sql(rows.drop("row_key"), sql, awkward_tables)
     assert rows.select("row_key").distinct().count() == rows.count()
 

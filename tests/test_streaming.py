@@ -18,6 +18,7 @@ from txnlens.sources.csv import write_csv
 from txnlens.sources.stored import AppendTable
 from txnlens.streaming import alerts, cleaning, recent, totals, verdicts
 from txnlens.streaming.jobs import StreamJob, read_arrivals
+from txnlens.streaming.replay import LEAST_BATCHES, replay_in_order
 
 
 def deliver(folder: Path, rows: list[dict], types=EXPORT) -> None:
@@ -135,3 +136,32 @@ def test_streamed_csv_is_cleaned_and_reported_on(spark, awkward_tables, tmp_path
     stored = AppendTable(spark, str(tmp_path / "out" / "processed")).read()
     assert_matches_sql(stored, streams_sql.STREAM_PREPROCESS, awkward_tables)
     assert "malformed timestamp" in caplog.text
+
+
+def test_a_csv_stream_takes_both_kinds_of_line_end(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "unix.csv").write_bytes(b'id_x,memo\n1,"a\r\nb"\n')
+    (tmp_path / "in" / "windows.csv").write_bytes(b"id_x,memo\r\n2,c\r\n")
+    types = {"id_x": "bigint", "memo": "string"}
+    arrivals = read_arrivals(spark, str(tmp_path / "in"), types, file_format="csv")
+    stored = cleaning.preprocess_job(arrivals, str(tmp_path / "out")).catch_up()
+    assert_same_rows(stored, [(1, "a\r\nb"), (2, "c")])
+
+
+def test_unsorted_files_are_reported_and_a_replay_scores_them_right(
+    spark, sample_tables, tmp_path, caplog
+):
+    def job(arrivals, name="replayed"):
+        return recent.fraud_scoring_job(arrivals, f"{tmp_path}/{name}", model, inputs.LIVE_FROM)
+
+    inputs.export(spark, sample_tables).repartition(2).write.parquet(f"{tmp_path}/in")
+    export, model = spark.read.parquet(f"{tmp_path}/in"), f"{tmp_path}/model"
+    recent.train_live_model(export, inputs.LIVE_FROM, model, light.TREES)
+    replayed = replay_in_order(export, job)
+    later = recent.live_features(export).where(inputs.is_live(inputs.LIVE_FROM))
+    in_batch = with_prediction(BoostedModel.load(spark, model).score(later, "probability"))
+    assert_same_rows(replayed, in_batch.select(replayed.columns))
+    assert len(list((tmp_path / "replayed" / "scores").glob("commit=*"))) == LEAST_BATCHES
+    assert "out of date order" not in caplog.text
+    job(read_arrivals(spark, f"{tmp_path}/in", files_per_batch=1), "unsorted").catch_up()
+    assert "out of date order" in caplog.text

@@ -3,17 +3,20 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens import schemas
-from txnlens.operators.labels import add_target_label, merge_verdicts, summarize_verdicts
+from txnlens.models.boosting import CLASSIFIER
+from txnlens.operators.labels import add_target_label, summarize_verdicts
 from txnlens.plans import (
     amendments,
     features,
-    fraud,
+    importance,
     ingest,
     labelling,
+    later,
     modelling,
     preprocess,
     profile_report,
@@ -34,7 +37,7 @@ _OPTIONS = {
     "--infer": {"action": "store_true", "help": "infer the CSV column types from the values"},
     "--single-line": {
         "action": "store_true",
-        "help": "no value holds a line break, so large CSV files may be split between tasks",
+        "help": "no value holds a line break, which spares large CSV files an extra pass",
     },
     "--only": {"nargs": "+", "choices": list(stages.STAGES), "help": "run just these stages"},
     "--target": {"default": profile_report.TARGET, "help": "the column that holds the class"},
@@ -46,27 +49,29 @@ _OPTIONS = {
     "--verdicts": {"required": True, "help": "Parquet table or folder of fraud verdicts"},
     "--model": {"required": True, "help": "folder of a saved model"},
     "--method": {"choices": ["grid", "bayesian"], "default": "grid", "help": "how to search"},
+    "--trees": {"type": int, "default": CLASSIFIER.trees, "help": "of a single classifier"},
+    "--trials": {"type": int, "default": tuning.STACK_SEARCH.trials, "help": "of a Bayesian search"},
+    "--before": {"help": "learn only from payments before this time, as yyyy-MM-dd HH:mm:ss"},
     "--history": {"required": True, "help": "the merged export of past payments"},
     "--live-from": {"required": True, "help": "when the past ends, as yyyy-MM-dd HH:mm:ss"},
     "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "of arriving files"},
     "--files-per-batch": {"type": int, "help": "take at most this many files per batch"},
     "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
 }
+_EXPORT_OPTIONS = ("--infer", "--single-line")
 _STREAM_OPTIONS = ("--format", "--files-per-batch", "--interval")
 
 
 def run_all(spark: SparkSession, args: Arguments) -> None:
     """Run the five jobs from the merged export to the model exports, resuming after a stop."""
     settings = modelling.ModelSettings(placeholder_labels=args.placeholder_labels)
-    stages.run_stages(
-        spark, args.input, args.output, only=args.only, strict=args.strict, settings=settings
-    )
+    options = {"only": args.only, "strict": args.strict, "settings": settings}
+    stages.run_stages(spark, args.input, args.output, **options, **_reading(args))
 
 
 def run_preprocess(spark: SparkSession, args: Arguments) -> None:
     """Fill the merged export's missing values and save it in time order."""
-    options = {"infer": args.infer, "multiline": not args.single_line, "strict": args.strict}
-    preprocess.run(spark, args.input, args.output, **options)
+    preprocess.run(spark, args.input, args.output, strict=args.strict, **_reading(args))
 
 
 def run_spending_report(spark: SparkSession, args: Arguments) -> None:
@@ -98,36 +103,51 @@ def run_ingest(spark: SparkSession, args: Arguments) -> None:
 
 def run_amend(spark: SparkSession, args: Arguments) -> None:
     """Merge a Parquet batch of amendments into the stored transactions and their statistics."""
-    export = preprocess.read_export(spark, args.export)
+    export = preprocess.read_export(spark, args.export, **_reading(args))
     amendments.run(export, spark.read.parquet(args.input), args.output)
 
 
 def run_label(spark: SparkSession, args: Arguments) -> None:
     """Label the merged export with the latest fraud verdicts."""
-    export = preprocess.read_export(spark, args.input)
+    export = _export(spark, args)
     labelling.label_transactions(export, spark.read.parquet(args.verdicts), args.output)
 
 
+def run_import_labels(spark: SparkSession, args: Arguments) -> None:
+    """Turn one JSON object from transaction ids to verdicts into a label table."""
+    labelling.import_label_file(spark, args.input, args.output)
+
+
 def run_train(spark: SparkSession, args: Arguments) -> None:
-    """Train a fraud classifier on the featured folder and the verdicts, and save it."""
+    """Train a fraud classifier on a merged export and the verdicts, and save it."""
     summary = summarize_verdicts(spark.read.parquet(args.verdicts))
-    fraud.train_and_save(merge_verdicts(_model_rows(spark, args), summary), args.output)
+    settings = replace(CLASSIFIER, trees=args.trees)
+    later.train(_export(spark, args), summary, args.output, args.before, settings)
 
 
 def run_score(spark: SparkSession, args: Arguments) -> None:
-    """Score the featured folder with a saved fraud classifier."""
-    fraud.score_with_saved(read_model_features(spark, args.input), args.model, args.output)
+    """Score a merged export with a saved fraud classifier."""
+    later.score(_export(spark, args), args.model, args.output)
 
 
 def run_tune(spark: SparkSession, args: Arguments) -> None:
     """Tune the classifier on a grid, or the stacked model by Bayesian search."""
-    tune = tuning.tune_classifier if args.method == "grid" else tuning.tune_stack
-    _show(tune(add_target_label(_model_rows(spark, args)), args.output))
+    rows = _labelled_rows(spark, args)
+    if args.method == "grid":
+        settings = replace(CLASSIFIER, trees=args.trees)
+        _show(tuning.tune_classifier(rows, args.output, settings=settings))
+    else:
+        _show(tuning.tune_stack(rows, args.output, tuning.StackSearch(trials=args.trials)))
+
+
+def run_explain(spark: SparkSession, args: Arguments) -> None:
+    """Rank the features of the stacked fraud model, fitted on the featured folder."""
+    _show(importance.explain_stack(_labelled_rows(spark, args), args.output).orderBy("place"))
 
 
 def run_train_live(spark: SparkSession, args: Arguments) -> None:
     """Train the model that stream-scores uses on a merged export, and save it."""
-    recent.train_live_model(preprocess.read_export(spark, args.input), args.live_from, args.output)
+    recent.train_live_model(_export(spark, args), args.live_from, args.output)
 
 
 def stream_preprocess(spark: SparkSession, args: Arguments) -> None:
@@ -152,7 +172,7 @@ def stream_rolling_average(spark: SparkSession, args: Arguments) -> None:
 
 def stream_alerts(spark: SparkSession, args: Arguments) -> None:
     """Raise an alert for each payment above the 99th percentile of the past."""
-    history = preprocess.read_export(spark, args.history)
+    history = preprocess.read_export(spark, args.history, **_reading(args))
     _follow(alerts.alert_job(_arrivals(spark, args), args.output, history, args.live_from), args)
 
 
@@ -171,24 +191,29 @@ def stream_scores(spark: SparkSession, args: Arguments) -> None:
 
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {
-    "all": (run_all, ("--only", "--strict", "--placeholder-labels")),
-    "preprocess": (run_preprocess, ("--strict", "--infer", "--single-line")),
+    "all": (run_all, (*_EXPORT_OPTIONS, "--only", "--strict", "--placeholder-labels")),
+    "preprocess": (run_preprocess, (*_EXPORT_OPTIONS, "--strict")),
     "spending-report": (run_spending_report, ()),
     "features": (run_features, ("--strict",)),
     "profile": (run_profile, ("--target",)),
     "modelling": (run_modelling, ("--placeholder-labels",)),
     "ingest": (run_ingest, ()),
-    "amend": (run_amend, ("--export",)),
-    "label": (run_label, ("--verdicts",)),
-    "train": (run_train, ("--verdicts",)),
-    "score": (run_score, ("--model",)),
-    "tune": (run_tune, ("--method",)),
-    "train-live": (run_train_live, ("--live-from",)),
+    "amend": (run_amend, (*_EXPORT_OPTIONS, "--export")),
+    "label": (run_label, (*_EXPORT_OPTIONS, "--verdicts")),
+    "import-labels": (run_import_labels, ()),
+    "train": (run_train, (*_EXPORT_OPTIONS, "--verdicts", "--before", "--trees")),
+    "score": (run_score, (*_EXPORT_OPTIONS, "--model")),
+    "tune": (run_tune, ("--method", "--trees", "--trials")),
+    "explain": (run_explain, ()),
+    "train-live": (run_train_live, (*_EXPORT_OPTIONS, "--live-from")),
     "stream-preprocess": (stream_preprocess, (*_STREAM_OPTIONS, "--strict")),
     "stream-daily-volume": (stream_daily_volume, _STREAM_OPTIONS),
     "stream-spending-stats": (stream_spending_stats, _STREAM_OPTIONS),
     "stream-rolling-average": (stream_rolling_average, _STREAM_OPTIONS),
-    "stream-alerts": (stream_alerts, (*_STREAM_OPTIONS, "--history", "--live-from")),
+    "stream-alerts": (
+        stream_alerts,
+        (*_STREAM_OPTIONS, *_EXPORT_OPTIONS, "--history", "--live-from"),
+    ),
     "stream-verdicts": (stream_verdicts, (*_STREAM_OPTIONS, "--verdicts")),
     "stream-scores": (stream_scores, (*_STREAM_OPTIONS, "--model", "--live-from")),
 }
@@ -220,8 +245,16 @@ def _show(report: DataFrame) -> None:
     report.show(100, truncate=False)
 
 
-def _model_rows(spark: SparkSession, args: Arguments) -> DataFrame:
-    return materialize(read_model_features(spark, args.input), "model-rows")
+def _reading(args: Arguments) -> dict[str, bool]:
+    return {"infer": args.infer, "multiline": not args.single_line}
+
+
+def _export(spark: SparkSession, args: Arguments) -> DataFrame:
+    return preprocess.read_export(spark, args.input, **_reading(args))
+
+
+def _labelled_rows(spark: SparkSession, args: Arguments) -> DataFrame:
+    return add_target_label(materialize(read_model_features(spark, args.input), "model-rows"))
 
 
 def _arrivals(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Boosting reads its training set once per tree level, some 600 times in all, yet a tree only ever
 sees which bin a value falls in. So the rows are binned once and collapsed into weighted *cells*,
-one per combination of bins. Every row still counts, but the cost of training is bounded by the
-number of bins instead of growing with the table.
+one per combination of bins. Every row still counts, and rows that no tree could tell apart are
+read as one.
 """
 
 import math
@@ -28,6 +28,7 @@ from txnlens.sources.scratch import materialize
 
 # The features of a model, each with the number of quantile bins in which its trees see it.
 FeatureBins = Mapping[str, int]
+NUMBER_BINS, FLAG_BINS = 255, 2
 
 DECISION_THRESHOLD = 0.5
 
@@ -39,13 +40,12 @@ class TreeSettings:
     trees: int
     max_depth: int
     learning_rate: float
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 1
     seed: int = DEFAULT_SEED
 
 
 CLASSIFIER = TreeSettings(trees=100, max_depth=6, learning_rate=0.3)
-# Five full levels give 32 leaves, the size at which deeper leaf-wise trees are usually capped.
-REGRESSOR = TreeSettings(trees=100, max_depth=5, learning_rate=0.1)
+REGRESSOR = TreeSettings(trees=100, max_depth=10, learning_rate=0.1, min_leaf_rows=20)
 
 
 def _inputs(features: Iterable[str]) -> dict[str, Column]:

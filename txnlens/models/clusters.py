@@ -55,7 +55,7 @@ def cluster_points(
         ),
         "points",
     )
-    outsiders = _non_core_points(points, radius, min_points)
+    outsiders = _non_core_points(points, dimensions, radius, min_points)
     core = lookup(points, outsiders.select("id"), ["id"], "left_anti")
     clustered = _cluster_core_points(core, dimensions, radius)
 
@@ -71,11 +71,19 @@ def cluster_points(
     return inside.unionByName(outside)
 
 
-def _non_core_points(points: DataFrame, radius: float, min_points: int) -> DataFrame:
-    """The ``id`` of each point that is not core, with all of its few ``neighbours``."""
-    thin = points.groupBy("cell").count().where(F.col("count") < min_points).select("cell")
-    doubtful = lookup(points, materialize(thin, "thin-cells"), ["cell"], "left_semi")
-    found = nearest_points(doubtful, points, min_points, max_distance=radius)
+def _non_core_points(points: DataFrame, dimensions: int, radius: float, min_points: int) -> DataFrame:
+    """The ``id`` of each point that is not core, with all of its few ``neighbours``.
+
+    Only points in thin cells ask, and only those in cells near a thin one are searched.
+    """
+    cells = materialize(points.groupBy("cell").count(), "cell-sizes")
+    thin = cells.where(F.col("count") < min_points).select("cell")
+    around = _with_cells_around(thin, F.col("cell"), dimensions)
+    around = around.select(F.array(*[f"at_{axis}" for axis in range(dimensions)]).alias("cell"))
+    near = materialize(lookup(around, cells.select("cell"), ["cell"], "left_semi").distinct(), "near")
+    doubtful = lookup(points, thin, ["cell"], "left_semi")
+    reachable = materialize(lookup(points, near, ["cell"], "left_semi"), "reachable")
+    found = nearest_points(doubtful, reachable, min_points, max_distance=radius)
     gathered = found.groupBy("id").agg(F.collect_list("neighbour_id").alias("neighbours"))
     return materialize(gathered.where(F.size("neighbours") < min_points), "non-core")
 
@@ -113,16 +121,23 @@ def _describe_cells(core: DataFrame, dimensions: int, radius: float) -> DataFram
     return with_position(cells, ["cell"])
 
 
+def _with_cells_around(rows: DataFrame, cell: Column, dimensions: int) -> DataFrame:
+    """A copy of each row for every cell, ``at_0, at_1, ...``, that is within reach of its own."""
+    steps = math.ceil(math.sqrt(dimensions))
+    for axis in range(dimensions):
+        around = F.sequence(cell[axis] - steps, cell[axis] + steps)
+        rows = rows.withColumn(f"at_{axis}", F.explode(around))
+    return rows
+
+
 def _nearby_cells(cells: DataFrame, dimensions: int, radius: float) -> DataFrame:
     """The pairs of cells whose points might be neighbours, and whether their central ones are."""
-    axes, steps = range(dimensions), math.ceil(math.sqrt(dimensions))
+    axes = range(dimensions)
     a, b = F.col("first"), F.col("second")
     asking = cells.repartition(shuffle_partitions(cells.sparkSession), "cell").select(
         F.struct("*").alias("first")
     )
-    for axis in axes:
-        around = F.sequence(a["cell"][axis] - steps, a["cell"][axis] + steps)
-        asking = asking.withColumn(f"at_{axis}", F.explode(around))
+    asking = _with_cells_around(asking, a["cell"], dimensions)
     located = cells.select(
         F.struct("*").alias("second"), *[F.col("cell")[axis].alias(f"at_{axis}") for axis in axes]
     )

@@ -121,7 +121,7 @@ def _salted_join(
     facts: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame
 ) -> DataFrame:
     # Equal keys hash alike only if their types are the same.
-    as_in_facts = {key: named(key).try_cast(facts.schema[key].dataType) for key in keys}
+    as_in_facts = {key: named(key).try_cast(dict(facts.dtypes)[key]) for key in keys}
     # The salt comes from the input partition: it separates even exact copies of a row, and a
     # retried task gives every row the same salt again.
     salted = with_shares(facts, keys, hot_keys).withColumn(

@@ -1,6 +1,8 @@
 """Exact quality measures of predictions and scores. Rows lacking either input are not judged."""
 
 import math
+from collections import defaultdict
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -102,6 +104,27 @@ class Roc:
         )
 
 
+def mean_roc_aucs(df: DataFrame, label: str, score: str, group: str, run: str) -> dict[object, float]:
+    """The exact ROC AUC of each of a few groups, averaged over its runs; ties count half.
+
+    Every run of every group must score the same rows, among them both classes.
+    """
+    steps = df.groupBy(group, run, score).agg(
+        F.count_if(F.col(label) == 0).alias("fp_step"), F.count_if(F.col(label) == 1).alias("tp_step")
+    )
+    points, _ = with_running_totals(steps, [group, run, F.desc(score)], {"tp": F.col("tp_step")})
+    # Whole numbers throughout, so that runs with equal scores have exactly equal areas.
+    doubled = F.col("fp_step").cast("decimal(18, 0)") * (2 * F.col("tp") - F.col("tp_step"))
+    earlier_runs = F.min(F.col("tp") - F.col("tp_step"))
+    runs = points.groupBy(group, run).agg(
+        F.sum(doubled), earlier_runs, F.sum("tp_step"), F.sum("fp_step")
+    )
+    areas = defaultdict(list)
+    for name, _, wins, before, positives, negatives in runs.collect():
+        areas[name].append(Fraction(int(wins) - 2 * before * negatives, 2 * positives * negatives))
+    return {name: float(sum(own) / len(own)) for name, own in areas.items()}
+
+
 def add_contamination_flag(
     scored: DataFrame, score: str, contamination: float = CONTAMINATION
 ) -> DataFrame:

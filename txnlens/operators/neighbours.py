@@ -1,11 +1,12 @@
-"""Exact nearest neighbours by Euclidean distance, without comparing all pairs.
+"""Nearest neighbours by Euclidean distance, without comparing all pairs.
 
 1. A bounded sample cuts space into boxes that hold about equally many points.
 2. Every query searches its own box. The distance of its k-th find bounds where better ones lie.
 3. A query then visits only those other boxes whose points reach into that ball.
 
 Crowds cannot overload a task: of the points at one location only the k lowest ids can ever be
-returned, so only those are kept, and a box with many queries is searched by several tasks.
+returned, so only those are kept, and a box with many queries is searched by several tasks. The
+number of boxes is bounded; a box that then holds too many points for a task is searched in slices.
 """
 
 import math
@@ -25,9 +26,10 @@ from txnlens.sources.scratch import constant_table, materialize
 # Session setting: the fewest points that are worth a box, and so a task, of their own.
 BOX_SETTING = "spark.txnlens.leastBoxPoints"
 DEFAULT_LEAST_BOX_POINTS = 500
+MAX_BOXES = 1 << 16
 
-_USUAL_BOX_POINTS = 100_000
-_MAX_BOXES = 1 << 16
+_TASK_POINTS_PER_LEAST = 200
+_ROOMY_POINTS_PER_NEIGHBOUR = 500
 _SAMPLED_PER_BOX = 32
 _QUERIES_PER_TASK = 200_000
 
@@ -43,48 +45,53 @@ def nearest_points(
     k: int,
     *,
     max_distance: float = math.inf,
-    reach: float = 1.0,
+    exact: bool = True,
 ) -> DataFrame:
     """Each query's ``k`` nearest stored ``points`` within ``max_distance``; ties go to lower ids.
 
     Both inputs have a bigint ``id``, unique among the queries, and a ``point`` array of doubles.
-    Returns ``(id, place, neighbour_id, distance)``. A ``reach`` below 1 trades exactness for
-    fewer visits: other boxes are visited only within that share of the radius, so no returned
-    distance exceeds the true one by more than a factor of ``1 / reach``.
+    Returns ``(id, place, neighbour_id, distance)``. Unless ``exact``, a query visits other boxes
+    only if its own holds too few points. Boxes are then large enough that most points lie well
+    inside one, so a few percent of the returned neighbours are not quite the nearest.
     """
+    spark = points.sparkSession
     size, dimensions = points.agg(F.count("*"), F.max(F.size("point"))).first()
     if not size:
-        return constant_table(points.sparkSession, [], _NEIGHBOURS)
-    boxes = _cut_space(points, size)
+        return constant_table(spark, [], _NEIGHBOURS)
+    least = int(spark.conf.get(BOX_SETTING, str(DEFAULT_LEAST_BOX_POINTS)))
+    task_points = least * _TASK_POINTS_PER_LEAST
+    usual = min(size // shuffle_partitions(spark), task_points)
+    per_box = max(least, usual, size // MAX_BOXES, 0 if exact else k * _ROOMY_POINTS_PER_NEIGHBOUR)
+    boxes, slices = _cut_space(points, size, per_box), math.ceil(per_box / task_points)
     candidates = top_rows_per_key(points.select("id", "point"), ["point"], ["id"], k)
-    residents = materialize(_with_home(candidates, boxes), "residents")
+    residents = _with_home(candidates, boxes)
+    residents = materialize(residents, "residents") if exact else residents
 
-    limit = F.lit(float(max_distance))
-    found = _search(_with_home(queries, boxes).withColumn("radius", limit), residents, k)
+    limit, last_find = F.lit(float(max_distance)), F.get("distances", k - 1)
+    found = _search(_with_home(queries, boxes).withColumn("radius", limit), residents, k, slices)
     if not boxes.is_undivided:
         found = materialize(found, "home-finds")
-        radius = F.coalesce(F.get("distances", k - 1), limit).alias("radius")
-        bounded = _around_residents(boxes, residents, dimensions)
-        visits = _visits(found.select("id", "point", "box", radius), bounded, reach)
-        found = found.unionByName(_search(visits, residents, k))
+        searching = found.select("id", "point", "box", last_find.alias("radius"))
+        if slices > 1:
+            searching = searching.groupBy("id", "point", "box").agg(F.min("radius").alias("radius"))
+        if exact or not (searching := searching.where(F.isnull("radius"))).isEmpty():
+            bounded = _around_residents(boxes, residents, dimensions)
+            visits = _visits(searching.withColumn("radius", F.coalesce("radius", limit)), bounded)
+            found = found.unionByName(_search(visits, residents, k, slices))
 
     pairs = F.inline(F.arrays_zip("neighbour_ids", "distances")).alias("neighbour_id", "distance")
     best = top_rows_per_key(found.select("id", pairs), ["id"], ["distance", "neighbour_id"], k)
     return best.select("id", "place", "neighbour_id", "distance")
 
 
-def nearest_others(points: DataFrame, k: int, *, reach: float = 1.0) -> DataFrame:
+def nearest_others(points: DataFrame, k: int, *, exact: bool = True) -> DataFrame:
     """Each stored point's ``k`` nearest other points, as in ``nearest_points``."""
-    with_self = nearest_points(points, points, k + 1, reach=reach)
+    with_self = nearest_points(points, points, k + 1, exact=exact)
     others = with_self.where(F.col("id") != F.col("neighbour_id"))
     return top_rows_per_key(others, ["id"], ["distance", "neighbour_id"], k)
 
 
-def _cut_space(points: DataFrame, size: int) -> Boxes:
-    spark = points.sparkSession
-    least = int(spark.conf.get(BOX_SETTING, str(DEFAULT_LEAST_BOX_POINTS)))
-    usual = min(size // shuffle_partitions(spark), _USUAL_BOX_POINTS)
-    per_box = max(least, usual, size // _MAX_BOXES)
+def _cut_space(points: DataFrame, size: int, per_box: int) -> Boxes:
     if size <= per_box:
         return Boxes.cut(np.empty((0, 0)), 0)
     sampled_per_box = min(_SAMPLED_PER_BOX, per_box)
@@ -111,13 +118,12 @@ def _around_residents(boxes: Boxes, residents: DataFrame, dimensions: int) -> Bo
     return boxes.around(box.to_numpy(), as_matrix(lows), as_matrix(highs))
 
 
-def _visits(queries: DataFrame, boxes: Boxes, reach: float) -> DataFrame:
+def _visits(queries: DataFrame, boxes: Boxes) -> DataFrame:
     """A copy of each query for every other box that its ball enters."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            radii = batch["radius"].to_numpy() * reach
-            rows, entered = boxes.within(as_matrix(batch["point"]), radii)
+            rows, entered = boxes.within(as_matrix(batch["point"]), batch["radius"].to_numpy())
             away = entered != batch["box"].to_numpy()[rows]
             place = batch.schema.get_field_index("box")
             yield batch.take(rows[away]).set_column(place, "box", pa.array(entered[away]))
@@ -125,8 +131,8 @@ def _visits(queries: DataFrame, boxes: Boxes, reach: float) -> DataFrame:
     return queries.mapInArrow(send, queries.schema)
 
 
-def _search(queries: DataFrame, residents: DataFrame, k: int) -> DataFrame:
-    """Search each query's ``box``; its finds are two arrays, nearest first."""
+def _search(queries: DataFrame, residents: DataFrame, k: int, slices: int) -> DataFrame:
+    """Search every slice of each query's ``box``; a slice's finds are two arrays, nearest first."""
 
     def search_box(asking: pa.Table, living: pa.Table) -> pa.Table:
         distances = np.full((len(asking), k), np.inf)
@@ -149,17 +155,20 @@ def _search(queries: DataFrame, residents: DataFrame, k: int) -> DataFrame:
         queries.groupBy("box").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("shares"))
     )
     asking = queries.join(shares, "box").withColumn("share", F.pmod(F.xxhash64("id"), "shares"))
+    asking = asking.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     living = residents.join(shares, "box").select(
         F.col("box").alias("home"),
         F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("copy"),
+        F.pmod(F.hash("id"), F.lit(slices)).alias("own_slice"),
         F.col("id").alias("resident"),
         F.col("point").alias("location"),
     )
     # A fixed number of tasks, because by bytes alone Spark would merge these costly groups.
     tasks = shuffle_partitions(queries.sparkSession)
+    asked, held = ("box", "share", "slice"), ("home", "copy", "own_slice")
     return (
-        asking.repartition(tasks, "box", "share")
-        .groupBy("box", "share")
-        .cogroup(living.repartition(tasks, "home", "copy").groupBy("home", "copy"))
+        asking.repartition(tasks, *asked)
+        .groupBy(*asked)
+        .cogroup(living.repartition(tasks, *held).groupBy(*held))
         .applyInArrow(search_box, _FINDS)
     )

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.functions.calendar import day_flags, elapsed_days, time_literal
-from txnlens.models.boosting import FeatureBins
-from txnlens.operators.cleaning import is_complete
+from txnlens.models.boosting import FLAG_BINS, NUMBER_BINS, FeatureBins
+from txnlens.operators.cleaning import is_complete, parse_payments
 from txnlens.operators.rolling import add_client_activity
 from txnlens.operators.sampling import ROW_KEY
-from txnlens.operators.scaling import Scale
-from txnlens.schemas import FEATURED, require_columns
+from txnlens.operators.scaling import Scale, add_zscore
+from txnlens.plans.preprocess import preprocess
+from txnlens.schemas import CATEGORICAL_COLUMNS, FEATURED, require_columns
 from txnlens.session import concurrently
 from txnlens.sources.csv import read_saved_csv
 from txnlens.sources.scratch import materialize
@@ -27,21 +28,16 @@ CARRIED_COLUMNS = (
 
 ANOMALY_FEATURES = ("amount_normalized", "days_since_start", "weekly_avg", "transaction_frequency")
 
-# The product of a model's bins bounds its training set, however many rows there are. The trend has
-# only two continuous features and affords fine bins; the fraud models spend theirs on the amounts.
 TREND_FEATURES: FeatureBins = {
-    "days_since_start": 255,
-    "is_weekend": 2,
-    "weekly_avg": 255,
-    "holiday_indicator": 2,
+    "days_since_start": NUMBER_BINS,
+    "is_weekend": FLAG_BINS,
+    "weekly_avg": NUMBER_BINS,
+    "holiday_indicator": FLAG_BINS,
 }
 FRAUD_FEATURES: FeatureBins = {
-    "amount_normalized": 64,
-    "days_since_start": 16,
-    "weekly_avg": 32,
-    "transaction_frequency": 16,
-    "is_weekend": 2,
-    "holiday_indicator": 2,
+    **dict.fromkeys(ANOMALY_FEATURES, NUMBER_BINS),
+    "is_weekend": FLAG_BINS,
+    "holiday_indicator": FLAG_BINS,
 }
 
 
@@ -86,3 +82,17 @@ def build_model_features(featured: DataFrame) -> DataFrame:
 def read_model_features(spark: SparkSession, source: str) -> DataFrame:
     """Read the featured CSV folder, with its times typed again, and build the model features."""
     return build_model_features(read_saved_csv(spark, source, FEATURED))
+
+
+def processed_payments(export: DataFrame) -> DataFrame:
+    """An export after preprocessing, with its amount and date typed and without its text columns."""
+    return parse_payments(preprocess(export).drop(*CATEGORICAL_COLUMNS))
+
+
+def model_features_of_export(export: DataFrame) -> DataFrame:
+    """An export's model-ready rows, without reading text columns or joining entity figures.
+
+    No model reads either, and in the featured table neither is ever null where the amount is not,
+    so leaving them out changes neither the features nor which rows are complete.
+    """
+    return build_model_features(add_zscore(processed_payments(export)))

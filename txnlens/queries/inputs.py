@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from txnlens.functions.calendar import time_literal
 from txnlens.operators.cleaning import parse_payments
 from txnlens.operators.labels import add_target_label
-from txnlens.operators.scaling import add_zscore
 from txnlens.plans import features, preprocess
-from txnlens.plans.model_features import build_model_features
-from txnlens.schemas import CATEGORICAL_COLUMNS
+from txnlens.plans.model_features import model_features_of_export
 from txnlens.sources.scratch import materialize, scratch_path
 from txnlens.sources.tables import read_table, table_path
 
@@ -40,19 +38,10 @@ def featured(spark: SparkSession, tables: str) -> DataFrame:
     return features.build_features(preprocess.preprocess(export(spark, tables)))
 
 
-def model_features(transactions: DataFrame) -> DataFrame:
-    """An export's model-ready rows, without reading text columns or joining entity figures.
-
-    No model reads either, and in the featured table neither is ever null where the amount is not,
-    so leaving them out changes neither the features nor which rows are complete.
-    """
-    processed = preprocess.preprocess(transactions)
-    return build_model_features(add_zscore(parse_payments(processed.drop(*CATEGORICAL_COLUMNS))))
-
-
 def model_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored ``model_features``, labelled ``is_fraud`` from the export's target."""
-    return add_target_label(materialize(model_features(export(spark, tables)), "model-rows"))
+    """The stored model-ready rows, labelled ``is_fraud`` from the export's target."""
+    rows = model_features_of_export(export(spark, tables))
+    return add_target_label(materialize(rows, "model-rows"))
 
 
 def saved_processed(spark: SparkSession, tables: str) -> str:

@@ -1,23 +1,22 @@
 """The models, and the sampling steps before them, on the model-ready rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnlens.functions.calendar import time_literal
+from txnlens.functions.parsing import to_time
 from txnlens.models import clusters, oversampling, stacking
 from txnlens.models.boosting import CLASSIFIER, REGRESSOR, TreeSettings
 from txnlens.models.stacking import STACK, StackSettings
 from txnlens.operators.labels import LABEL, merge_verdicts, summarize_verdicts
 from txnlens.operators.sampling import ROW_KEY, add_stratified_fold
-from txnlens.plans import anomaly_views, fraud, modelling, tuning
+from txnlens.plans import anomaly_views, fraud, importance, later, modelling, tuning
 from txnlens.plans.model_features import ANOMALY_FEATURES, FRAUD_FEATURES
 from txnlens.queries import inputs
 from txnlens.sources.csv import read_saved_csv
 from txnlens.sources.scratch import materialize, scratch_path
 from txnlens.sources.tables import read_table
 
-# The approximate search looks into other boxes only within this share of the exact radius.
-APPROXIMATE_REACH = 0.5
-
-_NO_TARGET = -1
 _PAYMENT = ("id_x", "transaction_date", "client_id_x", "amount_normalized")
 _JUDGEMENT = (LABEL, "is_test", "probability", "prediction")
 
@@ -81,9 +80,9 @@ def minority_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, tables: str) -> DataFrame:
-    """Five near neighbours of every transaction in the rarer class, found with less shuffling."""
+    """Five near neighbours of every transaction in the rarer class, found in a single pass."""
     minority = oversampling.Minority.of(inputs.model_rows(spark, tables), FRAUD_FEATURES, LABEL)
-    return minority.neighbours(reach=APPROXIMATE_REACH)
+    return minority.neighbours(exact=False)
 
 
 def smote_oversample(spark: SparkSession, tables: str) -> DataFrame:
@@ -95,7 +94,8 @@ def boosted_fraud_classifier(
     spark: SparkSession, tables: str, settings: TreeSettings = CLASSIFIER
 ) -> DataFrame:
     """A single classifier's fraud probability for each held-out payment."""
-    judged = fraud.baseline_classifier(inputs.model_rows(spark, tables), settings)
+    output = scratch_path(spark, "fraud")
+    judged = fraud.baseline_classifier(inputs.model_rows(spark, tables), output, settings)
     return judged.rows.select("id_x", *_JUDGEMENT)
 
 
@@ -117,15 +117,21 @@ def score_later_transactions(
 ) -> DataFrame:
     """Later payments, scored by a saved model that learned from the verdicts on earlier ones."""
     verdicts = summarize_verdicts(read_table(spark, tables, inputs.VERDICTS))
-    # Preprocessing would turn a missing target into 0, which reads as "not fraud".
-    export = inputs.export(spark, tables).fillna({"target": _NO_TARGET})
-    labelled = materialize(merge_verdicts(inputs.model_features(export), verdicts), "labelled")
-    is_later, output = inputs.is_live(live_from), scratch_path(spark, "later")
-    fraud.train_and_save(labelled.where(~is_later), f"{output}/model", settings)
-    scored = fraud.score_with_saved(labelled.where(is_later), f"{output}/model", f"{output}/scores")
+    export, output = inputs.export(spark, tables), scratch_path(spark, "later")
+    later.train(export, verdicts, f"{output}/model", live_from, settings)
+    arrivals = export.where(to_time(F.col("date")) >= time_literal(live_from))
+    scored = merge_verdicts(later.score(arrivals, f"{output}/model", f"{output}/scores"), verdicts)
     return scored.select("id_x", "transaction_date", LABEL, "probability", "prediction")
 
 
+def fraud_feature_importance(
+    spark: SparkSession, tables: str, settings: StackSettings = STACK
+) -> DataFrame:
+    """How far the stacked model's held-out ROC AUC falls when each feature is shuffled."""
+    rows = inputs.model_rows(spark, tables)
+    return importance.explain_stack(rows, scratch_path(spark, "importance"), settings)
+
+
 def fraud_grid_search(
     spark: SparkSession, tables: str, settings: TreeSettings = CLASSIFIER
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from txnlens.sources.scratch import scratch_path
 from txnlens.sources.tables import table_path
 from txnlens.streaming import alerts, cleaning, recent, totals, verdicts
 from txnlens.streaming.jobs import read_arrivals
+from txnlens.streaming.replay import replay_in_order
 
 
 def _arrivals(
@@ -66,7 +67,11 @@ def stream_fraud_scoring(
     settings: TreeSettings = CLASSIFIER,
     live_from: str = inputs.LIVE_FROM,
 ) -> DataFrame:
-    """Later payments, scored on arrival by a saved model that learned from the earlier ones."""
+    """Later payments, streamed in date order and scored by a model saved from the earlier ones."""
     model, output = scratch_path(spark, "live-model"), scratch_path(spark, "stream")
-    recent.train_live_model(inputs.export(spark, tables), live_from, model, settings)
-    return recent.fraud_scoring_job(_arrivals(spark, tables), output, model, live_from).catch_up()
+    export = inputs.export(spark, tables)
+    recent.train_live_model(export, live_from, model, settings)
+    return replay_in_order(
+        export.select("id_x", "date", "client_id_x", "amount"),
+        lambda arrivals: recent.fraud_scoring_job(arrivals, output, model, live_from),
+    )

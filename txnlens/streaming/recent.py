@@ -4,12 +4,21 @@ The memory is a stored table with a row per client. A custom stateful operator w
 client's rows in a batch to one task; here each input partition passes on only its latest few.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.functions.calendar import day_flags, time_literal
 from txnlens.functions.money import money_mean
-from txnlens.models.boosting import CLASSIFIER, BoostedModel, TreeSettings, with_prediction
+from txnlens.models.boosting import (
+    CLASSIFIER,
+    FLAG_BINS,
+    NUMBER_BINS,
+    BoostedModel,
+    TreeSettings,
+    with_prediction,
+)
 from txnlens.operators.cleaning import parse_payments
 from txnlens.operators.joins import lookup
 from txnlens.operators.labels import LABEL, export_label
@@ -20,8 +29,15 @@ from txnlens.sources.scratch import materialize
 from txnlens.sources.stored import AppendTable, KeyedTable
 from txnlens.streaming.jobs import StreamJob
 
+log = logging.getLogger(__name__)
+
 # What is known about a payment at the moment it arrives, with the number of bins for each.
-LIVE_FEATURES = {"amount": 64, "weekly_avg": 64, "is_weekend": 2, "holiday_indicator": 2}
+LIVE_FEATURES = {
+    "amount": NUMBER_BINS,
+    "weekly_avg": NUMBER_BINS,
+    "is_weekend": FLAG_BINS,
+    "holiday_indicator": FLAG_BINS,
+}
 
 _PAYMENT = (*TIME_ORDER, "amount")
 _CLIENTS = (
@@ -76,7 +92,8 @@ def fraud_scoring_job(
 
     Earlier payments only fill the clients' memory. If the files arrive in date order, the scores
     equal those of a batch over ``live_features``; within a batch, order does not matter. A payment
-    that comes after later ones is still scored, with the earlier payments that are remembered.
+    that comes after later ones is still scored, with the earlier payments that are remembered;
+    each batch warns about the clients that this happened to.
     """
     spark = arrivals.sparkSession
     model = BoostedModel.load(spark, model_path)
@@ -85,6 +102,7 @@ def fraud_scoring_job(
 
     def commit(batch: DataFrame, number: int) -> None:
         known = _with_remembered(batch, clients, number)
+        _warn_about_disorder(known, number)
         clients.upsert(_remember(known), number)
         live = (
             add_rolling_average(known, order=[*TIME_ORDER, "is_new"])
@@ -105,7 +123,8 @@ def _client_table(spark: SparkSession, output: str) -> KeyedTable:
 def _with_remembered(batch: DataFrame, clients: KeyedTable, commit: int) -> DataFrame:
     """The batch's payments (``is_new``) and those remembered about its clients before it."""
     new = materialize(batch.withColumn("is_new", F.lit(True)), "batch")
-    present = lookup(clients.read(commit - 1), new.select(CLIENT).distinct(), [CLIENT], "left_semi")
+    near = clients.read_near(new, commit - 1)
+    present = lookup(near, new.select(CLIENT).distinct(), [CLIENT], "left_semi")
     remembered = present.select(
         CLIENT,
         F.inline("recent"),
@@ -115,6 +134,13 @@ def _with_remembered(batch: DataFrame, clients: KeyedTable, commit: int) -> Data
     return new.unionByName(materialize(remembered, "remembered"), allowMissingColumns=True)
 
 
+def _warn_about_disorder(known: DataFrame, commit: int) -> None:
+    time, is_new = F.col("transaction_date"), F.col("is_new")
+    is_late = F.min(F.when(is_new, time)) < F.max(F.when(~is_new, time))
+    if late := known.groupBy(CLIENT).agg(is_late.alias("is_late")).where("is_late").count():
+        log.warning("In batch %d, payments of %d clients arrived out of date order", commit, late)
+
+
 def _remember(known: DataFrame) -> DataFrame:
     """Each client's row in the client table after the batch."""
     latest = top_rows_per_key(known, [CLIENT], [*map(F.desc, TIME_ORDER)], RECENT_PAYMENTS)
