@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,8 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int = CAPA
     if capacity < 1:
         raise ValueError(f"A sequence must hold at least one token, not {capacity}")
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(partial(_pieces, encoder, capacity), _PIECES)
+    shared = documents.sparkSession.sparkContext.broadcast(encoder)
+    return texts.mapInArrow(partial(_pieces, shared, capacity), _PIECES)
 
 
 def pack_pieces(
@@ -101,11 +103,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pieces(
-    encoder: Encoder, capacity: int, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast[Encoder], capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
-            ids, bounds = encoder.encode(batch["text"][part])
+            ids, bounds = encoder.value.encode(batch["text"][part])
             sizes = np.diff(bounds)
             counts = -(-sizes // capacity)
             owner = np.repeat(np.arange(len(sizes)), counts)

@@ -24,6 +24,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,9 +95,10 @@ def write_token_files(
     require_columns(documents, ["doc_id", "text"], "Writing token files")
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    shared = spark.sparkContext.broadcast(encoder)
     chunks = (
         sort_evenly(texts, [F.col("doc_id").asc_nulls_last()])
-        .mapInArrow(partial(_chunks_of_shard, encoder, layout), _CHUNK)
+        .mapInArrow(partial(_chunks_of_shard, shared, layout), _CHUNK)
         .withColumn("shard", F.spark_partition_id())
     )
     files.write_json(spark, f"{path}/format.json", None)
@@ -177,7 +179,7 @@ def _start_of_shard(shard_starts: list[int]) -> Column:
 
 
 def _chunks_of_shard(
-    encoder: Encoder, layout: Layout, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast[Encoder], layout: Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Stream a shard's sorted documents into chunks; only the ids of an open block are held."""
     first, waiting = 0, np.empty(0, ID_TYPE)
@@ -203,7 +205,7 @@ def _chunks_of_shard(
 
     for batch in batches:
         for part in slices(batch["text"]):
-            ids, bounds = encoder.encode(batch["text"][part])
+            ids, bounds = encoder.value.encode(batch["text"][part])
             waiting = np.concatenate([waiting, ids])
             doc_ids = pa.concat_arrays([doc_ids, batch["doc_id"][part]])
             doc_bounds = np.concatenate([doc_bounds, doc_bounds[-1] + bounds[1:]])

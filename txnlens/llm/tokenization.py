@@ -6,15 +6,16 @@ and checksum without unpacking them.
 
 import os
 import struct
-from itertools import batched
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from txnlens.llm.batches import bytes_of, cut_at, is_one_of
+from txnlens.llm.batches import bounds_of, bytes_of, cut_at, is_one_of
 
 ID_TYPE = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -22,7 +23,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _MEMO_BYTES = 80 << 20
 _MEMO_ENTRY_BYTES = 120
 _ENCODED_AT_ONCE = 256
-_VISIBLE = bytes(range(ord("!"), ord("~") + 1))
+# The bytes that are no part of any white space character in UTF-8.
+_VISIBLE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_PLAIN = r"^ [A-Za-zÀ-ÖØ-öø-ž]+$"
 _PROBE = "It's  a probe: of words, etc.\nOn two lines.\n\n 12 345 (é É ß)\t é ́ 語 言 ' s; so!?  end  "
 
 
@@ -37,10 +40,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """A vocabulary and the id that ends a document.
 
-    The file is read where the application starts, and travels with the tasks. A task encodes each
-    distinct word once, which is about three times faster than encoding each text. That is exact
-    for tokenizers that begin anew at spaces and punctuation; any other, as told by a probe text,
-    is given whole texts.
+    The file is read where the application starts. Operators broadcast the encoder, so a worker
+    keeps it from task to task, with a bounded memo of the words that it has encoded. Looking words
+    up is several times faster than encoding each text, and exact for tokenizers that begin anew at
+    spaces and punctuation. Any other, as told by a probe text, is given whole texts.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int):
@@ -58,7 +61,7 @@ class Encoder:
         data, text_bounds = bytes_of(texts)
         cuts = _word_bounds(data, text_bounds) if self._word_by_word else np.unique(text_bounds)
         parts = cut_at(data, cuts).dictionary_encode()
-        distinct = self._remembered(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = self._remembered(parts.dictionary)
         ids, part_bounds = bytes_of(pa.array(distinct, pa.large_binary()).take(parts.indices))
         bounds = part_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         closed = np.insert(ids.view(ID_TYPE), bounds[1:], self.end_id)
@@ -85,17 +88,28 @@ class Encoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
 
-    def _remembered(self, parts: list[bytes]) -> list[bytes]:
-        found = list(map(self._memo.get, parts))
-        for places in batched([at for at, ids in enumerate(found) if ids is None], _ENCODED_AT_ONCE):
-            new = [parts[at] for at in places]
-            encoded = self._ids(new)
-            for at, ids in zip(places, encoded, strict=True):
-                found[at] = ids
-            # Frequent words are met early, so a full memo is simply left as it is.
-            if self._memo_bytes < _MEMO_BYTES:
-                self._memo.update(zip(new, encoded, strict=True))
-                self._memo_bytes += sum(map(len, new + encoded)) + _MEMO_ENTRY_BYTES * len(new)
+    def _ids_of_plain_words(self, words: list[bytes]) -> list[bytes]:
+        """Like ``_ids``, in one call: most of a call's cost does not depend on its text."""
+        texts = [word.decode() for word in words]
+        encoding = self._tokenizer.encode("".join(texts), add_special_tokens=False)
+        starts = [start for start, _ in encoding.offsets]
+        bounds = np.searchsorted(starts, bounds_of(list(map(len, texts)))) * ID_TYPE.itemsize
+        ids = np.array(encoding.ids, ID_TYPE).tobytes()
+        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+
+    def _remembered(self, parts: pa.Array) -> np.ndarray:
+        listed = parts.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._memo.get, listed), object, len(listed))
+        new = np.flatnonzero(np.equal(found, None))
+        is_plain = np.array(pc.match_substring_regex(parts.take(new).cast(pa.string()), _PLAIN))
+        for places, encode in (new[is_plain], self._ids_of_plain_words), (new[~is_plain], self._ids):
+            for some in np.array_split(places, len(places) // _ENCODED_AT_ONCE + 1):
+                found[some] = np.fromiter(encode(listed[some].tolist()), object)
+        # Frequent words are met early, so a full memo is simply left as it is.
+        if self._memo_bytes < _MEMO_BYTES:
+            self._memo.update(zip(listed[new], found[new], strict=True))
+            self._memo_bytes += sum(map(len, [*listed[new], *found[new]]))
+            self._memo_bytes += _MEMO_ENTRY_BYTES * len(new)
         return found
 
 
