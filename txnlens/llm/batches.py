@@ -5,13 +5,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 # Working memory is a multiple of the text in hand, so a task takes only this much at a time.
 SLICE_BYTES = 1 << 20
 
+# Spark's default is 64 MB, of which the JVM and the worker each hold several copies off the heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 ASCII_SPACE = b" \t\n\v\f\r"
 
 
@@ -23,10 +26,31 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text:
             for part in slices(texts):
                 yield compute(texts[part])
 
+    _limit_batches(SparkSession.active())
     # Marked so that Spark never copies the call into a filter, where it would run a second time.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()(text)
 
 
+def map_slices(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Like ``mapInArrow``, over bounded slices of rows whose ``text`` is never null."""
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return compute(batch[part] for batch in batches for part in slices(batch["text"]))
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(in_slices, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand over a slice at a time, unless the session has its own limit."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of text or binary values end to end, and the bounds of each value among them."""
     wide = values.cast(pa.large_binary())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.functions.columns import named, quotient
-from txnlens.llm.batches import bounds_of, cut_at, slices
+from txnlens.llm.batches import bounds_of, cut_at, map_slices
 from txnlens.llm.packing_plan import Run, plan_runs
 from txnlens.llm.rows import whole_text
 from txnlens.llm.tokenization import ID_TYPE, Encoder
@@ -46,7 +46,7 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int = CAPA
         raise ValueError(f"A sequence must hold at least one token, not {capacity}")
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
-    return texts.mapInArrow(partial(_pieces, shared, capacity), _PIECES)
+    return map_slices(texts, partial(_pieces, shared, capacity), _PIECES)
 
 
 def pack_pieces(
@@ -106,23 +106,22 @@ def _pieces(
     encoder: Broadcast[Encoder], capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch["text"]):
-            ids, bounds = encoder.value.encode(batch["text"][part])
-            sizes = np.diff(bounds)
-            counts = -(-sizes // capacity)
-            owner = np.repeat(np.arange(len(sizes)), counts)
-            number = np.arange(len(owner)) - bounds_of(counts)[owner]
-            lengths = np.where(number == 0, (sizes[owner] - 1) % capacity + 1, capacity)
-            cuts = bounds_of(lengths)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][part].take(owner),
-                    "piece": number.astype(np.int32),
-                    "start": cuts[:-1] - bounds[owner],
-                    "length": lengths,
-                    "ids": cut_at(ids.view(np.uint8), cuts * ID_TYPE.itemsize).cast(pa.binary()),
-                }
-            )
+        ids, bounds = encoder.value.encode(batch["text"])
+        sizes = np.diff(bounds)
+        counts = -(-sizes // capacity)
+        owner = np.repeat(np.arange(len(sizes)), counts)
+        number = np.arange(len(owner)) - bounds_of(counts)[owner]
+        lengths = np.where(number == 0, (sizes[owner] - 1) % capacity + 1, capacity)
+        cuts = bounds_of(lengths)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owner),
+                "piece": number.astype(np.int32),
+                "start": cuts[:-1] - bounds[owner],
+                "length": lengths,
+                "ids": cut_at(ids.view(np.uint8), cuts * ID_TYPE.itemsize).cast(pa.binary()),
+            }
+        )
 
 
 def _places(runs: Sequence[Run]) -> list[tuple[int, ...]]:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.functions.columns import integer_array
-from txnlens.llm.batches import cut_at, slices
+from txnlens.llm.batches import cut_at, map_slices
 from txnlens.llm.rows import whole_text
 from txnlens.llm.tokenization import ID_TYPE, Encoder
 from txnlens.operators.ordering import sort_evenly
@@ -96,11 +96,9 @@ def write_token_files(
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     shared = spark.sparkContext.broadcast(encoder)
-    chunks = (
-        sort_evenly(texts, [F.col("doc_id").asc_nulls_last()])
-        .mapInArrow(partial(_chunks_of_shard, shared, layout), _CHUNK)
-        .withColumn("shard", F.spark_partition_id())
-    )
+    ordered = sort_evenly(texts, [F.col("doc_id").asc_nulls_last()])
+    chunks = map_slices(ordered, partial(_chunks_of_shard, shared, layout), _CHUNK)
+    chunks = chunks.withColumn("shard", F.spark_partition_id())
     files.write_json(spark, f"{path}/format.json", None)
     chunks.write.options(**_WRITE_OPTIONS).mode("overwrite").parquet(f"{path}/chunks")
 
@@ -204,13 +202,12 @@ def _chunks_of_shard(
         return pa.record_batch(chunk)
 
     for batch in batches:
-        for part in slices(batch["text"]):
-            ids, bounds = encoder.value.encode(batch["text"][part])
-            waiting = np.concatenate([waiting, ids])
-            doc_ids = pa.concat_arrays([doc_ids, batch["doc_id"][part]])
-            doc_bounds = np.concatenate([doc_bounds, doc_bounds[-1] + bounds[1:]])
-            while len(waiting) >= layout.block_ids:
-                yield next_chunk()
+        ids, bounds = encoder.value.encode(batch["text"])
+        waiting = np.concatenate([waiting, ids])
+        doc_ids = pa.concat_arrays([doc_ids, batch["doc_id"]])
+        doc_bounds = np.concatenate([doc_bounds, doc_bounds[-1] + bounds[1:]])
+        while len(waiting) >= layout.block_ids:
+            yield next_chunk()
     if len(waiting):
         yield next_chunk()
 

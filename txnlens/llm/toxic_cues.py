@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlens.llm.batches import lists_of, over_texts, slices
+from txnlens.llm.batches import lists_of, map_slices, over_texts
 from txnlens.llm.crf import word_features
 from txnlens.llm.parity_sketches import Similarity, as_lists
 from txnlens.llm.toxic_tokens import SPANS_TYPE, Tokens
@@ -79,8 +79,7 @@ def _leaning_toxic(sample: DataFrame, max_cues: int) -> pa.Table:
     rate = (toxic + base_rate) / (texts + 1)
     evidence = toxic * F.log(rate / base_rate) + (texts - toxic) * F.log((1 - rate) / (1 - base_rate))
     return (
-        sample.select("text", "label")
-        .mapInArrow(_count_cues, "cue string, toxic bigint, texts bigint")
+        map_slices(sample, _count_cues, "cue string, toxic bigint, texts bigint")
         .groupBy("cue")
         .agg(F.sum(toxic).alias("toxic"), F.sum(texts).alias("texts"))
         .where((toxic >= _LEAST_TOXIC_TEXTS) & (toxic > texts * max(0.6, math.sqrt(base_rate))))
@@ -104,13 +103,12 @@ def _occurrences(texts: pa.Array) -> pa.Table:
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch["text"]):
-            found = _occurrences(batch["text"][part])
-            labelled = found.append_column("label", batch["label"][part].take(found["owner"]))
-            totals = [("label", "sum"), ("label", "count")]
-            counts = labelled.group_by("cue", use_threads=False).aggregate(totals)
-            named = counts.select(["cue", "label_sum", "label_count"])
-            yield from named.rename_columns(["cue", "toxic", "texts"]).to_batches()
+        found = _occurrences(batch["text"])
+        labelled = found.append_column("label", batch["label"].take(found["owner"]))
+        totals = [("label", "sum"), ("label", "count")]
+        counts = labelled.group_by("cue", use_threads=False).aggregate(totals)
+        named = counts.select(["cue", "label_sum", "label_count"])
+        yield from named.rename_columns(["cue", "toxic", "texts"]).to_batches()
 
 
 def _cues_in(names: pa.Array, texts: pa.Array) -> pa.Array:

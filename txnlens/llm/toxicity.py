@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.llm.batches import lists_of, over_texts, slices
+from txnlens.llm.batches import lists_of, map_slices, over_texts
 from txnlens.llm.crf import Chains, Crf
 from txnlens.llm.learning import labelled_sample, minimize, sigmoid
 from txnlens.llm.rows import whole_text
@@ -109,7 +109,7 @@ def fit_tagger(annotated: DataFrame, snippets_per_kind: int = SNIPPETS_PER_KIND)
     require_columns(annotated, ["text", "spans"], "Fitting a tagger")
     proper = F.filter("spans", lambda span: span["start"] < span["end"])
     texts = annotated.select(whole_text().alias("text"), F.coalesce(proper, F.array()).alias("spans"))
-    snippets = materialize(texts.mapInArrow(_snippets, _SNIPPETS).distinct(), "snippets")
+    snippets = materialize(map_slices(texts, _snippets, _SNIPPETS).distinct(), "snippets")
 
     def first(rows: DataFrame, *order: Column) -> pa.Table:
         chosen = rows.orderBy(*order, F.xxhash64("words", "tags")).limit(snippets_per_kind)
@@ -167,16 +167,15 @@ def _peaks(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
 
 def _snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch["text"]):
-            tokens = Tokens.of(batch["text"][part])
-            place = np.arange(len(tokens.owners)) - np.searchsorted(tokens.owners, tokens.owners)
-            begins = place % SNIPPET_TOKENS == 0
-            numbers, size = np.cumsum(begins) - 1, np.count_nonzero(begins)
-            words = tokens.chains.vocabulary.take(tokens.chains.codes)
-            tags = tokens.inside(batch["spans"][part])
-            yield pa.record_batch(
-                {"words": lists_of(words, numbers, size), "tags": lists_of(tags, numbers, size)}
-            )
+        tokens = Tokens.of(batch["text"])
+        place = np.arange(len(tokens.owners)) - np.searchsorted(tokens.owners, tokens.owners)
+        begins = place % SNIPPET_TOKENS == 0
+        numbers, size = np.cumsum(begins) - 1, np.count_nonzero(begins)
+        words = tokens.chains.vocabulary.take(tokens.chains.codes)
+        tags = tokens.inside(batch["spans"])
+        yield pa.record_batch(
+            {"words": lists_of(words, numbers, size), "tags": lists_of(tags, numbers, size)}
+        )
 
 
 def _tagged_chains(snippets: pa.Table) -> tuple[Chains, np.ndarray]:
