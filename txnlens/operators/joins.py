@@ -12,11 +12,13 @@ from txnlens.session import least_task_rows, shuffle_partitions
 from txnlens.sources.scratch import constant_table
 
 # Session setting: the largest measured size, in bytes, at which ``lookup`` broadcasts a table.
+# In memory a table takes several times that, so the default also leaves room on a small heap.
 BROADCAST_SETTING = "spark.txnlens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 SHARES = "_shares"
 
+_HEAP_PER_BROADCAST_BYTE = 128
 _HOT_KEYS_PER_PARTITION = 4
 _ROWS_TO_RECOGNISE_A_KEY = 100
 _WORD_BYTES = 8
@@ -93,7 +95,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table, arrays and structs included, is small enough for every executor."""
     if table.isLocal():
         return True
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    spark = table.sparkSession
+    room = spark._jvm.Runtime.getRuntime().maxMemory() // _HEAP_PER_BROADCAST_BYTE
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(min(DEFAULT_BROADCAST_BYTES, room))))
     sizes = [_bytes_of(named(field.name), field.dataType) for field in table.schema]
     return (table.agg(F.sum(sum(sizes, _WORD_BYTES))).first()[0] or 0) <= limit
 
