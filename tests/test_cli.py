@@ -40,9 +40,10 @@ def test_label(spark, run, awkward_tables, tmp_path):
 
 def test_a_row_scores_the_same_alone_as_in_the_whole_export(spark, run, awkward_tables, tmp_path):
     def scores(export, name):
-        export.write.parquet(f"{tmp_path}/{name}.parquet")
-        cli.main(["score", f"{tmp_path}/{name}.parquet", f"{tmp_path}/{name}", "--model", str(tmp_path)])
-        return spark.read.parquet(f"{tmp_path}/{name}")
+        output = f"{tmp_path}/{name}"
+        export.write.parquet(f"{output}.parquet")
+        cli.main(["score", f"{output}.parquet", output, "--model", str(tmp_path)])
+        return spark.read.parquet(output)
 
     run("train", "--verdicts", table_path(awkward_tables, inputs.VERDICTS), "--trees", "3")
     export = inputs.export(spark, awkward_tables)

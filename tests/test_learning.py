@@ -144,7 +144,8 @@ def test_a_saved_model_scores_later_rows_like_the_fitted_one(
     later.train(export, no_verdicts, path, inputs.LIVE_FROM, light.TREES)
     assert BoostedModel.load(spark, path).features == list(later.LASTING_FEATURES)
     is_later = inputs.is_live(inputs.LIVE_FROM)
-    scored = later.score(export.where("date >= '2024-07'"), path, f"{tmp_path}/scores").where(is_later)
+    arrivals = export.where("date >= '2024-07'")
+    scored = later.score(arrivals, path, f"{tmp_path}/scores").where(is_later)
 
     labelled = larger_model_rows.join(export.where("target IN (0, 1)"), "id_x", "left_semi")
     fitted = fraud.train_classifier(labelled.where(~is_later), later.LASTING_FEATURES, light.TREES)
@@ -156,7 +157,8 @@ def test_a_saved_model_scores_later_rows_like_the_fitted_one(
 
 
 def test_the_default_models_have_their_full_size():
-    assert astuple(stacking.STACK) == ((100, 6, 0.3, 1, 42), (100, 10, 0.1, 20, 42), (100, 6, 0.3, 1, 42), 5)
+    classifier, regressor = (100, 6, 0.3, 1, 42), (100, 10, 0.1, 20, 42)
+    assert astuple(stacking.STACK) == (classifier, regressor, classifier, 5)
     assert modelling.DEFAULT_SETTINGS.trend == stacking.STACK.regressor
     assert tuning.STACK_SEARCH.settings(tuning.STACK_SEARCH.first_choice) == stacking.STACK
     for features in (FRAUD_FEATURES, TREND_FEATURES, LIVE_FEATURES, stacking.BASE_SCORES):

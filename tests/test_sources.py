@@ -87,7 +87,7 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, configure, tmp_path, line_end):
+def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, configure, tmp_path, line_end):
     configure(WHOLE_FILE_SETTING, 0)
     configure("spark.sql.files.maxPartitionBytes", 700)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
@@ -101,9 +101,13 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, configure
 
 @pytest.mark.parametrize(
     ("second", "message"),
-    [("b,a\n2,1\n", "same header"), ('a,b\n1,5" disk\n', "never closed"), ('a,b\n1,5"\n2,3"\n', "properly quoted")],
+    [
+        ("b,a\n2,1\n", "same header"),
+        ('a,b\n1,5" disk\n', "never closed"),
+        ('a,b\n1,5"\n2,3"\n', "properly quoted"),
+    ],
 )
-def test_a_split_read_refuses_what_it_cannot_split_safely(spark, configure, tmp_path, second, message):
+def test_what_cannot_be_split_safely_is_refused(spark, configure, tmp_path, second, message):
     configure(WHOLE_FILE_SETTING, 0)
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text(second)
@@ -119,13 +123,19 @@ def test_a_one_line_label_file_is_read_by_many_tasks(spark, configure, tmp_path)
     (tmp_path / "empty.json").write_text("{ }")
     assert_same_rows(
         labelling.import_label_file(spark, f"{tmp_path}/labels.json", f"{tmp_path}/out"),
-        [(1, 1, "labelled", 2), (2, None, "conflict", 2), (3, None, "unusable", 2), (-4, 0, "labelled", 1)],
+        [
+            (1, 1, "labelled", 2),
+            (2, None, "conflict", 2),
+            (3, None, "unusable", 2),
+            (-4, 0, "labelled", 1),
+        ],
     )
     assert labelling.import_label_file(spark, f"{tmp_path}/empty.json", f"{tmp_path}/out").isEmpty()
 
 
 @pytest.mark.parametrize(
-    "content", ["", '{"1":"no"', '{"1":"n', '{"1":"no",}', '{"1":"no"},', '{},{"1":"no"}', '{"a":"no"}']
+    "content",
+    ["", '{"1":"no"', '{"1":"n', '{"1":"no",}', '{"1":"no"},', '{},{"1":"no"}', '{"a":"no"}'],
 )
 def test_an_incomplete_label_file_writes_nothing(spark, tmp_path, content):
     (tmp_path / "labels.json").write_text(content)

@@ -50,7 +50,7 @@ _OPTIONS = {
     "--model": {"required": True, "help": "folder of a saved model"},
     "--method": {"choices": ["grid", "bayesian"], "default": "grid", "help": "how to search"},
     "--trees": {"type": int, "default": CLASSIFIER.trees, "help": "of a single classifier"},
-    "--trials": {"type": int, "default": tuning.STACK_SEARCH.trials, "help": "of a Bayesian search"},
+    "--trials": {"type": int, "default": tuning.STACK_SEARCH.trials, "help": "if Bayesian"},
     "--before": {"help": "learn only from payments before this time, as yyyy-MM-dd HH:mm:ss"},
     "--history": {"required": True, "help": "the merged export of past payments"},
     "--live-from": {"required": True, "help": "when the past ends, as yyyy-MM-dd HH:mm:ss"},

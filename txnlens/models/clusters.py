@@ -71,7 +71,9 @@ def cluster_points(
     return inside.unionByName(outside)
 
 
-def _non_core_points(points: DataFrame, dimensions: int, radius: float, min_points: int) -> DataFrame:
+def _non_core_points(
+    points: DataFrame, dimensions: int, radius: float, min_points: int
+) -> DataFrame:
     """The ``id`` of each point that is not core, with all of its few ``neighbours``.
 
     Only points in thin cells ask, and only those in cells near a thin one are searched.
@@ -80,7 +82,8 @@ def _non_core_points(points: DataFrame, dimensions: int, radius: float, min_poin
     thin = cells.where(F.col("count") < min_points).select("cell")
     around = _with_cells_around(thin, F.col("cell"), dimensions)
     around = around.select(F.array(*[f"at_{axis}" for axis in range(dimensions)]).alias("cell"))
-    near = materialize(lookup(around, cells.select("cell"), ["cell"], "left_semi").distinct(), "near")
+    near = lookup(around, cells.select("cell"), ["cell"], "left_semi")
+    near = materialize(near.distinct(), "near-cells")
     doubtful = lookup(points, thin, ["cell"], "left_semi")
     reachable = materialize(lookup(points, near, ["cell"], "left_semi"), "reachable")
     found = nearest_points(doubtful, reachable, min_points, max_distance=radius)

@@ -104,13 +104,14 @@ class Roc:
         )
 
 
-def mean_roc_aucs(df: DataFrame, label: str, score: str, group: str, run: str) -> dict[object, float]:
+def mean_roc_aucs(df: DataFrame, label: str, score: str, group: str, run: str) -> dict[str, float]:
     """The exact ROC AUC of each of a few groups, averaged over its runs; ties count half.
 
     Every run of every group must score the same rows, among them both classes.
     """
     steps = df.groupBy(group, run, score).agg(
-        F.count_if(F.col(label) == 0).alias("fp_step"), F.count_if(F.col(label) == 1).alias("tp_step")
+        F.count_if(F.col(label) == 0).alias("fp_step"),
+        F.count_if(F.col(label) == 1).alias("tp_step"),
     )
     points, _ = with_running_totals(steps, [group, run, F.desc(score)], {"tp": F.col("tp_step")})
     # Whole numbers throughout, so that runs with equal scores have exactly equal areas.

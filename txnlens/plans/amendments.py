@@ -99,11 +99,13 @@ def refresh_statistics(statistics: KeyedTable, transactions: KeyedTable) -> None
     )
     _refresh_amounts(amounts, transactions)
     if then is None:
-        statistics.upsert(summarize_entities(amounts.read()).withColumn("touched", F.lit(False)), now)
+        figures = summarize_entities(amounts.read())
+        statistics.upsert(figures.withColumn("touched", F.lit(False)), now)
     if then in (None, now):
         return
     touched = materialize(amounts.changed_keys(then, now).select(ENTITY_KEY).distinct(), "touched")
-    figures = summarize_entities(lookup(amounts.read_near(touched), touched, ENTITY_KEY, "left_semi"))
+    current = lookup(amounts.read_near(touched), touched, ENTITY_KEY, "left_semi")
+    figures = summarize_entities(current)
     rows = touched.join(figures, ENTITY_KEY, "left").withColumns(
         {"touched": F.lit(True), "is_gone": F.col("transaction_count").isNull()}
     )

@@ -55,6 +55,9 @@ def train(
     """
     spark = export.sparkSession
     rows = materialize(model_features_of_export(_keeping_unlabelled(export)), "model-rows")
+    # Bin edges are values of the data, so training and scoring must agree to the last digit.
+    scale = Scale.fit(rows, "amount")
+    rows = rows.withColumn("amount_normalized", scale.apply("amount"))
     past = rows if before is None else rows.where(F.col("transaction_date") < time_literal(before))
     labelled = materialize(merge_verdicts(past, verdict_summary), "labelled")
     model = train_classifier(labelled, LASTING_FEATURES, settings)
@@ -63,7 +66,7 @@ def train(
     files.write_json(spark, f"{model_path}/scale.json", None)
     model.save(spark, model_path)
     write_table(rows.select(*NEEDED_COLUMNS, "transaction_frequency"), f"{model_path}/history")
-    files.write_json(spark, f"{model_path}/scale.json", asdict(Scale.fit(rows, "amount")))
+    files.write_json(spark, f"{model_path}/scale.json", asdict(scale))
 
 
 def score(export: DataFrame, model_path: str, output: str) -> DataFrame:
@@ -81,7 +84,8 @@ def score(export: DataFrame, model_path: str, output: str) -> DataFrame:
     clients = materialize(new.select(CLIENT).distinct(), "clients")
     history = lookup(spark.read.parquet(f"{model_path}/history"), clients, [CLIENT], "left_semi")
     counts = materialize(history.select(CLIENT, "transaction_frequency").distinct(), "frequencies")
-    others = lookup(history, materialize(new.select("id_x").distinct(), "ids"), ["id_x"], "left_anti")
+    ids = materialize(new.select("id_x").distinct(), "ids")
+    others = lookup(history, ids, ["id_x"], "left_anti")
     known = new.withColumn("is_new", F.lit(True)).unionByName(
         materialize(others.select(*NEEDED_COLUMNS), "history"), allowMissingColumns=True
     )

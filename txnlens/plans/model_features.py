@@ -85,7 +85,7 @@ def read_model_features(spark: SparkSession, source: str) -> DataFrame:
 
 
 def processed_payments(export: DataFrame) -> DataFrame:
-    """An export after preprocessing, with its amount and date typed and without its text columns."""
+    """An export after preprocessing, with its amount and date typed and no other text."""
     return parse_payments(preprocess(export).drop(*CATEGORICAL_COLUMNS))
 
 

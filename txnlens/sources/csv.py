@@ -120,7 +120,8 @@ def _read_in_ranges(spark: SparkSession, path: str, columns: list[str]) -> DataF
     )
     is_sound = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}+\z")
     fault = F.lit(f"A record does not have {len(columns)} properly quoted values: ")
-    checked = F.when(is_sound, record).otherwise(F.raise_error(F.concat(fault, record.substr(1, 200))))
+    failure = F.raise_error(F.concat(fault, record.substr(1, 200)))
+    checked = F.when(is_sound, record).otherwise(failure)
     written = F.regexp_extract_all(F.concat(checked, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     parsed = records.withColumn("fields", F.transform(written, _unquoted))
     headers = parsed.where("is_first").select(fields).distinct().take(2)

@@ -106,10 +106,11 @@ class KeyedTable:
         folders, newest = [], self._as_of(through)
         manifest = newest
         while manifest and (commit := manifest["commit"]) > after:
-            written = [part for part, layers in manifest["layers"].items() if layers[-1][0] == commit]
+            written = [part for part, own in manifest["layers"].items() if own[-1][0] == commit]
             folders += [(part, commit) for part in written]
             manifest = self._manifest(manifest["previous"])
-        return self._load(newest, folders).where(F.col(_COMMIT) > after).select(self.keys).distinct()
+        changes = self._load(newest, folders).where(F.col(_COMMIT) > after)
+        return changes.select(self.keys).distinct()
 
     def upsert(self, rows: DataFrame, commit: int, deleted_when: str | None = None) -> None:
         """Insert or replace ``rows``, one per key, as a commit numbered above all earlier ones.

@@ -42,7 +42,8 @@ def read_arrivals(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         usual = _TASK_BYTES * shuffle_partitions(spark)
-        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
+        limit = spark.conf.get(BATCH_BYTES_SETTING, str(usual))
+        reader = reader.option("maxBytesPerTrigger", limit)
     if file_format == "csv":
         text = reader.options(**csv.READ_OPTIONS).csv(path, csv.text_schema(types))
         return csv.apply_types(text, types)

@@ -15,7 +15,7 @@ from txnlens.sources.stored import KeyedTable
 
 
 class SeenRows:
-    """The distinct rows of a stream so far. Rows with the same ``keys`` must share their ``time``."""
+    """The distinct rows of a stream so far. Rows with the same ``keys`` must share a ``time``."""
 
     def __init__(self, like: DataFrame, path: str, keys: Sequence[str], time: str):
         self._month = _month_number(time)

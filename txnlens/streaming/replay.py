@@ -20,7 +20,9 @@ _ALL_FILES = 2**31 - 1
 
 
 def replay_in_order(
-    export: DataFrame, make_job: Callable[[DataFrame], StreamJob], least_batches: int = LEAST_BATCHES
+    export: DataFrame,
+    make_job: Callable[[DataFrame], StreamJob],
+    least_batches: int = LEAST_BATCHES,
 ) -> DataFrame:
     """Deliver the rows by ``date``, then ``id_x``, a stretch per batch; return the job's table.
 
