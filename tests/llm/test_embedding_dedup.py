@@ -27,7 +27,9 @@ def turned(generator, vectors, cosine):
     return cosine * vectors + np.sqrt(1 - cosine**2) * aside
 
 
-@pytest.mark.parametrize(("settings", "block"), [({}, 4096), (AS_IF_HUGE, 64)], ids=["cell", "tiles"])
+@pytest.mark.parametrize(
+    ("settings", "block"), [({}, 4096), (AS_IF_HUGE, 64)], ids=["one cell", "clumps and tiles"]
+)
 def test_links_and_classes_equal_brute_force(spark, settings, block):
     generator = np.random.default_rng(0)
     loners = unit(generator.standard_normal((200, 24)))
@@ -44,7 +46,8 @@ def test_links_and_classes_equal_brute_force(spark, settings, block):
     with session_settings(spark, settings):
         search = CollisionSearch(recall=0.999999, block_vectors=block)
         found = embedding_classes(table_of(spark, enumerate((3 * vectors).tolist())), search)
-        expected = [(at, int(row.sum()), least[at], least[at] == at) for at, row in enumerate(linked)]
+        counts = linked.sum(axis=1).tolist()
+        expected = [(at, count, least[at], least[at] == at) for at, count in enumerate(counts)]
         assert_same_rows(found, expected)
 
 

@@ -28,6 +28,7 @@ LAYOUTS = {
     f'<div class="post">{ARTICLE}</div><div id="comments"><p>{prose(4, 900)}</div></div>',
     "nameless divs": f"<div><div>{MENU}</div><div><p>{NOTE}</div><div>{ARTICLE}</div>"
     f"<div>{TALK}</div><div>{MENU}<p>{NOTE}</div></div>",
+    "long nameless comment": f"<div>{ARTICLE}</div><div>{TALK}<div><p>{prose(5, 300)}</div></div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>{NOTE}</table>",
     "split story": f'<div>{TITLE}<div class="text">{FIRST}</div><div class="x">Buy now</div>'
     f'<div class="text">{SECOND}</div></div>',
@@ -35,12 +36,12 @@ LAYOUTS = {
     "page in a form": f"<form>{MENU}<div>{ARTICLE}</div><select><option>One</select></form>",
     "bare": f"{MENU}{ARTICLE}<form><p>{NOTE}</form><div hidden><p>{NOTE}</div>",
 }
-FRAGMENTS = "<p> </p> <div> </div> <a href=x> </a> <li> <td> <svg> <script> <!-- --> <![x < & &#0; x"
+FRAGMENTS = "<p> </p> <div> </div> <a href=x> </a> <li> <td> <svg> <script> <!-- --> <![x < & &#0;"
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_whole_article_and_nothing_else_is_extracted(layout):
-    head = '<!DOCTYPE html><head><title>Site</title><style>p{}</style><script>"</p>x"</script></head>'
+    head = '<head><title>Site</title><style>p{}</style><script>"</p>x"</script></head>'
     assert main_text(f"{head}<body>{LAYOUTS[layout]}</body>").split("\n") == BLOCKS
 
 

@@ -65,7 +65,8 @@ def test_classes_equal_brute_force(spark, similarity, settings, block):
 def test_barely_similar_sets_keep_a_common_block_in_any_order(shared, lopsided, threshold, seed):
     similarity = Similarity(1, threshold)
     extra = int(shared / Fraction(str(threshold))) - shared
-    hashes, own = mix(np.arange(1, shared + extra + 1, dtype=np.uint64) + seed), int(extra * lopsided)
+    hashes = mix(np.arange(1, shared + extra + 1, dtype=np.uint64) + seed)
+    own = int(extra * lopsided)
     left, right = np.sort(hashes[: shared + own]), np.sort(hashes[own:])
     assert similarity.holds(left, right)
 

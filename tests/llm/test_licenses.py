@@ -51,7 +51,7 @@ def test_neighbouring_diagonals_merge_into_one_verified_span(spark, settings):
     template = ("made up", "x", " ".join(words), 0.8)
     unusable = [("blank", "y", "", 0.5), ("nameless", None, "w1", 1.0)]
     edits = words[:10] + ["extra", "words"] + words[10:20] + words[21:30] + ["other"] + words[31:]
-    reordered = [word for at in range(0, 40, 8) for word in words[at + 4 : at + 8] + words[at : at + 4]]
+    reordered = [words[at ^ 4] for at in range(40)]
     texts = [["intro", *edits], words + words, words[:25], reordered]
     with session_settings(spark, settings):
         templates = constant_table(spark, [template, template, *unusable], TEMPLATES)

@@ -3,14 +3,15 @@
 import pytest
 
 import corpus_pipeline
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents_of, edited, prose, with_clashing_columns
 from tests.llm.test_quality import spoiled
 from tests.llm.test_toxicity import insulting
 from txnlens.sources.scratch import constant_table, materialize
 
 QUESTION = prose(9000, 30)
-CLEAN = [(n, prose(n, 150)) for n in range(100)] + [(100, prose(100, 4000)), (None, prose(101, 150))]
+CLEAN = [(n, prose(n, 150)) for n in range(100)]
+CLEAN += [(100, prose(100, 4000)), (None, prose(101, 150))]
 REMOVED = {
     "quality": [(200 + n, spoiled(200 + n, 0.6)) for n in range(30)],
     "toxicity": [(300 + n, insulting(300 + n, 150)) for n in range(30)],
@@ -39,7 +40,7 @@ def test_each_stage_removes_its_own_cases(spark, tables):
         for row in REMOVED[name]:
             expected.remove(row)
         assert kept.dtypes == docs.dtypes
-        assert sorted(rows_of(kept.select("doc_id", "text")), key=repr) == sorted(expected, key=repr)
+        assert_same_rows(kept.select("doc_id", "text"), expected)
         docs = kept
     assert {piece.doc_id for piece in pack(spark, docs, tables).collect()} == dict(CLEAN).keys()
 

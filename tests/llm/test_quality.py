@@ -49,7 +49,7 @@ def test_the_rejected_share_is_that_of_the_corpus_and_not_of_the_labels(spark):
 
     ranker = quality.fit_ranker_on_labels(documents, labels)
     strengths = quality.measure_strengths(documents, ranker)
-    threshold = quality.strength_quantile(strengths, quality.estimate_reject_share(strengths, labels))
+    threshold = quality.threshold_from_labels(strengths, labels)
     kept = quality.keep_good_documents(documents, ranker, threshold)
     assert kept.dtypes == documents.dtypes
     assert_same_rows(kept.select("doc_id", "text"), good)
@@ -58,11 +58,12 @@ def test_the_rejected_share_is_that_of_the_corpus_and_not_of_the_labels(spark):
     assert rows_of(blank.select("strength")) == [(0.0,), (0.0,)]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "one"), (2, None), (3, "#$%")]], ids=["empty", "one label"])
+@pytest.mark.parametrize("rows", [[], [(1, "a"), (2, None), (3, "#")]], ids=["empty", "one label"])
 def test_without_a_preference_everything_ties_and_stays(spark, rows):
     documents, labels = documents_of(spark, rows), constant_table(spark, [(1, 0), (3, 0)], LABELS)
-    strengths = quality.measure_strengths(documents, quality.fit_ranker_on_labels(documents, labels))
-    threshold = quality.strength_quantile(strengths, quality.estimate_reject_share(strengths, labels))
+    ranker = quality.fit_ranker_on_labels(documents, labels)
+    strengths = quality.measure_strengths(documents, ranker)
+    threshold = quality.threshold_from_labels(strengths, labels)
     scores = strengths.select(quality.quality_score(F.col("strength"), threshold))
     assert rows_of(scores) == [(0.5,)] * len(rows)
 

@@ -41,7 +41,10 @@ def test_page_texts_are_the_blocks_of_each_article(spark, larger_tables):
 
 @pytest.mark.parametrize(
     ("query", "aspect", "folds", "fold", "least_auc"),
-    [(queries.quality_scores, "quality", 3, 1, 0.97), (queries.toxicity_scores, "toxic", 5, 0, 0.8)],
+    [
+        (queries.quality_scores, "quality", 3, 1, 0.97),
+        (queries.toxicity_scores, "toxic", 5, 0, 0.8),
+    ],
 )
 def test_classifiers_predict_labels_that_they_never_saw(
     spark, larger_tables, tmp_path, query, aspect, folds, fold, least_auc
@@ -56,7 +59,7 @@ def test_classifiers_predict_labels_that_they_never_saw(
     assert (tested[aspect] == tested.predicted).mean() >= 0.95
 
     held_out = F.crc32(F.col("doc_id").cast("string")) % folds == fold
-    flipped = labels.withColumn(aspect, F.when(held_out, 1 - F.col(aspect)).otherwise(F.col(aspect)))
+    flipped = labels.withColumn(aspect, F.col(aspect).bitwiseXOR(held_out.cast("int")))
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
     documents = read_table(spark, larger_tables, "documents").select("doc_id", "text")
     documents.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")

@@ -17,7 +17,8 @@ from txnlens.llm.token_files import Layout, TokenFiles, write_token_files
 from txnlens.llm.tokenization import ID_TYPE, Encoder, tokenizer_file
 from txnlens.sources.scratch import materialize
 
-FRAGMENTS = [*"ab Z9 .,:;!?'|<>\n\t\r\x00\x1f\x85\u00a0\u2003\u0301éΣ語😀", "'s", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z9 .,:;!?'|<>\n\t\r\x00\x1f\x85  ́éΣ語😀"]
+FRAGMENTS += ["'s", "  ", " plain", " Éİ", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1)
 
 

@@ -51,7 +51,7 @@ def test_labelled_spans_teach_words_that_are_toxic_only_together(spark):
         lead = f"{prose(seed, 4)} wet {prose(seed + 100, 2)} sock "
         span = {"start": len(lead) + 3, "end": len(lead) + 11}
         rows.append((f"{lead}ba wet sock {prose(seed + 200, 4)}", [span]))
-    annotated = constant_table(spark, rows, "text string, spans array<struct<start: int, end: int>>")
+    annotated = constant_table(spark, rows, "text string, spans array<struct<start:int, end:int>>")
     texts = [(1, "😀 é — “Wet SOCK”, he said"), (2, "a wet dog took my sock away")]
     tagged = toxicity.tag_toxicity(documents_of(spark, texts), toxicity.fit_tagger(annotated))
     toxic, clean = tagged.orderBy("doc_id").collect()
@@ -64,7 +64,8 @@ def test_document_labels_are_enough_even_with_a_much_copied_toxic_text(spark, tm
     toxic = [insulting(seed) for seed in range(1, 30)]
     toxic += [edited(copied, seed, 1) for seed in range(40)]
     texts = toxic + [prose(seed, 60) for seed in range(100, 300)] + [None, ""]
-    labels = [(at, int(at < len(toxic))) for at in range(len(texts))] + [(0, 1), (None, 1), (5, None)]
+    labels = [(at, int(at < len(toxic))) for at in range(len(texts))]
+    labels += [(0, 1), (None, 1), (5, None)]
     documents = with_clashing_columns(documents_of(spark, enumerate(texts)))
     fitted = toxicity.fit_tagger_on_labels(documents, constant_table(spark, labels, LABELS))
     fitted.save(spark, f"{tmp_path}/tagger.json")

@@ -88,14 +88,8 @@ class Crf:
         """Maximize the penalized likelihood of the tags. If none is 1, none will be predicted."""
         if not tags.any():
             return cls(pa.array([], pa.string()), np.array([-_LARGEST_LOG_ODDS, 0.0]))
-        names = _all_features(chains.vocabulary)
-        # Features that never come near a 1 could only repeat what the bias says.
-        near = tags | chains.of_next(tags) | chains.of_previous(tags)
-        related = pa.concat_arrays([kind.take(np.unique(chains.codes[near])) for kind in names[-2:]])
-        telling = pa.concat_arrays([kind.take(np.unique(chains.codes[tags])) for kind in names[:-2]])
-        lookalikes = chains.vocabulary.filter(pc.is_in(names[1], telling.drop_null()))
-        features = pa.concat_arrays([related, telling, *word_features(lookalikes)]).drop_null().unique()
-        slots = _slots(names, features)
+        features = _useful_features(chains, tags)
+        slots = _slots(_all_features(chains.vocabulary), features)
         adjacent = np.count_nonzero(tags & chains.of_previous(tags))
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -113,7 +107,8 @@ class Crf:
     def marginals(self, chains: Chains) -> np.ndarray:
         """Each token's probability of tag 1, given its whole chain."""
         slots = _slots(_all_features(chains.vocabulary), self.features)
-        return forward_backward(_emissions(chains, slots, self.weights), self.weights[-1], chains)[0]
+        emissions = _emissions(chains, slots, self.weights)
+        return forward_backward(emissions, self.weights[-1], chains)[0]
 
 
 def _all_features(vocabulary: pa.Array) -> list[pa.Array]:
@@ -122,6 +117,20 @@ def _all_features(vocabulary: pa.Array) -> list[pa.Array]:
     return word_features(vocabulary) + given
 
 
+def _useful_features(chains: Chains, tags: np.ndarray) -> pa.Array:
+    """The features of tokens tagged 1, of words that begin like them, and of their surroundings.
+
+    Any other feature could only repeat what the bias says.
+    """
+    *own, after, before = _all_features(chains.vocabulary)
+    tagged = np.unique(chains.codes[tags])
+    shortest = own[1]
+    alike = np.flatnonzero(pc.is_in(shortest, shortest.take(tagged).drop_null()))
+    near = np.unique(chains.codes[tags | chains.of_next(tags) | chains.of_previous(tags)])
+    found = [kind.take(np.union1d(tagged, alike)) for kind in own]
+    return pa.concat_arrays([*found, after.take(near), before.take(near)]).drop_null().unique()
+
+
 def _slots(names: list[pa.Array], features: pa.Array) -> np.ndarray:
     """Where each word's features lie among the known ones; past the end if they are unknown."""
     found = pc.index_in(pa.concat_arrays(names), features).fill_null(len(features))

@@ -168,7 +168,8 @@ def _with_cells(
                 if len(hub) == dimension:
                     clump[(clump == _NO_CLUMP) & (units @ hub >= _clump_cosine(search))] = number
             lists = pa.ListArray.from_arrays(np.arange(size + 1) * routings, cells.ravel())
-            yield from rows.add_column(2, "cells", [lists]).add_column(3, "clump", [clump]).to_batches()
+            routed = rows.add_column(2, "cells", [lists]).add_column(3, "clump", [clump])
+            yield from routed.to_batches()
 
 
 def _neighbours(routed: DataFrame, search: CollisionSearch) -> DataFrame:
@@ -187,7 +188,9 @@ def _neighbours(routed: DataFrame, search: CollisionSearch) -> DataFrame:
         )
     )
     clumped = routed.where(in_clump)
-    clumps = clumped.groupBy("clump").agg(F.sum("copies").alias("all"), F.min("node").alias("least"))
+    clumps = clumped.groupBy("clump").agg(
+        F.sum("copies").alias("all"), F.min("node").alias("least")
+    )
     # There are fewer clumps than sampled vectors.
     within = clumped.join(F.broadcast(clumps), "clump")
     return compared.union(within.select("node", F.col("all") - F.col("copies"), "least"))

@@ -23,6 +23,8 @@ from txnlens.schemas import require_columns
 SMOOTHING = 1.0
 
 _MENU_LINK_SHARE = 0.6
+# Text that begins at the page's title counts this many times as much as any other.
+_TITLE_BONUS = 4
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
@@ -118,6 +120,10 @@ def _fit_to_elements(
     for at in np.flatnonzero(is_content):
         element = lines[at].element
         held[article[element] or container[element]] += text[at]
+    is_title = _tagged(lines, {"h1"})
+    for element in held:
+        if element.tag != "body" and is_title[max(element.first - 1, 0) : element.first + 2].any():
+            held[element] *= _TITLE_BONUS
     ((home, most),) = held.most_common(1)
     # An article may continue in siblings of its kind: any if they are named, else weighty ones.
     weighty = [element for element, amount in held.items() if 2 * amount > most]
@@ -131,7 +137,7 @@ def _fit_to_elements(
     kept = inside & (is_content | is_own | _tagged(lines, PROSE))
     first, last = np.flatnonzero(kept)[[0, -1]]
     kept[first:last] = inside[first:last]
-    titles = np.flatnonzero(_tagged(lines[: first + 1], {"h1"}))
+    titles = np.flatnonzero(is_title[: first + 1])
     kept[titles[-1:]] = True
     return kept
 

@@ -95,7 +95,8 @@ class _LineParser(HTMLParser):
             self._in_link = "href" in given
         if tag in _VOID or tag == "html":
             return
-        marks = _furniture_marks(tag, given)
+        # In a code listing, classes such as "comment" are about syntax.
+        marks = frozenset() if self._open["pre"] else _furniture_marks(tag, given)
         is_unseen = tag in _UNSEEN or _is_hidden(given) or bool(marks and not is_block)
         if is_block or is_unseen or self._current.is_unseen:
             is_unseen |= self._current.is_unseen

@@ -37,7 +37,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) ->
         .agg(F.avg(label).alias("label")),
         "labelled-texts",
     )
-    low, high = (known.where(label == value).orderBy("text_id").limit(per_class) for value in (0, 1))
+    low, high = (known.where(label == side).orderBy("text_id").limit(per_class) for side in (0, 1))
     chosen = texts.join(F.broadcast(low.union(high)), "text_id")
     return materialize(chosen.select("text_id", "text", label.cast("int")).distinct(), "sample")
 

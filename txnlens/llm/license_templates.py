@@ -77,4 +77,4 @@ def standard_templates(spark: SparkSession) -> DataFrame:
     names = [(name, label, name, 1.0) for name, label in (FAMILY_NAMES | OTHER_NAMES).items()]
     notices = [(f"{label} notice", label, text, NOTICE_SCORE) for label, text in NOTICES.items()]
     rows = F.array(*[F.struct(*map(F.lit, row)) for row in names + notices])
-    return spark.range(0, 1, 1, 1).select(F.inline(rows).alias("name", "label", "text", "min_score"))
+    return spark.range(0, 1, 1, 1).select(F.inline(rows)).toDF("name", "label", "text", "min_score")

@@ -50,7 +50,8 @@ def scan_licenses(
     diagonals = materialize(_vote(documents, catalog, gram_words), "diagonals")
     verified = _without_rivals(_verify(_merge_neighbours(diagonals), catalog))
     match = F.struct("start", "end", "name", "label", "score")
-    found = verified.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    matches = F.sort_array(F.collect_list(match)).alias("matches")
+    found = verified.groupBy(*DOCUMENT_KEY).agg(matches)
     counted = documents.withColumn("n_words", count_words(whole_text()))
     return (
         attach(counted, materialize(found, "licenses"), document_key())
@@ -138,17 +139,22 @@ def _verify(spans: DataFrame, catalog: DataFrame) -> DataFrame:
     longer = F.greatest(length, F.col("end") - F.col("start"))
     return (
         lookup(spans, catalog.drop("words", "gap"), ["template"], "inner")
-        .withColumn("known", F.explode(F.array(voted)))
-        .withColumn("known", F.explode(F.array(once_each)))
+        .withColumn("known", _computed_once(voted))
+        .withColumn("known", _computed_once(once_each))
         .where(F.size(known) / length >= F.col("min_score"))
         .withColumns({"start": known[0]["at"], "end": F.element_at(known, -1)["at"] + 1})
-        .withColumn("edits", F.explode(F.array(F.levenshtein(spelled, F.col("spelling")))))
+        .withColumn("edits", _computed_once(F.levenshtein(spelled, F.col("spelling"))))
         .withColumn("score", (longer - F.col("edits")) / longer)
         .withColumn("matched", length - F.col("edits"))
         .where(F.col("score") >= F.col("min_score"))
     )
 
 
+def _computed_once(value: Column) -> Column:
+    """The value as a generator, which Spark does not copy into the filters and lambdas above it."""
+    return F.explode(F.array(value))
+
+
 def _without_rivals(matches: DataFrame) -> DataFrame:
     """Of overlapping inexact matches, keep the one with the most words right."""
     kinds = [*DOCUMENT_KEY, "is_exact"]

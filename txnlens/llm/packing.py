@@ -21,7 +21,7 @@ from txnlens.functions.columns import named, quotient
 from txnlens.llm.batches import bounds_of, cut_at, map_slices
 from txnlens.llm.packing_plan import Run, plan_runs
 from txnlens.llm.rows import whole_text
-from txnlens.llm.tokenization import ID_TYPE, Encoder
+from txnlens.llm.tokenization import ID_TYPE, Encoder, end_to_end
 from txnlens.operators.ordering import POSITION, with_position
 from txnlens.schemas import require_columns
 from txnlens.sources.scratch import constant_table, materialize
@@ -87,7 +87,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """A row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     parts = F.col("parts")
     return (
@@ -95,7 +95,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(in_order.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate(parts["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            end_to_end(parts["ids"]).alias("ids"),
             parts["doc_id"].alias("doc_ids"),
             parts["offset"].alias("offsets"),
         )

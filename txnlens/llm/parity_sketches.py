@@ -55,11 +55,11 @@ class Similarity:
             rolled[:-step] += hashes[step:] * (following[:-step] >= step)
         rolled = mix(rolled)
         return [
-            _sorted_distinct(rolled[start : max(stop - self.shingle_words + 1, min(start + 1, stop))])
+            _sorted_distinct(rolled[start:stop][: max(stop - start - self.shingle_words, 0) + 1])
             for start, stop in pairwise(words.bounds.tolist())
         ]
 
-    def allowed_difference(self, size: np.ndarray | int, other: np.ndarray | int) -> np.ndarray | int:
+    def allowed_difference(self, size: int, other: np.ndarray | int) -> np.ndarray | int:
         """The largest symmetric difference at which sets of these sizes are still similar."""
         top, bottom = self._ratio
         return (size + other) * (bottom - top) // (bottom + top)

@@ -41,7 +41,11 @@ class Ranker:
 
     def strength(self, text: Column) -> Column:
         """The strength of a text that is not null; an empty one has strength 0."""
-        return over_texts(lambda texts: pa.array(Features.of(texts).times(self.weights)), "double", text)
+
+        def weigh(texts: pa.Array) -> pa.Array:
+            return pa.array(Features.of(texts).times(self.weights))
+
+        return over_texts(weigh, "double", text)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Overwrite the JSON file ``path`` with this ranker."""
@@ -127,6 +131,11 @@ def strength_quantile(strengths: DataFrame, share: float) -> float:
     return quantile(column_values(strengths, ["strength"]), share) or 0.0
 
 
+def threshold_from_labels(strengths: DataFrame, labels: DataFrame) -> float:
+    """The quantile of all strengths at the share that the labels suggest rejecting."""
+    return strength_quantile(strengths, estimate_reject_share(strengths, labels))
+
+
 def quality_score(strength: Column, threshold: float) -> Column:
     """The probability of being preferred to a document at the threshold: 0.5 or more is kept."""
     return 1 / (1 + F.exp(threshold - strength))
@@ -143,7 +152,9 @@ def _level_after(strengths: DataFrame, is_weak: Column) -> float:
     return min(max((weak - 0.5) / max(rows - 1, 1), 0.0), 1.0)
 
 
-def _bradley_terry_weights(features: Features, winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
+def _bradley_terry_weights(
+    features: Features, winners: np.ndarray, losers: np.ndarray
+) -> np.ndarray:
     texts = len(features.dense)
     scale = np.append(1 / (features.dense.std(axis=0) + _LEAST_SPREAD), np.ones(WORD_BUCKETS))
 

@@ -60,7 +60,8 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of each page, and its length."""
     extracted = extract_main_text(read_table(spark, tables, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    length = F.length("text").cast("bigint")
+    return extracted.select("page_id", "url", "text", length.alias("n_chars"))
 
 
 def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,9 +101,11 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's quality, learned from the labels of two thirds of the documents."""
     documents, held_out = read_table(spark, tables, "documents"), _fold(3) == 1
     labels = read_labels(spark, tables, "quality").where(~held_out)
-    strengths = quality.measure_strengths(documents, quality.fit_ranker_on_labels(documents, labels))
-    threshold = quality.strength_quantile(strengths, quality.estimate_reject_share(strengths, labels))
-    return strengths.select(_verdicts(held_out, quality.quality_score(F.col("strength"), threshold)))
+    ranker = quality.fit_ranker_on_labels(documents, labels)
+    strengths = quality.measure_strengths(documents, ranker)
+    threshold = quality.threshold_from_labels(strengths, labels)
+    score = quality.quality_score(F.col("strength"), threshold)
+    return strengths.select(_verdicts(held_out, score))
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

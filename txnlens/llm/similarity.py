@@ -79,7 +79,8 @@ def name_classes(rows: DataFrame, links: DataFrame, id_column: str) -> DataFrame
     ``component_id`` is the least id among the rows that a row reaches, itself included, and
     ``kept`` marks one row with that id in each class.
     """
-    labelled = relabel(rows.withColumn("_class", F.col("original")), "_class", connected_components(links))
+    labelled = rows.withColumn("_class", F.col("original"))
+    labelled = relabel(labelled, "_class", connected_components(links))
     own_id = F.col(id_column)
     rank = F.struct(own_id.isNull(), own_id.alias("id"), "digest", "node")
     firsts = (

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from txnlens.functions.columns import integer_array
 from txnlens.llm.batches import cut_at, map_slices
 from txnlens.llm.rows import whole_text
-from txnlens.llm.tokenization import ID_TYPE, Encoder
+from txnlens.llm.tokenization import ID_TYPE, Encoder, end_to_end
 from txnlens.operators.ordering import sort_evenly
 from txnlens.schemas import require_columns
 from txnlens.sources import files
@@ -73,7 +73,8 @@ class Layout:
 
     def unshuffle(self, compressed: list[bytes], n_ids: int) -> np.ndarray:
         """The block that ``shuffle`` was given."""
-        planes = np.stack([np.frombuffer(zstandard.decompress(one), np.uint8) for one in compressed])
+        unpacked = b"".join(map(zstandard.decompress, compressed))
+        planes = np.frombuffer(unpacked, np.uint8).reshape(len(compressed), -1)
         if self.planes == "bit":
             bits = np.unpackbits(planes, axis=1, count=n_ids)
             planes = np.packbits(bits, axis=0, bitorder="little")
@@ -144,12 +145,12 @@ class TokenFiles:
         stitched = (
             segments.where(~is_whole)
             .groupBy("doc_id", "start", "n_tokens")
-            .agg(F.aggregate(parts, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)))
+            .agg(end_to_end(parts))
         )
         return segments.where(is_whole).drop("position").union(stitched)
 
     def read_range(self, start: int, stop: int) -> np.ndarray:
-        """The ids from position ``start`` up to ``stop``, decoding only the chunks that hold them."""
+        """The ids from position ``start`` up to ``stop``, decoding only their own chunks."""
 
         def overlaps(first: Column) -> Column:
             return (first < stop) & (first + F.col("n_ids") > start)

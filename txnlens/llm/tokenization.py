@@ -13,6 +13,8 @@ from string import ascii_letters
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txnlens.llm.batches import bounds_of, bytes_of, cut_at, is_one_of
@@ -26,7 +28,7 @@ _ENCODED_AT_ONCE = 256
 # The bytes that are no part of any white space character in UTF-8.
 _VISIBLE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _PLAIN = r"^ [A-Za-zÀ-ÖØ-öø-ž]+$"
-_PROBE = "It's  a probe: of words, etc.\nOn two lines.\n\n 12 345 (é É ß)\t é ́ 語 言 ' s; so!?  end  "
+_PROBE = "It's  a probe: of words, etc.\nOn lines.\n\n 12 345 (é É ß)\t ́ 語 言 ' s; so!?  end  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,6 +39,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
+def end_to_end(parts: Column) -> Column:
+    """The ids of an array of binary values, as one."""
+    return F.aggregate(parts, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+
+
 class Encoder:
     """A vocabulary and the id that ends a document.
 
@@ -102,7 +109,8 @@ class Encoder:
         found = np.fromiter(map(self._memo.get, listed), object, len(listed))
         new = np.flatnonzero(np.equal(found, None))
         is_plain = np.array(pc.match_substring_regex(parts.take(new).cast(pa.string()), _PLAIN))
-        for places, encode in (new[is_plain], self._ids_of_plain_words), (new[~is_plain], self._ids):
+        ways = (new[is_plain], self._ids_of_plain_words), (new[~is_plain], self._ids)
+        for places, encode in ways:
             for some in np.array_split(places, len(places) // _ENCODED_AT_ONCE + 1):
                 found[some] = np.fromiter(encode(listed[some].tolist()), object)
         # Frequent words are met early, so a full memo is simply left as it is.

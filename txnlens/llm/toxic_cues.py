@@ -77,7 +77,8 @@ def _leaning_toxic(sample: DataFrame, max_cues: int) -> pa.Table:
     base_rate = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
     toxic, texts = F.col("toxic"), F.col("texts")
     rate = (toxic + base_rate) / (texts + 1)
-    evidence = toxic * F.log(rate / base_rate) + (texts - toxic) * F.log((1 - rate) / (1 - base_rate))
+    evidence = toxic * F.log(rate / base_rate)
+    evidence += (texts - toxic) * F.log((1 - rate) / (1 - base_rate))
     return (
         map_slices(sample, _count_cues, "cue string, toxic bigint, texts bigint")
         .groupBy("cue")
@@ -112,7 +113,7 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cues_in(names: pa.Array, texts: pa.Array) -> pa.Array:
-    """The numbers of each text's cues. A word stands only for the first of its cues in ``names``."""
+    """The numbers of each text's cues. A word stands only for its first cue in ``names``."""
     tokens, unknown = Tokens.of(texts), len(names)
     kinds = word_features(tokens.chains.vocabulary)
     best = np.min([pc.index_in(kind, names).fill_null(unknown) for kind in kinds], axis=0)

@@ -39,7 +39,7 @@ class Tokens:
         return cls(Chains.of(vocabulary, words.codes, owners), owners, starts, ends, len(texts))
 
     def spans(self, marginals: np.ndarray) -> pa.Array:
-        """For each text, its runs of tokens with a marginal of 0.5 or more, scored by their peak."""
+        """Each text's runs of tokens with a marginal of 0.5 or more, scored by their peak."""
         inside = marginals >= 0.5
         firsts = np.flatnonzero(inside & ~self.chains.of_previous(inside))
         lasts = np.flatnonzero(inside & ~self.chains.of_next(inside))

@@ -108,7 +108,7 @@ def fit_tagger(annotated: DataFrame, snippets_per_kind: int = SNIPPETS_PER_KIND)
     """
     require_columns(annotated, ["text", "spans"], "Fitting a tagger")
     proper = F.filter("spans", lambda span: span["start"] < span["end"])
-    texts = annotated.select(whole_text().alias("text"), F.coalesce(proper, F.array()).alias("spans"))
+    texts = annotated.select(whole_text(), F.coalesce(proper, F.array())).toDF("text", "spans")
     snippets = materialize(map_slices(texts, _snippets, _SNIPPETS).distinct(), "snippets")
 
     def first(rows: DataFrame, *order: Column) -> pa.Table:
