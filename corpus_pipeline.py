@@ -19,9 +19,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that rank as low as those labelled poor."""
     labels = read_labels(spark, sf_dir, "quality")
     ranker = quality.fit_ranker_on_labels(docs, labels)
-    strengths = quality.measure_strengths(docs, ranker)
-    share = quality.estimate_reject_share(strengths, labels)
-    return quality.keep_good_documents(docs, ranker, quality.strength_quantile(strengths, share))
+    threshold = quality.threshold_from_labels(quality.measure_strengths(docs, ranker), labels)
+    return quality.keep_good_documents(docs, ranker, threshold)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
