@@ -25,6 +25,7 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text:
         for texts in batches:
             for part in slices(texts):
                 yield compute(texts[part])
+        _return_memory()
 
     _limit_batches(SparkSession.active())
     # Marked so that Spark never copies the call into a filter, where it would run a second time.
@@ -39,7 +40,8 @@ def map_slices(
     """Like ``mapInArrow``, over bounded slices of rows whose ``text`` is never null."""
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return compute(batch[part] for batch in batches for part in slices(batch["text"]))
+        yield from compute(batch[part] for batch in batches for part in slices(batch["text"]))
+        _return_memory()
 
     _limit_batches(rows.sparkSession)
     return rows.mapInArrow(in_slices, schema)
@@ -51,6 +53,11 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
 
 
+def _return_memory() -> None:
+    """Workers are reused, and Arrow would otherwise keep the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of text or binary values end to end, and the bounds of each value among them."""
     wide = values.cast(pa.large_binary())

@@ -22,7 +22,7 @@ from txnlens.llm.batches import bounds_of, bytes_of, cut_at, is_one_of
 ID_TYPE = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_MEMO_BYTES = 80 << 20
+_MEMO_BYTES = 46 << 20
 _MEMO_ENTRY_BYTES = 120
 _ENCODED_AT_ONCE = 256
 # The bytes that are no part of any white space character in UTF-8.

@@ -91,25 +91,17 @@ def _leaning_toxic(sample: DataFrame, max_cues: int) -> pa.Table:
     )
 
 
-def _occurrences(texts: pa.Array) -> pa.Table:
-    """The distinct pairs of ``owner``, a text's number, and a ``cue`` that it holds."""
-    tokens = Tokens.of(texts)
-    words = pa.table({"owner": tokens.owners, "code": tokens.chains.codes})
-    words = words.group_by(["owner", "code"], use_threads=False).aggregate([])
-    kinds = word_features(tokens.chains.vocabulary)
-    pairs = [pa.table({"owner": words["owner"], "cue": kind.take(words["code"])}) for kind in kinds]
-    distinct = pa.concat_tables(pairs).drop_null().group_by(["owner", "cue"], use_threads=False)
-    return distinct.aggregate([])
-
-
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = _occurrences(batch["text"])
-        labelled = found.append_column("label", batch["label"].take(found["owner"]))
-        totals = [("label", "sum"), ("label", "count")]
-        counts = labelled.group_by("cue", use_threads=False).aggregate(totals)
-        named = counts.select(["cue", "label_sum", "label_count"])
-        yield from named.rename_columns(["cue", "toxic", "texts"]).to_batches()
+        tokens, labels = Tokens.of(batch["text"]), batch["label"].to_numpy()
+        for kind in word_features(tokens.chains.vocabulary):
+            cues = kind.dictionary_encode(null_encoding="encode")
+            codes, size = cues.indices.to_numpy().astype(np.int64), len(cues.dictionary)
+            pairs = pc.unique(codes[tokens.chains.codes] * len(batch) + tokens.owners)
+            cue, owner = np.divmod(pairs.to_numpy(), len(batch))
+            toxic = np.bincount(cue[labels[owner] == 1], minlength=size)
+            counts = [cues.dictionary, toxic, np.bincount(cue, minlength=size)]
+            yield pa.record_batch(counts, ["cue", "toxic", "texts"]).drop_null()
 
 
 def _cues_in(names: pa.Array, texts: pa.Array) -> pa.Array:
