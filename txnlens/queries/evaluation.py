@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from txnlens.operators import metrics
 from txnlens.operators.spending import anomaly_threshold, is_above
+from txnlens.plans.model_features import model_features_of_export
 from txnlens.queries import inputs
 from txnlens.sources.scratch import materialize
 
 
 def regression_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """How well a client's rolling mean predicts the amount."""
-    rows = inputs.model_features(inputs.export(spark, tables))
+    rows = model_features_of_export(inputs.export(spark, tables))
     return metrics.regression_metrics(rows, "amount", "weekly_avg")
 
 
 def contamination_flag(spark: SparkSession, tables: str) -> DataFrame:
     """Flag the 2% of payments that lie furthest from their client's rolling mean."""
-    rows = inputs.model_features(inputs.export(spark, tables))
+    rows = model_features_of_export(inputs.export(spark, tables))
     score = F.round(F.abs(F.col("amount") - F.col("weekly_avg")), 4).alias("score")
     scored = materialize(rows.select("id_x", "client_id_x", score), "scores")
     return metrics.add_contamination_flag(scored, "score")
