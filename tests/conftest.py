@@ -1,4 +1,5 @@
 import os
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from pathlib import Path
@@ -45,6 +46,26 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Keep making Spark forget all shuffle output, as it does when an executor is lost."""
+    environment = spark._jsc.sc().env()
+    finished = threading.Event()
+
+    def keep_losing():
+        # The pauses grow, so that a slow machine also gets to finish its stages.
+        pause = 0.2
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.1
+
+    thread = threading.Thread(target=keep_losing)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 def _tables(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)

@@ -1,7 +1,6 @@
 """How queries execute: what they read, what they shuffle, and that lost work is redone right."""
 
 import re
-import threading
 
 import pytest
 
@@ -41,26 +40,6 @@ def test_the_last_pass_is_lean(spark, configure, sample_tables, query, columns,
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
-@pytest.fixture
-def losing_executors(spark):
-    """Keep making Spark forget all shuffle output, as it does when an executor is lost."""
-    environment = spark._jsc.sc().env()
-    finished = threading.Event()
-
-    def keep_losing():
-        # The pauses grow, so that a slow machine also gets to finish its stages.
-        pause = 0.2
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.1
-
-    thread = threading.Thread(target=keep_losing)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("as_if_huge", "losing_executors")
 @pytest.mark.parametrize(
     ("query", "sql"),
