@@ -5,9 +5,10 @@ import re
 import zlib
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.compare import rank_auc
+from tests.compare import assert_same_rows, rank_auc, rows_of
 from tests.llm.corpus import assert_starts_like_sql
 from txnlens.llm import queries, queries_sql
 from txnlens.sources.tables import read_table
@@ -28,6 +29,31 @@ def test_query_matches_its_sql(spark, larger_tables, query, sql):
     assert_starts_like_sql(query(spark, larger_tables), sql, larger_tables)
 
 
+@pytest.mark.parametrize(
+    "query", [queries.benchmark_contamination, queries.license_mentions, queries.url_verdicts]
+)
+def test_no_step_runs_python_or_a_cross_join(spark, sample_tables, monkeypatch, query):
+    steps, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *args):
+        steps.append(writer._df)
+        write(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    steps.append(query(spark, sample_tables))
+    plans = [step._jdf.queryExecution().executedPlan().toString() for step in steps]
+    assert len(plans) > 1
+    assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))
+
+
+@pytest.mark.parametrize("query", [queries.stored_tokens, queries.packed_sequences])
+def test_lost_shuffles_move_no_token(spark, sample_tables, request, query):
+    undisturbed = rows_of(query(spark, sample_tables))
+    request.getfixturevalue("as_if_huge")
+    request.getfixturevalue("losing_executors")
+    assert_same_rows(query(spark, sample_tables), undisturbed)
+
+
 def test_page_texts_are_the_blocks_of_each_article(spark, larger_tables):
     pages = dict(read_table(spark, larger_tables, "pages").select("page_id", "html").collect())
     found = queries.page_texts(spark, larger_tables).collect()

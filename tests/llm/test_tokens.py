@@ -1,5 +1,7 @@
 """Encoding equals the tokenizer's own, and token files give back what was written."""
 
+import subprocess
+import sys
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -49,6 +51,12 @@ def test_a_tokenizer_that_depends_on_context_is_given_whole_texts(tmp_path):
     assert ids.tolist() == ids_of(tokenizer, "One, two.\nThree", 0)
 
 
+def test_a_broadcast_encoder_loads_where_the_package_is_not_installed(spark, tmp_path):
+    shared = Encoder(tokenizer_file("byte_bpe_50k.json"), end_id=7).broadcast(spark)
+    load = "import pickle, sys; sys.modules['txnlens'] = None; pickle.load(open(sys.argv[1], 'rb'))"
+    subprocess.run([sys.executable, "-c", load, shared._path], cwd=tmp_path, check=True)
+
+
 @given(st.lists(st.integers(0, 2**32 - 1), min_size=1), st.sampled_from(["byte", "bit"]))
 def test_planes_give_back_any_block(ids, planes):
     layout = Layout(planes=planes)

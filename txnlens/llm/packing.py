@@ -45,7 +45,7 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int = CAPA
     if capacity < 1:
         raise ValueError(f"A sequence must hold at least one token, not {capacity}")
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
+    shared = encoder.broadcast(documents.sparkSession)
     return map_slices(texts, partial(_pieces, shared, capacity), _PIECES)
 
 

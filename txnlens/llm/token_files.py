@@ -96,7 +96,7 @@ def write_token_files(
     require_columns(documents, ["doc_id", "text"], "Writing token files")
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    shared = spark.sparkContext.broadcast(encoder)
+    shared = encoder.broadcast(spark)
     ordered = sort_evenly(texts, [F.col("doc_id").asc_nulls_last()])
     chunks = map_slices(ordered, partial(_chunks_of_shard, shared, layout), _CHUNK)
     chunks = chunks.withColumn("shard", F.spark_partition_id())

@@ -5,6 +5,7 @@ and checksum without unpacking them.
 """
 
 import os
+import pickle
 import struct
 from itertools import pairwise
 from pathlib import Path
@@ -13,7 +14,8 @@ from string import ascii_letters
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -61,6 +63,10 @@ class Encoder:
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
+    def broadcast(self, spark: SparkSession) -> Broadcast["Encoder"]:
+        """This encoder, for tasks to share."""
+        return spark.sparkContext.broadcast(_WithItsCode(self))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole texts end to end, each text's closed by ``end_id``, and their bounds."""
         if self._tokenizer is None:
@@ -121,6 +127,16 @@ class Encoder:
         return found
 
 
+class _WithItsCode:
+    """Unpickles as the given value even where this package is not installed, like a task's own."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The bounds of the texts, and the places where a word's space or punctuation begins."""
     visible = np.pad(is_one_of(data, _VISIBLE), 1)
