@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -91,13 +91,17 @@ def lookup(
     return joined.select([named(name) for name in facts.columns + added])
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``BROADCAST_SETTING``."""
+    room = spark._jvm.Runtime.getRuntime().maxMemory() // _HEAP_PER_BROADCAST_BYTE
+    return int(spark.conf.get(BROADCAST_SETTING, str(min(DEFAULT_BROADCAST_BYTES, room))))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table, arrays and structs included, is small enough for every executor."""
     if table.isLocal():
         return True
-    spark = table.sparkSession
-    room = spark._jvm.Runtime.getRuntime().maxMemory() // _HEAP_PER_BROADCAST_BYTE
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(min(DEFAULT_BROADCAST_BYTES, room))))
+    limit = broadcast_limit(table.sparkSession)
     sizes = [_bytes_of(named(field.name), field.dataType) for field in table.schema]
     return (table.agg(F.sum(sum(sizes, _WORD_BYTES))).first()[0] or 0) <= limit
 

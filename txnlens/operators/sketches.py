@@ -27,19 +27,43 @@ def _few_partitions(df: DataFrame) -> DataFrame:
     return df.coalesce(shuffle_partitions(df.sparkSession))
 
 
-def _approx_quantiles(value: Column, fractions: Sequence[float], rank_error: float) -> Column:
-    """Aggregate: values of the column, from a KLL sketch (Karnin, Lang and Liberty, 2016)."""
-    sketch = F.kll_sketch_agg_double(value, math.ceil(_SKETCH_FACTOR / rank_error))
-    estimates = F.kll_sketch_get_quantile_double(sketch, F.lit(list(fractions)))
-    return F.when(F.count(value) > 0, estimates)
+def _sketched(
+    df: DataFrame, values: Sequence[Column], fractions: Sequence[float], rank_error: float
+) -> DataFrame:
+    """One row with a struct per value: its ``n``, extremes and estimated ``quantiles``.
+
+    Every task of the scan fills a KLL sketch (Karnin, Lang and Liberty, 2016). They are merged in
+    two levels, so that no task receives them all.
+    """
+    size = math.ceil(_SKETCH_FACTOR / rank_error)
+    share = F.spark_partition_id() % shuffle_partitions(df.sparkSession)
+
+    def partial(value: Column) -> Column:
+        parts = F.count(value), F.min(value), F.max(value), F.kll_sketch_agg_double(value, size)
+        return F.struct(*parts).cast("struct<n: bigint, low: double, high: double, kll: binary>")
+
+    def merged(part: Column) -> Column:
+        sketch = F.kll_merge_agg_double(part["kll"], size)
+        estimates = F.kll_sketch_get_quantile_double(sketch, F.lit(list(fractions)))
+        return F.struct(
+            F.coalesce(F.sum(part["n"]), F.lit(0)).alias("n"),
+            F.min(part["low"]).alias("min_value"),
+            F.max(part["high"]).alias("max_value"),
+            F.when(F.sum(part["n"]) > 0, estimates).alias("quantiles"),
+        )
+
+    names = [f"value_{index}" for index in range(len(values))]
+    parsed = df.select(share, *values).toDF("share", *names)
+    shares = parsed.groupBy("share").agg(*[partial(F.col(name)).alias(name) for name in names])
+    return shares.agg(*[merged(F.col(name)).alias(name) for name in names])
 
 
 def approx_anomaly_threshold(
     payments: DataFrame, fraction: float = ANOMALY_QUANTILE, rank_error: float = RANK_ERROR
 ) -> DataFrame:
     """An amount within ``rank_error`` of the quantile, and the exact count of amounts above it."""
-    estimate = _approx_quantiles(F.col("amount"), [fraction], rank_error)[0]
-    threshold = _few_partitions(payments).agg(estimate).first()[0]
+    (amounts,) = _sketched(payments, [F.col("amount")], [fraction], rank_error).first()
+    (threshold,) = amounts["quantiles"] or [None]
     return payments.agg(
         F.count("amount").alias("n"),
         F.lit(threshold).cast("double").alias("threshold"),
@@ -51,23 +75,12 @@ def approx_summary_statistics(
     df: DataFrame, columns: Sequence[str], rank_error: float = RANK_ERROR
 ) -> DataFrame:
     """Exact count and extremes of each numeric column, and quartiles within ``rank_error``."""
-
-    def figures(name: str) -> Column:
-        value = present_value(df.schema[name]).cast("double")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("n"),
-            F.min(value).alias("min_value"),
-            _approx_quantiles(value, list(QUARTILES.values()), rank_error).alias("quartiles"),
-            F.max(value).alias("max_value"),
-        )
-
-    quartiles = [F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
-    return (
-        _few_partitions(df)
-        .agg(F.array(*map(figures, columns)).alias("columns"))
-        .select(F.inline("columns"))
-        .select("column_name", "n", "min_value", *quartiles, "max_value")
+    values = [present_value(df.schema[name]).cast("double") for name in columns]
+    figures = _sketched(df, values, list(QUARTILES.values()), rank_error)
+    by_name = F.map_from_arrays(F.lit(list(columns)), F.array(*figures.columns))
+    quartiles = [F.col("own.quantiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
+    return figures.select(F.explode(by_name).alias("column_name", "own")).select(
+        "column_name", "own.n", "own.min_value", *quartiles, "own.max_value"
     )
 
 
