@@ -6,8 +6,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The ASCII characters that are neither letters nor digits; everything else belongs to a word.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The ASCII characters that are neither letters nor digits; everything else belongs to a word. They
+# are listed one by one, because Java then looks them up in a table instead of testing each range.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 
 _SEGMENT_WORDS = 256
@@ -40,7 +41,7 @@ def own_windows(worded: DataFrame, length: int) -> DataFrame:
     windows = F.transform(starts, lambda start: F.slice("words", start + 1, length))
     return (
         worded.select("*", F.posexplode(windows).alias("start", "window"))
-        .withColumn("hash", F.xxhash64("window"))
+        .withColumn("hash", F.xxhash64(_hashes(F.col("window"))))
         .drop("words")
     )
 
@@ -59,22 +60,27 @@ def rolling_windows(worded: DataFrame, lengths: Sequence[int]) -> DataFrame:
     kept = [name for name in worded.columns if name != "words"]
     reach = _SEGMENT_WORDS + max(lengths, default=1) - 1
     last = F.greatest(F.size("words") - 1, F.lit(0))
-    segments = F.transform(
-        F.sequence(F.lit(0), last, F.lit(_SEGMENT_WORDS)),
-        lambda first: F.struct(first, F.slice("words", first + 1, reach)),
-    )
     place, length = F.col("place"), F.col("length")
+
+    def segment(first: Column) -> Column:
+        words = F.slice("words", first + 1, reach)
+        return F.struct(first, words, _hashes(words))
+
+    segments = F.transform(F.sequence(F.lit(0), last, F.lit(_SEGMENT_WORDS)), segment)
+    places = F.sequence(F.lit(0), F.least(last, F.lit(_SEGMENT_WORDS - 1)))
     return (
-        worded.select(*kept, F.inline(segments).alias("first", "words"))
+        worded.select(*kept, F.inline(segments).alias("first", "words", "hashes"))
         .withColumn("length", F.explode(F.lit(list(lengths)).cast("array<int>")))
-        .withColumn(
-            "place", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(_SEGMENT_WORDS - 1))))
-        )
+        .withColumn("place", F.explode(places))
         .where(place + length <= F.size("words"))
         .select(
             *kept,
             (F.col("first") + place).alias("start"),
             F.slice("words", place + 1, length).alias("window"),
+            F.xxhash64(F.slice("hashes", place + 1, length)).alias("hash"),
         )
-        .withColumn("hash", F.xxhash64("window"))
     )
+
+
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
