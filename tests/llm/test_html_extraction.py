@@ -45,9 +45,17 @@ def test_the_whole_article_and_nothing_else_is_extracted(layout):
     assert main_text(f"{head}<body>{LAYOUTS[layout]}</body>").split("\n") == BLOCKS
 
 
+def test_a_closing_table_stays_and_a_line_beside_a_lone_block_goes():
+    table = "<table><tr><th>Year<th>Count<tr><td>1<td>2</table>"
+    with_table = main_text(f"<div>{MENU}</div><div>{ARTICLE}{table}</div>")
+    assert with_table.split("\n") == [*BLOCKS, "Year", "Count", "1", "2"]
+    assert main_text(f'<div class="a">{BLOCKS[2]}</div><div class="b">Imprint</div>') == BLOCKS[2]
+
+
 def test_references_are_decoded_and_white_space_is_joined():
     page = '<p> caf&eacute;\n\t&amp;lt; <b>b</b>old&#33; <a href="/">a link</a> in a sentence <img'
     assert main_text(page) == "café &lt; bold! a link in a sentence"
+    assert main_text(f"a&#{'9' * 5000};b") == "a\ufffdb"
 
 
 def test_smoothing_bridges_a_short_line_but_not_a_menu():

@@ -52,8 +52,8 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
         return ""
     ratios = smooth(own_text / [max(line.tags, 1) for line in lines], smoothing)
     is_content = eligible & (ratios >= cluster_threshold(ratios[eligible]))
-    kept = eligible & _fit_to_elements(lines, elements, is_content, own_text)
-    kept &= ~_menus(lines, is_content)
+    homes = _homes(lines, elements, own_text * is_content)
+    kept = eligible & _fit_to(homes, lines, is_content, own_text) & ~_menus(lines, is_content)
     return "\n".join(line.text for line, is_kept in zip(lines, kept) if is_kept)
 
 
@@ -103,10 +103,8 @@ def _outside_furniture(lines: list[Line], elements: list[Element], text: np.ndar
     return eligible & in_article if text[eligible & in_article].any() else eligible
 
 
-def _fit_to_elements(
-    lines: list[Line], elements: list[Element], is_content: np.ndarray, text: np.ndarray
-) -> np.ndarray:
-    """The content regions, grown and cut to the element that holds most of their text."""
+def _homes(lines: list[Line], elements: list[Element], content_text: np.ndarray) -> list[Element]:
+    """The element that holds most of the content regions' text, and siblings that continue it."""
     page = elements[0]
     container, article = {page: page}, {page: None}
     for element in elements[1:]:
@@ -117,28 +115,36 @@ def _fit_to_elements(
         article[element] = element if element.tag == "article" else article[element.parent]
 
     held: Counter[Element] = Counter()
-    for at in np.flatnonzero(is_content):
-        element = lines[at].element
-        held[article[element] or container[element]] += text[at]
+    for line, amount in zip(lines, content_text):
+        held[article[line.element] or container[line.element]] += amount
     is_title = _tagged(lines, {"h1"})
     for element in held:
         if element.tag != "body" and is_title[max(element.first - 1, 0) : element.first + 2].any():
             held[element] *= _TITLE_BONUS
     ((home, most),) = held.most_common(1)
+
     # An article may continue in siblings of its kind: any if they are named, else weighty ones.
-    weighty = [element for element, amount in held.items() if 2 * amount > most]
     is_named = home.tag == "section" or (home.tag == "div" and home.classes)
-    kind = (home.parent, home.tag, home.classes)
-    candidates = elements if is_named else weighty
-    parts = [part for part in candidates if (part.parent, part.tag, part.classes) == kind]
+    candidates = elements if is_named else [part for part in held if 2 * held[part] >= most]
+    return [part for part in candidates if part.kind == home.kind]
 
-    inside = _within(parts, len(lines))
-    is_own = np.array([line.element is home for line in lines]) | (home.tag in ("article", "main"))
-    kept = inside & (is_content | is_own | _tagged(lines, PROSE))
+
+def _fit_to(
+    homes: list[Element], lines: list[Line], is_content: np.ndarray, text: np.ndarray
+) -> np.ndarray:
+    """The content regions, cut to their ``homes`` and grown to the running text in those."""
+    inside = _within(homes, len(lines))
+    longest = lines[np.where(inside, text, -1).argmax()].element
+    is_alike = np.array([line.element.kind == longest.kind for line in lines])
+    is_own = np.array([line.element.kind == homes[0].kind for line in lines])
+    is_running = _tagged(lines, PROSE if homes[0].tag in ("", "body") else PROSE | {"td", "th"})
+    is_declared = homes[0].tag in ("article", "main")
+    kept = inside & (is_content & is_alike | is_own | is_running | is_declared)
+    if not kept.any():
+        return kept
     first, last = np.flatnonzero(kept)[[0, -1]]
     kept[first:last] = inside[first:last]
-    titles = np.flatnonzero(is_title[: first + 1])
-    kept[titles[-1:]] = True
+    kept[np.flatnonzero(_tagged(lines[: first + 1], {"h1"}))[-1:]] = True
     return kept
 
 

@@ -39,6 +39,8 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIPTION = re.compile(r"\S*(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# No character has such a number, and Python refuses to convert very long ones.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
@@ -53,6 +55,11 @@ class Element:
     first: int
     stop: int = 0
 
+    @property
+    def kind(self) -> tuple["Element | None", str, str]:
+        """What siblings that play the same part in a page have in common."""
+        return self.parent, self.tag, self.classes
+
 
 @dataclass(frozen=True)
 class Line:
@@ -67,7 +74,7 @@ class Line:
 def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's lines, and its block elements in the order in which they open, the page first."""
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(_ABSURD_REFERENCE.sub("\ufffd", html))
     parser.close()
     return parser.lines, parser.elements
 
