@@ -59,7 +59,9 @@ def jaccard_classes(
     return classes.select("doc_id", "n_shingles", "component_id", "kept")
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = NEAR_DUPLICATE
+) -> DataFrame:
     """The rows, with all their columns, that ``jaccard_classes`` marks as ``kept``."""
     fates = (
         _classes(documents, similarity, BLOCK_SHINGLES)
@@ -87,8 +89,9 @@ def _classes(documents: DataFrame, similarity: Similarity, block_shingles: int)
     members = originals.join(circles.select("node").distinct(), "node")
     members = materialize(members.select("node", *DOCUMENT_KEY, "n_shingles"), "members")
     shingles = over_texts(partial(_shingles, similarity), "array<bigint>", F.col("text"))
+    keys = {name: F.col(name) for name in DOCUMENT_KEY}
     # A repeated row would give its set once for every copy.
-    sets = lookup(texts, members, DOCUMENT_KEY, "inner").dropDuplicates(["node"])
+    sets = attach(texts, members, keys, "inner").dropDuplicates(["node"])
     sets = materialize(sets.select("node", "n_shingles", shingles.alias("shingles")), "sets")
 
     def links_of(marked: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.functions.columns import named
-from txnlens.operators.joins import lookup
+from txnlens.operators.joins import broadcast_limit, fits_broadcast, lookup
 
 DOCUMENT_KEY = ("id_hash", "text_hash")
 
+_BITMAP_ROW_BYTES = 24
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column with null as the empty text and malformed UTF-8 as U+FFFD."""
@@ -38,5 +40,27 @@ def attach(
     own = [name for name in rows.columns if name.lower() not in added]
     neutral = {f"_own_{index}": name for index, name in enumerate(own)}
     keyed = rows.select(*[named(name).alias(to) for to, name in neutral.items()], *aliased(keys))
-    joined = lookup(keyed, findings, list(keys), how)
+    if how == "left" or fits_broadcast(findings):
+        joined = lookup(keyed, findings, list(keys), how)
+    else:
+        suspects, cleared = _screen(keyed, findings, list(keys))
+        joined = lookup(suspects, findings, list(keys), how)
+        joined = joined.union(cleared) if how == "left_anti" else joined
     return joined.select(*[F.col(to).alias(name) for to, name in neutral.items()], *added)
+
+
+def _screen(rows: DataFrame, findings: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a finding, and those that surely have none and need no shuffle.
+
+    Findings too many to broadcast are summed up in a bitmap of their hashed keys, which has just
+    the size that may be broadcast. Keys must have the same types on both sides.
+    """
+    size = max(broadcast_limit(rows.sparkSession) // _BITMAP_ROW_BYTES, 1)
+    hashed = F.xxhash64(*keys)
+    word, bit = F.pmod(hashed, F.lit(size)), F.shiftrightunsigned(hashed, 58).cast("int")
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_marks")
+    bitmap = findings.groupBy(word.alias("_word")).agg(marks)
+    screened = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    is_suspect = F.getbit(F.coalesce("_marks", F.lit(0)), bit) == 1
+    suspects, cleared = screened.where(is_suspect), screened.where(~is_suspect)
+    return suspects.select(rows.columns), cleared.select(rows.columns)
