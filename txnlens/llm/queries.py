@@ -12,7 +12,7 @@ from txnlens.llm.license_templates import FAMILY_NAMES
 from txnlens.llm.licenses import scan_licenses
 from txnlens.llm.parity_sketches import Similarity
 from txnlens.llm.token_files import write_token_files
-from txnlens.llm.tokenization import Encoder, tokenizer_file
+from txnlens.llm.tokenization import MEMO_BYTES, Encoder, tokenizer_file
 from txnlens.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
 from txnlens.sources.scratch import scratch_path
 from txnlens.sources.tables import read_table
@@ -66,7 +66,8 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents as token files, and return each one's place and checksum from those."""
-    encoder = Encoder(tokenizer_file("word_bpe_49k.json"), end_id=1)
+    # Encoding is all that this job's workers do, so they can spare more memory for it.
+    encoder = Encoder(tokenizer_file("word_bpe_49k.json"), end_id=1, memo_bytes=3 * MEMO_BYTES)
     documents = read_table(spark, tables, "documents")
     stored = write_token_files(documents, scratch_path(spark, "tokens"), encoder).documents()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -23,8 +23,9 @@ from txnlens.llm.batches import bounds_of, bytes_of, cut_at, is_one_of
 
 ID_TYPE = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+# Small enough to leave room for whatever else an application runs in the same workers.
+MEMO_BYTES = 46 << 20
 
-_MEMO_BYTES = 46 << 20
 _MEMO_ENTRY_BYTES = 120
 _ENCODED_AT_ONCE = 256
 # The bytes that are no part of any white space character in UTF-8.
@@ -55,13 +56,13 @@ class Encoder:
     spaces and punctuation. Any other, as told by a probe text, is given whole texts.
     """
 
-    def __init__(self, tokenizer_path: str, end_id: int):
+    def __init__(self, tokenizer_path: str, end_id: int, memo_bytes: int = MEMO_BYTES):
         self.end_id = end_id
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self._tokenizer: Tokenizer | None = None
         self._word_by_word = False
         self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo_room = memo_bytes
 
     def broadcast(self, spark: SparkSession) -> Broadcast["Encoder"]:
         """This encoder, for tasks to share."""
@@ -120,10 +121,10 @@ class Encoder:
             for some in np.array_split(places, len(places) // _ENCODED_AT_ONCE + 1):
                 found[some] = np.fromiter(encode(listed[some].tolist()), object)
         # Frequent words are met early, so a full memo is simply left as it is.
-        if self._memo_bytes < _MEMO_BYTES:
+        if self._memo_room > 0:
             self._memo.update(zip(listed[new], found[new], strict=True))
-            self._memo_bytes += sum(map(len, [*listed[new], *found[new]]))
-            self._memo_bytes += _MEMO_ENTRY_BYTES * len(new)
+            self._memo_room -= sum(map(len, [*listed[new], *found[new]]))
+            self._memo_room -= _MEMO_ENTRY_BYTES * len(new)
         return found
 
 
