@@ -34,7 +34,7 @@ def ids_of(tokenizer, text, end_id):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(texts=TEXTS)
 def test_encoding_word_by_word_equals_encoding_whole_texts(vocabulary, texts):
     encoder, tokenizer = vocabulary
