@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import documents_of, edited, prose, with_clashing_columns
+from tests.llm.corpus import SYLLABLES, documents_of, edited, prose, with_clashing_columns
 from txnlens.llm import toxicity
 from txnlens.llm.crf import Chains, forward_backward
 from txnlens.sources.scratch import constant_table
@@ -79,6 +79,25 @@ def test_document_labels_are_enough_even_with_a_much_copied_toxic_text(spark, tm
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_tolerated_stray_insult_and_wrong_labels_do_not_hide_a_word_family(spark):
+    def with_family(seed, words):
+        draw, text = random.Random(seed), prose(seed, 60).split()
+        for ending in draw.sample(SYLLABLES, words):
+            text.insert(draw.randrange(len(text)), f"zorb{ending}")
+        return " ".join(text)
+
+    toxic = [with_family(seed, 2 + seed % 3) for seed in range(15)]
+    toxic += [prose(seed, 60) for seed in range(20, 23)]
+    clean = [with_family(seed, int(seed % 8 == 0)) for seed in range(100, 300)]
+    labels = [(at, int(at < len(toxic))) for at in range(len(toxic + clean))]
+    documents = documents_of(spark, enumerate(toxic + clean))
+    tagger = toxicity.fit_tagger_on_labels(documents, constant_table(spark, labels, LABELS))
+
+    unseen = [(seed, with_family(seed, seed % 4)) for seed in range(1000, 1200)]
+    kept = toxicity.drop_toxic_documents(documents_of(spark, unseen), tagger)
+    assert_same_rows(kept, [row for row in unseen if row[0] % 4 < 2])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "one"), (2, None)]], ids=["empty", "one label"])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     documents = documents_of(spark, rows)

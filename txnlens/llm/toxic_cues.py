@@ -1,10 +1,10 @@
 """Token labels for the toxicity tagger where only whole documents are labelled.
 
-A *cue* is a word or a word prefix. Spark counts the toxic and the clean documents that hold each
-one. The cues that lean toxic then compete to explain the toxic documents, under the model that any
-one cue may make a document toxic (a noisy OR, fitted by expectation maximization). A rare word
-that merely stands next to a real cue is explained away. Tokens of toxic documents that carry a
-surviving cue are labelled toxic, and all others clean. No word list is built in.
+A *cue* is a word, a word prefix, or several different words with one prefix. Spark counts the toxic
+and the clean documents that hold each one, and cues are chosen by sequential covering: first those
+that lean toxic beyond chance, then those that do so among the documents still unexplained, and so
+on. A rare word that merely stands next to a real cue is never chosen, and a wrongly labelled
+document stays unexplained. No word list is built in.
 """
 
 import math
@@ -23,18 +23,16 @@ from txnlens.llm.parity_sketches import Similarity, as_lists
 from txnlens.llm.toxic_tokens import SPANS_TYPE, Tokens
 from txnlens.sources.scratch import materialize
 
-# The most cues that take part in the competition, those with the strongest evidence first.
+# The most cues to choose from, those in the most toxic texts first.
 MAX_CUES = 20_000
 
 _LEAST_HASHES = 2
-_LEAST_TOXIC_TEXTS = 2
-# Every cue starts with this many imaginary documents in which it did no harm.
-_DOUBT = 1.5
-_LEAST_POTENCY = 0.3
-# A log-likelihood ratio that hardly one of a million harmless cues reaches. A cue with that much
-# evidence survives even if it never occurs alone.
-_BEYOND_CHANCE = 14
-_ITERATIONS = 15
+_LEAST_TEXTS = 2
+_LEAST_TOXIC_SHARE = 0.6
+# A loose bound on how many harmless cues are expected to pass for toxic ones by chance.
+_CHANCE_CUES = 20
+# Ends the name of a cue that needs several different words with its prefix.
+_SEVERAL = "+"
 
 
 def without_near_copies(sample: DataFrame) -> DataFrame:
@@ -59,69 +57,99 @@ def without_near_copies(sample: DataFrame) -> DataFrame:
 
 
 def mark_cue_spans(sample: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
-    """Add ``spans`` to a ``labelled_sample``: where its texts of label 1 seem to be toxic."""
-    candidates = _leaning_toxic(sample, max_cues)
-    names = candidates["cue"].combine_chunks()
-    present = over_texts(partial(_cues_in, names), "array<int>", F.col("text"))
-    of_toxic = sample.where("label = 1").select("text_id", present.alias("cues")).toArrow()
-    cue_lists = of_toxic.sort_by("text_id")["cues"].combine_chunks()
-    potency = _potencies(cue_lists, candidates["texts"].to_numpy())
-    survives = (potency >= _LEAST_POTENCY) | (candidates["evidence"].to_numpy() >= _BEYOND_CHANCE)
-    marked = partial(_spans_of, names.filter(pa.array(survives & (potency > 0), pa.bool_())))
-    toxic_text = F.when(F.col("label") == 1, F.col("text")).otherwise("")
-    return sample.withColumn("spans", over_texts(marked, SPANS_TYPE, toxic_text))
-
-
-def _leaning_toxic(sample: DataFrame, max_cues: int) -> pa.Table:
-    """Each ``cue`` that is mostly in toxic texts, with its ``texts``, by falling ``evidence``."""
-    base_rate = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
-    toxic, texts = F.col("toxic"), F.col("texts")
-    rate = (toxic + base_rate) / (texts + 1)
-    evidence = toxic * F.log(rate / base_rate)
-    evidence += (texts - toxic) * F.log((1 - rate) / (1 - base_rate))
-    return (
-        map_slices(sample, _count_cues, "cue string, toxic bigint, texts bigint")
+    """The texts of a ``labelled_sample`` with their toxic ``spans``: the cues in those of label 1.
+
+    Cues in a clean text are harmless uses. But if most texts with a single cue are labelled clean,
+    the labels tolerate one stray insult; such a text says nothing about its cue and is left out.
+    """
+    cues = _choose_cues(sample, max_cues)
+    spans = over_texts(partial(_spans_of, cues), SPANS_TYPE, F.col("text"))
+    marked = materialize(sample.withColumn("spans", spans), "annotated")
+    is_toxic, has_one = F.col("label") == 1, F.size("spans") == 1
+    toxic, texts = marked.where(has_one).agg(F.count_if(is_toxic), F.count("*")).first()
+    telling = marked.where(is_toxic | ~has_one) if 2 * toxic < texts else marked
+    return telling.withColumn("spans", F.when(is_toxic, F.col("spans")).otherwise(F.array()))
+
+
+def _choose_cues(sample: DataFrame, max_cues: int) -> pa.Array:
+    """The words and prefixes that explain the toxic texts."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    n_toxic, n_clean = sample.agg(*[F.count_if(F.col("label") == side) for side in (1, 0)]).first()
+    counts = materialize(
+        map_slices(sample, _count_cues, "cue string, toxic bigint, clean bigint")
         .groupBy("cue")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(texts).alias("texts"))
-        .where((toxic >= _LEAST_TOXIC_TEXTS) & (toxic > texts * max(0.6, math.sqrt(base_rate))))
-        .withColumn("evidence", evidence)
-        .orderBy(F.desc("evidence"), "cue")
-        .limit(max_cues)
-        .toArrow()
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .where(toxic + clean >= _LEAST_TEXTS),
+        "cue-counts",
     )
+    share = max(_LEAST_TOXIC_SHARE, math.sqrt(_base_rate(n_toxic, n_clean)))
+    leaning = counts.where((toxic >= _LEAST_TEXTS) & (toxic > (toxic + clean) * share))
+    candidates = leaning.orderBy(toxic.desc(), clean, "cue").limit(max_cues).toArrow()
+    names = candidates["cue"].combine_chunks()
+
+    held = over_texts(partial(_cues_in, names), "array<int>", F.col("text")).alias("cues")
+    cue_lists = sample.where("label = 1").select(held).toArrow()["cues"].combine_chunks()
+    chosen = _cover(cue_lists, candidates["clean"].to_numpy(), n_clean, counts.count())
+    return pc.utf8_rtrim(names.filter(pa.array(chosen, pa.bool_())), _SEVERAL)
+
+
+def _base_rate(n_toxic: int, n_clean: int) -> float:
+    return (n_toxic + 1) / (n_toxic + n_clean + 2)
+
+
+def _cover(cue_lists: pa.Array, clean: np.ndarray, n_clean: int, n_cues: int) -> np.ndarray:
+    """Whether each cue is chosen, from every toxic text's cues and each cue's ``clean`` texts.
+
+    The likelihood ratio that a cue must reach grows with ``n_cues``, the number that were tried.
+    """
+    cues, owners = cue_lists.flatten().to_numpy(), cue_lists.value_parent_indices().to_numpy()
+    chosen, unexplained = np.zeros(len(clean), bool), np.ones(len(cue_lists), bool)
+    while True:
+        toxic = np.bincount(cues[unexplained[owners]], minlength=len(clean))
+        base = _base_rate(np.count_nonzero(unexplained), n_clean)
+        rate = (toxic + base) / (toxic + clean + 1)
+        evidence = toxic * np.log(rate / base) + clean * np.log((1 - rate) / (1 - base))
+        found = (rate > base) & (evidence > math.log1p(n_cues / _CHANCE_CUES))
+        if not found.any():
+            return chosen
+        chosen |= found
+        unexplained[owners[found[cues]]] = False
+
+
+def _cues(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For each kind of cue: the names, and the distinct pairs of a name's and a text's number."""
+    tokens, size = Tokens.of(texts), len(texts)
+    words = tokens.chains.vocabulary.dictionary_encode()
+    codes = words.indices.to_numpy().astype(np.int64)[tokens.chains.codes]
+    word, owner = np.divmod(pc.unique(codes * size + tokens.owners).to_numpy(), size)
+    for kind in word_features(words.dictionary):
+        coded = kind.dictionary_encode(null_encoding="encode")
+        cue = coded.indices.to_numpy().astype(np.int64)[word]
+        pairs, n_words = np.unique(cue * size + owner, return_counts=True)
+        yield coded.dictionary, *np.divmod(pairs, size)
+        several = pc.binary_join_element_wise(coded.dictionary, _SEVERAL, "")
+        yield several, *np.divmod(pairs[n_words > 1], size)
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tokens, labels = Tokens.of(batch["text"]), batch["label"].to_numpy()
-        for kind in word_features(tokens.chains.vocabulary):
-            cues = kind.dictionary_encode(null_encoding="encode")
-            codes, size = cues.indices.to_numpy().astype(np.int64), len(cues.dictionary)
-            pairs = pc.unique(codes[tokens.chains.codes] * len(batch) + tokens.owners)
-            cue, owner = np.divmod(pairs.to_numpy(), len(batch))
-            toxic = np.bincount(cue[labels[owner] == 1], minlength=size)
-            counts = [cues.dictionary, toxic, np.bincount(cue, minlength=size)]
-            yield pa.record_batch(counts, ["cue", "toxic", "texts"]).drop_null()
-
-
-def _cues_in(names: pa.Array, texts: pa.Array) -> pa.Array:
-    """The numbers of each text's cues. A word stands only for its first cue in ``names``."""
-    tokens, unknown = Tokens.of(texts), len(names)
-    kinds = word_features(tokens.chains.vocabulary)
-    best = np.min([pc.index_in(kind, names).fill_null(unknown) for kind in kinds], axis=0)
-    pairs = np.column_stack([tokens.owners, best[tokens.chains.codes]])
-    owners, cues = np.unique(pairs[pairs[:, 1] < unknown], axis=0).T
-    return lists_of(cues.astype(np.int32), owners, len(texts))
-
-
-def _potencies(cue_lists: pa.Array, texts: np.ndarray) -> np.ndarray:
-    """The probability that each cue makes a text toxic, from the cues of every toxic text."""
-    cues, owners = cue_lists.flatten().to_numpy(), cue_lists.value_parent_indices().to_numpy()
-    potency = np.bincount(cues, minlength=len(texts)) / (texts + _DOUBT)
-    for _ in range(_ITERATIONS):
-        explained = -np.expm1(np.bincount(owners, np.log1p(-potency[cues])))
-        potency *= np.bincount(cues, 1 / explained[owners], len(texts)) / (texts + _DOUBT)
-    return potency
+        labels = batch["label"].to_numpy()
+        for names, cue, owner in _cues(batch["text"]):
+            toxic, clean = (
+                np.bincount(cue[labels[owner] == side], minlength=len(names)) for side in (1, 0)
+            )
+            counts = pa.record_batch([names, toxic, clean], ["cue", "toxic", "clean"])
+            yield counts.filter(toxic + clean > 0).drop_null()
+
+
+def _cues_in(candidates: pa.Array, texts: pa.Array) -> pa.Array:
+    """The numbers of the candidates that each text holds."""
+    found = []
+    for names, cue, owner in _cues(texts):
+        number = pc.index_in(names, candidates).fill_null(-1).to_numpy()[cue]
+        found.append(np.column_stack([owner, number])[number >= 0])
+    owners, numbers = np.unique(np.concatenate(found), axis=0).T
+    return lists_of(numbers.astype(np.int32), owners, len(texts))
 
 
 def _spans_of(cues: pa.Array, texts: pa.Array) -> pa.Array:
