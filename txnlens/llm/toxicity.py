@@ -139,7 +139,7 @@ def fit_tagger_on_labels(
     tokens are labelled as described in ``toxic_cues``.
     """
     sample = without_near_copies(labelled_sample(documents, labels, texts_per_class))
-    tagger = fit_tagger(materialize(mark_cue_spans(sample), "annotated"))
+    tagger = fit_tagger(mark_cue_spans(sample))
     return tagger.pooled_for(sample) if len(tagger.crf.features) else tagger
 
 
