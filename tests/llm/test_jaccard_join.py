@@ -2,8 +2,9 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tests.llm.corpus import documents_of, edited, least_reachable, prose, with_
 from tests.settings import AS_IF_HUGE, session_settings
 from txnlens.llm.batches import mix
 from txnlens.llm.jaccard_join import BLOCK_SHINGLES, drop_near_duplicates, jaccard_classes
+from txnlens.llm.jaccard_links import count_links
 from txnlens.llm.parity_sketches import Similarity, compact_sketches
 
 
@@ -40,8 +42,8 @@ def brute_force(texts, similarity):
         for (a, left), (b, right) in combinations(enumerate(sets), 2)
         if (shared := len(left & right)) and shared >= threshold * (len(left) + len(right) - shared)
     ]
-    least = least_reachable(range(len(sets)), links)
-    return [(at, len(one), least[at], least[at] == at) for at, one in enumerate(sets)]
+    least, n_links = least_reachable(range(len(sets)), links), Counter(chain(*links))
+    return [(at, len(one), least[at], least[at] == at, n_links[at]) for at, one in enumerate(sets)]
 
 
 @pytest.mark.parametrize(
@@ -53,7 +55,13 @@ def test_classes_equal_brute_force(spark, similarity, settings, block):
     texts = hard_texts()
     with session_settings(spark, settings):
         found = jaccard_classes(documents_of(spark, enumerate(texts)), similarity, block)
-        assert_same_rows(found, brute_force(texts, similarity))
+        assert_same_rows(found, [row[:-1] for row in brute_force(texts, similarity)])
+
+
+def test_link_counts_equal_brute_force(spark):
+    texts = hard_texts() + [edited(prose(5, 600), seed, 1 + seed % 8) for seed in range(80)]
+    documents = with_clashing_columns(documents_of(spark, enumerate(texts)))
+    assert_same_rows(count_links(documents, block_shingles=6000), brute_force(texts, Similarity()))
 
 
 @given(
@@ -88,5 +96,6 @@ def test_one_row_of_each_class_stays_even_among_repeated_rows(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(5, text), (9, other), *blank])
 
 
-def test_empty_table(spark):
-    assert rows_of(jaccard_classes(documents_of(spark, []))) == []
+@pytest.mark.parametrize("join", [jaccard_classes, count_links])
+def test_empty_table(spark, join):
+    assert rows_of(join(documents_of(spark, []))) == []

@@ -14,11 +14,13 @@ A pair is skipped only if it is provably dissimilar or already connected, so the
 of the full join. Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -44,6 +46,24 @@ _BANDS_PER_SET = 2
 _SET_OVERHEAD = 64
 
 
+class Circles(NamedTuple):
+    """The candidates of the join: any two similar sets are ``members`` of one circle at least.
+
+    ``rows`` are the documents as ``collapse_copies`` marks them, ``members`` the distinct
+    ``(anchor, node)``, and ``sets`` each member's ``node, n_shingles, shingles``.
+    """
+
+    rows: DataFrame
+    members: DataFrame
+    sets: DataFrame
+
+    def tiles(self, marked: DataFrame, block_shingles: int) -> GroupedData:
+        """Members that have a ``class`` and ``is_probe``, with their sets, in bounded groups."""
+        weight = F.col("n_shingles") + _SET_OVERHEAD
+        tiles = cut_into_tiles(marked.join(self.sets, "node"), ["anchor"], weight, block_shingles)
+        return tiles.groupBy("anchor", *TILE)
+
+
 def jaccard_classes(
     documents: DataFrame,
     similarity: Similarity = NEAR_DUPLICATE,
@@ -55,7 +75,7 @@ def jaccard_classes(
     ``kept`` marks one row with that id per class, even among repeated rows. A text without words
     is similar to nothing, not even to another one. A null id ranks last.
     """
-    classes = _classes(documents, similarity, block_shingles)
+    classes = connect(find_circles(documents, similarity), similarity, block_shingles)
     return classes.select("doc_id", "n_shingles", "component_id", "kept")
 
 
@@ -64,7 +84,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows, with all their columns, that ``jaccard_classes`` marks as ``kept``."""
     fates = (
-        _classes(documents, similarity, BLOCK_SHINGLES)
+        connect(find_circles(documents, similarity), similarity, BLOCK_SHINGLES)
         .groupBy(*DOCUMENT_KEY)
         .agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays"))
     )
@@ -77,7 +97,8 @@ def drop_near_duplicates(
     return untouched.union(copies.dropDuplicates(["doc_id", "text"]))
 
 
-def _classes(documents: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def find_circles(documents: DataFrame, similarity: Similarity) -> Circles:
+    """Sketch every text, and join the sketches."""
     require_columns(documents, ["doc_id", "text"], "The Jaccard join")
     texts = documents.select("doc_id", *aliased(document_key()), whole_text().alias("text"))
     sketched = over_texts(partial(_sketch, similarity), _SKETCHED, F.col("text"))
@@ -93,21 +114,42 @@ def _classes(documents: DataFrame, similarity: Similarity, block_shingles: int)
     # A repeated row would give its set once for every copy.
     sets = attach(texts, members, keys, "inner").dropDuplicates(["node"])
     sets = materialize(sets.select("node", "n_shingles", shingles.alias("shingles")), "sets")
+    return Circles(rows, circles, sets)
+
+
+def connect(circles: Circles, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Verify just enough pairs to give each of the rows its ``component_id`` and ``kept``."""
 
     def links_of(marked: DataFrame) -> DataFrame:
-        weight = F.col("n_shingles") + _SET_OVERHEAD
-        tiles = cut_into_tiles(marked.join(sets, "node"), ["anchor"], weight, block_shingles)
-        found = tiles.groupBy("anchor", *TILE).applyInArrow(
+        found = circles.tiles(marked, block_shingles).applyInArrow(
             lambda tile: _link_tile(similarity, tile), "a bigint, b bigint"
         )
         return materialize(found, "links")
 
-    node = F.col("node")
-    links = links_of(circles.withColumns({"class": node, "is_probe": node == F.col("anchor")}))
-    unsettled = materialize(_with_strays(circles, connected_components(links)), "unsettled")
+    members, node = circles.members, F.col("node")
+    links = links_of(members.withColumns({"class": node, "is_probe": node == F.col("anchor")}))
+    unsettled = materialize(_with_strays(members, connected_components(links)), "unsettled")
     if not unsettled.isEmpty():
         links = links.union(links_of(unsettled))
-    return name_classes(rows, links, "doc_id")
+    return name_classes(circles.rows, links, "doc_id")
+
+
+def similar_in_tile(
+    similarity: Similarity, tile: pa.Table, classes: np.ndarray
+) -> Iterator[tuple[int, int]]:
+    """The similar pairs of a tile's rows whose ``classes`` differ; the caller may merge those."""
+    sets = [row.values.to_numpy().view(np.uint64) for row in tile["shingles"]]
+    sizes, sketches = tile["n_shingles"].to_numpy(), compact_sketches(sets)
+    low, high = (tile[end][0].as_py() for end in TILE)
+    blocks = tile["block"].to_numpy()
+    for probe in np.flatnonzero(blocks == low):
+        others = np.flatnonzero((blocks == high) & (classes != classes[probe]))
+        others = others[others > probe] if low == high else others
+        hamming = np.bitwise_count(sketches[others] ^ sketches[probe]).sum(axis=1, dtype=np.int64)
+        at_least = np.maximum(hamming, np.abs(sizes[others] - sizes[probe]))
+        for other in others[at_least <= similarity.allowed_difference(sizes[probe], sizes[others])]:
+            if classes[other] != classes[probe] and similarity.holds(sets[probe], sets[other]):
+                yield probe, other
 
 
 def _sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
@@ -186,19 +228,9 @@ def _with_strays(circles: DataFrame, labels: DataFrame) -> DataFrame:
 def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     """Verified links that connect whatever is similar in one tile: fewer links than members."""
     nodes, classes = tile["node"].to_numpy(), tile["class"].to_numpy().copy()
-    sets = [row.values.to_numpy().view(np.uint64) for row in tile["shingles"]]
-    sizes, sketches = tile["n_shingles"].to_numpy(), compact_sketches(sets)
-    low, high = (tile[end][0].as_py() for end in TILE)
-    blocks = tile["block"].to_numpy()
     links = []
-    for probe in np.flatnonzero(blocks == low):
-        others = np.flatnonzero((blocks == high) & (classes != classes[probe]))
-        others = others[others > probe] if low == high else others
-        hamming = np.bitwise_count(sketches[others] ^ sketches[probe]).sum(axis=1, dtype=np.int64)
-        at_least = np.maximum(hamming, np.abs(sizes[others] - sizes[probe]))
-        for other in others[at_least <= similarity.allowed_difference(sizes[probe], sizes[others])]:
-            if classes[other] != classes[probe] and similarity.holds(sets[probe], sets[other]):
-                classes[classes == classes[other]] = classes[probe]
-                links.append((probe, other))
+    for probe, other in similar_in_tile(similarity, tile, classes):
+        classes[classes == classes[other]] = classes[probe]
+        links.append((probe, other))
     a, b = nodes[np.array(links, np.int64).reshape(-1, 2).T]
     return pa.table({"a": a, "b": b})
