@@ -33,6 +33,8 @@ _WINDOW = 1.6
 _QUERIES_AT_ONCE = 128
 _HUB_SAMPLE = 1024
 _NO_CLUMP = -1
+# Routing rounds to this many steps per unit. Sums of such whole numbers are exact in any order.
+_GRID = 1 << 18
 _ROUTED = "node bigint, copies bigint, cells array<bigint>, clump int"
 
 
@@ -79,6 +81,13 @@ class CollisionSearch:
         """Gaussian directions as columns: the same in every task, independent between purposes."""
         return np.random.default_rng([self.seed, purpose]).standard_normal((dimension, count))
 
+    def cells(self, units: np.ndarray, routings: int, signs: int) -> np.ndarray:
+        """Each unit vector's cell in every routing, exactly the same in whichever task asks."""
+        size, dimension = units.shape
+        planes = self.directions(dimension, routings * signs, purpose=0)
+        sides = np.rint(units * _GRID) @ np.rint(planes * _GRID) > 0
+        return sides.reshape(size, routings, signs) @ (1 << np.arange(signs)) + (dimension << signs)
+
 
 DEFAULT_SEARCH = CollisionSearch()
 
@@ -100,7 +109,8 @@ def embedding_classes(vectors: DataFrame, search: CollisionSearch = DEFAULT_SEAR
     rows = collapse_copies(rows, "vectors")
     originals = rows.where((F.col("node") == F.col("original")) & F.col("digest").isNotNull())
 
-    found = materialize(_neighbours(_route(originals, search), search), "neighbours")
+    size = originals.count()
+    found = materialize(_neighbours(_route(originals, size, search), size, search), "neighbours")
     totals = found.groupBy(F.col("node").alias("original")).agg(F.sum("links").alias("links"))
     classes = name_classes(rows, found.select("node", "neighbour").toDF("a", "b"), "vec_id")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -108,9 +118,8 @@ def embedding_classes(vectors: DataFrame, search: CollisionSearch = DEFAULT_SEAR
     return counted.select("vec_id", n_links.alias("n_links"), "component_id", "kept")
 
 
-def _route(originals: DataFrame, search: CollisionSearch) -> DataFrame:
+def _route(originals: DataFrame, size: int, search: CollisionSearch) -> DataFrame:
     """Store the vectors with their cell in every routing, and their clump."""
-    size = originals.count()
     sample = originals.orderBy("digest").limit(_HUB_SAMPLE).select("embedding").toArrow()
     route = partial(_with_cells, search, search.routing(size), _hubs(sample, size, search))
     schema = f"{_ROUTED}, embedding {originals.schema['embedding'].dataType.simpleString()}"
@@ -160,9 +169,7 @@ def _with_cells(
     for batch in batches:
         for rows, units in _by_length(pa.table(batch)):
             size, dimension = units.shape
-            sides = units @ search.directions(dimension, routings * signs, purpose=0) > 0
-            cells = sides.reshape(size, routings, signs) @ (1 << np.arange(signs))
-            cells += dimension << signs
+            cells = search.cells(units, routings, signs)
             clump = np.full(size, _NO_CLUMP, np.int32)
             for number, hub in enumerate(hubs):
                 if len(hub) == dimension:
@@ -172,10 +179,11 @@ def _with_cells(
             yield from routed.to_batches()
 
 
-def _neighbours(routed: DataFrame, search: CollisionSearch) -> DataFrame:
+def _neighbours(routed: DataFrame, size: int, search: CollisionSearch) -> DataFrame:
     """Rows of ``node, links, neighbour``: a node's ``links`` add up, and its neighbours connect."""
     cell = ["routing", "cell"]
-    members = routed.select("*", F.posexplode("cells").alias(*cell))
+    # Tiles work the other cells out again: sent along, they would grow with the routings squared.
+    members = routed.select("*", F.posexplode("cells").alias(*cell)).drop("cells")
     in_clump = F.col("clump") != _NO_CLUMP
     main = members.where(in_clump).groupBy(*cell).agg(F.mode("clump").alias("main_clump"))
     members = lookup(members, materialize(main, "main-clumps"), cell)
@@ -184,7 +192,8 @@ def _neighbours(routed: DataFrame, search: CollisionSearch) -> DataFrame:
         cut_into_tiles(members.drop("main_clump"), cell, F.lit(1), search.block_vectors)
         .groupBy(*cell, *TILE)
         .applyInArrow(
-            lambda tile: _link_tile(search, tile), "node bigint, links bigint, neighbour bigint"
+            lambda tile: _link_tile(search, search.routing(size), tile),
+            "node bigint, links bigint, neighbour bigint",
         )
     )
     clumped = routed.where(in_clump)
@@ -196,10 +205,10 @@ def _neighbours(routed: DataFrame, search: CollisionSearch) -> DataFrame:
     return compared.union(within.select("node", F.col("all") - F.col("copies"), "least"))
 
 
-def _link_tile(search: CollisionSearch, tile: pa.Table) -> pa.Table:
+def _link_tile(search: CollisionSearch, routing: tuple[int, int], tile: pa.Table) -> pa.Table:
     ((_, units),) = _by_length(tile)
     nodes, copies, clumps = (tile[name].to_numpy() for name in ("node", "copies", "clump"))
-    cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1)
+    cells = search.cells(units, *routing)
     links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for queries, others, collided in _candidates(search, tile, units):
         linked = collided & (units[queries] @ units[others].T >= search.threshold)
