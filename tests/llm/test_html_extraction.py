@@ -36,6 +36,17 @@ LAYOUTS = {
     "page in a form": f"<form>{MENU}<div>{ARTICLE}</div><select><option>One</select></form>",
     "bare": f"{MENU}{ARTICLE}<form><p>{NOTE}</form><div hidden><p>{NOTE}</div>",
 }
+PARAGRAPHS = [prose(20 + n, 60) for n in range(4)]
+START, REST = ("<p>{}</p><p>{}</p>".format(*PARAGRAPHS[at : at + 2]) for at in (0, 2))
+SPREAD = {
+    "nameless divs": f"{TITLE}<div>{START}</div><div>{REST}</div>",
+    "sections": f"{TITLE}<section><div>{START}</div></section><section><div>{REST}</div></section>",
+    "lead and body": f'{TITLE}<div class="lead">{START}</div><div class="body">{REST}</div>',
+    "title in the lead": f'<div class="lead">{TITLE}{START}</div><div class="body">{REST}</div>',
+    "title in a section": f"<section>{TITLE}<div>{START}</div></section>"
+    f"<section><div>{REST}</div></section>",
+    "interrupted": f"{TITLE}<div>{START}</div><aside><p>{NOTE}</aside>{MENU}<div>{REST}</div>",
+}
 FRAGMENTS = "<p> </p> <div> </div> <a href=x> </a> <li> <td> <svg> <script> <!-- --> <![x < & &#0;"
 
 
@@ -45,6 +56,44 @@ def test_the_whole_article_and_nothing_else_is_extracted(layout):
     assert main_text(f"{head}<body>{LAYOUTS[layout]}</body>").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("around", ["main", "div", "body"])
+@pytest.mark.parametrize("after", ["", f"<div>{TALK}</div>"], ids=["alone", "with comments"])
+@pytest.mark.parametrize("layout", SPREAD)
+def test_a_story_spread_over_several_containers_is_whole(layout, after, around):
+    page = f"<{around}>{SPREAD[layout]}{after}</{around}>"
+    assert main_text(page).split("\n") == [BLOCKS[0], *PARAGRAPHS]
+
+
+def test_short_sections_of_a_story_stay_and_text_outside_its_main_element_goes():
+    page = (
+        f"<main>{TITLE}<section><div>{START}</div></section>"
+        f"<section><h2>More</h2><div>{REST}</div></section>"
+        f"<section><h2>Last</h2><div><p>Short.<p>The end.</div></section></main><div><p>{NOTE}"
+    )
+    expected = [BLOCKS[0], *PARAGRAPHS[:2], "More", *PARAGRAPHS[2:], "Last", "Short.", "The end."]
+    assert main_text(page).split("\n") == expected
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{}{}<div>{}</div></div>",
+        "<main>{}<section>{}</section><section>{}</section></main>",
+        '<main>{}<div class="lead">{}</div><div class="body">{}</div></main>',
+    ],
+)
+def test_questions_that_look_like_bylines_stay(layout):
+    answers = "".join(f"<div><b>Why?</b><p>{answer}</div>" for answer in PARAGRAPHS[2:])
+    page = layout.format(TITLE, START, answers)
+    expected = [BLOCKS[0], *PARAGRAPHS[:2], "Why?", PARAGRAPHS[2], "Why?", PARAGRAPHS[3]]
+    assert main_text(page).split("\n") == expected
+
+
+def test_loose_paragraphs_and_a_closing_list_in_its_own_container_stay():
+    page = f"<main>{TITLE}<div>{START}</div>{REST}<div><h2>List</h2><ul><li>a<li>b</ul></div>"
+    assert main_text(page).split("\n") == [BLOCKS[0], *PARAGRAPHS, "List", "a", "b"]
+
+
 def test_a_closing_table_stays_and_a_line_beside_a_lone_block_goes():
     table = "<table><tr><th>Year<th>Count<tr><td>1<td>2</table>"
     with_table = main_text(f"<div>{MENU}</div><div>{ARTICLE}{table}</div>")

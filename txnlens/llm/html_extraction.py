@@ -4,8 +4,8 @@ Each line's ratio of unlinked text to tags is smoothed with a Gaussian kernel, a
 ratios are split into a high and a low cluster. Runs of high lines are the content regions.
 
 Ratios alone lose an article's short first and last lines, and take a long reader comment for
-content. So whatever a page marks as furniture counts as markup without text, and the regions are
-fitted to the element that holds most of their text.
+content. So whatever a page marks as furniture counts as markup without text, and every region of
+the story is fitted to the element that holds it, over however many elements the story is spread.
 """
 
 from collections import Counter
@@ -23,8 +23,10 @@ from txnlens.schemas import require_columns
 SMOOTHING = 1.0
 
 _MENU_LINK_SHARE = 0.6
-# Text that begins at the page's title counts this many times as much as any other.
+# In choosing the story's core, text that begins at the page's title counts this many times.
 _TITLE_BONUS = 4
+# Elements by which a page says where its story begins and ends.
+_DECLARED = ("article", "main")
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
@@ -50,10 +52,12 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     own_text = unlinked * eligible
     if not own_text.any():
         return ""
-    ratios = smooth(own_text / [max(line.tags, 1) for line in lines], smoothing)
-    is_content = eligible & (ratios >= cluster_threshold(ratios[eligible]))
-    homes = _homes(lines, elements, own_text * is_content)
-    kept = eligible & _fit_to(homes, lines, is_content, own_text) & ~_menus(lines, is_content)
+    own_ratios = own_text / [max(line.tags, 1) for line in lines]
+    ratios = smooth(own_ratios, smoothing)
+    threshold = cluster_threshold(ratios[eligible])
+    is_content = eligible & (ratios >= threshold)
+    in_story = _story(lines, elements, own_text, is_content, own_ratios >= threshold)
+    kept = eligible & in_story & ~_menus(lines, is_content)
     return "\n".join(line.text for line, is_kept in zip(lines, kept) if is_kept)
 
 
@@ -88,7 +92,7 @@ def _tagged(lines: list[Line], tags: frozenset[str] | set[str]) -> np.ndarray:
 
 def _outside_furniture(lines: list[Line], elements: list[Element], text: np.ndarray) -> np.ndarray:
     """The lines that the page's own markup leaves as possible content."""
-    articles = [element for element in elements if element.tag in ("article", "main")]
+    articles = [element for element in elements if element.tag in _DECLARED]
     in_article = _within([article for article in articles if not article.marks], len(lines))
     is_title, half = _tagged(lines, {"h1"}), text.sum() / 2
 
@@ -103,8 +107,68 @@ def _outside_furniture(lines: list[Line], elements: list[Element], text: np.ndar
     return eligible & in_article if text[eligible & in_article].any() else eligible
 
 
-def _homes(lines: list[Line], elements: list[Element], content_text: np.ndarray) -> list[Element]:
-    """The element that holds most of the content regions' text, and siblings that continue it."""
+def _story(
+    lines: list[Line],
+    elements: list[Element],
+    text: np.ndarray,
+    is_content: np.ndarray,
+    is_dense: np.ndarray,
+) -> np.ndarray:
+    """The lines of the story. A line ``is_dense`` if its ratio is high even without smoothing."""
+    size, holders = len(lines), _holders(lines, elements)
+    core = _core(lines, holders, text * is_content)
+    title = _title(lines, core)
+    lineage = [core]
+    while lineage[-1].parent:
+        lineage.append(lineage[-1].parent)
+    frame = _frame(lineage, title)
+    in_core, in_frame = _within([core], size), _within([frame], size)
+
+    like_core = in_core | _within(_repeats([core], elements), size)
+    # Inside the frame, a wrapper that has a name would be named for comments if it held them.
+    comments = [
+        entry
+        for entry in _unmarked_comments(lines, elements, lineage, is_dense)
+        if not (entry.parent.classes and frame.first <= entry.first < frame.stop)
+    ]
+    is_comment = ~like_core & _within(comments, size)
+    in_reach = in_frame | like_core
+    if frame.tag not in _DECLARED:
+        # The page does not say where its story ends, so that may run on as far as the comments.
+        stop = min(frame.stop + np.flatnonzero(is_comment[frame.stop :]), default=size)
+        in_reach[title:stop] = True
+    in_reach &= ~is_comment
+    longest = lines[np.where(in_core, text, -1).argmax()].element
+    is_text = np.where(
+        in_frame,
+        is_dense | _tagged(lines, PROSE - HEADINGS),
+        is_dense & _tagged(lines, {"p", longest.tag}),
+    )
+    regions = in_reach & is_content & is_text
+
+    holding = {holder for holder, is_region in zip(holders, regions) if is_region}
+    homes = [core, *holding.difference(lineage)]
+    homes += [part for part in _repeats(homes, elements) if part.tag != "article"]
+    inside, kinds = in_reach & _within(homes, size), {home.kind for home in homes}
+    is_alike = np.array([line.element.kind == longest.kind for line in lines])
+    is_own = np.array([line.element.kind in kinds for line in lines])
+    is_running = _tagged(lines, PROSE if core.tag in ("", "body") else PROSE | {"td", "th"})
+    is_fitting = is_content & is_alike | is_own | is_running | (core.tag in _DECLARED)
+    kept = regions | inside & is_fitting
+    if frame.tag not in ("", "body"):
+        kept |= is_running & np.array([holder is frame for holder in holders])
+    if frame.tag in _DECLARED:
+        kept[title:] |= (in_frame & in_reach & is_running & ~_tagged(lines, HEADINGS))[title:]
+    if len(places := np.flatnonzero(kept & (text > 0))):
+        between = slice(places[0], places[-1])
+        kept[between] |= (inside | in_reach & is_running)[between]
+    if title is not None:
+        kept[title] = True
+    return kept
+
+
+def _holders(lines: list[Line], elements: list[Element]) -> list[Element]:
+    """For each line, the article around it, or else the innermost container."""
     page = elements[0]
     container, article = {page: page}, {page: None}
     for element in elements[1:]:
@@ -113,39 +177,69 @@ def _homes(lines: list[Line], elements: list[Element], content_text: np.ndarray)
         groups = element.tag in CONTAINERS and not is_paragraph
         container[element] = element if groups else container[element.parent]
         article[element] = element if element.tag == "article" else article[element.parent]
+    return [article[line.element] or container[line.element] for line in lines]
+
 
+def _core(lines: list[Line], holders: list[Element], content_text: np.ndarray) -> Element:
+    """The holder of most of the content regions' text, around which the story is looked for."""
     held: Counter[Element] = Counter()
-    for line, amount in zip(lines, content_text):
-        held[article[line.element] or container[line.element]] += amount
+    for holder, amount in zip(holders, content_text):
+        held[holder] += amount
     is_title = _tagged(lines, {"h1"})
     for element in held:
         if element.tag != "body" and is_title[max(element.first - 1, 0) : element.first + 2].any():
             held[element] *= _TITLE_BONUS
-    ((home, most),) = held.most_common(1)
+    return max(held, key=held.get)
 
-    # An article may continue in siblings of its kind: any if they are named, else weighty ones.
-    is_named = home.tag == "section" or (home.tag == "div" and home.classes)
-    candidates = elements if is_named else [part for part in held if 2 * held[part] >= most]
-    return [part for part in candidates if part.kind == home.kind]
 
+def _title(lines: list[Line], core: Element) -> int | None:
+    """The line of the first ``h1`` in the core, or else of the last one before it."""
+    titles = np.flatnonzero(_tagged(lines[: core.stop], {"h1"}))
+    return min(titles[titles >= core.first], default=max(titles, default=None))
 
-def _fit_to(
-    homes: list[Element], lines: list[Line], is_content: np.ndarray, text: np.ndarray
-) -> np.ndarray:
-    """The content regions, cut to their ``homes`` and grown to the running text in those."""
-    inside = _within(homes, len(lines))
-    longest = lines[np.where(inside, text, -1).argmax()].element
-    is_alike = np.array([line.element.kind == longest.kind for line in lines])
-    is_own = np.array([line.element.kind == homes[0].kind for line in lines])
-    is_running = _tagged(lines, PROSE if homes[0].tag in ("", "body") else PROSE | {"td", "th"})
-    is_declared = homes[0].tag in ("article", "main")
-    kept = inside & (is_content & is_alike | is_own | is_running | is_declared)
-    if not kept.any():
-        return kept
-    first, last = np.flatnonzero(kept)[[0, -1]]
-    kept[first:last] = inside[first:last]
-    kept[np.flatnonzero(_tagged(lines[: first + 1], {"h1"}))[-1:]] = True
-    return kept
+
+def _frame(lineage: list[Element], title: int | None) -> Element:
+    """Of the core and its ancestors, the one that surely holds no more than the story."""
+    declared = [element for element in lineage if element.tag in _DECLARED]
+    candidates = declared or lineage
+    titled = (element for element in candidates if title is not None and element.first <= title)
+    return next(titled, candidates[0])
+
+
+def _repeats(homes: list[Element], elements: list[Element]) -> list[Element]:
+    """The elements that are named and nested just like one of the ``homes``."""
+    paths: dict[tuple[int, str, str], int] = {}
+    path = {None: -1}
+    for element in elements:
+        step = path[element.parent], element.tag, element.classes
+        path[element] = paths.setdefault(step, len(paths))
+
+    def is_named(home: Element) -> bool:
+        if home.tag == "div":
+            return bool(home.classes) or home.parent.tag == "section"
+        return home.tag in ("article", "section")
+
+    named = {path[home] for home in homes if is_named(home)}
+    return [element for element in elements if path[element] in named]
+
+
+def _unmarked_comments(
+    lines: list[Line], elements: list[Element], lineage: list[Element], is_dense: np.ndarray
+) -> list[Element]:
+    """Like containers in a wrapper apart from the core, most of which open with a byline."""
+    around_core = set(lineage)
+    entries = [
+        element
+        for element in elements
+        if element.tag in ("article", "div")
+        and element.parent not in around_core
+        and element.stop > element.first + 1
+    ]
+    is_byline = ~is_dense & ~_tagged(lines, PROSE | {"td", "th"})
+    alike = Counter(entry.kind for entry in entries)
+    signed = Counter(entry.kind for entry in entries if is_byline[entry.first])
+    kinds = {kind for kind, count in signed.items() if count > max(alike[kind] / 2, 1)}
+    return [element for element in elements if element.kind in kinds]
 
 
 def _menus(lines: list[Line], is_content: np.ndarray) -> np.ndarray:
