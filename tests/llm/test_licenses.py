@@ -1,5 +1,7 @@
 """License names are found exactly, and notices despite small edits."""
 
+import random
+
 import pytest
 
 from tests.compare import rows_of
@@ -17,6 +19,19 @@ def scan(spark, texts, templates=None):
     return scan_licenses(documents, templates).orderBy("doc_id").collect()
 
 
+def best_score(words, template):
+    scores = [0]
+    for start in range(len(words)):
+        row = list(range(len(template) + 1))
+        for length, word in enumerate(words[start:], start=1):
+            above, row = row, [length]
+            for at, wanted in enumerate(template):
+                row.append(min(above[at] + (word != wanted), above[at + 1] + 1, row[-1] + 1))
+            longer = max(length, len(template))
+            scores.append((longer - row[-1]) / longer)
+    return max(scores)
+
+
 def test_every_place_of_a_name_is_a_match(spark):
     repeated, far, near_miss, empty, null = scan(
         spark,
@@ -61,6 +76,37 @@ def test_neighbouring_diagonals_merge_into_one_verified_span(spark, settings):
     assert half.matches == shuffled.matches == []
 
 
+def test_words_between_closely_spaced_edits_count(spark):
+    # The edits to this notice are made up for the test.
+    edited = (
+        "Redistribution or use in source or binary form, with or without modifications, is"
+        " permitted provided that the following conditions are met"
+    )
+    cut_short = NOTICES["bsd"].replace("use", "any use").removesuffix("are met")
+    found, adjoining = scan(spark, [edited, cut_short + NOTICES["mit"]])
+    assert found.matches == [(0, 21, "bsd notice", "bsd", pytest.approx(16 / 21))]
+    assert adjoining.licenses == ["bsd", "mit"]
+
+
+@pytest.mark.parametrize(("size", "min_score"), [(21, 0.7), (10, 0.7), (8, 0.5)])
+def test_the_best_score_is_that_of_a_brute_force_search(spark, size, min_score):
+    draw = random.Random(size)
+    template = [f"w{draw.randrange(size)}" for _ in range(size)]
+    texts = []
+    for _ in range(150):
+        words = ["before", *template, "after"]
+        for _ in range(draw.randrange(size)):
+            at, new = draw.randrange(len(words)), [f"w{draw.randrange(2 * size)}"]
+            words[at : at + 1] = draw.choice([[], new, [words[at], *new]])
+        texts.append(words)
+    templates = constant_table(spark, [("made up", "x", " ".join(template), min_score)], TEMPLATES)
+    found = scan(spark, map(" ".join, texts), templates)
+    expected = [best_score(words, template) for words in texts]
+    assert [max((match.score for match in row.matches), default=None) for row in found] == [
+        score if score >= min_score else None for score in expected
+    ]
+
+
 def test_repeated_rows_and_null_ids_get_their_own_matches(spark):
     rows = [(1, "cc by"), (1, "cc by"), (1, "nothing"), (None, "a mit license")]
     found = scan_licenses(documents_of(spark, rows)).collect()

@@ -3,8 +3,9 @@
 Every rolling word k-gram of a document is joined, by its hash, to the places where a template has
 it. Each such pair votes for a *diagonal*: the document position minus the template position. An
 intact copy puts all its votes on one diagonal, and an inserted or deleted word moves the rest to
-a neighbouring one, so neighbouring diagonals are merged into a span. The span is then verified by
-its edit distance, in words, from the template. Only votes are shuffled, never text.
+a neighbouring one, so neighbouring diagonals are merged into a span. A full set of votes proves an
+exact copy. Where edits are allowed, votes only propose a span: the document's own words there are
+verified by their edit distance from the template.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,12 +19,14 @@ from txnlens.schemas import require_columns
 from txnlens.sources.scratch import materialize
 
 GRAM_WORDS = 3
-# The most words that may be inserted or deleted in one place without ending a span.
+# Diagonals at most this far apart are verified together, as one span.
 DIAGONAL_GAP = 8
 
 _MATCHES = "array<struct<start: int, end: int, name: string, label: string, score: double>>"
 _FIRST_LETTER = 0x10000
 _UNKNOWN_WORD = "?"
+# Keeps rounding from taking one off a bound that is a whole number.
+_SLACK = 1e-9
 
 
 def scan_licenses(
@@ -39,16 +42,20 @@ def scan_licenses(
     ``end`` of its words (from 0, the end excluded), its template's ``name`` and ``label``, and a
     ``score`` of one minus the edit distance per word. With a ``min_score`` of 1, every exact
     occurrence is a match. Where matches of the other templates overlap, only the closest stays,
-    which tells apart notices that differ in a word or two.
+    which tells apart notices that differ in a word or two. A template whose allowed edits could
+    break all its runs of ``gram_words`` words is looked for by shorter runs.
     """
     require_columns(documents, ["doc_id", "text"], "The license scan")
     if gram_words < 1:
         raise ValueError(f"A k-gram needs at least one word, not {gram_words}")
     if templates is None:
         templates = standard_templates(documents.sparkSession)
-    catalog = materialize(_catalog(templates, diagonal_gap), "license-templates")
-    diagonals = materialize(_vote(documents, catalog, gram_words), "diagonals")
-    verified = _without_rivals(_verify(_merge_neighbours(diagonals), catalog))
+    catalog = materialize(_catalog(templates, gram_words, diagonal_gap), "license-templates")
+    diagonals = materialize(_vote(documents, catalog), "diagonals")
+    copies = _exact_copies(diagonals.where("is_exact"), catalog)
+    excerpts = _excerpts(documents, _merge_neighbours(diagonals.where(~F.col("is_exact"))))
+    closest = _without_rivals(_verify(materialize(excerpts, "excerpts"), catalog))
+    verified = copies.union(closest.select(copies.columns))
     match = F.struct("start", "end", "name", "label", "score")
     matches = F.sort_array(F.collect_list(match)).alias("matches")
     found = verified.groupBy(*DOCUMENT_KEY).agg(matches)
@@ -60,93 +67,157 @@ def scan_licenses(
     )
 
 
-def _catalog(templates: DataFrame, diagonal_gap: int) -> DataFrame:
-    """Each template with its ``spelling``: one letter per word, the same for equal words."""
+def _catalog(templates: DataFrame, gram_words: int, diagonal_gap: int) -> DataFrame:
+    """Each template with its ``spelling``: one letter per word, the same for equal words.
+
+    A match has at most ``reach`` edits, and shares a run of ``gram_words`` with its template.
+    """
     require_columns(templates, ["name", "label", "text", "min_score"], "The license scan")
 
     def letter(word: Column) -> Column:
         code_point = F.array_position("words", word) + _FIRST_LETTER
         return F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
 
-    edits = F.floor((1 - F.col("min_score")) * F.size("words"))
+    size = F.greatest(F.size("words"), F.lit(1))
+    least_score = F.least(F.greatest("min_score", 1 / size), F.lit(1.0))
+    longest = F.floor(size / least_score + _SLACK).cast("int")
+
+    def edits(length: Column) -> Column:
+        return F.floor((1 - least_score) * length + _SLACK).cast("int")
+
+    def survives(k: Column) -> Column:
+        # An edit breaks at most k of the k-grams.
+        return F.forall(F.sequence(size, longest), lambda length: length - k >= k * edits(length))
+
+    usable = F.filter(F.sequence(F.lit(1), F.lit(gram_words)), survives)
     return (
         templates.select("name", "label", "min_score", words_of(whole_text()).alias("words"))
         .dropna()
         .distinct()
         .withColumn("template", F.xxhash64("name", "label", "min_score", "words"))
         .withColumn("spelling", F.array_join(F.transform("words", letter), ""))
-        .withColumn("gap", F.least(edits, F.lit(diagonal_gap)))
+        .withColumn("is_exact", F.col("min_score") >= 1)
+        .withColumn("gap", F.least(edits(size), F.lit(diagonal_gap)))
+        .withColumns({"size": size, "reach": edits(longest), "gram_words": F.array_max(usable)})
     )
 
 
-def _vote(documents: DataFrame, catalog: DataFrame, gram_words: int) -> DataFrame:
-    """The ``votes`` on each diagonal: where a shared k-gram starts, and its letters."""
-    grams = own_windows(catalog, gram_words).select(
-        "hash",
-        "template",
-        "gap",
-        F.col("window").alias("gram"),
-        F.col("start").alias("place"),
-        F.substr("spelling", F.col("start") + 1, F.size("window")).alias("letters"),
-    )
+def _vote(documents: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The ``votes`` on each diagonal: the places in the document where a shared k-gram starts."""
+    about = ["template", "is_exact", "gap", "size", "reach"]
+    own = own_windows(catalog, F.col("gram_words"))
+    grams = own.select("hash", *about, F.col("window").alias("gram"), F.col("start").alias("place"))
     worded = documents.select(*aliased(document_key()), words_of(whole_text()).alias("words"))
-    windows = rolling_windows(worded, window_lengths(own_windows(catalog, gram_words)))
+    windows = rolling_windows(worded, window_lengths(own))
     diagonal = (F.col("start") - F.col("place")).alias("diagonal")
     # Compared after the join rather than in it, so that the join key stays a single number.
-    letters = F.when(F.col("window") == F.col("gram"), F.col("letters")).otherwise(_UNKNOWN_WORD)
+    vote = F.when(F.col("window") == F.col("gram"), F.col("start"))
     return (
         lookup(windows, grams, ["hash"], "inner")
-        .groupBy(*DOCUMENT_KEY, "template", "gap", diagonal)
-        .agg(F.collect_set(F.struct("start", letters.alias("letters"))).alias("votes"))
+        .groupBy(*DOCUMENT_KEY, *about, diagonal)
+        .agg(F.collect_set(vote).alias("votes"))
+        .where(F.size("votes") > 0)
+    )
+
+
+def _exact_copies(diagonals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """A match for each diagonal that has the vote of every k-gram of its template."""
+    needed = catalog.select("template", "name", "label", "min_score", "gram_words")
+    return (
+        lookup(diagonals, needed, ["template"], "inner")
+        .where(F.size("votes") > F.col("size") - F.col("gram_words"))
+        .withColumns({"start": F.col("diagonal"), "end": F.col("diagonal") + F.col("size")})
+        .withColumn("score", F.lit(1.0))
+        .where(F.col("score") >= F.col("min_score"))
+        .select(*DOCUMENT_KEY, "start", "end", "name", "label", "score")
     )
 
 
 def _merge_neighbours(diagonals: DataFrame) -> DataFrame:
-    """Pool the votes of each run of diagonals that lie within their template's ``gap``."""
+    """One span for each run of diagonals that lie within their template's ``gap``.
+
+    Any match through one of its votes lies in the words from ``first`` up to ``stop``.
+    """
     in_order = Window.partitionBy(*DOCUMENT_KEY, "template").orderBy("diagonal")
-    is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("gap")
+    diagonal, reach = F.col("diagonal"), F.col("reach")
+    is_apart = diagonal - F.lag(diagonal).over(in_order) > F.col("gap")
     return (
         diagonals.withColumn("is_apart", is_apart)
         .withColumn("run", F.count_if("is_apart").over(in_order))
         .groupBy(*DOCUMENT_KEY, "template", "run")
-        .agg(F.flatten(F.collect_list("votes")).alias("votes"))
+        .agg(
+            F.greatest(F.min(diagonal - reach), F.lit(0)).alias("first"),
+            F.max(diagonal + F.col("size") + reach).alias("stop"),
+            F.min(F.array_min("votes")).alias("first_vote"),
+            F.max(F.array_max("votes")).alias("last_vote"),
+        )
     )
 
 
-def _verify(spans: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Spell each span from its votes, and keep it if that is close to the template's spelling.
+def _excerpts(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each span with its ``excerpt``: the document's words in it."""
+    span = F.struct(*spans.drop(*DOCUMENT_KEY).columns)
+    proposed = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_list(span).alias("spans"))
 
-    A word that no vote covers counts as wrong, so a score is never too high.
-    """
+    def with_words(span: Column) -> Column:
+        words = F.slice("words", span["first"] + 1, span["stop"] - span["first"])
+        return span.withField("excerpt", words)
 
-    def voted_words(vote: Column) -> Column:
-        letters = F.regexp_extract_all(vote["letters"], F.lit("."), 0)
-        return F.transform(
-            letters,
-            lambda letter, at: F.struct((vote["start"] + at).alias("at"), letter.alias("letter")),
-        )
+    texts = documents.select("doc_id", "text")
+    return (
+        attach(texts, materialize(proposed, "spans"), document_key(), "inner")
+        .withColumns(document_key())
+        .withColumn("words", _computed_once(words_of(whole_text())))
+        .select(*DOCUMENT_KEY, F.inline(F.transform("spans", with_words)))
+    )
 
-    known = F.col("known")
 
-    def after_unknown(word: Column, index: Column) -> Column:
-        skipped = F.coalesce(word["at"] - F.get(known, index - 1)["at"] - 1, F.lit(0))
-        return F.concat(F.repeat(F.lit(_UNKNOWN_WORD), skipped), word["letter"])
+def _verify(excerpts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each excerpt's voted stretch that is closest to the template, if it is close enough.
 
-    voted = F.sort_array(F.flatten(F.transform("votes", voted_words)))
-    once_each = F.filter(known, lambda word, at: ~F.get(known, at - 1)["at"].eqNullSafe(word["at"]))
-    spelled = F.array_join(F.transform(known, after_unknown), "")
-    length = F.length("spelling")
-    longer = F.greatest(length, F.col("end") - F.col("start"))
+    Of equally close stretches, the shortest is taken. The share of its words that the template
+    has bounds a stretch's score, which spares most stretches the edit distance.
+    """
+    size, best, start, end = map(F.col, ("size", "best", "start", "end"))
+    first_vote, last_vote = (F.col(vote) - F.col("first") for vote in ("first_vote", "last_vote"))
+
+    def letter(word: Column) -> Column:
+        place = F.array_position("words", word).cast("int")
+        return F.when(place > 0, F.substr("spelling", place, F.lit(1))).otherwise(_UNKNOWN_WORD)
+
+    def known_before(place: Column) -> Column:
+        return F.length(F.replace(F.left("spelled", place), F.lit(_UNKNOWN_WORD)))
+
+    def scored(start: Column, end: Column) -> Column:
+        edits = F.levenshtein(F.substr("spelled", start + 1, end - start), F.col("spelling"))
+        longer = F.greatest(size, end - start)
+        score = (longer - edits) / longer
+        return F.struct(score.alias("score"), (start - end).alias("brevity"), start.alias("start"))
+
+    def closest_from(start: Column) -> Column:
+        def may_be_closest(end: Column) -> Column:
+            known = F.get("known", end) - F.get("known", start)
+            return known / F.greatest(size, end - start) >= F.col("bar")
+
+        ends = F.sequence(F.greatest(start, first_vote) + 1, F.size("excerpt"))
+        hopeful = F.filter(ends, may_be_closest)
+        return F.array_max(F.transform(hopeful, lambda end: scored(start, end)))
+
+    spelled = F.array_join(F.transform("excerpt", letter), "")
+    places, starts = F.sequence(F.lit(0), F.size("excerpt")), F.sequence(F.lit(0), last_vote)
+    voted = scored(first_vote, last_vote + F.col("gram_words"))
     return (
-        lookup(spans, catalog.drop("words", "gap"), ["template"], "inner")
-        .withColumn("known", _computed_once(voted))
-        .withColumn("known", _computed_once(once_each))
-        .where(F.size(known) / length >= F.col("min_score"))
-        .withColumns({"start": known[0]["at"], "end": F.element_at(known, -1)["at"] + 1})
-        .withColumn("edits", _computed_once(F.levenshtein(spelled, F.col("spelling"))))
-        .withColumn("score", (longer - F.col("edits")) / longer)
-        .withColumn("matched", length - F.col("edits"))
+        lookup(excerpts, catalog, ["template"], "inner")
+        .withColumn("spelled", _computed_once(spelled))
+        .where(known_before(F.size("excerpt")) / size >= F.col("min_score"))
+        .withColumn("known", _computed_once(F.transform(places, known_before)))
+        .withColumn("bar", _computed_once(F.greatest("min_score", voted["score"])))
+        .withColumn("best", _computed_once(F.array_max(F.transform(starts, closest_from))))
+        .withColumns({"score": best["score"], "start": F.col("first") + best["start"]})
         .where(F.col("score") >= F.col("min_score"))
+        .withColumn("end", start - best["brevity"])
+        .withColumn("edits", F.round((1 - F.col("score")) * F.greatest(size, end - start)))
+        .withColumn("matched", size - F.col("edits"))
     )
 
 
@@ -157,16 +228,18 @@ def _computed_once(value: Column) -> Column:
 
 def _without_rivals(matches: DataFrame) -> DataFrame:
     """Of overlapping inexact matches, keep the one with the most words right."""
-    kinds = [*DOCUMENT_KEY, "is_exact"]
-    in_order = Window.partitionBy(*kinds).orderBy("start", "end", "template", "run")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    closest_first = Window.partitionBy(*kinds, "passage").orderBy(
+    start, end = F.col("start"), F.col("end")
+    # A match's wrong words may lie at its edges, and belong to the notice next to it.
+    edge = F.least("edits", F.floor((end - start) / 3))
+    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("from", "to", "template", "run")
+    reached = F.max("to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    closest_first = Window.partitionBy(*DOCUMENT_KEY, "passage").orderBy(
         F.desc("matched"), F.desc("score"), "name", "template", "run"
     )
     return (
-        matches.withColumn("is_exact", F.col("min_score") >= 1)
-        .withColumn("is_apart", F.col("start") >= reached)
+        matches.withColumns({"from": start + edge, "to": end - edge})
+        .withColumn("is_apart", F.col("from") >= reached)
         .withColumn("passage", F.count_if("is_apart").over(in_order))
         .withColumn("rank", F.row_number().over(closest_first))
-        .where(F.col("is_exact") | (F.col("rank") == 1))
+        .where(F.col("rank") == 1)
     )

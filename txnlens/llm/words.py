@@ -31,7 +31,7 @@ def count_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("bigint")
 
 
-def own_windows(worded: DataFrame, length: int) -> DataFrame:
+def own_windows(worded: DataFrame, length: int | Column) -> DataFrame:
     """Add a row for each run of ``length`` of the ``words``; fewer, but not none, are one run.
 
     The new columns are those of ``rolling_windows``, which finds these runs in other texts.
