@@ -30,6 +30,8 @@ MAX_BOXES = 1 << 16
 
 _TASK_POINTS_PER_LEAST = 200
 _ROOMY_POINTS_PER_NEIGHBOUR = 500
+# The share of its ball's radius within which an approximate query visits other boxes.
+_APPROXIMATE_REACH = 0.5
 _SAMPLED_PER_BOX = 32
 _QUERIES_PER_TASK = 200_000
 
@@ -50,9 +52,9 @@ def nearest_points(
     """Each query's ``k`` nearest stored ``points`` within ``max_distance``; ties go to lower ids.
 
     Both inputs have a bigint ``id``, unique among the queries, and a ``point`` array of doubles.
-    Returns ``(id, place, neighbour_id, distance)``. Unless ``exact``, a query visits other boxes
-    only if its own holds too few points. Boxes are then large enough that most points lie well
-    inside one, so a few percent of the returned neighbours are not quite the nearest.
+    Returns ``(id, place, neighbour_id, distance)``. Unless ``exact``, a query skips the boxes that
+    only reach into the outer half of its ball. However many boxes there are, few neighbours are
+    then missed, and none that is returned is more than twice as far as the true one in its place.
     """
     spark = points.sparkSession
     size, dimensions = points.agg(F.count("*"), F.max(F.size("point"))).first()
@@ -64,8 +66,7 @@ def nearest_points(
     per_box = max(least, usual, size // MAX_BOXES, 0 if exact else k * _ROOMY_POINTS_PER_NEIGHBOUR)
     boxes, slices = _cut_space(points, size, per_box), math.ceil(per_box / task_points)
     candidates = top_rows_per_key(points.select("id", "point"), ["point"], ["id"], k)
-    residents = _with_home(candidates, boxes)
-    residents = materialize(residents, "residents") if exact else residents
+    residents = materialize(_with_home(candidates, boxes), "residents")
 
     limit, last_find = F.lit(float(max_distance)), F.get("distances", k - 1)
     found = _search(_with_home(queries, boxes).withColumn("radius", limit), residents, k, slices)
@@ -74,10 +75,10 @@ def nearest_points(
         searching = found.select("id", "point", "box", last_find.alias("radius"))
         if slices > 1:
             searching = searching.groupBy("id", "point", "box").agg(F.min("radius").alias("radius"))
-        if exact or not (searching := searching.where(F.isnull("radius"))).isEmpty():
-            bounded = _around_residents(boxes, residents, dimensions)
-            visits = _visits(searching.withColumn("radius", F.coalesce("radius", limit)), bounded)
-            found = found.unionByName(_search(visits, residents, k, slices))
+        searching = searching.withColumn("radius", F.coalesce("radius", limit))
+        bounded = _around_residents(boxes, residents, dimensions)
+        visits = _visits(searching, bounded, 1.0 if exact else _APPROXIMATE_REACH, max_distance)
+        found = found.unionByName(_search(visits, residents, k, slices))
 
     pairs = F.inline(F.arrays_zip("neighbour_ids", "distances")).alias("neighbour_id", "distance")
     best = top_rows_per_key(found.select("id", pairs), ["id"], ["distance", "neighbour_id"], k)
@@ -118,12 +119,17 @@ def _around_residents(boxes: Boxes, residents: DataFrame, dimensions: int) -> Bo
     return boxes.around(box.to_numpy(), as_matrix(lows), as_matrix(highs))
 
 
-def _visits(queries: DataFrame, boxes: Boxes) -> DataFrame:
-    """A copy of each query for every other box that its ball enters."""
+def _visits(queries: DataFrame, boxes: Boxes, reach: float, max_distance: float) -> DataFrame:
+    """A copy of each query for every other box within ``reach`` times its radius.
+
+    A query that still lacks finds has ``max_distance`` as its radius, and looks all that far.
+    """
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, entered = boxes.within(as_matrix(batch["point"]), batch["radius"].to_numpy())
+            radii = batch["radius"].to_numpy()
+            radii = np.where(radii < max_distance, reach * radii, radii)
+            rows, entered = boxes.within(as_matrix(batch["point"]), radii)
             away = entered != batch["box"].to_numpy()[rows]
             place = batch.schema.get_field_index("box")
             yield batch.take(rows[away]).set_column(place, "box", pa.array(entered[away]))

@@ -80,7 +80,7 @@ def minority_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, tables: str) -> DataFrame:
-    """Five near neighbours of every transaction in the rarer class, found in a single pass."""
+    """Five near neighbours of every transaction in the rarer class, nearly all the nearest."""
     minority = oversampling.Minority.of(inputs.model_rows(spark, tables), FRAUD_FEATURES, LABEL)
     return minority.neighbours(exact=False)
 
