@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 
 from tests.compare import assert_same_rows, rows_of
 from tests.effort import measured
-from txnlens.models import passes, trees
+from txnlens.models import passes, stacking, trees
 from txnlens.models.boosting import TrainingSet, TreeSettings, fit_classifier, fit_regressor
 from txnlens.session import TASK_ROWS_SETTING
 
@@ -55,3 +55,12 @@ def test_deep_trees_do_not_depend_on_how_the_work_is_cut(configure, monkeypatch,
     monkeypatch.setattr(passes, "_MOST_SUMS_COLLECTED", 3)
     monkeypatch.setattr(trees, "NODES_PER_PASS", 50)
     assert scores() == in_one_task
+
+
+def test_the_folds_share_their_passes(spark, rows, training):
+    settings = stacking.StackSettings(TREES, TREES, TREES)
+    with measured(spark) as effort:
+        models = stacking.fit_fold_models(training, settings)
+    assert effort.jobs < settings.folds * TREES.trees * TREES.max_depth
+    alone = fit_regressor(training.where(training.cells["fold"] != 3), TREES)
+    assert_same_rows(models[3].regressor.score(rows, "p"), alone.score(rows, "p"))
