@@ -64,3 +64,11 @@ def test_the_folds_share_their_passes(spark, rows, training):
     assert effort.jobs < settings.folds * TREES.trees * TREES.max_depth
     alone = fit_regressor(training.where(training.cells["fold"] != 3), TREES)
     assert_same_rows(models[3].regressor.score(rows, "p"), alone.score(rows, "p"))
+
+
+def test_the_refitted_bases_share_the_passes_of_the_folds(spark, rows, training):
+    with measured(spark) as effort:
+        stack = stacking.fit_stack(training, stacking.StackSettings(TREES, TREES, TREES))
+    assert effort.jobs < 8 * TREES.trees * TREES.max_depth
+    alone = fit_classifier(training, TREES)
+    assert_same_rows(stack.bases.classifier.score(rows, "p"), alone.score(rows, "p"))
