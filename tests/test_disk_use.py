@@ -37,6 +37,10 @@ def tables(spark, tmp_path_factory):
     return folder
 
 
+def size_of(df) -> int:
+    return sum(Path(urlparse(name).path).stat().st_size for name in df.inputFiles())
+
+
 def assert_busy_keys_spare_the_shuffle(spark, configure, query):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(joins.BROADCAST_SETTING, 0)
@@ -50,3 +54,13 @@ def assert_busy_keys_spare_the_shuffle(spark, configure, query):
 
 def test_only_the_payments_of_quiet_clients_and_merchants_are_shuffled(spark, configure, tables):
     assert_busy_keys_spare_the_shuffle(spark, configure, lambda: inputs.featured(spark, tables))
+
+
+def test_handed_over_features_are_compressed_and_read_back_unchanged(spark, tables, tmp_path):
+    processed, featured = f"{tmp_path}/processed", f"{tmp_path}/featured"
+    preprocess.run(spark, table_path(tables, inputs.TRANSACTIONS), processed)
+    features.run(spark, processed, featured)
+    plain = read_saved_csv(spark, featured, FEATURED)
+    packed = read_saved_csv(spark, inputs.saved_featured(spark, tables), FEATURED)
+    assert size_of(packed) < size_of(plain) / 2
+    assert_same_rows(packed, plain)

@@ -54,5 +54,5 @@ def saved_processed(spark: SparkSession, tables: str) -> str:
 def saved_featured(spark: SparkSession, tables: str) -> str:
     """Run the jobs up to the features, and return the path of the featured CSV folder."""
     path = scratch_path(spark, "featured")
-    features.run(spark, saved_processed(spark, tables), path)
+    features.run(spark, saved_processed(spark, tables), path, gzip=True)
     return path
