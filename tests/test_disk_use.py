@@ -64,3 +64,8 @@ def test_handed_over_features_are_compressed_and_read_back_unchanged(spark, tabl
     packed = read_saved_csv(spark, inputs.saved_featured(spark, tables), FEATURED)
     assert size_of(packed) < size_of(plain) / 2
     assert_same_rows(packed, plain)
+
+
+def test_scratch_tables_are_smaller_than_default_parquet(spark, tables):
+    export = inputs.export(spark, tables)
+    assert size_of(materialize(export, "export")) < 0.7 * size_of(export)
