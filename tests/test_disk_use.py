@@ -69,3 +69,9 @@ def test_handed_over_features_are_compressed_and_read_back_unchanged(spark, tabl
 def test_scratch_tables_are_smaller_than_default_parquet(spark, tables):
     export = inputs.export(spark, tables)
     assert size_of(materialize(export, "export")) < 0.7 * size_of(export)
+
+
+def test_estimated_densities_leave_the_payments_of_busy_keys_in_place(spark, configure, tables):
+    assert_busy_keys_spare_the_shuffle(
+        spark, configure, lambda: profiles.approx_densities(spark, tables)
+    )
