@@ -1,6 +1,7 @@
 """Boosting over blocks of cells grows MLlib's trees, in few passes and whatever the layout."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -11,6 +12,8 @@ from tests.compare import assert_same_rows, rows_of
 from tests.effort import measured
 from txnlens.models import passes, stacking, trees
 from txnlens.models.boosting import TrainingSet, TreeSettings, fit_classifier, fit_regressor
+from txnlens.plans import tuning
+from txnlens.plans.model_features import FRAUD_FEATURES
 from txnlens.session import TASK_ROWS_SETTING
 
 FEATURES = {"a": 255, "b": 255}
@@ -72,3 +75,13 @@ def test_the_refitted_bases_share_the_passes_of_the_folds(spark, rows, training)
     assert effort.jobs < 8 * TREES.trees * TREES.max_depth
     alone = fit_classifier(training, TREES)
     assert_same_rows(stack.bases.classifier.score(rows, "p"), alone.score(rows, "p"))
+
+
+def test_a_grid_takes_only_the_passes_of_its_deepest_candidate(monkeypatch, rows, tmp_path):
+    features = [f"{name} AS {feature}" for name, feature in zip("ab0000", FRAUD_FEATURES)]
+    labelled = rows.selectExpr("id AS row_key", "y AS is_fraud", *features)
+    counting = Mock(wraps=passes._histograms)
+    monkeypatch.setattr(passes, "_histograms", counting)
+    trials = tuning.tune_classifier(labelled, str(tmp_path), (1, 3), settings=TREES)
+    assert counting.call_count == 3 * TREES.trees
+    assert trials.select("roc_auc").distinct().count() == 4
