@@ -71,6 +71,19 @@ def test_scratch_tables_are_smaller_than_default_parquet(spark, tables):
     assert size_of(materialize(export, "export")) < 0.7 * size_of(export)
 
 
+def test_a_new_ledger_is_shuffled_and_written_once(spark, configure, tables, tmp_path):
+    configure(PART_ROWS_SETTING, PAYMENTS // 3)
+    export = inputs.export(spark, tables).withColumn("id_x", F.nullif("id_x", F.lit(7)))
+    with measured(spark) as one_shuffle:
+        expected = rows_of(export.repartition("id_x"))
+    table = amendments.transaction_table(spark, str(tmp_path))
+    with measured(spark) as effort:
+        amendments.store_transactions(table, export.union(export.where("nvl(id_x, 0) < 50")))
+    assert effort.rows_written < 1.1 * PAYMENTS
+    assert effort.bytes_shuffled < 1.3 * one_shuffle.bytes_shuffled
+    assert_same_rows(table.read().select(export.columns), expected)
+
+
 def test_estimated_densities_leave_the_payments_of_busy_keys_in_place(spark, configure, tables):
     assert_busy_keys_spare_the_shuffle(
         spark, configure, lambda: profiles.approx_densities(spark, tables)

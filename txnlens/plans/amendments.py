@@ -5,12 +5,14 @@ a ``KeyedTable``, so either can be stopped and rerun. Both read only the parts o
 the batch concerns, and write only the rows that change.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.operators.cleaning import parse_currency
 from txnlens.operators.enrichment import ENTITY_KEY, by_entity, summarize_entities
-from txnlens.operators.joins import lookup
+from txnlens.operators.joins import fits_broadcast, lookup
 from txnlens.operators.ordering import top_rows_per_key
 from txnlens.schemas import require_columns
 from txnlens.sources.scratch import materialize
@@ -53,7 +55,21 @@ def store_transactions(table: KeyedTable, export: DataFrame) -> None:
         "amendment_id": F.lit(None).cast("bigint"),
         "change_kind": F.lit("kept"),
     }
-    table.upsert(export.dropDuplicates(["id_x"]).withColumns(unamended), commit=0)
+    if table.latest() is None:
+        table.start(_one_per_id(export).withColumns(unamended), commit=0)
+
+
+def _one_per_id(export: DataFrame) -> DataFrame:
+    """Drop copies. While few ids repeat, only their rows are shuffled to find them."""
+    counts = export.groupBy(F.col("id_x").alias("_repeated")).count()
+    repeated = materialize(counts.where(F.col("count") > 1).drop("count"), "repeated-ids")
+    if not fits_broadcast(repeated):
+        return export.dropDuplicates(["id_x"])
+    single, copied = (
+        export.join(F.broadcast(repeated), F.col("id_x").eqNullSafe(F.col("_repeated")), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(copied.dropDuplicates(["id_x"]))
 
 
 def merge_amendments(table: KeyedTable, amendments: DataFrame) -> None:
@@ -65,7 +81,7 @@ def merge_amendments(table: KeyedTable, amendments: DataFrame) -> None:
     newest = top_rows_per_key(amendments.select(supplied), ["id_x"], newest_first, 1, "_place")
     newest = materialize(newest, "amendments")
     # The stored table is only filtered by the batch's ids, which spares it a shuffle.
-    held = lookup(table.read_near(newest), newest.select("id_x"), ["id_x"], "left_semi").select(
+    held = _rows_of(table, newest.select("id_x")).select(
         "id_x", F.struct(*VERSION).alias("held_version"), F.col("change_kind").alias("held_kind")
     )
     is_newer = F.col("held_kind").isNull() | (F.struct(*VERSION) > F.col("held_version"))
@@ -104,7 +120,7 @@ def refresh_statistics(statistics: KeyedTable, transactions: KeyedTable) -> None
     if then in (None, now):
         return
     touched = materialize(amounts.changed_keys(then, now).select(ENTITY_KEY).distinct(), "touched")
-    current = lookup(amounts.read_near(touched), touched, ENTITY_KEY, "left_semi")
+    current = _rows_of(amounts, touched)
     figures = summarize_entities(current)
     rows = touched.join(figures, ENTITY_KEY, "left").withColumns(
         {"touched": F.lit(True), "is_gone": F.col("transaction_count").isNull()}
@@ -115,19 +131,20 @@ def refresh_statistics(statistics: KeyedTable, transactions: KeyedTable) -> None
 def _refresh_amounts(amounts: KeyedTable, transactions: KeyedTable) -> None:
     then, now = amounts.latest(), transactions.latest()
     if then is None:
-        amounts.upsert(_amounts_of(transactions.read()), now)
+        amounts.start(_amounts_of(transactions.read()), now)
     if then in (None, now):
         return
     changed = materialize(transactions.changed_keys(then, now), "changed-ids")
-    old, new = (
-        _amounts_of(lookup(transactions.read_near(changed, at), changed, ["id_x"], "left_semi"))
-        for at in (then, now)
-    )
+    old, new = (_amounts_of(_rows_of(transactions, changed, at)) for at in (then, now))
     present = new.withColumn("is_gone", F.lit(False))
     moved = old.select(_AMOUNT_KEY).join(present, _AMOUNT_KEY, "full").fillna({"is_gone": True})
     amounts.upsert(moved, now, deleted_when="is_gone")
 
 
+def _rows_of(table: KeyedTable, keys: DataFrame, through: float = math.inf) -> DataFrame:
+    return table.read_near(keys, through, lambda own: lookup(own, keys, keys.columns, "left_semi"))
+
+
 def _amounts_of(transactions: DataFrame) -> DataFrame:
     return by_entity(parse_currency(transactions), "id_x", "amount").select(*_AMOUNT_KEY, "amount")
 

@@ -6,7 +6,7 @@ stopped can simply be repeated. Nothing is ever deleted. Each table takes one wr
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +24,8 @@ MANIFEST = "_manifest.json"
 _COMMIT, _DELETED, _PART = "_commit", "_deleted", "_part"
 
 Manifest = dict[str, Any]
+# Picks rows by their keys alone, and so treats all versions of a row alike.
+KeyFilter = Callable[[DataFrame], DataFrame]
 
 
 class AppendTable:
@@ -84,22 +86,32 @@ class KeyedTable:
             recent = sorted(int(folder.removeprefix("commit=")) for folder in folders)
         return next((commit for commit in reversed(recent) if self.has(commit)), None)
 
-    def read(self, through: float = math.inf, parts: Iterable[int] | None = None) -> DataFrame:
-        """The table, or some of its parts, as it was after commit ``through``."""
+    def read(
+        self,
+        through: float = math.inf,
+        parts: Iterable[int] | None = None,
+        keep: KeyFilter | None = None,
+    ) -> DataFrame:
+        """The table, or some of its parts, as it was after commit ``through``.
+
+        Rows that ``keep`` leaves out are dropped before their versions are shuffled together.
+        """
         if (manifest := self._as_of(through)) is None:
             return _nothing(self.spark, self.path, self.schema)
         layers = manifest["layers"]
         wanted = layers if parts is None else layers.keys() & set(map(str, parts))
-        versions = self._newest(manifest, {part: layers[part] for part in wanted})
+        versions = self._newest(manifest, {part: layers[part] for part in wanted}, keep=keep)
         return versions.where(~F.col(_DELETED)).drop(_COMMIT, _DELETED)
 
-    def read_near(self, rows: DataFrame, through: float = math.inf) -> DataFrame:
+    def read_near(
+        self, rows: DataFrame, through: float = math.inf, keep: KeyFilter | None = None
+    ) -> DataFrame:
         """The parts that hold the part keys of the stored ``rows``, if the table has them."""
         manifest = self._as_of(through)
         if manifest is None or len(manifest["layers"]) <= 1:
-            return self.read(through)
+            return self.read(through, keep=keep)
         parts = rows.select(self._part_of(manifest["buckets"])).distinct().collect()
-        return self.read(through, [part for (part,) in parts])
+        return self.read(through, [part for (part,) in parts], keep)
 
     def changed_keys(self, after: int, through: int) -> DataFrame:
         """The distinct keys that were upserted or deleted by a range of commits."""
@@ -112,6 +124,19 @@ class KeyedTable:
         changes = self._load(newest, folders).where(F.col(_COMMIT) > after)
         return changes.select(self.keys).distinct()
 
+    def start(self, rows: DataFrame, commit: int) -> None:
+        """Store ``rows``, one per key, as the first commit; does nothing if there already is one.
+
+        Unlike ``upsert`` this keeps no copy on the way. The rows are counted and then shuffled
+        straight into evenly sized files, so derive them from a stored table.
+        """
+        if self.latest() is not None:
+            return
+        first = rows.withColumns({_COMMIT: F.lit(commit).cast("bigint"), _DELETED: F.lit(False)})
+        manifest = {"buckets": self._buckets_for(rows.count(), 1), "layers": {}}
+        manifest |= {"commit": commit, "previous": None, "schema": first.schema.jsonValue()}
+        self._commit(manifest, first if self._is_parted(manifest) else first.hint("rebalance"))
+
     def upsert(self, rows: DataFrame, commit: int, deleted_when: str | None = None) -> None:
         """Insert or replace ``rows``, one per key, as a commit numbered above all earlier ones.
 
@@ -127,10 +152,12 @@ class KeyedTable:
         changes = materialize(changes.drop(deleted_when or ""), "changes")
         manifest |= {"commit": commit, "previous": previous, "schema": changes.schema.jsonValue()}
         merged = self._take_layers_to_merge(manifest, changes)
+        self._commit(manifest, self._newest(manifest, merged, changes) if merged else changes)
 
-        placed = self._newest(manifest, merged, changes) if merged else changes
-        placed = placed.withColumn(_PART, self._part_of(manifest["buckets"]))
-        if self._part is not None or manifest["buckets"] > 1:
+    def _commit(self, manifest: Manifest, rows: DataFrame) -> None:
+        commit, previous = manifest["commit"], manifest["previous"]
+        placed = rows.withColumn(_PART, self._part_of(manifest["buckets"]))
+        if self._is_parted(manifest):
             placed = placed.hint("rebalance", _PART)
         folder = f"{self.path}/commit={commit}"
         recent = [commit] if previous is None else [previous, commit]
@@ -145,10 +172,9 @@ class KeyedTable:
         """Remove from the manifest, and return, the layers to be rewritten with the changes."""
         layers = manifest["layers"]
         added = dict(changes.groupBy(self._part_of(manifest["buckets"])).count().collect())
-        part_rows = int(self.spark.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
         rows = sum(added.values()) + sum(size for own in layers.values() for _, size in own)
-        if self._part is None and rows > 2 * part_rows * manifest["buckets"]:
-            manifest |= {"buckets": math.ceil(rows / part_rows), "layers": {}}
+        if (buckets := self._buckets_for(rows, manifest["buckets"])) != manifest["buckets"]:
+            manifest |= {"buckets": buckets, "layers": {}}
             return layers
         merged = {}
         for part, size in ((str(part), size) for part, size in added.items()):
@@ -159,6 +185,15 @@ class KeyedTable:
                     merged.setdefault(part, []).insert(0, own.pop())
         return merged
 
+    def _buckets_for(self, rows: int, buckets: int) -> int:
+        """The present number of ``buckets``, or a greater one if the rows have outgrown them."""
+        part_rows = int(self.spark.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
+        is_outgrown = self._part is None and rows > 2 * part_rows * buckets
+        return math.ceil(rows / part_rows) if is_outgrown else buckets
+
+    def _is_parted(self, manifest: Manifest) -> bool:
+        return self._part is not None or manifest["buckets"] > 1
+
     def _part_of(self, buckets: int) -> Column:
         # Hashed as text, so that a key finds its part whichever integer type it comes in.
         hashed = F.xxhash64(*[F.col(key).cast("string") for key in self._part_keys])
@@ -180,15 +215,21 @@ class KeyedTable:
         return reader.parquet(*paths) if paths else constant_table(self.spark, [], schema)
 
     def _newest(
-        self, manifest: Manifest, layers: dict[str, list], changes: DataFrame | None = None
+        self,
+        manifest: Manifest,
+        layers: dict[str, list],
+        changes: DataFrame | None = None,
+        keep: KeyFilter | None = None,
     ) -> DataFrame:
         """The last version of each key in some layers, deletions included."""
         oldest = self._load(manifest, [(part, own[0][0]) for part, own in layers.items()])
+        oldest = keep(oldest) if keep else oldest
         upper = [(part, commit) for part, own in layers.items() for commit, _ in own[1:]]
         if not upper and changes is None:
             return oldest
         newer = self._load(manifest, upper)
         newer = newer if changes is None else newer.unionByName(changes)
+        newer = keep(newer) if keep else newer
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
         newest = newer.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return newest.unionByName(oldest.join(newer, self.keys, "left_anti"))
