@@ -1,9 +1,12 @@
 """Boosting over blocks of cells grows MLlib's trees, in few passes and whatever the layout."""
 
 from dataclasses import replace
+from functools import partial
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
+from pyspark import RDD, Broadcast
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -85,3 +88,32 @@ def test_a_grid_takes_only_the_passes_of_its_deepest_candidate(monkeypatch, rows
     trials = tuning.tune_classifier(labelled, str(tmp_path), (1, 3), settings=TREES)
     assert counting.call_count == 3 * TREES.trees
     assert trials.select("roc_auc").distinct().count() == 4
+
+
+@pytest.mark.parametrize("depth", [0, 3, 6, 10])
+def test_looked_up_leaves_are_those_of_a_walk_down_the_tree(depth):
+    sizes, draws = [300, 2, 40], np.random.default_rng(1)
+    bins = np.stack([draws.integers(size, size=3000) for size in sizes])
+    block = 0, bins, np.prod(bins + 1, axis=0), np.ones(3000), {0: np.zeros(3000)}
+    count = partial(passes._counted, [block], sizes, passes._label, [1.0])
+    (tree,) = passes._grow_together([trees.grow(sizes, depth, 1, 1.0)], count)
+
+    nodes = np.zeros(3000, int)
+    for _ in range(depth):
+        own = bins[tree.feature[nodes], np.arange(3000)]
+        nodes = tree.left[nodes] + (own > tree.threshold[nodes])
+    assert tree.depth == max(depth, 1)
+    assert np.array_equal(trees.Predictor(tree, sizes)(bins), tree.value[nodes])
+    assert all(tree.value[leaf] == block[2][nodes == leaf].mean() for leaf in set(nodes))
+
+
+def test_grown_trees_do_not_travel_with_the_tasks_of_later_passes(monkeypatch, training):
+    steps, plain_map = [], RDD.map
+
+    def recording(blocks, step):
+        steps.append(step)
+        return plain_map(blocks, step)
+
+    monkeypatch.setattr(RDD, "map", recording)
+    fit_regressor(training, replace(TREES, trees=2))
+    assert {type(carried) for step in steps for carried in step.args} == {Broadcast}
