@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.effort import measured
 from txnlens.operators import joins
+from txnlens.operators.cleaning import select_by_type
+from txnlens.operators.density import approx_densities
 from txnlens.plans import amendments, features, preprocess
 from txnlens.queries import inputs, profiles
 from txnlens.schemas import FEATURED
@@ -88,3 +90,17 @@ def test_estimated_densities_leave_the_payments_of_busy_keys_in_place(spark, con
     assert_busy_keys_spare_the_shuffle(
         spark, configure, lambda: profiles.approx_densities(spark, tables)
     )
+
+
+@pytest.mark.parametrize("room", [0, 3000])
+def test_both_scans_of_estimated_densities_share_one_shuffle(spark, configure, tables, room):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(joins.BROADCAST_SETTING, room)
+    numbers = select_by_type(inputs.featured(spark, tables), "number")
+    with measured(spark) as one_scan:
+        stored = materialize(numbers, "numbers")
+    with measured(spark) as without_joins:
+        expected = rows_of(approx_densities(stored, numbers.columns))
+    with measured(spark) as effort:
+        assert_same_rows(approx_densities(numbers, numbers.columns), expected)
+    assert effort.bytes_shuffled - without_joins.bytes_shuffled < 1.5 * one_scan.bytes_shuffled
