@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 
 from tests.compare import assert_same_rows, rows_of
 from tests.effort import measured
-from txnlens.models import passes, stacking, trees
+from txnlens.models import boosting, passes, stacking, trees
 from txnlens.models.boosting import TrainingSet, TreeSettings, fit_classifier, fit_regressor
 from txnlens.plans import tuning
 from txnlens.plans.model_features import FRAUD_FEATURES
@@ -117,3 +117,15 @@ def test_grown_trees_do_not_travel_with_the_tasks_of_later_passes(monkeypatch, t
     monkeypatch.setattr(RDD, "map", recording)
     fit_regressor(training, replace(TREES, trees=2))
     assert {type(carried) for step in steps for carried in step.args} == {Broadcast}
+
+
+def test_the_final_learner_takes_no_passes_and_is_the_same(monkeypatch, rows, training):
+    settings, counting = stacking.StackSettings(TREES, TREES, TREES), Mock(wraps=passes._histograms)
+    monkeypatch.setattr(passes, "_histograms", counting)
+    stack = stacking.fit_stack(training, settings)
+    assert len(counting.call_args_list) == 2 * TREES.trees * TREES.max_depth
+
+    monkeypatch.setattr(boosting, "MOST_GRID_POINTS", 0)
+    in_passes = stacking.fit_stack(training, settings)
+    assert len(counting.call_args_list) == 5 * TREES.trees * TREES.max_depth
+    np.testing.assert_equal(stack.final.trees, in_passes.final.trees)
