@@ -17,15 +17,17 @@ from txnlens.models.boosting import (
     TreeSettings,
     with_prediction,
 )
-from txnlens.operators.cleaning import drop_incomplete_rows
-from txnlens.operators.joins import lookup
-from txnlens.operators.labels import export_label, merge_verdicts
-from txnlens.operators.rolling import CLIENT, add_rolling_average
+from txnlens.operators.cleaning import is_complete
+from txnlens.operators.joins import fits_broadcast, lookup
+from txnlens.operators.labels import LABEL, export_label, merge_verdicts
+from txnlens.operators.ordering import top_rows_per_key
+from txnlens.operators.rolling import CLIENT, RECENT_PAYMENTS, TIME_ORDER, add_rolling_average
 from txnlens.operators.scaling import Scale
 from txnlens.plans.fraud import train_classifier
 from txnlens.plans.model_features import (
     FRAUD_FEATURES,
     NEEDED_COLUMNS,
+    earliest_time,
     model_features_of_export,
     processed_payments,
 )
@@ -54,13 +56,15 @@ def train(
     complete rows are saved as the clients' history.
     """
     spark = export.sparkSession
-    rows = materialize(model_features_of_export(_keeping_unlabelled(export)), "model-rows")
+    rows = model_features_of_export(_keeping_unlabelled(export))
+    stored = [name for name in LASTING_FEATURES if name != "amount_normalized"]
+    rows = materialize(rows.select(*NEEDED_COLUMNS, "target", *stored), "model-rows")
     # Bin edges are values of the data, so training and scoring must agree to the last digit.
     scale = Scale.fit(rows, "amount")
     rows = rows.withColumn("amount_normalized", scale.apply("amount"))
     past = rows if before is None else rows.where(F.col("transaction_date") < time_literal(before))
-    labelled = materialize(merge_verdicts(past, verdict_summary), "labelled")
-    model = train_classifier(labelled, LASTING_FEATURES, settings)
+    labelled = merge_verdicts(past, verdict_summary).select(*LASTING_FEATURES, LABEL)
+    model = train_classifier(materialize(labelled, "labelled"), LASTING_FEATURES, settings)
 
     # Blanked first and written last, so that the parts of two different saves are never mixed.
     files.write_json(spark, f"{model_path}/scale.json", None)
@@ -78,17 +82,21 @@ def score(export: DataFrame, model_path: str, output: str) -> DataFrame:
     spark = export.sparkSession
     if (scale := files.read_json(spark, f"{model_path}/scale.json")) is None:
         raise FileNotFoundError(f"No completely saved model at {model_path}")
-    payments = drop_incomplete_rows(processed_payments(_keeping_unlabelled(export)))
-    new = materialize(payments.select(*NEEDED_COLUMNS, export_label().alias("target")), "new")
+    payments = processed_payments(_keeping_unlabelled(export))
+    # Filtering after the write keeps Spark from parsing every value twice, to test and to keep it.
+    marks = export_label().alias("target"), is_complete(payments).alias("kept")
+    new = materialize(payments.select(*NEEDED_COLUMNS, *marks), "new").where("kept").drop("kept")
 
     clients = materialize(new.select(CLIENT).distinct(), "clients")
-    history = lookup(spark.read.parquet(f"{model_path}/history"), clients, [CLIENT], "left_semi")
+    history = spark.read.parquet(f"{model_path}/history")
+    # Other clients' payments change no score, so they are dropped only if that takes no shuffle.
+    if fits_broadcast(clients):
+        history = lookup(history, clients, [CLIENT], "left_semi")
     counts = materialize(history.select(CLIENT, "transaction_frequency").distinct(), "frequencies")
     ids = materialize(new.select("id_x").distinct(), "ids")
-    others = lookup(history, ids, ["id_x"], "left_anti")
-    known = new.withColumn("is_new", F.lit(True)).unionByName(
-        materialize(others.select(*NEEDED_COLUMNS), "history"), allowMissingColumns=True
-    )
+    others = lookup(history.select(*NEEDED_COLUMNS), ids, ["id_x"], "left_anti")
+    recent = materialize(_within_reach(others, earliest_time(new)), "history")
+    known = new.withColumn("is_new", F.lit(True)).unionByName(recent, allowMissingColumns=True)
     rows = (
         lookup(add_rolling_average(known).where("is_new"), counts, [CLIENT], keys_from=new)
         .drop("is_new")
@@ -100,6 +108,14 @@ def score(export: DataFrame, model_path: str, output: str) -> DataFrame:
     return write_table(with_prediction(scored), output)
 
 
+def _within_reach(history: DataFrame, start: str | None) -> DataFrame:
+    """The payments that can enter the rolling mean of one dated from ``start`` on."""
+    is_earlier = F.col("transaction_date") < time_literal(start)
+    latest_first = [F.desc(name) for name in TIME_ORDER]
+    last = top_rows_per_key(history.where(is_earlier), [CLIENT], latest_first, RECENT_PAYMENTS - 1)
+    return history.where(~is_earlier).unionByName(last.drop("place"))
+
+
 def _keeping_unlabelled(export: DataFrame) -> DataFrame:
     """Preprocessing would turn a missing target into 0, which reads as "not fraud"."""
     target = export_label() if "target" in export.columns else F.lit(None)
